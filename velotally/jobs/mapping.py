@@ -1,0 +1,32 @@
+"""Measures the cycle network from the maps, in place of an overlay by hand in a desktop tool."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from velotally.operators.sites import STRATUM
+from velotally.sources.inputs import Inputs
+from velotally.sources.length_files import SEPARATOR
+from velotally.sources.routes import READABLE, parse_routes
+from velotally.sources.schemas import LENGTH_HEADERS
+from velotally.spatial.overlay import route_lengths
+from velotally.spatial.roads import distinct_links
+from velotally.spatial.zones import ZoneMap
+from velotally.storage.scratch import materialize
+from velotally.storage.warehouse import Warehouse
+
+
+def measure_cycle_network(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Store and return ``route_lengths``, the metres of cycle route per stratum.
+
+    The same figures go to ``exports/route_length_export``, in the form that ``ingest_lengths``
+    reads. Routes that cannot be read are kept, as delivered, in the report ``unreadable_routes``.
+    """
+    features = inputs.table("cycle_routes")
+    routes = materialize(parse_routes(features), "routes")
+    unreadable = routes.where(F.col("outcome") != READABLE).select("route_id", "outcome")
+    warehouse.report("unreadable_routes", unreadable.join(features, "route_id"))
+    links, zones = distinct_links(inputs.table("road_links")), ZoneMap(inputs.table("monitoring_zones"))
+    lengths = warehouse.store("route_lengths", route_lengths(routes, links, zones))
+    export = lengths.orderBy(*STRATUM).select(*LENGTH_HEADERS.values()).toDF(*LENGTH_HEADERS)
+    warehouse.export("route_length_export", export, SEPARATOR)
+    return lengths
