@@ -1,4 +1,4 @@
-"""Building blocks for expressions over arrays."""
+"""Building blocks for expressions over arrays. Indexes count from 0."""
 
 from collections.abc import Callable
 
@@ -10,7 +10,7 @@ _SCAN_CHUNK = 128
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once even if ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def computed_once(value: Column) -> Column:
@@ -19,14 +19,37 @@ def computed_once(value: Column) -> Column:
 
 
 def array_sum(values: Column, data_type: str = "bigint") -> Column:
-    """Sum of an array's elements; 0 for an empty array."""
-    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
+    """Sum of an array's elements, skipping nulls; 0 if none is left."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + F.zeroifnull(value))
 
 
-def positions(values: Column, step: int = 1) -> Column:
-    """Every ``step``-th position of an array, counting from 1; none for an empty array."""
-    size = F.size(values)
-    return F.when(size > 0, F.sequence(F.lit(1), size, F.lit(step))).otherwise(F.array())
+def indexes(values: Column, step: int = 1) -> Column:
+    """Every ``step``-th index of an array; none for an empty array."""
+    last = F.size(values) - 1
+    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array())
+
+
+def indexes_where(flags: Column) -> Column:
+    """The indexes at which an array of booleans is true."""
+    return F.array_compact(F.transform(flags, lambda flag, index: F.when(flag, index)))
+
+
+def split_at(values: Column, starts: Column) -> Column:
+    """Cut an array before each of the ascending indexes ``starts``, into pieces ``(start, values)``.
+
+    Elements before the first start belong to no piece.
+    """
+
+    def pieces(known_starts: Column) -> Column:
+        def piece(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(known_starts, number + 1), F.size(values))
+            # Inside a lambda, ``slice`` would copy the whole array for every piece.
+            members = F.transform(F.sequence(start, end - 1), lambda index: F.get(values, index))
+            return F.struct(start.alias("start"), members.alias("values"))
+
+        return F.transform(known_starts, piece)
+
+    return with_value(starts, pieces)
 
 
 def running_states(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
@@ -38,13 +61,12 @@ def running_states(values: Column, initial: Column, step: Callable[[Column, Colu
     def last(array: Column) -> Column:
         return F.element_at(array, -1)
 
-    def scan_chunk(chunks: Column, start: Column) -> Column:
-        states = F.aggregate(
-            F.slice(values, start, _SCAN_CHUNK),
-            F.array(last(last(chunks))),
-            lambda seen, value: F.array_append(seen, step(last(seen), value)),
-        )
-        return F.array_append(chunks, F.slice(states, 2, _SCAN_CHUNK))
+    def add_state(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(last(states), value))
+
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        states = F.aggregate(chunk["values"], F.array(last(last(done))), add_state)
+        return F.array_append(done, F.slice(states, 2, _SCAN_CHUNK))
 
-    chunks = F.aggregate(positions(values, _SCAN_CHUNK), F.array(F.array(initial)), scan_chunk)
-    return F.slice(F.flatten(chunks), 2, F.size(values))
+    chunks = split_at(values, indexes(values, _SCAN_CHUNK))
+    return F.slice(F.flatten(F.aggregate(chunks, F.array(F.array(initial)), add_chunk)), 2, F.size(values))

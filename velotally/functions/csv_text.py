@@ -1,4 +1,10 @@
-"""Lines, fields and quotes of delimited text."""
+"""Lines, fields and quotes of delimited text.
+
+Most text has no tab, quote or carriage return, so the helpers look for those before they take the
+slower way that deals with them.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,16 +26,18 @@ def drop_byte_order_mark(body: Column) -> Column:
 
 def text_lines(body: Column) -> Column:
     """The lines of a file. CRLF, LF and a lone CR each end one; a final ending adds no line."""
-    with_line_feeds = F.replace(drop_byte_order_mark(body), F.lit("\r\n"), F.lit("\n"))
-    pieces = F.split(F.replace(with_line_feeds, F.lit("\r"), F.lit("\n")), "\n")
-    return with_value(
-        pieces, lambda lines: F.slice(lines, 1, F.size(lines) - (F.element_at(lines, -1) == "").cast("int"))
-    )
+    text = drop_byte_order_mark(body)
+    with_line_feeds = F.when(body.contains("\r"), F.regexp_replace(text, "\r\n?", "\n")).otherwise(text)
+
+    def without_empty_end(pieces: Column) -> Column:
+        return F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+
+    return with_value(F.split(with_line_feeds, "\n"), without_empty_end)
 
 
 def strip_blanks(text: Column) -> Column:
     """The text without outer spaces and tabs."""
-    return F.btrim(text, F.lit(" \t"))
+    return F.when(text.contains("\t"), F.btrim(text, F.lit(" \t"))).otherwise(F.trim(text))
 
 
 def count_commas(text: Column) -> Column:
@@ -39,13 +47,17 @@ def count_commas(text: Column) -> Column:
 
 def count_separators(text: Column) -> Column:
     """Number of commas that follow an even number of double quotes."""
-    unquoted = F.regexp_replace(text, _QUOTED_STRETCH, "")
-    return F.when(text.contains('"'), count_commas(unquoted)).otherwise(count_commas(text))
+    return count_commas(F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_STRETCH, "")).otherwise(text))
 
 
 def has_open_quote(text: Column) -> Column:
     """Whether the text holds an odd number of double quotes."""
-    return _occurrences(text, '"') % 2 == 1
+    return text.contains('"') & (_occurrences(text, '"') % 2 == 1)
+
+
+def is_whole_record(text: Column, width: int) -> Column:
+    """Whether the text has ``width`` fields and balanced quotes."""
+    return (count_separators(text) == width - 1) & ~has_open_quote(text)
 
 
 def split_fields(record: Column) -> Column:
@@ -56,19 +68,26 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes, if it has them, and with doubled quotes made single."""
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def header_layout(header: Column, names: Iterable[str]) -> Column:
+    """The index of the first header field with each of the names; -1 where there is none."""
+    return with_value(
+        header, lambda fields: F.transform(F.lit(list(names)), lambda name: F.array_position(fields, name) - 1)
+    ).cast("array<int>")
 
 
-def field_named(fields: Column, header: Column, name: str) -> Column:
-    """The field under the first header called ``name``; null if the header or field is absent."""
-    return F.get(fields, F.array_position(header, name).cast("int") - 1)
+def pick_fields(fields: Column, layout: Column) -> Column:
+    """A record's fields in the order of a ``header_layout``; null where absent or marked as missing."""
+    return with_value(fields, lambda known: F.transform(layout, lambda index: null_if_missing(F.get(known, index))))
 
 
 def null_if_missing(text: Column) -> Column:
     """Null for an empty field and for each of ``NULL_TOKENS``."""
-    return F.when(~text.isin("", *NULL_TOKENS), text)
+    is_longer_than_any_token = F.octet_length(text) > max(map(len, NULL_TOKENS))
+    return F.when(is_longer_than_any_token | ~text.isin("", *NULL_TOKENS), text)
 
 
 def _occurrences(text: Column, ascii_character: str) -> Column:

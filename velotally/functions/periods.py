@@ -7,6 +7,10 @@ SEASONS = ("spring", "summer", "autumn", "winter")
 WEEKDAY = "Weekday"
 WEEKEND = "Weekend"
 
+# The last year before the pandemic, and the first year of counting.
+BASE_YEAR = 2019
+BASELINE_YEARS = (BASE_YEAR, 2015)
+
 # A counting day runs from 06:00 up to, but not including, 22:00.
 FIRST_HOUR = 6
 END_HOUR = 22

@@ -1 +1 @@
-"""Batch jobs that read an input folder and write to a warehouse. Each can be rerun after a stop."""
+"""Jobs that read a ``Dataset`` and write to a ``Warehouse``. Each can be rerun after a stop."""

@@ -1,4 +1,4 @@
-"""Builds the warehouse's models, from staging to metrics, and the daily job around that."""
+"""Builds the warehouse's models, from staging through dimensions and facts to the metrics."""
 
 from datetime import date
 from functools import partial, reduce
@@ -6,13 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.jobs.ingest import ingest_counts, ingest_lengths, ingest_sites, seed_lakes
-from velotally.operators import cycle_km, flows, sites, trends
+from velotally.dataset import Dataset
+from velotally.jobs.lengths import ingest_lengths
+from velotally.operators import cycle_km, flows, places, sites, trends
 from velotally.operators.data_tests import require_not_null
 from velotally.operators.staging import enrich_counts, preview, staging_rule
-from velotally.programmes import CYCLEWAYS, PROGRAMMES, STRATEGIC, Programme
+from velotally.programmes import PROGRAMMES, STRATEGIC, Programme, by_programme
 from velotally.session import run_together
-from velotally.sources.inputs import Inputs, by_programme
 from velotally.sources.schemas import COUNT_COLUMNS, TABLES
 from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
@@ -39,41 +39,41 @@ MODELS = (
 REQUIRED_CHANGE_COLUMNS = ("site_id", "latest_flow")
 
 
-def build_warehouse(inputs: Inputs, warehouse: Warehouse, as_of: date, limit: int | None = None) -> DataFrame:
-    """Build every model from the input folder's tables, and return their kinds and sizes.
+def build_warehouse(
+    data: Dataset, warehouse: Warehouse, as_of: date | None = None, limit: int | None = None
+) -> DataFrame:
+    """Build and test every model, and return their kinds and sizes.
 
-    ``limit`` makes it a test run, in which each staging model keeps only that many rows.
+    ``as_of`` is today unless given. ``limit`` makes it a test run, in which each staging model
+    keeps only that many rows.
     """
-    for name in (STRATEGIC.counts_table, CYCLEWAYS.counts_table, "site_register", "length_files"):
-        if inputs.has_parquet(name):
-            warehouse.register(name, inputs.location(name), TABLES[name])
+    for programme in PROGRAMMES:
+        register_counts(data, warehouse, programme)
+    for name in ("site_register", "length_files"):
+        if data.has_parquet(name):
+            warehouse.register(name, data.location(name), TABLES[name])
     run_together(
-        inputs.spark,
-        lambda: build_site_dimension(warehouse, sites.current_sites(warehouse.read("site_register")), limit),
-        lambda: ingest_lengths(inputs, warehouse),
+        data.spark,
+        lambda: build_site_dimension(warehouse, data.sites(), limit),
+        lambda: ingest_lengths(data, warehouse),
     )
-    _build_on_sites_and_lengths(warehouse, as_of, limit)
+    build_count_models(warehouse, as_of or date.today(), limit)
     return model_sizes(warehouse)
 
 
-def daily_refresh(inputs: Inputs, warehouse: Warehouse, as_of: date, day_first: bool = False) -> DataFrame:
-    """Load the day's files, sites and lengths, rebuild every model, and return ``flow_change``.
+def export_scorecard(data: Dataset, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Replace the dashboard's CSV extract ``site_scorecard``, and return it as read back."""
+    growth = materialize(trends.growth_status(data.combined_flows(), as_of or date.today()), "growth_status")
+    return warehouse.export("site_scorecard", places.site_scorecard(growth, data.dimension()))
 
-    Files that an earlier or a stopped run has loaded are skipped, so running again is always safe.
-    """
 
-    def update_lakes() -> None:
-        seed_lakes(inputs, warehouse)
-        ingest_counts(inputs, warehouse, day_first=day_first)
-
-    run_together(
-        inputs.spark,
-        update_lakes,
-        lambda: build_site_dimension(warehouse, ingest_sites(inputs, warehouse)),
-        lambda: ingest_lengths(inputs, warehouse),
-    )
-    _build_on_sites_and_lengths(warehouse, as_of, limit=None)
-    return warehouse.read("flow_change")
+def register_counts(data: Dataset, warehouse: Warehouse, programme: Programme) -> None:
+    """Publish a programme's unfiltered counts in place: its lake if it has one, else its input table."""
+    lake, name = data.lake(programme), programme.counts_table
+    if lake.is_empty():
+        warehouse.register(name, data.location(name), data.table(name).schema)
+    else:
+        lake.publish(warehouse)
 
 
 def build_site_dimension(warehouse: Warehouse, site_list: DataFrame, limit: int | None = None) -> DataFrame:
@@ -84,12 +84,15 @@ def build_site_dimension(warehouse: Warehouse, site_list: DataFrame, limit: int
 
 def build_code_lookups(warehouse: Warehouse, staged_sites: DataFrame) -> DataFrame:
     """Rebuild ``area_lookup`` and ``road_lookup``; returns both, told apart by ``lookup``."""
-    areas = warehouse.store("area_lookup", sites.area_lookup(staged_sites))
-    roads = warehouse.store("road_lookup", sites.road_lookup(staged_sites))
+    areas, roads = run_together(
+        warehouse.spark,
+        lambda: warehouse.store("area_lookup", sites.area_lookup(staged_sites)),
+        lambda: warehouse.store("road_lookup", sites.road_lookup(staged_sites)),
+    )
     return areas.select(F.lit("area").alias("lookup"), "*").union(roads.select(F.lit("road"), "*"))
 
 
-def publish_staged_counts(warehouse: Warehouse, programme: Programme, limit: int | None = None) -> DataFrame:
+def publish_staged_counts(warehouse: Warehouse, programme: Programme, limit: int | None = None) -> None:
     """Publish a programme's staged counts and its plain fact, as views over its counts table."""
     columns = ", ".join(COUNT_COLUMNS)
     staged = f"SELECT {columns} FROM {warehouse.full_name(programme.counts_table)} WHERE {staging_rule(programme)}"
@@ -97,16 +100,29 @@ def publish_staged_counts(warehouse: Warehouse, programme: Programme, limit: int
         staged += f" ORDER BY ALL NULLS LAST LIMIT {limit:d}"
     staged_name = f"staged_{programme.name}"
     warehouse.view(staged_name, staged)
-    return warehouse.view(f"{programme.table_prefix}_fact", f"SELECT * FROM {warehouse.full_name(staged_name)}")
+    warehouse.view(programme.table("fact"), f"SELECT * FROM {warehouse.full_name(staged_name)}")
 
 
 def build_count_facts(warehouse: Warehouse, programme: Programme) -> DataFrame:
     """Rebuild a programme's fact table with site attributes, from its plain fact and ``site_dimension``."""
-    enriched = enrich_counts(warehouse.read(f"{programme.table_prefix}_fact"), warehouse.read("site_dimension"))
-    return warehouse.store(f"{programme.table_prefix}_count_facts", enriched)
+    enriched = enrich_counts(warehouse.read(programme.table("fact")), warehouse.read("site_dimension"))
+    return warehouse.store(programme.table("count_facts"), enriched)
 
 
-def tested_flow_change(combined: DataFrame, as_of: date) -> DataFrame:
+def build_count_models(warehouse: Warehouse, as_of: date, limit: int | None = None) -> None:
+    """Build all that rests on the published counts, ``site_dimension`` and ``network_lengths``."""
+    for programme in PROGRAMMES:
+        publish_staged_counts(warehouse, programme, limit)
+    run_together(
+        warehouse.spark,
+        lambda: _build_flow_models(warehouse, as_of),
+        lambda: _build_network_models(warehouse),
+        lambda: build_code_lookups(warehouse, warehouse.read("staged_sites")),
+        *(partial(build_count_facts, warehouse, programme) for programme in PROGRAMMES),
+    )
+
+
+def checked_flow_change(combined: DataFrame, as_of: date) -> DataFrame:
     """``flow_change``, computed once; raises ``DataTestError`` if a site or its flow is null."""
     change = materialize(trends.flow_change(combined, as_of), "flow_change")
     require_not_null(change, REQUIRED_CHANGE_COLUMNS)
@@ -115,42 +131,25 @@ def tested_flow_change(combined: DataFrame, as_of: date) -> DataFrame:
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
     """One row per model: whether the catalog holds it as a table or a view, and its number of rows."""
-    sizes = (
-        warehouse.read(name).select(
-            F.lit(name).alias("model"),
-            F.lit("view" if warehouse.is_view(name) else "table").alias("kind"),
-            F.count("*").alias("n_rows"),
-        )
-        for name in MODELS
-    )
-    return reduce(DataFrame.unionByName, sizes)
-
-
-def _build_on_sites_and_lengths(warehouse: Warehouse, as_of: date, limit: int | None) -> None:
-    facts = {each: publish_staged_counts(warehouse, each, limit) for each in PROGRAMMES}
-    run_together(
-        warehouse.spark,
-        *(partial(build_count_facts, warehouse, each) for each in PROGRAMMES),
-        lambda: build_code_lookups(warehouse, warehouse.read("staged_sites")),
-        lambda: _build_flow_models(warehouse, facts, as_of),
-        lambda: _build_network_models(warehouse, facts[STRATEGIC]),
-    )
+    kinds = [(name, "view" if warehouse.is_view(name) else "table") for name in MODELS]
+    models = warehouse.spark.sql(f"VALUES {', '.join(map(str, kinds))} AS models (model, kind)")
+    rows = reduce(DataFrame.union, [warehouse.read(name).select(F.lit(name).alias("model")) for name in MODELS])
+    return models.join(rows.groupBy("model").agg(F.count("*").alias("n_rows")), "model", "left").fillna(0)
 
 
-def _build_flow_models(warehouse: Warehouse, facts: dict[Programme, DataFrame], as_of: date) -> None:
+def _build_flow_models(warehouse: Warehouse, as_of: date) -> None:
     def daily_flow(programme: Programme) -> DataFrame:
-        summed = flows.daily_flows(by_programme({programme: facts[programme]}))
+        summed = flows.daily_flows(by_programme({programme: warehouse.read(programme.table("fact"))}))
         located = flows.locate_flows(summed, warehouse.read("site_dimension")).select(*flows.DAILY_FLOW_COLUMNS)
-        return warehouse.materialized_view(f"{programme.table_prefix}_daily_flow", located)
+        return warehouse.materialized_view(programme.table("daily_flow"), located)
 
-    daily = run_together(warehouse.spark, *(partial(daily_flow, each) for each in facts))
-    combined = flows.keep_dominant_season(reduce(DataFrame.unionByName, daily))
-    change = tested_flow_change(warehouse.materialized_view("combined_flow", combined), as_of)
-    warehouse.materialized_view("flow_change", change)
+    daily = run_together(warehouse.spark, *(partial(daily_flow, programme) for programme in PROGRAMMES))
+    combined = warehouse.materialized_view("combined_flow", flows.keep_dominant_season(reduce(DataFrame.union, daily)))
+    warehouse.materialized_view("flow_change", checked_flow_change(combined, as_of))
 
 
-def _build_network_models(warehouse: Warehouse, fact: DataFrame) -> None:
-    dimension, lengths = warehouse.read("site_dimension"), warehouse.read("network_lengths")
-    volume = cycle_km.cycle_km_volume(cycle_km.interval_flows(fact), dimension, lengths)
+def _build_network_models(warehouse: Warehouse) -> None:
+    site_flows = cycle_km.interval_flows(warehouse.read(STRATEGIC.table("fact")))
+    volume = cycle_km.cycle_km_volume(site_flows, warehouse.read("site_dimension"), warehouse.read("network_lengths"))
     intensity = cycle_km.cycle_intensity(warehouse.materialized_view("cycle_km_volume", volume))
     warehouse.materialized_view("cycle_intensity", intensity)

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.jobs.ingest import ingest_counts, seed_lakes
+from velotally.dataset import Dataset
+from velotally.jobs.ingest import discover_files, lake_of, load_listed_files, seed_lake
 from velotally.operators.flows import DAILY_FLOW_COLUMNS, FLOW, daily_flows, locate_flows
 from velotally.operators.joins import join_lookup, join_null_safe
-from velotally.operators.sites import site_dimension
 from velotally.operators.staging import stage_counts
-from velotally.programmes import STRATEGIC, Programme
-from velotally.sources.inputs import Inputs, by_programme
-from velotally.sources.schemas import REAL, TEXT, struct_of
-from velotally.storage.batches import BATCH, DELETED, BatchTable, KeyedTable
+from velotally.programmes import STRATEGIC, Programme, by_programme
+from velotally.session import run_together
+from velotally.sources.schemas import DAILY_FLOW, REAL, TEXT, struct_of
+from velotally.storage.batches import BATCH, BatchTable
+from velotally.storage.keyed import DELETED, KeyedTable
 from velotally.storage.lake import CountLake
 from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
@@ -23,35 +24,55 @@ _SITE_WAVE = ("site_id", "wave")
 _CHANGE = struct_of(site_id=TEXT, wave=TEXT, direction=TEXT, action=TEXT, old_flow=REAL, new_flow=REAL)
 
 
+def refresh_flows(
+    data: Dataset, warehouse: Warehouse, programme: Programme = STRATEGIC, day_first: bool = False
+) -> DataFrame:
+    """Load new and revised files, recompute just the sites and waves they touch, and return the changes.
+
+    The flows are the view ``strategic_stored_flows`` or ``cycleway_stored_flows``. A run that finds
+    nothing new changes nothing, and returns the last run's changes again.
+    """
+    lake = lake_of(warehouse, programme)
+    flows = StoredFlows(warehouse, lake, data.dimension())
+
+    def start_from_existing_counts() -> None:
+        seed_lake(data, lake)
+        flows.catch_up()
+
+    listed, _ = run_together(data.spark, lambda: discover_files(data, warehouse), start_from_existing_counts)
+    load_listed_files(data, warehouse, listed, [programme], day_first)
+    flows.catch_up()
+    flows.table.publish()
+    return flows.last_changes()
+
+
 class StoredFlows:
     """A programme's daily flows as a keyed table whose batch numbers are those of the lake's loads."""
 
-    def __init__(self, lake: CountLake, dimension: DataFrame) -> None:
-        warehouse, prefix = lake.warehouse, lake.programme.table_prefix
+    def __init__(self, warehouse: Warehouse, lake: CountLake, dimension: DataFrame) -> None:
+        self.table = KeyedTable(warehouse, lake.programme.table("stored_flows"), DAILY_FLOW, _KEY)
+        changes_folder = warehouse.path(f"reports/{lake.programme.table('flow_changes')}")
+        self._changes = BatchTable(warehouse.spark, changes_folder, _CHANGE)
         self._lake = lake
         self._dimension = dimension
-        schema = self._flows_of(lake.loads.read([])).schema
-        self.table = KeyedTable(warehouse.spark, warehouse.path(f"tables/{prefix}_stored_flows"), schema, _KEY)
-        self.changes = BatchTable(warehouse.spark, warehouse.path(f"reports/{prefix}_flow_changes"), _CHANGE)
 
-    def catch_up(self, current_rows: DataFrame) -> None:
+    def catch_up(self) -> None:
         """Bring the flows up to the lake's last load: in full the first time, then only where it changed."""
-        applied, loaded = self.table.last_batch(), self._lake.ledger.last_batch()
+        applied, loaded = self.table.last_batch(), self._lake.last_load()
         if applied == loaded:
             return
         if applied < 0:
-            self.table.upsert(self._flows_of(current_rows), loaded)
+            self.table.upsert(self._flows_of(self._lake.rows()), loaded)
             return
         touched = materialize(self._lake.rows_touched_after(applied).select(*_SITE_WAVE).distinct(), "touched")
-        old = join_null_safe(self.table.read(), touched, _SITE_WAVE, "semi")
-        new = self._flows_of(join_lookup(current_rows, touched, _SITE_WAVE, "semi"))
-        differences = materialize(flow_differences(old, new), "flow_differences")
-        self.changes.write(differences, loaded)
+        new = self._flows_of(join_lookup(_in_waves_of(self._lake.rows(), touched), touched, _SITE_WAVE, "semi"))
+        differences = materialize(flow_differences(self.table.read(only=touched), new), "flow_differences")
+        self._changes.write(differences, loaded)
         self.table.upsert(differences.withColumn(DELETED, F.col("action") == "delete"), loaded)
 
     def last_changes(self) -> DataFrame:
         """What the latest incremental step inserted, updated and deleted."""
-        return self.changes.read(self.changes.batches()[-1:]).drop(BATCH)
+        return self._changes.read(self._changes.batches()[-1:]).drop(BATCH)
 
     def _flows_of(self, rows: DataFrame) -> DataFrame:
         flows = daily_flows(stage_counts(by_programme({self._lake.programme: rows})))
@@ -73,15 +94,7 @@ def flow_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def refresh_flows(inputs: Inputs, warehouse: Warehouse, programme: Programme = STRATEGIC) -> DataFrame:
-    """Load new and revised files, recompute just the sites and waves they touch, and return the changes.
-
-    A run that finds nothing new changes nothing, and returns the last run's changes again.
-    """
-    lake = CountLake(warehouse, programme)
-    flows = StoredFlows(lake, site_dimension(inputs.table("site_register")))
-    if flows.table.last_batch() < 0:
-        seed_lakes(inputs, warehouse, [programme])
-        flows.catch_up(lake.publish())
-    flows.catch_up(ingest_counts(inputs, warehouse, [programme])[programme])
-    return flows.last_changes()
+def _in_waves_of(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Narrow by a plain range, which reaches the scan and lets it skip the files of other waves."""
+    first, last = touched.select(F.min("wave"), F.max("wave")).first()
+    return rows.where(F.col("wave").between(first, last) | F.col("wave").isNull())

@@ -1,128 +1,155 @@
-"""Jobs that bring delivered files into the lake."""
+"""Jobs that bring delivered count files into the lake."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotally.dataset import Dataset
+from velotally.errors import EmptyListingError
 from velotally.functions.file_keys import is_csv
-from velotally.operators.cycle_km import network_lengths
-from velotally.operators.file_quality import listing_findings
-from velotally.operators.sites import STORED_SITE_NAMES, STRATUM, current_sites, merge_sites
-from velotally.programmes import PROGRAMMES, Programme
+from velotally.operators.reconciliation import listing_findings
+from velotally.programmes import PROGRAMMES, Programme, by_programme
 from velotally.session import run_together
-from velotally.sources.inputs import Inputs, by_programme
-from velotally.sources.length_files import length_records
+from velotally.sources import count_files
 from velotally.sources.listing import listed_count_files, read_pages, unreadable_pages
-from velotally.sources.schemas import SITE, SITE_COLUMNS, TEXT, struct_of
-from velotally.sources.site_files import site_edition, site_file_report, site_records
-from velotally.storage.batches import BATCH, BatchTable
+from velotally.sources.object_lake import read_object_lake
+from velotally.storage.batches import BATCH
 from velotally.storage.lake import CountLake
 from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
 
-class EmptyListingError(ValueError):
-    """The saved listing names no file to start a programme's lake from."""
+
+def discover_files(data: Dataset, warehouse: Warehouse) -> DataFrame:
+    """Find each programme's files in the saved listing.
+
+    Stores and returns the report ``listed_files``. Pages to fetch again go to ``unreadable_pages``.
+    """
+    listing = materialize(read_pages(data.table("bucket_listings")), "listing")
+
+    def report_unreadable_pages() -> None:
+        if not warehouse.report("unreadable_pages", unreadable_pages(listing)).isEmpty():
+            logger.warning("Some listing pages are unreadable; see %s.", warehouse.full_name("unreadable_pages"))
+
+    listed, _ = run_together(
+        data.spark, lambda: warehouse.report("listed_files", listed_count_files(listing)), report_unreadable_pages
+    )
+    return listed
 
 
 def ingest_counts(
-    inputs: Inputs, warehouse: Warehouse, programmes: Sequence[Programme] = PROGRAMMES, day_first: bool = False
-) -> dict[Programme, DataFrame]:
-    """Load the listed count files that the lake does not hold yet; returns each programme's counts.
+    data: Dataset, warehouse: Warehouse, programmes: Sequence[Programme] = PROGRAMMES, day_first: bool = False
+) -> DataFrame:
+    """Load the listed count files that the lake does not hold yet, and return its counts.
 
-    Besides the lake's own tables it stores the reports ``unreadable_pages`` and ``listing_findings``.
+    Raises ``EmptyListingError``, before anything is loaded, if a programme has no listed CSV file.
     """
-    listing = materialize(read_pages(inputs.table("bucket_listings")), "listing")
-    wanted = is_csv(F.col("file_key")) & F.col("programme").isin(*(each.name for each in programmes))
-    listed = listed_count_files(listing).where(wanted)
-    deliveries = inputs.table("count_files")
+    listed = discover_files(data, warehouse)
+    for programme in programmes:
+        if listed.where(count_files.is_count_file(F.col("file_key"), programme)).isEmpty():
+            raise EmptyListingError(f"The listing in {data.folder} names no CSV file of {programme.name} counts.")
+    return by_programme(load_listed_files(data, warehouse, listed, programmes, day_first))
 
-    def load(programme: Programme) -> DataFrame:
-        lake = CountLake(warehouse, programme)
-        if not lake.ledger.batches() and listed.where(F.col("programme") == programme.name).isEmpty():
-            raise EmptyListingError(f"The listing in {inputs.folder} names no CSV file of {programme.name} counts.")
-        lake.load(deliveries, listed, day_first)
-        return lake.publish()
 
-    def report() -> None:
-        warehouse.report("unreadable_pages", unreadable_pages(listing))
-        warehouse.report("listing_findings", listing_findings(listed, deliveries))
+def replace_revised_files(data: Dataset, warehouse: Warehouse, day_first: bool = False) -> DataFrame:
+    """Apply new and revised files to the existing counts, and tell per file what the lake now holds.
 
-    *counts, _ = run_together(inputs.spark, *(partial(load, each) for each in programmes), report)
-    return dict(zip(programmes, counts))
+    ``action`` is ``kept`` for a file of the starting lake, and else says whether the file's
+    current delivery was ``added`` or ``replaced`` a version, which had ``rows_before`` rows.
+    """
+    counts = update_lakes(data, warehouse, day_first)
+    return by_programme(
+        {programme: _file_states(lake_of(warehouse, programme), rows) for programme, rows in counts.items()}
+    )
 
 
-def seed_lakes(inputs: Inputs, warehouse: Warehouse, programmes: Sequence[Programme] = PROGRAMMES) -> None:
-    """Copy the input folder's count tables, where it has them, into lakes that are still empty."""
+def import_object_lake(
+    data: Dataset, warehouse: Warehouse, old_lake: str, programmes: Sequence[Programme] = PROGRAMMES
+) -> DataFrame:
+    """Start the lake from the old loader's Parquet objects, one per file, and return its counts."""
+    lakes = [lake_of(warehouse, programme) for programme in programmes]
+    for lake in lakes:
+        lake.seed(read_object_lake(data.spark, old_lake, lake.programme))
+    return by_programme({lake.programme: lake.publish(warehouse) for lake in lakes})
 
-    def seed(programme: Programme) -> None:
-        if inputs.has_parquet(programme.counts_table):
-            CountLake(warehouse, programme).seed(inputs.table(programme.counts_table))
 
-    run_together(inputs.spark, *(partial(seed, each) for each in programmes))
+def lake_of(warehouse: Warehouse, programme: Programme) -> CountLake:
+    """A programme's lake in the warehouse folder."""
+    return CountLake(warehouse.spark, warehouse.root, programme)
 
 
-def replace_revised_files(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Apply new and revised files to the existing lakes, and tell per file what it now holds.
+def seed_lake(data: Dataset, lake: CountLake) -> None:
+    """Copy the programme's input count table, if there is one, into a lake that is still empty."""
+    if data.has_parquet(lake.programme.counts_table):
+        lake.seed(data.table(lake.programme.counts_table))
 
-    ``action`` is ``kept`` for a file of the starting lake, and else says whether the file's
-    current delivery was ``added`` or ``replaced`` a version, which had ``rows_before`` rows.
-    """
-    seed_lakes(inputs, warehouse)
-    counts = ingest_counts(inputs, warehouse)
-    return by_programme({each: _file_states(CountLake(warehouse, each), rows) for each, rows in counts.items()})
 
+def update_lakes(data: Dataset, warehouse: Warehouse, day_first: bool = False) -> dict[Programme, DataFrame]:
+    """Start both lakes from the input count tables, load whatever is listed, and return their counts."""
+    seedings = [partial(seed_lake, data, lake_of(warehouse, programme)) for programme in PROGRAMMES]
+    listed, *_ = run_together(data.spark, lambda: discover_files(data, warehouse), *seedings)
+    return load_listed_files(data, warehouse, listed, PROGRAMMES, day_first)
 
-def ingest_sites(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Replace the table ``monitoring_locations`` by the delivered site lists, one row per site id.
 
-    The report ``site_files`` tells which files were refused, and how many rows each one lost.
+def load_listed_files(
+    data: Dataset, warehouse: Warehouse, listed: DataFrame, programmes: Sequence[Programme], day_first: bool = False
+) -> dict[Programme, DataFrame]:
+    """Load the deliveries of the listed keys, publish the lakes and return each one's counts.
+
+    Name clashes and listed files that were never delivered go to the report ``listing_findings``.
     """
-    files = inputs.table("site_files")
-    records = materialize(site_records(files), "site_records")
-    edition = site_edition(records).select(*SITE_COLUMNS).withColumnsRenamed(STORED_SITE_NAMES)
-    stored, _ = run_together(
-        inputs.spark,
-        lambda: warehouse.store("monitoring_locations", edition, "raw/monitoring_locations"),
-        lambda: warehouse.report("site_files", site_file_report(files, records)),
-    )
-    return stored.toDF(*SITE_COLUMNS)
+    deliveries = data.table("count_files")
+    is_wanted = is_csv(F.col("file_key")) & F.col("programme").isin([programme.name for programme in programmes])
 
+    def load(programme: Programme) -> DataFrame:
+        lake = lake_of(warehouse, programme)
+        load_deliveries(lake, deliveries, listed, day_first)
+        return lake.publish(warehouse)
 
-def ingest_lengths(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Sum the length exports per stratum into ``network_lengths``, a sorted CSV that people can review."""
-    lengths = network_lengths(length_records(inputs.table("length_files")))
-    return warehouse.export("network_lengths", lengths.orderBy(*STRATUM))
+    def report_findings() -> None:
+        warehouse.report("listing_findings", listing_findings(listed.where(is_wanted), deliveries))
+
+    *counts, _ = run_together(data.spark, *(partial(load, programme) for programme in programmes), report_findings)
+    return dict(zip(programmes, counts))
 
 
-def merge_site_register(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Merge the delivered site lists into the stored register, which starts from ``site_register``.
+def load_deliveries(
+    lake: CountLake, deliveries: DataFrame, listed: DataFrame | None = None, day_first: bool = False
+) -> None:
+    """Load the latest delivery of each of the lake's files, unless the lake has it or a newer one.
 
-    Each merge is written beside the last one, and the view ``merged_sites`` then moves to it.
+    With ``listed``, only deliveries whose ``file_key`` is found there count. The winners are chosen
+    on keys and times alone, so a delivery that loses is never parsed.
     """
-    versions = BatchTable(inputs.spark, warehouse.path("tables/site_versions"), struct_of(SITE, action=TEXT))
-    if not versions.batches():
-        versions.write(current_sites(inputs.table("site_register")), 0)
-    old = versions.last_batch()
-    edition = site_edition(site_records(inputs.table("site_files")))
-    versions.write(merge_sites(versions.read([old]), edition), old + 1)
-    warehouse.register("site_versions", versions.path, versions.stored_schema, [BATCH])
-    latest = f"SELECT * EXCEPT ({BATCH}) FROM {warehouse.full_name('site_versions')} WHERE {BATCH} = {old + 1}"
-    return warehouse.view("merged_sites", latest)
+    offered = deliveries.where(count_files.is_count_file(F.col("file_key"), lake.programme))
+    if listed is not None:
+        offered = offered.join(listed.select("file_key"), "file_key", "semi")
+    winners = materialize(lake.newer_versions(count_files.latest_deliveries(offered)), "winning_deliveries")
+    n_files, earliest = winners.select(F.count("*"), F.unix_micros(F.min("published_at"))).first()
+    logger.info("Found %d new or revised %s files.", n_files, lake.programme.name)
+    if not n_files:
+        return
+    # This condition reaches the scan, which then skips the bodies of all older deliveries.
+    recent = deliveries.where(F.col("published_at") >= F.timestamp_micros(F.lit(earliest)))
+    files = count_files.with_source_file(recent.join(winners.select("delivery_id"), "delivery_id", "semi"))
+    records = count_files.count_records(files.select("delivery_id", "source_file", "body"))
+    lake.replace_files(winners, count_files.count_rows(records, day_first), count_files.rejected_records(records))
 
 
 def _file_states(lake: CountLake, rows: DataFrame) -> DataFrame:
-    before = lake.ledger.read().select(
+    replaced = lake.ledger().select(
         "source_file", F.col(BATCH).alias("replaces_batch_no"), F.col("n_rows").alias("rows_replaced")
     )
-    after = rows.groupBy("source_file").agg(F.count("*").alias("n_stored"), F.try_sum("count_value").alias("total"))
+    stored = rows.groupBy("source_file").agg(F.count("*").alias("n_stored"), F.try_sum("count_value").alias("total"))
     is_seeded, is_new = F.col("delivery_id").isNull(), F.col("replaces_batch_no").isNull()
     return (
         lake.files()
-        .join(before, ["source_file", "replaces_batch_no"], "left")
-        .join(after, "source_file", "left")
+        .join(replaced, ["source_file", "replaces_batch_no"], "left")
+        .join(stored, "source_file", "left")
         .select(
             "source_file",
             F.when(is_seeded, "kept").when(is_new, "added").otherwise("replaced").alias("action"),

@@ -1,8 +1,9 @@
-"""Jobs that rewrite or summarize the lake as a whole. They take counts that carry ``programme``."""
+"""Jobs that rewrite or summarize both programmes' counts as a whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotally.dataset import Dataset
 from velotally.functions.periods import wave_year
 from velotally.operators.count_quality import VALID, with_outcome
 from velotally.operators.coverage import coverage_sketches, coverage_totals
@@ -10,45 +11,27 @@ from velotally.sources.schemas import LOADED_COUNT, TEXT, WHOLE, struct_of
 from velotally.storage.warehouse import Warehouse
 
 _COMPACTED = struct_of(LOADED_COUNT, programme=TEXT, year=WHOLE)
+_COMPACTED_FOLDERS = ("programme", "year")
 
 
-def compact_counts(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def compact_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     """Rewrite all counts as the table ``compacted_counts``, in folders by programme and wave year.
 
     Returns control totals per folder, read back from the table. Rebalancing gives a small year one
     file and splits a large one over many tasks.
     """
-    layout = ["programme", "year"]
-    rows = counts.withColumn("year", wave_year(F.col("wave"))).to(_COMPACTED).hint("rebalance", *layout)
-    day = F.col("survey_date")
-    return (
-        warehouse.store("compacted_counts", rows, partition_by=layout)
-        .groupBy(*layout, "source_file", "site_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("count_value").alias("total_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
-        .groupBy(*layout)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("source_file").alias("n_source_files"),
-            F.count_distinct("site_id").alias("n_sites"),
-            F.sum("total_count").alias("total_count"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-    )
+    rows = data.counts().withColumn("year", wave_year(F.col("wave"))).to(_COMPACTED)
+    balanced = rows.hint("rebalance", *_COMPACTED_FOLDERS)
+    return _control_totals(warehouse.store("compacted_counts", balanced, partition_by=_COMPACTED_FOLDERS))
 
 
-def validate_counts(counts: DataFrame, register: DataFrame, warehouse: Warehouse) -> DataFrame:
+def validate_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     """Split the counts into the tables ``valid_counts`` and ``quarantined_counts``.
 
     One write replaces both, as the two folders of ``validated_counts``. Returns the number of rows
     per file and outcome.
     """
-    judged = with_outcome(counts, register)
+    judged = with_outcome(data.counts(), data.sites())
     verdict = F.when(F.col("outcome") == VALID, "valid").otherwise("quarantined")
     folder = "tables/validated_counts"
     stored = warehouse.store("validated_counts", judged.withColumn("verdict", verdict), folder, ["verdict"])
@@ -57,6 +40,28 @@ def validate_counts(counts: DataFrame, register: DataFrame, warehouse: Warehouse
     return stored.groupBy("programme", "source_file", "outcome").agg(F.count("*").alias("n_rows"))
 
 
-def summarize_coverage(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the table ``coverage_sketches``, and return the totals that follow from it alone."""
-    return coverage_totals(warehouse.store("coverage_sketches", coverage_sketches(counts)))
+def summarize_coverage(data: Dataset, warehouse: Warehouse) -> DataFrame:
+    """Store the table ``coverage_sketches``, and return the sites and site-days that follow from it alone."""
+    return coverage_totals(warehouse.store("coverage_sketches", coverage_sketches(data.counts())))
+
+
+def _control_totals(compacted: DataFrame) -> DataFrame:
+    """Summed per file and site first, since each distinct count copies the rows that reach it."""
+    return (
+        compacted.groupBy(*_COMPACTED_FOLDERS, "source_file", "site_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("count_value").alias("total_count"),
+            F.min("survey_date").alias("first_date"),
+            F.max("survey_date").alias("last_date"),
+        )
+        .groupBy(*_COMPACTED_FOLDERS)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count_distinct("source_file").alias("n_source_files"),
+            F.count_distinct("site_id").alias("n_sites"),
+            F.sum("total_count").alias("total_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )

@@ -1,7 +1,6 @@
 """How sure an area's growth is, by resampling its sites."""
 
 import zlib
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -53,7 +52,7 @@ def growth_interval(
         .withColumn("block", F.pmod(F.xxhash64("site_id"), F.ceil(F.col("n_sites") / BLOCK_SITES)))
         .groupBy("functional_area", "block")
         .applyInPandas(
-            partial(_resample_block, n_resamples),
+            lambda block: _resample_block(block, n_resamples),
             "functional_area string, resample bigint, base_flow double, final_flow double",
         )
         .groupBy("functional_area", "resample")
@@ -65,7 +64,7 @@ def growth_interval(
     )
 
 
-def _resample_block(n_resamples: int, block: pd.DataFrame) -> pd.DataFrame:
+def _resample_block(block: pd.DataFrame, n_resamples: int) -> pd.DataFrame:
     sites = block.sort_values("site_id")
     area, block_no = sites["functional_area"].iat[0], sites["block"].iat[0]
     generator = np.random.default_rng([zlib.crc32(area.encode()), block_no])

@@ -2,23 +2,23 @@
 
 Each factor is the ratio of counted to so far expected riders in its cell, drawn towards 1 where
 there are few. A cell that was never seen has factor 1, so an unknown site or a missing field falls
-back on the more general factors. The model is one stored table per factor, of any size.
+back on the other factors. The model is one stored table per factor, of any size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.periods import hour_of_day, wave_year
+from velotally.functions.weather import is_wet
 from velotally.operators.joins import join_lookup, join_null_safe
 from velotally.operators.sites import STRATUM, with_site_attributes
 from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
 
-_FEATURES = ("site_id", "travel_mode", "path_type", "day_type", "direction", "hour", "sky")
+_FEATURES = ("site_id", "travel_mode", "path_type", "day_type", "direction", "hour", "is_wet")
 _FACTORS = {
-    "overall": ("everywhere",),
-    "rhythm": ("travel_mode", "path_type", "day_type", "hour"),
-    "setting": (*STRATUM, "sky"),
+    "mode": ("travel_mode", "path_type", "is_wet"),
+    "setting": (*STRATUM, "day_type", "hour"),
     "site": ("site_id",),
     "site_rhythm": ("site_id", "travel_mode", "path_type", "day_type", "direction", "hour"),
 }
@@ -36,18 +36,14 @@ class IntervalModel:
 
     def train(self, counts: DataFrame, before_year: int) -> None:
         """Fit and store the factors, from the counts of waves before the given year."""
-        year = wave_year(F.col("wave"))
-        weight = F.pow(F.lit(_YEARLY_DECAY), before_year - 1 - year)
+        year, weight = wave_year(F.col("wave")), F.col("weight")
         summed = (
             _with_features(counts.where((year < before_year) & F.col("count_value").isNotNull()))
-            .withColumn("weight", weight)
+            .withColumn("weight", F.pow(F.lit(_YEARLY_DECAY), before_year - 1 - year))
             .groupBy(*_FEATURES)
-            .agg(
-                F.sum(F.col("weight") * F.greatest("count_value", F.lit(0))).alias("counted"),
-                F.sum("weight").alias("expected"),
-            )
+            .agg(F.sum(weight * F.greatest("count_value", F.lit(0))).alias("counted"), F.sum(weight).alias("expected"))
         )
-        cells = materialize(self._with_setting(summed), "training_cells")
+        cells = materialize(with_site_attributes(summed, self._dimension, *STRATUM), "training_cells")
         factor = (F.sum("counted") + _PRIOR_RIDERS) / (F.sum("expected") + _PRIOR_RIDERS)
         for name, keys in _FACTORS.items():
             factors = cells.groupBy(*keys).agg(factor.alias("factor"))
@@ -56,24 +52,23 @@ class IntervalModel:
     def score(self, counts: DataFrame) -> DataFrame:
         """Every row of ``counts`` with its ``predicted_count``, worked out once per distinct cell."""
         rows = _with_features(counts)
-        cells = self._with_setting(rows.select(*_FEATURES).distinct()).withColumn("expected", F.lit(1.0))
+        cells = with_site_attributes(rows.select(*_FEATURES).distinct(), self._dimension, *STRATUM)
+        cells = cells.withColumn("expected", F.lit(1.0))
         for name, keys in _FACTORS.items():
             schema = cells.select(*keys, F.col("expected").alias("factor")).schema
             cells = _apply(cells, counts.sparkSession.read.schema(schema).parquet(self._warehouse.path(_folder(name))))
         predictions = materialize(cells.select(*_FEATURES, F.col("expected").alias("predicted_count")), "predictions")
         return join_lookup(rows, predictions, _FEATURES).select(*counts.columns, "predicted_count")
 
-    def _with_setting(self, cells: DataFrame) -> DataFrame:
-        return with_site_attributes(cells, self._dimension, *STRATUM).withColumn("everywhere", F.lit(True))
-
 
 def _folder(factor: str) -> str:
     return f"models/interval_counts/{factor}"
 
 
 def _with_features(counts: DataFrame) -> DataFrame:
-    first_word = F.lower(F.regexp_extract("weather", r"^\s*([A-Za-z]+)", 1))
-    return counts.withColumns({"hour": hour_of_day(F.col("start_time")), "sky": first_word})
+    return counts.withColumns(
+        {"hour": hour_of_day(F.col("start_time")), "is_wet": is_wet(F.col("weather")).eqNullSafe(True)}
+    )
 
 
 def _apply(cells: DataFrame, factors: DataFrame) -> DataFrame:

@@ -106,11 +106,12 @@ def _local_corrections(training: DataFrame) -> DataFrame:
         for east, north in product(steps, steps)
     )
     weight = F.col("weight")
+    correction = F.sum(weight * F.col("residual")) / (F.sum(weight * F.col("n_links")) + _PRIOR_LINKS)
     return (
         training.dropna(subset=CELL)
         .groupBy(*CELL)
         .agg(F.sum("residual").alias("residual"), F.count("*").alias("n_links"))
         .select("residual", "n_links", F.inline(F.array(*around)))
         .groupBy(*CELL)
-        .agg((F.sum(weight * F.col("residual")) / (F.sum(weight * F.col("n_links")) + _PRIOR_LINKS)).alias("correction"))
+        .agg(correction.alias("correction"))
     )

@@ -1,15 +1,21 @@
-"""Checks on the counts in the lake. They take unfiltered counts that carry a ``programme`` column."""
+"""Checks on the counts in the lake. They take counts that carry a ``programme`` column."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotally.functions.periods import calendar_day_type, hour_of_day, is_quarter_hour, wave_year
-from velotally.operators.joins import join_lookup
+from velotally.functions.arrays import array_sum
+from velotally.functions.periods import SLOTS_PER_DAY, calendar_day_type, hour_of_day, is_quarter_hour, wave_year
+from velotally.operators.day_slots import COUNTING_DAY, count_slots, slot_volumes
+from velotally.operators.flows import FLOW, FLOW_KEY, daily_flows
+from velotally.operators.joins import join_lookup, join_null_safe
+from velotally.operators.staging import daytime_only, weekday_only
 from velotally.programmes import PROGRAMMES
 from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.storage.scratch import materialize
 
 VALID = "valid"
+
+# Rows that agree in these columns are copies or recounts of one observation.
 OBSERVATION = (
     "programme",
     "site_id",
@@ -24,21 +30,23 @@ OBSERVATION = (
 _PEERS = ("site_id", "direction", "path_type", "travel_mode", "day_type", "hour")
 
 
-def with_outcome(counts: DataFrame, register: DataFrame) -> DataFrame:
+def with_outcome(counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Every count with its ``outcome``: the first rule that it breaks, or ``valid``."""
-    site_ids = register.select("site_id").dropna().distinct().withColumn("is_registered", F.lit(True))
-    year = wave_year(F.col("wave"))
+    site_ids = materialize(sites.select("site_id", F.lit(True).alias("is_registered")), "site_ids")
     rules = {
         "bad_site": F.col("is_registered"),
-        "bad_wave": year.isNotNull(),
-        "bad_date": F.year("survey_date") == year,
+        "bad_wave": F.col("year").isNotNull(),
+        "bad_date": F.year("survey_date") == F.col("year"),
         "bad_time": is_quarter_hour(F.col("start_time")),
         "bad_day": F.col("day_type") == calendar_day_type(F.col("survey_date")),
         "bad_count": F.col("count_value") >= 0,
     }
-    outcome = F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()), F.lit(VALID))
-    flagged = join_lookup(counts, materialize(site_ids, "site_ids"), ["site_id"])
-    return flagged.withColumn("outcome", outcome).drop("is_registered")
+    broken = [F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
+    return (
+        join_lookup(counts, site_ids, ["site_id"])
+        .withColumn("year", wave_year(F.col("wave")))
+        .select(*counts.columns, F.coalesce(*broken, F.lit(VALID)).alias("outcome"))
+    )
 
 
 def dedupe_counts(counts: DataFrame) -> DataFrame:
@@ -48,9 +56,11 @@ def dedupe_counts(counts: DataFrame) -> DataFrame:
     by name. Copies are merged in the task that reads them, however many there are.
     """
     best = F.max(F.struct(F.col("count_value").isNotNull(), "loaded_at", "count_value", "source_file"))
-    # This aggregate sorts its input. A leading hash spares it from comparing nine texts per step.
+    # This aggregate sorts its input. A leading number spares it from comparing nine columns per
+    # step, and its high half keeps each day's rows together so that the shuffle compresses well.
+    sort_key = F.shiftleft(F.xxhash64(*COUNTING_DAY), 16) + F.hash(*OBSERVATION).bitwiseAND(0xFFFF)
     return (
-        counts.groupBy(F.xxhash64(*OBSERVATION).alias("sort_key"), *OBSERVATION)
+        counts.groupBy(sort_key.alias("sort_key"), *OBSERVATION)
         .agg(
             *(best[name].alias(name) for name in ("count_value", "source_file", "loaded_at")),
             F.count("*").alias("n_copies"),
@@ -60,28 +70,51 @@ def dedupe_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def site_reference_check(counts: DataFrame, register: DataFrame) -> DataFrame:
+def cleaned_flows(staged: DataFrame) -> DataFrame:
+    """Each site's published daily flow beside the one that its sound counts give.
+
+    The published flow takes every row as it is. The cleaned one counts each observation once,
+    leaves out negative counts, and averages only the days that then have all their slots.
+    """
+    sound = dedupe_counts(daytime_only(weekday_only(staged)).where(F.col("count_value") >= 0))
+    volumes = F.col("volumes")
+    cleaned = (
+        slot_volumes(sound, [*FLOW_KEY, "survey_round"])
+        .where(count_slots(volumes) == SLOTS_PER_DAY)
+        .groupBy(*FLOW_KEY)
+        .agg(F.count("*").alias("n_complete_rounds"), F.avg(array_sum(volumes)).alias("cleaned_flow"))
+    )
+    published = daily_flows(staged.where(F.col("site_id").isNotNull()))
+    return join_null_safe(published, cleaned, FLOW_KEY, "left").select(
+        *FLOW_KEY,
+        "n_rounds",
+        F.zeroifnull("n_complete_rounds").alias("n_complete_rounds"),
+        F.col(FLOW).alias("published_flow"),
+        "cleaned_flow",
+        F.try_divide(FLOW, "cleaned_flow").alias("distortion"),
+    )
+
+
+def site_reference_check(counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Site ids that are only counted or only registered.
 
     An unregistered id that differs from a registered one just in case or outer spaces gets that
     one as ``suggested_site_id``.
     """
-    row_counts = {f"{each.table_prefix}_rows": F.count_if(F.col("programme") == each.name) for each in PROGRAMMES}
-    plain_id = F.upper(F.trim("site_id")).alias("plain_id")
-    suggestions = register.groupBy(plain_id).agg(F.min("site_id").alias("suggestion"))
+    row_counts = {each.table("rows"): F.count_if(F.col("programme") == each.name) for each in PROGRAMMES}
+    counted = (
+        counts.where(F.col("site_id").isNotNull())
+        .groupBy("site_id")
+        .agg(*(count.alias(name) for name, count in row_counts.items()), F.lit(True).alias("is_counted"))
+    )
+    registered = sites.select("site_id", F.lit(True).alias("is_registered"))
+    plain_id = F.upper(F.trim("site_id"))
+    suggestions = sites.groupBy(plain_id.alias("plain_id")).agg(F.min("site_id").alias("suggestion"))
     is_counted = F.col("is_counted")
     return (
-        counts.select("site_id", "programme")
-        .unionByName(register.select("site_id"), allowMissingColumns=True)
-        .where(F.col("site_id").isNotNull())
-        .groupBy("site_id")
-        .agg(
-            *(count.alias(name) for name, count in row_counts.items()),
-            F.bool_or(F.col("programme").isNotNull()).alias("is_counted"),
-            F.bool_or(F.col("programme").isNull()).alias("is_registered"),
-        )
-        .where(is_counted != F.col("is_registered"))
-        .select("*", plain_id)
+        counted.join(registered, "site_id", "full")
+        .where(is_counted.isNull() | F.col("is_registered").isNull())
+        .withColumn("plain_id", plain_id)
         .join(suggestions, "plain_id", "left")
         .select(
             "site_id",
@@ -89,6 +122,7 @@ def site_reference_check(counts: DataFrame, register: DataFrame) -> DataFrame:
             *row_counts,
             F.when(is_counted, F.col("suggestion")).alias("suggested_site_id"),
         )
+        .fillna(0)
     )
 
 
@@ -98,32 +132,18 @@ def count_outliers(counts: DataFrame, min_peers: int = 12, max_deviations: float
     Peers share site, direction, path, mode, day type and hour. The medians are exact. They are
     read off a histogram, so a group costs as much as its distinct values and not as its rows.
     """
-    rows = (
-        counts.select(*COUNT_COLUMNS, hour_of_day(F.col("start_time")).alias("hour"))
-        .where(F.col("site_id").isNotNull() & F.col("start_time").isNotNull() & F.col("count_value").isNotNull())
-    )
+    is_usable = F.col("site_id").isNotNull() & F.col("start_time").isNotNull() & F.col("count_value").isNotNull()
+    rows = counts.where(is_usable).select(*COUNT_COLUMNS, hour_of_day(F.col("start_time")).alias("hour"))
+    peers, n_rows = Window.partitionBy(*_PEERS), F.col("n_rows")
     outlying_values = (
         rows.groupBy(*_PEERS, "count_value")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("n_peers", F.sum("n_rows").over(Window.partitionBy(*_PEERS)))
+        .withColumn("n_peers", F.sum(n_rows).over(peers))
+        .withColumn("median_count", F.percentile("count_value", 0.5, n_rows).over(peers))
         .where(F.col("n_peers") >= min_peers)
-        .transform(_with_median, "count_value", "median_count")
         .withColumn("deviation", F.abs(F.col("count_value") - F.col("median_count")))
-        .transform(_with_median, "deviation", "median_deviation")
+        .withColumn("median_deviation", F.percentile("deviation", 0.5, n_rows).over(peers))
         .where(F.col("deviation") > max_deviations * F.greatest("median_deviation", F.lit(1.0)))
         .drop("n_rows", "n_peers", "deviation")
     )
     return join_lookup(rows, materialize(outlying_values, "outliers"), [*_PEERS, "count_value"], "inner").drop("hour")
-
-
-def _with_median(histogram: DataFrame, value: str, name: str) -> DataFrame:
-    in_order = Window.partitionBy(*_PEERS).orderBy(value)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_peers = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reached, half = F.col("n_so_far"), F.col("n_peers") / 2
-
-    def first_value_where(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col(value).cast("double"))).over(all_peers)
-
-    median = (first_value_where(reached >= half) + first_value_where(reached > half)) / 2
-    return histogram.withColumn("n_so_far", F.sum("n_rows").over(so_far)).withColumn(name, median).drop("n_so_far")

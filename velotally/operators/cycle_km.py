@@ -29,9 +29,7 @@ def network_lengths(records: DataFrame) -> DataFrame:
 
 def network_coverage(lengths: DataFrame) -> DataFrame:
     """Each area's kilometres of network, counted or not, and its share of all of them."""
-    areas = lengths.groupBy("functional_area").agg(
-        F.count("*").alias("n_road_types"), metres_to_km(F.sum("length")).alias("network_km")
-    )
+    areas = _area_lengths(lengths)
     return areas.withColumn("share", F.try_divide("network_km", areas.select(F.sum("network_km")).scalar()))
 
 
@@ -83,6 +81,32 @@ def road_type_share(volume: DataFrame) -> DataFrame:
     )
 
 
+def sample_coverage(volume: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Per wave and area, how much of the network lies in strata that had a counted site.
+
+    Cycle-kilometres leave out the other strata, so waves of unequal coverage do not compare.
+    ``cycle_km_per_network_km`` divides by the area's whole length instead of the sampled one.
+    """
+    sampled = (
+        volume.where(F.col("group_length_km").isNotNull())
+        .groupBy("wave", "functional_area")
+        .agg(
+            F.count("*").alias("n_sampled"),
+            F.sum("group_length_km").alias("sampled_km"),
+            F.sum("weekday_cycle_km").alias("cycle_km"),
+        )
+    )
+    return sampled.join(_area_lengths(lengths), "functional_area").select(
+        "wave",
+        "functional_area",
+        (F.col("n_road_types") - F.col("n_sampled")).alias("n_unsampled_strata"),
+        "sampled_km",
+        "network_km",
+        F.try_divide("sampled_km", "network_km").alias("sampled_share"),
+        F.try_divide("cycle_km", "network_km").alias("cycle_km_per_network_km"),
+    )
+
+
 def network_efficiency(totals: DataFrame) -> DataFrame:
     """The areas of ``citywide_totals`` ranked by intensity, and whether each is below its wave's level."""
     wave = Window.partitionBy("wave")
@@ -142,6 +166,12 @@ def restatement(staged: DataFrame, dimension: DataFrame, lengths: DataFrame, cut
     )
 
 
+def _area_lengths(lengths: DataFrame) -> DataFrame:
+    return lengths.groupBy("functional_area").agg(
+        F.count("*").alias("n_road_types"), metres_to_km(F.sum("length")).alias("network_km")
+    )
+
+
 def _sampled_strata(
     site_flows: DataFrame, dimension: DataFrame, lengths: DataFrame, measures: Sequence[Column]
 ) -> DataFrame:

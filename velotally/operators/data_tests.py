@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-class DataTestError(ValueError):
-    """A table failed one of its tests."""
+from velotally.errors import DataTestError
 
 
 def null_report(table: DataFrame, required: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:

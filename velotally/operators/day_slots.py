@@ -1,14 +1,15 @@
 """The shape of each day of counting over its 64 quarter-hour slots: gaps, part days and peaks.
 
-Counts are first summed per slot, so no later step holds more than 64 rows of one day.
+A day becomes one row with 64 values in the tasks that read its counts, however many those are.
+All that follows works on that row, after a single shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.arrays import array_sum
+from velotally.functions.arrays import array_sum, computed_once, indexes_where
 from velotally.functions.periods import SLOTS_PER_DAY, SLOTS_PER_HOUR, is_slot, slot_number, slot_time
 from velotally.operators.joins import join_null_safe
 from velotally.operators.sites import with_site_attributes
@@ -19,10 +20,36 @@ COUNTING_DAY = ("site_id", "wave", "survey_round")
 SERIES = (*COUNTING_DAY, "direction")
 
 
+def aggregate_slots(counts: DataFrame, keys: Sequence[str], aggregate: str, name: str) -> DataFrame:
+    """Per key, the array ``name`` with a SQL ``aggregate`` of each slot's counts; null for a slot without any.
+
+    Counts without a site or a value, and those outside the slots, are left out.
+    """
+    start_time = F.col("start_time")
+    per_slot = ", ".join(f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(SLOTS_PER_DAY))
+    return (
+        counts.where(F.col("site_id").isNotNull() & F.col("count_value").isNotNull() & is_slot(start_time))
+        .withColumn("slot", slot_number(start_time))
+        .groupBy(*keys)
+        .agg(F.expr(f"array({per_slot})").alias(name))
+        .withColumn(name, computed_once(F.col(name)))
+    )
+
+
+def slot_volumes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the array ``volumes`` with the sum of each slot's counts."""
+    return aggregate_slots(counts, keys, "sum(count_value)", "volumes")
+
+
+def count_slots(volumes: Column) -> Column:
+    """The number of slots that have counts."""
+    return F.size(F.array_compact(volumes)).cast("bigint")
+
+
 def completeness(counts: DataFrame) -> DataFrame:
     """Per programme, day and direction: slots present, the longest gap and the first missing slot.
 
-    The slots seen are the bits of one number, so repeats cost nothing and one shuffle is enough.
+    The slots seen are the bits of one number, so repeats cost nothing.
     """
     start_time = F.col("start_time")
     slot_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot_number(start_time))
@@ -44,45 +71,53 @@ def completeness(counts: DataFrame) -> DataFrame:
 
 def fill_gaps(staged: DataFrame, max_gap_slots: int = 8) -> DataFrame:
     """A straight-line estimate for each slot of every short gap inside a weekday's series."""
-    in_time = Window.partitionBy(*SERIES).orderBy("slot")
-    gap, step, volume_before = F.col("gap_slots"), F.col("step"), F.col("volume_before")
+    volumes, counted = F.col("volumes"), F.col("counted")
+
+    def gap_after(slot: Column, index: Column) -> Column:
+        next_slot = F.get(counted, index + 1)
+        return F.struct(
+            slot.alias("slot_before"),
+            (next_slot - slot - 1).cast("bigint").alias("gap_slots"),
+            F.get(volumes, slot).cast("double").alias("before"),
+            F.get(volumes, next_slot).cast("double").alias("after"),
+        )
+
+    short_gaps = F.filter(F.transform(counted, gap_after), lambda gap: gap["gap_slots"].between(1, max_gap_slots))
+    step, n_steps = F.col("step"), F.col("gap_slots") + 1
     return (
-        _slot_volumes(staged, SERIES)
-        .withColumns({f"{name}_before": F.lag(name).over(in_time) for name in ("slot", "volume")})
-        .withColumn("gap_slots", (F.col("slot") - F.col("slot_before") - 1).cast("bigint"))
-        .where(gap.between(1, max_gap_slots))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), gap)))
+        slot_volumes(weekday_only(staged), SERIES)
+        .withColumn("counted", indexes_where(F.transform(volumes, F.isnotnull)))
+        .select(*SERIES, F.inline(short_gaps))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "gap_slots")))
         .select(
             *SERIES,
             slot_time(F.col("slot_before") + step).alias("start_time"),
-            gap,
-            ((volume_before * (gap + 1 - step) + F.col("volume") * step) / (gap + 1)).alias("estimated_count"),
+            "gap_slots",
+            ((F.col("before") * (n_steps - step) + F.col("after") * step) / n_steps).alias("estimated_count"),
         )
     )
 
 
 def expand_partial_days(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each weekday's total, scaled up to a full day by the pattern of its area's complete days."""
-    summed = (
-        _slot_volumes(staged, COUNTING_DAY)
-        .repartition(*COUNTING_DAY)
-        .groupBy(*COUNTING_DAY)
-        .agg(F.count("*").alias("n_slots"), F.sum("volume").alias("observed_total"), _volume_by_slot().alias("volumes"))
+    volumes, weights = F.col("volumes"), F.col("weights")
+    summed = slot_volumes(weekday_only(staged), COUNTING_DAY).withColumns(
+        {"n_slots": count_slots(volumes), "observed_total": array_sum(volumes)}
     )
     days = materialize(with_site_attributes(summed, dimension, "functional_area"), "counting_days")
     is_complete = F.col("n_slots") == SLOTS_PER_DAY
     patterns = (
         days.where(is_complete)
-        .select("functional_area", F.explode("volumes").alias("slot", "volume"))
+        .select("functional_area", F.posexplode(volumes).alias("slot", "volume"))
         .groupBy("functional_area", "slot")
-        .agg(F.sum("volume").alias("volume"))
+        .agg(F.sum("volume").alias("weight"))
         .groupBy("functional_area")
-        .agg(_volume_by_slot().alias("weights"), F.sum("volume").alias("day_weight"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight")))["weight"].alias("weights"))
     )
     observed = F.col("observed_total").cast("double")
-    own_weight = array_sum(F.transform(F.map_keys("volumes"), lambda slot: F.element_at("weights", slot)))
-    expanded = F.when(is_complete, observed).when(own_weight > 0, observed * F.col("day_weight") / own_weight)
-    # There is one pattern per area label, and the dimension knows only a handful of labels.
+    own_weight = array_sum(F.zip_with(volumes, weights, lambda volume, weight: F.when(volume.isNotNull(), weight)))
+    expanded = F.when(is_complete, observed).when(own_weight > 0, observed * array_sum(weights) / own_weight)
+    # There is one pattern per area label: the three areas, unknown and null.
     return join_null_safe(days, F.broadcast(patterns), ["functional_area"], "left").select(
         *COUNTING_DAY, "functional_area", "n_slots", "observed_total", expanded.alias("expanded_total")
     )
@@ -93,39 +128,23 @@ def peak_hours(staged: DataFrame) -> DataFrame:
 
     ``peak_hour_factor`` is 1 if that hour's traffic is even, and falls the more it bunches up.
     """
-    slots = F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))
-    starts = F.sequence(F.lit(1), F.lit(SLOTS_PER_DAY - SLOTS_PER_HOUR + 1))
-    peak_volume, peak_at = F.col("peak_volume"), F.col("peak_at")
-    busiest_slot = F.array_max(F.slice("volumes", peak_at, SLOTS_PER_HOUR))
+    volumes, peak_volume, peak_slot = F.col("volumes"), F.col("peak_volume"), F.col("peak_slot")
+
+    def hour_from(slot: Column) -> list[Column]:
+        return [F.zeroifnull(F.get(volumes, slot + quarter)) for quarter in range(SLOTS_PER_HOUR)]
+
+    first_slots = F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - SLOTS_PER_HOUR))
+    busiest_slot = F.greatest(*hour_from(peak_slot))
     return (
-        _slot_volumes(staged, COUNTING_DAY)
-        .repartition(*COUNTING_DAY)
-        .groupBy(*COUNTING_DAY)
-        .agg(F.sum("volume").alias("day_total"), _volume_by_slot().alias("counted"))
-        .withColumn("volumes", F.transform(slots, lambda slot: F.coalesce(F.element_at("counted", slot), F.lit(0))))
-        .withColumn("hours", F.transform(starts, lambda at: array_sum(F.slice("volumes", at, SLOTS_PER_HOUR))))
+        slot_volumes(weekday_only(staged), COUNTING_DAY)
+        .withColumn("hours", F.transform(first_slots, lambda slot: sum(hour_from(slot))))
         .withColumn("peak_volume", F.array_max("hours"))
-        .withColumn("peak_at", F.array_position("hours", peak_volume).cast("int"))
+        .withColumn("peak_slot", F.array_position("hours", peak_volume).cast("int") - 1)
         .select(
             *COUNTING_DAY,
-            "day_total",
-            slot_time(peak_at - 1).alias("peak_start"),
+            array_sum(volumes).alias("day_total"),
+            slot_time(peak_slot).alias("peak_start"),
             peak_volume,
             F.when(busiest_slot > 0, peak_volume / busiest_slot / SLOTS_PER_HOUR).alias("peak_hour_factor"),
         )
     )
-
-
-def _slot_volumes(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    start_time = F.col("start_time")
-    return (
-        weekday_only(staged)
-        .where(F.col("site_id").isNotNull() & is_slot(start_time))
-        .groupBy(*keys, start_time)
-        .agg(F.sum("count_value").alias("volume"))
-        .select(*keys, slot_number(start_time).alias("slot"), "volume")
-    )
-
-
-def _volume_by_slot() -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("slot", "volume")))

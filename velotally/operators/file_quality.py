@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velotally.functions.coercion import coerce_date
 from velotally.functions.csv_text import drop_byte_order_mark, strip_blanks, text_lines
-from velotally.functions.file_keys import file_name, is_csv, programme_of
-from velotally.operators.repair import REJECTED
-from velotally.sources.count_files import COUNT_ROW
+from velotally.functions.file_keys import is_csv
+from velotally.sources.count_files import COUNT_ROW, EMPTY, HEADER, with_typed_values
 from velotally.sources.schemas import COUNT_COLUMNS, COUNT_HEADERS
 
 # Each figure of a quality profile besides the row count, and the column whose nulls it counts.
@@ -16,7 +16,7 @@ QUALITY_FIGURES = ("n_rows", *NULL_FIGURES)
 
 def quality_figures() -> list[Column]:
     """Aggregates that count rows, and those among them without a date, a path or a count."""
-    nulls = (F.count_if(F.col(column).isNull()).alias(name) for name, column in NULL_FIGURES.items())
+    nulls = [F.count_if(F.col(column).isNull()).alias(name) for name, column in NULL_FIGURES.items()]
     return [F.count("*").alias("n_rows"), *nulls]
 
 
@@ -26,35 +26,35 @@ def quality_profile(files: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def row_audit(deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    """Per delivery and stage of loading, the rows left and removed; ``records`` are its typed records."""
-    role = F.col("role")
+    """Per delivery and stage of loading, the rows left and removed; ``records`` are its ``count_records``."""
 
-    def records_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_copies")))
+    def records_in(*roles: str) -> Column:
+        return F.sum(F.when(F.col("role").isin(*roles), F.col("n_copies")))
 
-    later_stages = {
+    rows_left = {
         "non_blank": F.sum("n_lines"),
-        "repaired": records_where(role != REJECTED),
-        "data": records_where(~role.isin(REJECTED, "header")),
-        "non_empty": records_where(role == COUNT_ROW),
-        "distinct": F.count_if(role == COUNT_ROW),
+        "repaired": records_in(HEADER, EMPTY, COUNT_ROW),
+        "data": records_in(EMPTY, COUNT_ROW),
+        "non_empty": records_in(COUNT_ROW),
+        "distinct": F.count_if(F.col("role") == COUNT_ROW),
     }
     sizes = (
-        records.groupBy("delivery_id", "role", *COUNT_COLUMNS)
+        with_typed_values(records)
+        .groupBy("delivery_id", "role", *COUNT_COLUMNS)
         .agg(F.count("*").alias("n_copies"), F.sum("n_lines").alias("n_lines"))
         .groupBy("delivery_id")
-        .agg(*(size.alias(stage) for stage, size in later_stages.items()))
+        .agg(*(size.alias(stage) for stage, size in rows_left.items()))
     )
-    stages = ["lines", *later_stages]
-    audit = (
+    stages = ["lines", *rows_left]
+    audit = [
         F.struct(
-            F.lit(number).cast("bigint").alias("stage_no"),
+            F.lit(index + 1).cast("bigint").alias("stage_no"),
             F.lit(stage).alias("stage"),
             F.col(stage).alias("n_rows"),
-            (F.col(previous) - F.col(stage)).alias("n_removed"),
+            (F.col(stages[max(index - 1, 0)]) - F.col(stage)).alias("n_removed"),
         )
-        for number, (previous, stage) in enumerate(zip(stages[:1] + stages, stages), start=1)
-    )
+        for index, stage in enumerate(stages)
+    ]
     return (
         deliveries.select("delivery_id", F.size(text_lines(F.col("body"))).cast("bigint").alias("lines"))
         .join(sizes, "delivery_id", "left")
@@ -65,7 +65,8 @@ def row_audit(deliveries: DataFrame, records: DataFrame) -> DataFrame:
 
 def header_drift(deliveries: DataFrame) -> DataFrame:
     """Whether the first non-blank line of each CSV delivery is ``ok``, ``reordered``, ``changed`` or ``empty``."""
-    first_line = strip_blanks(F.regexp_substr(drop_byte_order_mark(F.col("body")), F.lit(r"[^ \t\r\n][^\r\n]*")))
+    first_line = F.regexp_substr(drop_byte_order_mark(F.col("body")), F.lit(r"[^ \t\r\n][^\r\n]*"))
+    unquoted = F.replace(strip_blanks(F.col("first_line")), F.lit('"'))
     names, expected = F.col("names"), F.lit(list(COUNT_HEADERS))
     status = (
         F.when(F.size(names) == 0, "empty")
@@ -75,7 +76,8 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
     )
     return (
         deliveries.where(is_csv(F.col("file_key")))
-        .withColumn("names", F.coalesce(F.split(F.replace(first_line, F.lit('"')), ","), F.array()))
+        .withColumn("first_line", first_line)
+        .withColumn("names", F.coalesce(F.split(unquoted, ","), F.array()))
         .select(
             "delivery_id",
             "file_key",
@@ -86,40 +88,35 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_files(listed: DataFrame, deliveries: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per programme and file name, how often it is listed, delivered and loaded, and what that means."""
-    key = F.col("file_key")
-    sightings = {
-        "n_listed": listed.select("programme", "file_name"),
-        "n_deliveries": deliveries.select(programme_of(key).alias("programme"), file_name(key).alias("file_name")),
-        "n_lake_rows": counts.select("programme", F.col("source_file").alias("file_name")),
-    }
-    in_listing, in_deliveries, in_lake = (rows.withColumn("seen", F.lit(name)) for name, rows in sightings.items())
-    is_listed, is_delivered, is_loaded = (F.col(name) > 0 for name in sightings)
-    status = (
-        F.when(~is_listed, "unlisted")
-        .when(is_delivered & is_loaded, "revised")
-        .when(is_delivered, "pending")
-        .when(is_loaded, "current")
-        .otherwise("missing")
-    )
-    return (
-        in_listing.unionByName(in_deliveries.dropna())
-        .unionByName(in_lake)
-        .groupBy("programme", "file_name")
-        .agg(*(F.count_if(F.col("seen") == name).alias(name) for name in sightings))
-        .withColumn("status", status)
-    )
+def date_order(records: DataFrame) -> DataFrame:
+    """Per delivery that writes dates with slashes, whether its day or its month comes first.
 
+    A date such as 25/4/2024 proves the order, while 5/4/2024 reads as two different days. The
+    ``date_order`` is ``day_first``, ``month_first``, ``mixed`` or, without any proof, ``undecided``.
+    """
+    text, as_month_first, as_day_first = F.col("survey_date"), F.col("as_month_first"), F.col("as_day_first")
+    starts_with_day = F.substring_index(text, "/", 1).try_cast("int") > 12
+    has_day_first, has_month_first = F.col("n_day_first") > 0, F.col("n_month_first") > 0
 
-def listing_findings(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Listed keys that need attention: ``name_clash`` across folders, or ``not_delivered``."""
-    shared_names = listed.groupBy("programme", "file_name").count().where(F.col("count") > 1)
-    findings = {
-        "name_clash": listed.join(shared_names, ["programme", "file_name"], "semi"),
-        "not_delivered": listed.join(deliveries.select("file_key").distinct(), "file_key", "anti"),
-    }
-    clashes, missing = (
-        keys.select("programme", "file_key", F.lit(name).alias("finding")) for name, keys in findings.items()
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
+
+    return (
+        records.where(text.contains("/"))
+        .groupBy("delivery_id", text)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns({"as_month_first": coerce_date(text), "as_day_first": coerce_date(text, day_first=True)})
+        .groupBy("delivery_id")
+        .agg(
+            rows_where((F.day(as_month_first) > 12) & starts_with_day).alias("n_day_first"),
+            rows_where((F.day(as_month_first) > 12) & ~starts_with_day).alias("n_month_first"),
+            rows_where(as_month_first != as_day_first).alias("n_ambiguous"),
+        )
+        .withColumn(
+            "date_order",
+            F.when(has_day_first & has_month_first, "mixed")
+            .when(has_day_first, "day_first")
+            .when(has_month_first, "month_first")
+            .otherwise("undecided"),
+        )
     )
-    return clashes.unionByName(missing)

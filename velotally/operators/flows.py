@@ -7,14 +7,18 @@ the tasks that read it, and site attributes never travel through a shuffle with
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotally.functions.periods import SEASONS, wave_season, wave_year
+from velotally.functions.periods import wave_season, wave_year
 from velotally.operators.sites import with_site_attributes
 from velotally.operators.staging import daytime_only, weekday_only
+from velotally.sources.schemas import DAILY_FLOW
 
 FLOW = "avg_weekday_daily_flow"
 FLOW_KEY = ("programme", "site_id", "wave", "direction")
 FLOW_SITE_ATTRIBUTES = ("road_type", "functional_area", "borough", "longitude", "latitude")
-DAILY_FLOW_COLUMNS = ("year", "wave", "site_id", *FLOW_SITE_ATTRIBUTES, "direction", FLOW)
+DAILY_FLOW_COLUMNS = tuple(DAILY_FLOW.names)
+
+# Stands for a missing season in a vote, and sorts after every real one.
+_NO_SEASON = "~"
 
 
 def total_count() -> Column:
@@ -53,21 +57,16 @@ def locate_flows(flows: DataFrame, dimension: DataFrame) -> DataFrame:
 def keep_dominant_season(located: DataFrame) -> DataFrame:
     """The flows of each site's most counted season, so that its years compare like with like.
 
-    Each flow is one vote. A tie goes to the alphabetically first season. Sites without an area are
-    dropped, and so are sites at which waves that name no season outvote every season.
+    Each flow is one vote, so a site has only as many as it has waves and directions. A tie goes to
+    the alphabetically first season. Sites without an area are dropped, and so are sites at which
+    waves that name no season outvote every season.
     """
-    site = Window.partitionBy("site_id")
-    season = F.col("season")
-    ballots = [(name, season == name) for name in sorted(SEASONS)] + [(None, season.isNull())]
-    results = (
-        F.struct((-F.count_if(vote).over(site)).alias("lead"), F.lit(order), F.lit(name).cast("string").alias("name"))
-        for order, (name, vote) in enumerate(ballots)
-    )
+    most_voted = F.mode(F.coalesce("season", F.lit(_NO_SEASON)), deterministic=True)
     return (
         located.where(F.col("functional_area").isNotNull())
         .withColumn("season", wave_season(F.col("wave")))
-        .withColumn("dominant", F.least(*results)["name"])
-        .where(season == F.col("dominant"))
+        .withColumn("dominant", most_voted.over(Window.partitionBy("site_id")))
+        .where(F.col("season") == F.col("dominant"))
         .select(*DAILY_FLOW_COLUMNS, "season")
     )
 

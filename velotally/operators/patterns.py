@@ -3,11 +3,12 @@
 Each report sums the counts per site before it looks up the site's area.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.functions.measures import share_within
-from velotally.functions.periods import WEEKDAY, WEEKEND, hour_of_day, is_quarter_hour, wave_year
+from velotally.functions.periods import BASE_YEAR, WEEKDAY, WEEKEND, hour_of_day, is_daytime, is_quarter_hour, wave_year
+from velotally.functions.weather import is_dry, is_wet
 from velotally.operators.flows import total_count
 from velotally.operators.joins import join_lookup
 from velotally.operators.ranking import top_per_key
@@ -16,6 +17,7 @@ from velotally.operators.staging import weekday_only
 from velotally.programmes import MOTOR_MODES
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+RUSH_HOURS = {"morning": ("07:00:00", "10:00:00"), "evening": ("16:00:00", "19:00:00")}
 
 
 def peak_periods(staged: DataFrame, dimension: DataFrame, limit: int = 5) -> DataFrame:
@@ -51,6 +53,36 @@ def weekday_weekend_profile(staged: DataFrame, dimension: DataFrame) -> DataFram
     )
 
 
+def commute_tides(staged: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+    """Per site and year, the direction that most riders take in each weekday rush hour, and its share.
+
+    A site ``is_tidal`` if the two directions differ, and ``has_turned`` if the morning's is no longer
+    that of the base year. Ties go to the first direction by name; a rush hour without riders has none.
+    """
+    riders = [
+        F.sum(F.when(is_daytime(F.col("start_time"), *hours), F.col("count_value")).otherwise(0)).alias(rush)
+        for rush, hours in RUSH_HOURS.items()
+    ]
+    leaders = []
+    for rush in RUSH_HOURS:
+        has_riders, leader = F.sum(rush) > 0, F.min(F.struct(-F.col(rush), "direction"))["direction"]
+        leaders.append(F.when(has_riders, leader).alias(f"{rush}_direction"))
+        leaders.append(F.when(has_riders, F.max(rush) / F.sum(rush)).alias(f"{rush}_share"))
+    morning = F.col("morning_direction")
+    base_morning = F.max(F.when(F.col("year") == base_year, morning)).over(Window.partitionBy("site_id"))
+    return (
+        weekday_only(staged)
+        .where(F.col("site_id").isNotNull() & F.col("direction").isNotNull() & (F.col("count_value") >= 0))
+        .withColumn("year", wave_year(F.col("wave")))
+        .groupBy("site_id", "year", "direction")
+        .agg(*riders)
+        .groupBy("site_id", "year")
+        .agg(*leaders)
+        .withColumns({"is_tidal": morning != F.col("evening_direction"), "has_turned": morning != base_morning})
+        .where(F.col("year").isNotNull())
+    )
+
+
 def active_mode_share(counts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each non-motor mode's share of the unfiltered counts per programme, year and area.
 
@@ -78,15 +110,12 @@ def weather_effect(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     Only cells counted in both weathers are compared. A cell is one site, wave, direction, path,
     mode and time of day, so where and when it happened to rain does not bias the result.
     """
-
-    def mean_when(words: str) -> Column:
-        return F.avg(F.when(F.col("weather").rlike(f"(?i)^ *(?:{words})"), F.col("count_value")))
-
+    weather, count = F.col("weather"), F.col("count_value")
     per_site = (
         weekday_only(staged)
         .where(F.col("site_id").isNotNull())
         .groupBy("site_id", "wave", "direction", "path_type", "travel_mode", "start_time")
-        .agg(mean_when("dry").alias("dry"), mean_when("wet|showers").alias("wet"))
+        .agg(F.avg(F.when(is_dry(weather), count)).alias("dry"), F.avg(F.when(is_wet(weather), count)).alias("wet"))
         .dropna(subset=["dry", "wet"])
         .groupBy("site_id")
         .agg(F.count("*").alias("n_cells"), F.sum("dry").alias("dry_total"), F.sum("wet").alias("wet_total"))

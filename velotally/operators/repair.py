@@ -1,194 +1,102 @@
 """Repair of count files whose records spill over several lines.
 
-A file arrives as one text. It is cut into blocks of lines that are shuffled over the cluster, so
-that a large file is repaired by many tasks. Blocks start only at a line that is a whole record,
-because such a line ends whatever came before it; no record then crosses a cut.
+A text is whole if it has the expected number of fields and balanced quotes. A whole line is a
+record as it stands, and ends whatever came before it. Files can therefore be cut before any whole
+line and repaired in parallel, and only the runs of other lines have to be read in order.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.arrays import array_sum, computed_once, positions, running_states, with_value
-from velotally.functions.csv_text import (
-    count_commas,
-    count_separators,
-    has_open_quote,
-    split_fields,
-    strip_blanks,
-    text_lines,
-)
+from velotally.functions.arrays import indexes, indexes_where, running_states, split_at, with_value
+from velotally.functions.csv_text import count_commas, count_separators, has_open_quote, is_whole_record, strip_blanks
+from velotally.sources.lines import BLOCK_LINES, carried_columns, cut_blocks
 from velotally.sources.schemas import COUNT_HEADERS
 
 RECORD_WIDTH = len(COUNT_HEADERS)
-BLOCK_LINES = 1000
-REJECTED = "rejected"
-
-
-def classify_lines(files: DataFrame, width: int = RECORD_WIDTH, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per line of ``body``, marked blank, short, complete or long by its commas alone.
 
-    Other columns of ``files`` are carried along.
-    """
-    cut = _cut(files, block_lines, may_start_block=lambda _: F.lit(True))
-    n_fields = (count_commas(F.col("line")) + 1).cast("bigint")
-    kind = (
-        F.when(strip_blanks(F.col("line")) == "", "blank")
-        .when(F.col("n_fields") < width, "short")
-        .when(F.col("n_fields") == width, "complete")
-        .otherwise("long")
-    )
-    return (
-        _spread_blocks(cut)
-        .select("*", F.posexplode("lines").alias("offset", "line"))
-        .select(*_carried(files), (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line")
-        .withColumn("n_fields", n_fields)
-        .withColumn("kind", kind)
-    )
+INTACT = "ok"
+MERGED = "merged"
+REJECTED = "rejected"
 
 
 def repair_records(files: DataFrame, width: int = RECORD_WIDTH, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per record of ``body``, such that each non-blank line belongs to exactly one.
+    """One row per record of ``file_lines``, such that each non-blank line belongs to exactly one.
 
-    A text is whole if it has ``width`` fields and balanced quotes. A whole line is ``ok``. Other
-    lines are joined to their neighbours until they are whole, ``merged``, or until the next line
-    would make them too wide, is whole itself or is missing, ``rejected``.
-
-    Gives ``line_no``, ``record``, ``status`` and ``n_lines``, the file's first accepted record as
-    ``header`` and ``header_line_no``, and the other columns of ``files``.
-    """
-    cut = _cut(files, block_lines, may_start_block=lambda line: _is_whole(strip_blanks(line), width))
-    headed = cut.withColumn("first_record", _first_accepted_record(F.col("lines"), F.col("cuts"), width))
-    header = {"header": split_fields(F.col("first_record.record")), "header_line_no": F.col("first_record.line_no")}
-    blocks = _spread_blocks(headed.withColumns(header).drop("first_record"))
-    return blocks.select(*_carried(files), *header, F.inline(_records(F.col("lines"), F.col("first_line_no"), width)))
-
-
-def legacy_records(files: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
-    """The records, numbered from 1, that the old loader took from ``body``, with its losses.
-
-    That loader skipped blank and long lines, and looked at its buffer only after a complete line
-    and at the end. Up to the first short line with a comma, every complete line thus closed a
-    record. From there on the buffer was stuck: the rest made one last record or was lost.
+    A line that is not whole is joined to the lines after it. The record is ``merged`` once it is
+    whole, and ``rejected`` if the next line would make it too wide, is whole itself or is missing.
+    Gives the carried columns, ``line_no``, ``record``, ``status`` and ``n_lines``.
     """
-    full = width - 1
-    lines, commas, stuck_at, ends = (F.col(name) for name in ("lines", "commas", "stuck_at", "ends"))
-    stripped = F.transform(text_lines(F.col("body")), strip_blanks)
-    first_stuck = F.array_position(F.transform(commas, lambda n: n.between(1, full - 1)), True)
-    closing = F.filter(positions(lines), lambda at: (at < stuck_at) & (F.element_at(commas, at) == full))
-    rest_is_record = array_sum(F.slice(commas, stuck_at, F.size(lines))) == full
-
-    def record(end: Column, index: Column) -> Column:
-        previous_end = F.coalesce(F.get(ends, index - 1), F.lit(0))
-        return F.array_join(_between(lines, previous_end + 1, end), "")
-
-    return (
-        files.withColumn("lines", F.filter(stripped, lambda line: (line != "") & (count_commas(line) <= full)))
-        .withColumn("commas", F.transform(lines, count_commas))
-        .withColumn("stuck_at", F.coalesce(F.nullifzero(first_stuck), F.size(lines) + 1).cast("int"))
-        .withColumn("ends", F.concat(closing, F.array_repeat(F.size(lines), rest_is_record.cast("int"))))
-        .select(*_carried(files), F.posexplode(F.transform(ends, record)).alias("record_no", "record"))
-        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
-    )
-
-
-def _carried(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "body"]
-
-
-def _between(values: Column, first: Column, last: Column) -> Column:
-    """Like ``slice``, which inside a lambda would copy the whole array on every call."""
-    return F.transform(F.sequence(first, last), lambda at: F.element_at(values, at))
-
-
-def _cut(files: DataFrame, block_lines: int, may_start_block: Callable[[Column], Column]) -> DataFrame:
-    """Replace ``body`` by its ``lines`` and the positions, ``cuts``, at which its blocks start."""
     lines = F.col("lines")
-    cuts = F.filter(positions(lines, block_lines), lambda at: (at == 1) | may_start_block(F.element_at(lines, at)))
-    return files.withColumn("lines", computed_once(text_lines(F.col("body")))).drop("body").withColumn("cuts", cuts)
 
+    def may_start_block(index: Column) -> Column:
+        return (index == 0) | is_whole_record(F.get(lines, index), width)
 
-def _spread_blocks(cut: DataFrame) -> DataFrame:
-    lines, cuts = F.col("lines"), F.col("cuts")
+    def changes(flags: Column) -> Column:
+        return indexes_where(F.transform(flags, lambda flag, index: ~flag.eqNullSafe(F.get(flags, index - 1))))
 
-    def block(start: Column, index: Column) -> Column:
-        last = F.coalesce(F.get(cuts, index + 1) - 1, F.size(lines))
-        return F.struct(start.cast("bigint").alias("first_line_no"), _between(lines, start, last).alias("lines"))
+    blocks = cut_blocks(files, F.filter(indexes(lines, block_lines), may_start_block)).hint("rebalance")
+    runs = cut_blocks(blocks, with_value(_are_whole(lines, width), changes))
+    intact = F.transform(lines, lambda line, index: _record(index, strip_blanks(line), F.lit(INTACT), F.lit(1)))
+    records = F.when(is_whole_record(lines[0], width), intact).otherwise(_rejoin(lines, width))
+    line_no = (F.col("first_line_no") + F.col("start")).alias("line_no")
+    return runs.select("*", F.inline(records)).select(*carried_columns(runs), line_no, "record", "status", "n_lines")
 
-    others = [name for name in cut.columns if name not in ("lines", "cuts")]
-    return cut.select(*others, F.inline(F.transform(cuts, block))).hint("rebalance")
 
-
-def _is_whole(text: Column, width: int) -> Column:
-    return (count_separators(text) == width - 1) & ~has_open_quote(text)
-
-
-def _record(line_no: Column, text: Column, status: Column, n_lines: Column) -> Column:
-    return F.struct(
-        line_no.cast("bigint").alias("line_no"),
-        text.alias("record"),
-        status.alias("status"),
-        n_lines.cast("bigint").alias("n_lines"),
+def first_record(lines: Column, width: int = RECORD_WIDTH) -> Column:
+    """The first ``record`` of a file's lines that is not rejected, with the index of its ``start``."""
+    first_line = F.get(lines, 0)
+    up_to_whole_line = F.coalesce(F.nullifzero(F.array_position(_are_whole(lines, width), True)), F.size(lines))
+    opening = F.when(is_whole_record(first_line, width), F.array(first_line)).otherwise(
+        F.slice(lines, 1, up_to_whole_line.cast("int"))
     )
+    return F.get(F.filter(_rejoin(opening, width), lambda record: record["status"] != REJECTED), 0)
 
 
-def _first_accepted_record(lines: Column, cuts: Column, width: int) -> Column:
-    """Nearly always the first line, and at the latest the whole line that starts the second block."""
-    first_line = strip_blanks(F.get(lines, 0))
-    opening = F.slice(lines, 1, F.coalesce(F.get(cuts, 1), F.size(lines)))
-    accepted = F.filter(_records(opening, F.lit(1), width), lambda record: record["status"] != REJECTED)
-    as_it_is = _record(F.lit(1), first_line, F.lit("ok"), F.lit(1))
-    return F.when(_is_whole(first_line, width), as_it_is).otherwise(F.array_min(accepted))
+def _are_whole(lines: Column, width: int) -> Column:
+    return F.transform(lines, lambda line: is_whole_record(line, width))
 
 
-def _records(block: Column, first_line_no: Column, width: int) -> Column:
-    """The records of a block of lines, in no particular order."""
-
-    def numbered(line: Column, index: Column) -> Column:
-        return F.struct((first_line_no + index).alias("line_no"), strip_blanks(line).alias("text"))
-
-    def judged(line: Column, index: Column) -> Column:
-        return line.withField("position", index + 1).withField("is_whole", _is_whole(line["text"], width))
-
-    def records(lines: Column) -> Column:
-        whole = F.filter(lines, lambda line: line["is_whole"])
-        intact = F.transform(whole, lambda line: _record(line["line_no"], line["text"], F.lit("ok"), F.lit(1)))
-        return F.concat(intact, _rejoined_records(lines, width))
-
-    non_blank = F.filter(F.transform(block, numbered), lambda line: line["text"] != "")
-    return with_value(F.transform(non_blank, judged), records)
+def _record(start: Column, text: Column, status: Column, n_lines: Column) -> Column:
+    return F.struct(
+        start.alias("start"), text.alias("record"), status.alias("status"), n_lines.cast("bigint").alias("n_lines")
+    )
 
 
-def _rejoined_records(lines: Column, width: int) -> Column:
-    """Fold the lines that are not whole through a buffer, and make a record of each last state."""
+def _rejoin(lines: Column, width: int) -> Column:
+    """The records of consecutive lines, in order."""
 
-    def state(start: Column, n_lines: Column, separators: Column, in_quotes: Column) -> Column:
-        parts = {"start": start, "n_lines": n_lines, "separators": separators, "in_quotes": in_quotes}
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
+    def record(piece: Column) -> Column:
+        text, n_lines = F.array_join(piece["values"], ""), F.size(F.array_remove(piece["values"], ""))
+        status = F.when(~is_whole_record(text, width), REJECTED).when(n_lines > 1, MERGED).otherwise(INTACT)
+        return _record(piece["start"], text, status, n_lines)
 
-    def is_whole(buffer: Column) -> Column:
-        return (buffer["separators"] == width - 1) & ~buffer["in_quotes"]
+    return with_value(
+        F.transform(lines, strip_blanks),
+        lambda stripped: F.transform(split_at(stripped, _record_starts(stripped, width)), record),
+    )
 
-    def take(buffer: Column, line: Column) -> Column:
-        own, flips = count_separators(line["text"]), has_open_quote(line["text"])
-        # Inside a quote, just those commas separate that would not if the line stood alone.
-        joined = buffer["separators"] + F.when(buffer["in_quotes"], count_commas(line["text"]) - own).otherwise(own)
-        follows = line["position"] == buffer["start"] + buffer["n_lines"]
-        extended = state(buffer["start"], buffer["n_lines"] + 1, joined, buffer["in_quotes"] != flips)
-        restarted = state(line["position"], F.lit(1), own, flips)
-        return F.when(follows & ~is_whole(buffer) & (joined < width), extended).otherwise(restarted)
 
-    def last_states(states: Column) -> Column:
-        return F.filter(states, lambda each, index: ~each["start"].eqNullSafe(F.get(states, index + 1)["start"]))
+def _record_starts(lines: Column, width: int) -> Column:
+    """The indexes of the stripped lines that start a record.
 
-    def record(buffer: Column) -> Column:
-        joined = _between(lines, buffer["start"], buffer["start"] + buffer["n_lines"] - 1)
-        status = F.when(is_whole(buffer), "merged").otherwise(REJECTED)
-        line_no = F.element_at(lines, buffer["start"])["line_no"]
-        return _record(line_no, F.array_join(joined["text"], ""), status, buffer["n_lines"])
+    The fold keeps just the open record's number of separators, and whether it ends inside quotes.
+    """
 
-    empty = state(F.lit(0), F.lit(0), F.lit(0), F.lit(False))
-    fragments = F.filter(lines, lambda line: ~line["is_whole"])
-    states = with_value(fragments, lambda each: running_states(each, empty, take))
-    return F.transform(with_value(states, last_states), record)
+    def state(separators: Column, in_quotes: Column, is_start: bool) -> Column:
+        return F.struct(separators.alias("separators"), in_quotes.alias("in_quotes"), F.lit(is_start).alias("is_start"))
+
+    def take(so_far: Column, line: Column) -> Column:
+        separators, in_quotes = so_far["separators"], so_far["in_quotes"]
+        own_separators, flips_quotes = count_separators(line), has_open_quote(line)
+        # After an open quote, just those commas separate that would not if the line stood alone.
+        joined = separators + F.when(in_quotes, count_commas(line) - own_separators).otherwise(own_separators)
+        record_is_whole = (separators == width - 1) & ~in_quotes
+        line_is_whole = (own_separators == width - 1) & ~flips_quotes
+        return F.when(
+            (line != "") & (record_is_whole | line_is_whole | (joined >= width)),
+            state(own_separators, flips_quotes, is_start=True),
+        ).otherwise(state(joined, in_quotes != flips_quotes, is_start=False))
+
+    after_whole_record = state(F.lit(width - 1), F.lit(False), is_start=False)
+    return indexes_where(running_states(lines, after_whole_record, take)["is_start"])

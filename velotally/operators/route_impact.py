@@ -1,6 +1,6 @@
 """What a new cycle route changed at the sites that watch it. The opening year itself is left out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.functions.measures import pct_change
@@ -25,12 +25,13 @@ def before_after(site_years: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
-def impact_vs_control(
+def with_control_levels(
     route_years: DataFrame, control_years: DataFrame, dimension: DataFrame, openings: DataFrame
 ) -> DataFrame:
-    """A site's growth around an opening, divided by the growth of its area's sites without a route.
+    """The yearly flows of the sites that watch a route, with ``opening_year`` and ``control_level``.
 
-    Both growths are taken over the same years, those for which the site and its area have a figure.
+    The control level is the mean flow of the area's sites that watch no route. Years without one
+    are left out.
     """
     areas = dimension.select("site_id", "functional_area").dropna()
     control_levels = (
@@ -39,15 +40,22 @@ def impact_vs_control(
         .groupBy("functional_area", "year")
         .agg(F.avg("flow").alias("control_level"))
     )
+    # There are four area labels, and a year has four digits.
+    return (
+        route_years.join(_first_openings(openings, "site_id"), "site_id")
+        .join(areas, "site_id")
+        .join(F.broadcast(control_levels), ["functional_area", "year"])
+    )
+
+
+def impact_vs_control(controlled_years: DataFrame) -> DataFrame:
+    """A site's growth around an opening, divided by that of its control level over the same years."""
 
     def growth(value: str) -> Column:
         return F.try_divide(F.avg(_after(value)), F.avg(_before(value)))
 
     return (
-        route_years.join(_first_openings(openings, "site_id"), "site_id")
-        .join(areas, "site_id")
-        .join(control_levels, ["functional_area", "year"])
-        .groupBy("site_id", "functional_area", "opening_year")
+        controlled_years.groupBy("site_id", "functional_area", "opening_year")
         .agg(
             growth("flow").alias("site_ratio"),
             growth("control_level").alias("control_ratio"),
@@ -59,6 +67,23 @@ def impact_vs_control(
     )
 
 
+def effect_by_age(controlled_years: DataFrame) -> DataFrame:
+    """Over all routes, counted against expected flow for each number of years since the opening.
+
+    A site is expected to keep the ratio to its control level that it had before. Ratios near 1 in
+    the years before show that the controls are fair; those after show how the effect builds up.
+    """
+    site = Window.partitionBy("site_id")
+    usual_ratio = F.try_divide(F.avg(_before("flow")).over(site), F.avg(_before("control_level")).over(site))
+    return (
+        controlled_years.withColumn("expected", F.col("control_level") * usual_ratio)
+        .where(F.col("expected").isNotNull())
+        .groupBy((F.col("year") - F.col("opening_year")).alias("years_since_opening"))
+        .agg(F.count("*").alias("n_sites"), F.sum("flow").alias("flow"), F.sum("expected").alias("expected_flow"))
+        .withColumn("effect_ratio", F.try_divide("flow", "expected_flow"))
+    )
+
+
 def traffic_impact(counts: DataFrame, openings: DataFrame) -> DataFrame:
     """Daily motor traffic along each route before and after it opened, from unfiltered counts.
 

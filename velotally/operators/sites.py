@@ -1,21 +1,15 @@
 """The site register: from a raw list with repeats to the site dimension."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.labels import area_label, code_prefix, road_label
 from velotally.operators.ranking import first_per_key, standings
-from velotally.sources.schemas import SITE_COLUMNS, SITE_HEADERS
+from velotally.sources.schemas import POSITION, SITE_COLUMNS
 
 STRATUM = ("functional_area", "road_type")
-POSITION = ("easting", "northing", "latitude", "longitude")
 SITE_ATTRIBUTES = ("location_description", "borough", *STRATUM, *POSITION)
 
-# The lake keeps a site list under its own headers, made safe for use as column names.
-STORED_SITE_NAMES = {column: re.sub("[^0-9A-Za-z]", "_", header) for header, column in SITE_HEADERS.items()}
-
 _DIGEST_RANGE_DIGITS = 3
 
 
@@ -55,9 +49,9 @@ def decode_sites(staged: DataFrame) -> DataFrame:
     return staged.withColumns(labels).select("site_id", *SITE_ATTRIBUTES)
 
 
-def site_dimension(register: DataFrame) -> DataFrame:
-    """One row per registered site, with its place, stratum and position."""
-    return decode_sites(stage_sites(current_sites(register)))
+def site_dimension(sites: DataFrame) -> DataFrame:
+    """The place, stratum and position of each site of a list that has one row per id."""
+    return decode_sites(stage_sites(sites))
 
 
 def with_site_attributes(summary: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:

@@ -1,17 +1,16 @@
-"""Which counts the models use. Every function takes counts that carry a ``programme`` column."""
+"""Which counts the models use."""
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotally.functions.literals import sql_text
 from velotally.functions.periods import DAY_END, DAY_START, WEEKDAY, is_daytime
 from velotally.operators.joins import join_lookup
 from velotally.programmes import PROGRAMMES, Programme
 from velotally.sources.schemas import COUNT_COLUMNS
-from velotally.storage.warehouse import sql_text
 
 
 def staging_rule(programme: Programme) -> str:
@@ -20,9 +19,9 @@ def staging_rule(programme: Programme) -> str:
     return f"count_value IS NOT NULL AND travel_mode NOT IN ({excluded})"
 
 
-def stage_counts(counts: DataFrame, programmes: Sequence[Programme] = PROGRAMMES) -> DataFrame:
-    """The counts that meet their own programme's staging rule. Zeros, negatives and repeats stay."""
-    rules = ((F.col("programme") == each.name) & F.expr(staging_rule(each)) for each in programmes)
+def stage_counts(counts: DataFrame) -> DataFrame:
+    """The counts that meet the staging rule of their ``programme``. Zeros, negatives and repeats stay."""
+    rules = [(F.col("programme") == programme.name) & F.expr(staging_rule(programme)) for programme in PROGRAMMES]
     return counts.where(reduce(or_, rules))
 
 

@@ -7,13 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.functions.measures import pct_change, share_within
-from velotally.functions.periods import wave_season
+from velotally.functions.periods import BASE_YEAR, BASELINE_YEARS, wave_season
 from velotally.operators.flows import FLOW, dated_flows_by_site, wave_flows, with_previous_year
 
-# The last year before the pandemic, and the first year of counting.
-BASE_YEAR = 2019
-BASELINE_YEARS = (BASE_YEAR, 2015)
-
 
 def flow_change(combined: DataFrame, as_of: date, baseline_years: Sequence[int] = BASELINE_YEARS) -> DataFrame:
     """Each site's highest flow ever, as ``latest_flow``, against last year and the baseline years.
@@ -64,6 +60,22 @@ def direction_shift(combined: DataFrame, base_year: int = BASE_YEAR) -> DataFram
     )
 
 
+def recovery_by_borough(site_years: DataFrame, dimension: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+    """Per programme, borough and later year, the flow as a percentage of that in the base year.
+
+    Each year is compared over just the registered sites that were counted in both.
+    """
+    in_base_year = F.when(F.col("year") == base_year, F.col("flow"))
+    return (
+        site_years.withColumn("base_flow", F.max(in_base_year).over(Window.partitionBy("programme", "site_id")))
+        .where((F.col("year") > base_year) & F.col("base_flow").isNotNull())
+        .join(dimension.select("site_id", "borough"), "site_id")
+        .groupBy("programme", "borough", "year")
+        .agg(F.count("*").alias("n_sites"), F.sum("base_flow").alias("base_flow"), F.sum("flow").alias("flow"))
+        .withColumn("recovery_index", 100 * F.try_divide("flow", "base_flow"))
+    )
+
+
 def chained_index(panel_years: DataFrame) -> DataFrame:
     """A like-for-like index per area that starts at 100, from site years with ``functional_area``.
 

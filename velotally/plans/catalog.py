@@ -2,11 +2,14 @@
 
 import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-TOPICS = ("files", "loads", "marts", "flows", "network", "routes", "patterns", "quality", "maps", "streams", "estimates")
+from velotally import plans
+
+TOPICS = tuple(module.name for module in pkgutil.iter_modules(plans.__path__) if module.ispkg)
 
 Query = Callable[..., DataFrame]
 

@@ -1,69 +1,58 @@
 """Trends, gaps and forecasts that rest on a fitted model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from velotally.functions.periods import wave_year
-from velotally.models import additive, bootstrap, clusters, forecast, link_flows, panel
-from velotally.models.intervals import IntervalModel
+from velotally.functions.periods import BASE_YEAR
+from velotally.jobs import estimates
+from velotally.models import additive, bootstrap, clusters, link_flows, panel
 from velotally.operators import trends
-from velotally.plans.shared import REPORT_YEAR, Relations
+from velotally.plans.shared import REPORT_YEAR, open_dataset, run_job
 from velotally.programmes import STRATEGIC
-from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.spatial.overlay import snap_sites
-from velotally.storage.warehouse import Warehouse
 
 
 def site_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's long-run yearly growth."""
-    return trends.site_trends(Relations(spark, data_dir).site_years())
+    return trends.site_trends(open_dataset(spark, data_dir).site_years())
 
 
 def growth_confidence_interval(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each area's growth from 2019 to ``year``, with a 95% resampling interval."""
-    relations = Relations(spark, data_dir)
-    return bootstrap.growth_interval(relations.site_years(STRATEGIC), relations.dimension(), trends.BASE_YEAR, year)
+    data = open_dataset(spark, data_dir)
+    return bootstrap.growth_interval(data.site_years(STRATEGIC), data.dimension(), BASE_YEAR, year)
 
 
 def fill_site_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategic site's flow in every year, estimated for the years it was not counted."""
-    return panel.fill_site_years(Relations(spark, data_dir).site_years(STRATEGIC))
+    return panel.fill_site_years(open_dataset(spark, data_dir).site_years(STRATEGIC))
 
 
 def expected_flow_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategic site's flow against what its area, road type and year lead one to expect."""
-    relations = Relations(spark, data_dir)
-    return additive.expected_flows(relations.site_years(STRATEGIC), relations.dimension())
+    data = open_dataset(spark, data_dir)
+    return additive.expected_flows(data.site_years(STRATEGIC), data.dimension())
 
 
 def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategic sites in three groups by the shape of their weekday."""
-    return clusters.cluster_profiles(clusters.weekday_profiles(Relations(spark, data_dir).staged(STRATEGIC)))
+    return clusters.cluster_profiles(clusters.weekday_profiles(open_dataset(spark, data_dir).staged(STRATEGIC)))
 
 
 def forecast_site_flow(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each strategic site's forecast for ``year``. The report ``forecast_errors`` says how good it was."""
-    warehouse = Warehouse.scratch(spark, "forecast")
-    site_years = Relations(spark, data_dir).site_years(STRATEGIC)
-    forecasts = warehouse.store("site_forecasts", forecast.forecast_flows(site_years, year))
-    warehouse.report("forecast_errors", forecast.forecast_errors(forecasts))
-    return forecasts
+    return run_job(estimates.forecast_flows, spark, data_dir, year=year)
 
 
 def predict_interval_counts(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Every strategic count of ``year`` beside what a model stored from earlier years expects."""
-    relations = Relations(spark, data_dir)
-    counts = relations.counts(STRATEGIC).select(*COUNT_COLUMNS)
-    model = IntervalModel(Warehouse.scratch(spark, "interval_model"), relations.dimension())
-    model.train(counts, before_year=year)
-    return model.score(counts.where(wave_year(F.col("wave")) == year))
+    return run_job(estimates.train_interval_model, spark, data_dir, year=year)
 
 
 def estimate_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday flow and cycle-kilometres on every road link, counted or estimated."""
-    relations = Relations(spark, data_dir)
-    links = relations.links()
-    counted = link_flows.counted_link_flows(relations.site_years(STRATEGIC), snap_sites(relations.dimension(), links))
+    data = open_dataset(spark, data_dir)
+    links = data.links()
+    counted = link_flows.counted_link_flows(data.site_years(STRATEGIC), snap_sites(data.dimension(), links))
     return link_flows.estimate_link_flows(
-        link_flows.describe_links(links, relations.zones(), relations.routes()), counted
+        link_flows.describe_links(links, data.zones(), data.routes()), counted
     )

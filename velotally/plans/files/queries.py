@@ -1,71 +1,79 @@
 """What the publisher lists and delivers, before anything is loaded."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from velotally.operators import file_quality, repair
-from velotally.sources.count_files import count_rows, typed_records
-from velotally.sources.inputs import Inputs
-from velotally.sources.listing import listed_count_files, read_pages, unreadable_pages
-from velotally.storage.scratch import materialize
-from velotally.storage.warehouse import Warehouse
-
-logger = logging.getLogger(__name__)
+from velotally.jobs import ingest
+from velotally.operators import file_quality, legacy_repair, reconciliation, repair
+from velotally.plans.shared import open_dataset, run_job
+from velotally.sources.count_files import count_records, count_rows
+from velotally.sources.lines import file_lines, numbered_lines
+from velotally.sources.listing import listed_count_files, read_pages
 
 
 def discover_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each programme's files in the saved listing. Pages that cannot be read are reported."""
-    listing = materialize(read_pages(Inputs(spark, data_dir).table("bucket_listings")), "listing")
-    warehouse = Warehouse.scratch(spark, "discovery")
-    if not warehouse.report("unreadable_pages", unreadable_pages(listing)).isEmpty():
-        logger.warning("Some listing pages are unreadable; see %s.", warehouse.full_name("unreadable_pages"))
-    return listed_count_files(listing)
+    return run_job(ingest.discover_files, spark, data_dir)
 
 
 def classify_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line, numbered and marked as blank, short, complete or long."""
-    return repair.classify_lines(_bodies(spark, data_dir))
+    return legacy_repair.classify_lines(numbered_lines(_bodies(spark, data_dir)))
 
 
 def repair_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's records: intact, rejoined from several lines, or rejected."""
-    return repair.repair_records(_bodies(spark, data_dir)).drop("header", "header_line_no")
+    return repair.repair_records(file_lines(_bodies(spark, data_dir)))
 
 
 def legacy_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the old loader would take from each delivery, to explain earlier loads."""
-    return repair.legacy_records(_bodies(spark, data_dir))
+    return legacy_repair.legacy_records(file_lines(_bodies(spark, data_dir)))
+
+
+def legacy_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, how many records the old loader would lose, which shows the files worth reloading."""
+    return legacy_repair.legacy_losses(
+        _deliveries(spark, data_dir), legacy_record_repair(spark, data_dir), repair_count_records(spark, data_dir)
+    )
 
 
-def parse_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_count_files(spark: SparkSession, data_dir: str, day_first: bool = False) -> DataFrame:
     """Every delivery's typed count rows."""
-    return count_rows(typed_records(_bodies(spark, data_dir)))
+    return count_rows(count_records(_bodies(spark, data_dir)), day_first)
 
 
 def file_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, its rows and how many lack a date, a path or a count."""
-    deliveries = Inputs(spark, data_dir).table("count_files").select("delivery_id", "file_key")
+    deliveries = _deliveries(spark, data_dir).select("delivery_id", "file_key")
     return file_quality.quality_profile(deliveries, parse_count_files(spark, data_dir), "delivery_id")
 
 
 def ingest_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many rows each stage of loading leaves and removes."""
     bodies = _bodies(spark, data_dir)
-    return file_quality.row_audit(bodies, typed_records(bodies))
+    return file_quality.row_audit(bodies, count_records(bodies))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV delivery, how its header differs from the expected one."""
-    return file_quality.header_drift(Inputs(spark, data_dir).table("count_files"))
+    return file_quality.header_drift(_deliveries(spark, data_dir))
+
+
+def date_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery with slashes in its dates, whether days or months come first and how many are in doubt."""
+    return file_quality.date_order(count_records(_bodies(spark, data_dir)))
 
 
 def listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file name, whether it is listed, delivered and loaded."""
-    inputs = Inputs(spark, data_dir)
-    listed = listed_count_files(read_pages(inputs.table("bucket_listings")))
-    return file_quality.reconcile_files(listed, inputs.table("count_files"), inputs.counts())
+    data = open_dataset(spark, data_dir)
+    listed = listed_count_files(read_pages(data.table("bucket_listings")))
+    return reconciliation.reconcile_files(listed, data.table("count_files"), data.counts())
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_dataset(spark, data_dir).table("count_files")
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("count_files").select("delivery_id", "body")
+    return _deliveries(spark, data_dir).select("delivery_id", "body")

@@ -5,40 +5,39 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.jobs.build import REQUIRED_CHANGE_COLUMNS, tested_flow_change
+from velotally.dataset import Dataset
+from velotally.jobs import build
 from velotally.operators import places, trends
 from velotally.operators.data_tests import null_report
 from velotally.operators.flows import DAILY_FLOW_COLUMNS, locate_flows, with_previous_year
-from velotally.operators.sites import decode_sites, stage_sites
-from velotally.plans.shared import REPORT_DATE, Relations
+from velotally.operators.sites import site_dimension
+from velotally.plans.shared import REPORT_DATE, open_dataset, run_job
 from velotally.programmes import CYCLEWAYS, STRATEGIC, Programme
-from velotally.storage.scratch import materialize
-from velotally.storage.warehouse import Warehouse
 
 
 def strategic_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average weekday daily flow per strategic site, wave and direction: the core metric."""
-    return _daily_flow(Relations(spark, data_dir), STRATEGIC)
+    return _daily_flow(open_dataset(spark, data_dir), STRATEGIC)
 
 
 def cycleway_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average weekday daily flow per cycleways site, wave and direction."""
-    return _daily_flow(Relations(spark, data_dir), CYCLEWAYS)
+    return _daily_flow(open_dataset(spark, data_dir), CYCLEWAYS)
 
 
 def combined_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both programmes' daily flows, in each site's most counted season."""
-    return Relations(spark, data_dir).combined_flows()
+    return open_dataset(spark, data_dir).combined_flows()
 
 
 def flow_change(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each site's highest flow against last year, 2019 and 2015. Fails on a null site or flow."""
-    return tested_flow_change(combined_flow(spark, data_dir), as_of)
+    return build.checked_flow_change(combined_flow(spark, data_dir), as_of)
 
 
 def not_null_checks(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The nulls in each column of ``flow_change``, and whether its required columns pass."""
-    return null_report(trends.flow_change(combined_flow(spark, data_dir), as_of), REQUIRED_CHANGE_COLUMNS)
+    return null_report(trends.flow_change(combined_flow(spark, data_dir), as_of), build.REQUIRED_CHANGE_COLUMNS)
 
 
 def growth_status(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -53,40 +52,44 @@ def direction_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's autumn flow against its spring flow of the same year."""
-    return trends.seasonal_variation(Relations(spark, data_dir).flows())
+    return trends.seasonal_variation(open_dataset(spark, data_dir).flows())
 
 
 def site_year_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's two-way flow per year, beside that of its previous counted year."""
-    return with_previous_year(Relations(spark, data_dir).site_years())
+    return with_previous_year(open_dataset(spark, data_dir).site_years())
 
 
 def panel_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A like-for-like index per area, chained over the strategic panel's sites."""
-    relations = Relations(spark, data_dir)
-    panel = decode_sites(stage_sites(relations.sites().where(F.col("on_panel") == 1)))
+    data = open_dataset(spark, data_dir)
+    panel = site_dimension(data.sites().where(F.col("on_panel") == 1))
     areas = panel.select("site_id", "functional_area").dropna()
-    return trends.chained_index(relations.site_years(STRATEGIC).join(areas, "site_id"))
+    return trends.chained_index(data.site_years(STRATEGIC).join(areas, "site_id"))
 
 
-def busiest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's flow in every year since 2019 as a percentage of that year's, over the same sites."""
+    data = open_dataset(spark, data_dir)
+    return trends.recovery_by_borough(data.site_years(), data.dimension())
+
+
+def busiest_sites(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten busiest sites of each programme and wave."""
-    relations = Relations(spark, data_dir)
-    return places.busiest_sites(relations.flows(), relations.dimension())
+    data = open_dataset(spark, data_dir)
+    return places.busiest_sites(data.flows(), data.dimension(), limit)
 
 
 def flow_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean flow of the counted sites per year, by area and by borough."""
-    relations = Relations(spark, data_dir)
-    return places.flow_by_geography(relations.site_years(), relations.dimension())
+    data = open_dataset(spark, data_dir)
+    return places.flow_by_geography(data.site_years(), data.dimension())
 
 
 def site_scorecard(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The dashboard's extract of each site's place, flow, growth and standing, as read back from CSV."""
-    growth = materialize(growth_status(spark, data_dir, as_of), "growth_status")
-    scorecard = places.site_scorecard(growth, Relations(spark, data_dir).dimension())
-    return Warehouse.scratch(spark, "scorecard").export("site_scorecard", scorecard)
+    return run_job(build.export_scorecard, spark, data_dir, as_of=as_of)
 
 
-def _daily_flow(relations: Relations, programme: Programme) -> DataFrame:
-    return locate_flows(relations.flows(programme), relations.dimension()).select(*DAILY_FLOW_COLUMNS)
+def _daily_flow(data: Dataset, programme: Programme) -> DataFrame:
+    return locate_flows(data.flows(programme), data.dimension()).select(*DAILY_FLOW_COLUMNS)

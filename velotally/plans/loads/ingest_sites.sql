@@ -49,7 +49,8 @@ SELECT
     field['Borough'] AS borough,
     field['Functional area for monitoring'] AS area_text,
     field['Road type'] AS road_text,
-    try_cast(regexp_extract(field['Is it on the strategic CIO panel?'], '^([+-]?\d+)(\.0+)?$', 1) AS BIGINT) AS on_panel,
+    try_cast(regexp_extract(field['Is it on the strategic CIO panel?'], '^([+-]?\d+)(\.0+)?$', 1) AS BIGINT)
+        AS on_panel,
     field['Old site ID (legacy)'] AS old_site_id,
     numbers['Easting (UK Grid)'] AS easting,
     numbers['Northing (UK Grid)'] AS northing,

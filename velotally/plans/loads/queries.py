@@ -2,53 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotally.jobs import incremental, ingest, upkeep
-from velotally.programmes import CYCLEWAYS, STRATEGIC, Programme
-from velotally.sources.inputs import Inputs
+from velotally.jobs import incremental, ingest, lengths, sites, upkeep
+from velotally.plans.shared import run_job
+from velotally.programmes import CYCLEWAYS, STRATEGIC
 from velotally.sources.schemas import COUNT_COLUMNS
-from velotally.storage.warehouse import Warehouse
 
 
 def ingest_cycleway_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycleways counts in a lake that was loaded from the listed deliveries alone."""
-    return _ingest_programme(spark, data_dir, CYCLEWAYS)
+    return run_job(ingest.ingest_counts, spark, data_dir, programmes=[CYCLEWAYS]).select(*COUNT_COLUMNS, "source_file")
 
 
 def ingest_strategic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategic counts in a lake that was loaded from the listed deliveries alone."""
-    return _ingest_programme(spark, data_dir, STRATEGIC)
+    return run_job(ingest.ingest_counts, spark, data_dir, programmes=[STRATEGIC]).select(*COUNT_COLUMNS, "source_file")
 
 
 def ingest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered site lists as a stored, typed table with one row per site id."""
-    return ingest.ingest_sites(Inputs(spark, data_dir), Warehouse.scratch(spark, "sites"))
+    return run_job(sites.ingest_sites, spark, data_dir)
 
 
 def network_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metres per area and road type, as read back from the CSV that the models join."""
-    return ingest.ingest_lengths(Inputs(spark, data_dir), Warehouse.scratch(spark, "lengths"))
+    return run_job(lengths.ingest_lengths, spark, data_dir)
 
 
 def replace_revised_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, what applying the new and revised deliveries to the existing lake did."""
-    return ingest.replace_revised_files(Inputs(spark, data_dir), Warehouse.scratch(spark, "revisions"))
+    return run_job(ingest.replace_revised_files, spark, data_dir)
 
 
 def merge_site_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after the delivered site lists are merged in, with what happened to each site."""
-    return ingest.merge_site_register(Inputs(spark, data_dir), Warehouse.scratch(spark, "register"))
+    return run_job(sites.merge_site_register, spark, data_dir)
 
 
 def incremental_flow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategic daily flows that the new and revised deliveries insert, update or delete."""
-    return incremental.refresh_flows(Inputs(spark, data_dir), Warehouse.scratch(spark, "flow_refresh"))
+    return run_job(incremental.refresh_flows, spark, data_dir)
 
 
 def compact_count_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per programme and year of the lake, rewritten as one table."""
-    return upkeep.compact_counts(Inputs(spark, data_dir).counts(), Warehouse.scratch(spark, "compaction"))
-
-
-def _ingest_programme(spark: SparkSession, data_dir: str, programme: Programme) -> DataFrame:
-    counts = ingest.ingest_counts(Inputs(spark, data_dir), Warehouse.scratch(spark, "lake"), [programme])
-    return counts[programme].select(*COUNT_COLUMNS, "source_file")
+    return run_job(upkeep.compact_counts, spark, data_dir)

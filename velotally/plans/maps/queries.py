@@ -3,67 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velotally.graphs import catchments, islands, lineage
-from velotally.jobs import mapping
-from velotally.plans.shared import Relations
+from velotally.jobs import lengths
+from velotally.plans.shared import open_dataset, run_job
 from velotally.spatial import colocation, matching, overlay
-from velotally.storage.warehouse import Warehouse
 
 
 def parse_cycle_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's name, status and length, or why it cannot be read."""
-    return Relations(spark, data_dir).routes().drop("lines")
+    return open_dataset(spark, data_dir).routes().drop("lines")
 
 
 def site_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone that each site stands in, beside the area that the register declares."""
-    relations = Relations(spark, data_dir)
-    return overlay.check_site_zones(relations.dimension(), relations.zones())
+    data = open_dataset(spark, data_dir)
+    return overlay.check_site_zones(data.dimension(), data.zones())
 
 
 def snap_sites_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road link that each site stands on, beside the road type that the register declares."""
-    relations = Relations(spark, data_dir)
-    return overlay.snap_sites(relations.dimension(), relations.links())
+    data = open_dataset(spark, data_dir)
+    return overlay.snap_sites(data.dimension(), data.links())
 
 
 def road_lengths_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the whole road network per area and road type."""
-    relations = Relations(spark, data_dir)
-    return overlay.road_lengths(relations.links(), relations.zones())
+    data = open_dataset(spark, data_dir)
+    return overlay.road_lengths(data.links(), data.zones())
 
 
 def route_lengths_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the cycle routes per area and road type, also written as a length export."""
-    return mapping.measure_cycle_network(Relations(spark, data_dir), Warehouse.scratch(spark, "route_lengths"))
+    return run_job(lengths.measure_cycle_network, spark, data_dir)
 
 
 def route_corridor_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites beside each route, which could serve in a before-and-after study."""
-    relations = Relations(spark, data_dir)
-    return overlay.corridor_sites(relations.routes(), relations.dimension(), relations.table("route_openings"))
+    data = open_dataset(spark, data_dir)
+    return overlay.corridor_sites(data.routes(), data.dimension(), data.table("route_openings"))
 
 
 def match_routes_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route as the connected chain of road links that it follows, with its off-road stretches."""
-    relations = Relations(spark, data_dir)
-    return matching.match_routes(relations.routes(), relations.links())
+    data = open_dataset(spark, data_dir)
+    return matching.match_routes(data.routes(), data.links())
 
 
 def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sites that stand at practically the same spot, and so count the same riders."""
-    return colocation.colocated_groups(Relations(spark, data_dir).dimension())
+    return colocation.colocated_groups(open_dataset(spark, data_dir).dimension())
 
 
 def site_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first id that each site had, so that its series survives renumbering."""
-    return lineage.site_lineage(Relations(spark, data_dir).sites())
+    return lineage.site_lineage(open_dataset(spark, data_dir).sites())
 
 
 def quiet_network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of the network that can be cycled without riding along a main road."""
-    return islands.quiet_islands(Relations(spark, data_dir).links())
+    return islands.quiet_islands(open_dataset(spark, data_dir).links())
 
 
 def site_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every junction's nearest counting site by road, which shows the unwatched parts of the network."""
-    return catchments.site_catchments(snap_sites_to_roads(spark, data_dir), Relations(spark, data_dir).links())
+    return catchments.site_catchments(snap_sites_to_roads(spark, data_dir), open_dataset(spark, data_dir).links())

@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotally.jobs import build
+from velotally.jobs import build, daily
 from velotally.operators.sites import stage_sites
 from velotally.operators.staging import preview
-from velotally.plans.shared import REPORT_DATE, Relations
-from velotally.programmes import CYCLEWAYS, PROGRAMMES, STRATEGIC, Programme
-from velotally.sources.inputs import Inputs, by_programme
-from velotally.sources.schemas import COUNT_COLUMNS, LOADED_COUNT
+from velotally.plans.shared import REPORT_DATE, open_dataset, run_job
+from velotally.programmes import CYCLEWAYS, PROGRAMMES, STRATEGIC, Programme, by_programme
+from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.storage.warehouse import Warehouse
 
 # The deliveries bring the year after the last one in the lake, so the refresh reports a year later.
@@ -21,23 +20,23 @@ def build_warehouse(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, limit: int | None = None
 ) -> DataFrame:
     """Every model's kind and size, after building and testing them all."""
-    return build.build_warehouse(Inputs(spark, data_dir), Warehouse.scratch(spark, "warehouse"), as_of, limit)
+    return run_job(build.build_warehouse, spark, data_dir, as_of=as_of, limit=limit)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = REFRESH_DATE) -> DataFrame:
     """Each site's change against its baselines, after the whole daily job."""
-    return build.daily_refresh(Inputs(spark, data_dir), Warehouse.scratch(spark, "daily"), as_of)
+    return run_job(daily.daily_refresh, spark, data_dir, as_of=as_of)
 
 
 def site_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area codes and road codes in use, with their meanings."""
-    staged = stage_sites(Relations(spark, data_dir).sites())
+    staged = stage_sites(open_dataset(spark, data_dir).sites())
     return build.build_code_lookups(Warehouse.scratch(spark, "lookups"), staged)
 
 
 def site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per registered site, with its area and road type decoded."""
-    return build.build_site_dimension(Warehouse.scratch(spark, "dimension"), Relations(spark, data_dir).sites())
+    return build.build_site_dimension(Warehouse.scratch(spark, "dimension"), open_dataset(spark, data_dir).sites())
 
 
 def strategic_count_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +51,15 @@ def cycleway_count_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The same first few staged rows of each programme every time, for trying out models."""
-    relations = Relations(spark, data_dir)
-    return by_programme({each: preview(relations.staged(each).select(*COUNT_COLUMNS), limit) for each in PROGRAMMES})
+    data = open_dataset(spark, data_dir)
+    return by_programme(
+        {programme: preview(data.staged(programme).select(*COUNT_COLUMNS), limit) for programme in PROGRAMMES}
+    )
 
 
 def _count_facts(spark: SparkSession, data_dir: str, programme: Programme) -> DataFrame:
-    relations, warehouse = Relations(spark, data_dir), Warehouse.scratch(spark, "facts")
-    warehouse.register(programme.counts_table, relations.location(programme.counts_table), LOADED_COUNT)
-    build.build_site_dimension(warehouse, relations.sites())
+    data, warehouse = open_dataset(spark, data_dir), Warehouse.scratch(spark, "facts")
+    build.register_counts(data, warehouse, programme)
+    build.build_site_dimension(warehouse, data.sites())
     build.publish_staged_counts(warehouse, programme)
     return build.build_count_facts(warehouse, programme)

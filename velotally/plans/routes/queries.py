@@ -3,28 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velotally.operators import route_impact
-from velotally.plans.shared import Relations
+from velotally.plans.shared import open_dataset
 from velotally.programmes import CYCLEWAYS, STRATEGIC
 
 
 def route_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow at each route's sites before and after the route opened."""
-    relations = Relations(spark, data_dir)
-    return route_impact.before_after(relations.site_years(CYCLEWAYS), relations.table("route_openings"))
+    data = open_dataset(spark, data_dir)
+    return route_impact.before_after(data.site_years(CYCLEWAYS), data.table("route_openings"))
 
 
 def route_impact_vs_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth at each route's sites, against that of the area's strategic sites that watch no route."""
-    relations = Relations(spark, data_dir)
-    return route_impact.impact_vs_control(
-        relations.site_years(CYCLEWAYS),
-        relations.site_years(STRATEGIC),
-        relations.dimension(),
-        relations.table("route_openings"),
-    )
+    return route_impact.impact_vs_control(_controlled_years(spark, data_dir))
+
+
+def route_effect_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the effect of new routes builds up, year by year from before their opening."""
+    return route_impact.effect_by_age(_controlled_years(spark, data_dir))
 
 
 def route_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motor traffic along each route before and after it opened."""
-    relations = Relations(spark, data_dir)
-    return route_impact.traffic_impact(relations.counts(CYCLEWAYS), relations.table("route_openings"))
+    data = open_dataset(spark, data_dir)
+    return route_impact.traffic_impact(data.counts(CYCLEWAYS), data.table("route_openings"))
+
+
+def _controlled_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = open_dataset(spark, data_dir)
+    return route_impact.with_control_levels(
+        data.site_years(CYCLEWAYS), data.site_years(STRATEGIC), data.dimension(), data.table("route_openings")
+    )

@@ -1,13 +1,4 @@
--- uses: route_before_after, site_year_flow, site_dimension
-WITH placed AS (
-    SELECT programme, site_id, year, flow, functional_area FROM site_year_flow JOIN site_dimension USING (site_id)
-), controls AS (
-    SELECT functional_area, year, avg(flow) AS level
-    FROM placed
-    ANTI JOIN route_openings USING (site_id)
-    WHERE programme = 'strategic'
-    GROUP BY ALL
-)
+-- uses: controlled_years
 SELECT
     site_id,
     functional_area,
@@ -15,9 +6,6 @@ SELECT
     avg(flow) FILTER (year > opening_year) / nullif(avg(flow) FILTER (year < opening_year), 0) AS site_ratio,
     avg(level) FILTER (year > opening_year) / nullif(avg(level) FILTER (year < opening_year), 0) AS control_ratio,
     site_ratio / nullif(control_ratio, 0) AS effect_ratio
-FROM placed
-JOIN route_before_after USING (site_id)
-JOIN controls USING (functional_area, year)
-WHERE programme = 'cycleways'
+FROM controlled_years
 GROUP BY site_id, functional_area, opening_year
 HAVING min(year) < opening_year AND max(year) > opening_year

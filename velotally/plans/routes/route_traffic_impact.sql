@@ -14,7 +14,10 @@ WITH days AS (
 ), openings AS (
     SELECT route_id, site_id, min(opening_year) AS opening_year FROM route_openings GROUP BY ALL
 ), pairs AS (
-    SELECT route_id, avg(total) FILTER (year < opening_year) AS earlier, avg(total) FILTER (year > opening_year) AS later
+    SELECT
+        route_id,
+        avg(total) FILTER (year < opening_year) AS earlier,
+        avg(total) FILTER (year > opening_year) AS later
     FROM openings
     JOIN days USING (site_id)
     GROUP BY route_id, site_id

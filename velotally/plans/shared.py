@@ -1,64 +1,26 @@
-"""The relations and reporting dates that many queries start from."""
+"""What the ready-made queries have in common."""
 
+from collections.abc import Callable
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from velotally.operators.cycle_km import network_lengths
-from velotally.operators.flows import daily_flows, keep_dominant_season, locate_flows, site_year_flows
-from velotally.operators.sites import current_sites, site_dimension
-from velotally.operators.staging import stage_counts
-from velotally.programmes import PROGRAMMES, Programme
-from velotally.sources.inputs import Inputs
-from velotally.sources.length_files import length_records
-from velotally.sources.routes import parse_routes
-from velotally.spatial.roads import distinct_links
-from velotally.spatial.zones import ZoneMap
+from velotally.dataset import Dataset
+from velotally.session import apply_recommended_settings
+from velotally.storage.warehouse import Warehouse
 
 # Queries report on the last full year of counts unless they are given another date or year.
 REPORT_YEAR = 2024
 REPORT_DATE = date(REPORT_YEAR + 1, 6, 30)
 
 
-class Relations(Inputs):
-    """An input folder, with the derived relations as lazy DataFrames. No programme means both."""
+def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """The data folder, in a session that has the recommended settings wherever it set none itself."""
+    apply_recommended_settings(spark)
+    return Dataset(spark, data_dir)
 
-    def sites(self) -> DataFrame:
-        """The register with one row per site id."""
-        return current_sites(self.table("site_register"))
 
-    def dimension(self) -> DataFrame:
-        """The site dimension."""
-        return site_dimension(self.table("site_register"))
-
-    def lengths(self) -> DataFrame:
-        """Metres of network per stratum."""
-        return network_lengths(length_records(self.table("length_files")))
-
-    def staged(self, *programmes: Programme) -> DataFrame:
-        """The counts that the models use."""
-        return stage_counts(self.counts(*programmes), programmes or PROGRAMMES)
-
-    def flows(self, *programmes: Programme) -> DataFrame:
-        """Daily flows per programme, site, wave and direction."""
-        return daily_flows(self.staged(*programmes))
-
-    def combined_flows(self) -> DataFrame:
-        """Both programmes' daily flows in each site's most counted season."""
-        return keep_dominant_season(locate_flows(self.flows(), self.dimension()))
-
-    def site_years(self, *programmes: Programme) -> DataFrame:
-        """Two-way flows per programme, site and year."""
-        return site_year_flows(self.flows(*programmes))
-
-    def links(self) -> DataFrame:
-        """The road network with one row per link."""
-        return distinct_links(self.table("road_links"))
-
-    def routes(self) -> DataFrame:
-        """The parsed cycle routes."""
-        return parse_routes(self.table("cycle_routes"))
-
-    def zones(self) -> ZoneMap:
-        """The monitoring zones, ready for overlays."""
-        return ZoneMap(self.table("monitoring_zones"))
+def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Run a job from the data folder into a new warehouse in the cluster's shared folder."""
+    return job(open_dataset(spark, data_dir), Warehouse.scratch(spark, job.__name__), **options)

@@ -2,39 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotally.plans.shared import Relations
-from velotally.programmes import STRATEGIC
-from velotally.sources.inputs import Inputs
+from velotally.jobs import live
+from velotally.plans.shared import run_job
 from velotally.sources.schemas import COUNT_COLUMNS
-from velotally.storage.warehouse import Warehouse
-from velotally.streaming import lake, summaries
 
 
 def stream_ingest_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's rows once every delivery has arrived: the latest version of each file."""
-    deliveries = Inputs(spark, data_dir).stream("count_files")
-    rows = lake.ingest_arriving_files(deliveries, Warehouse.scratch(spark, "live_lake"))
+    rows = run_job(live.watch_files, spark, data_dir)
     return rows.select("programme", "source_file", "delivery_id", "line_no", *COUNT_COLUMNS)
 
 
 def stream_dedupe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct strategic count once, however often and however late it is sent again."""
-    counts = Inputs(spark, data_dir).count_stream(STRATEGIC)
-    return lake.store_distinct_counts(counts, Warehouse.scratch(spark, "distinct_counts"))
+    return run_job(live.watch_copies, spark, data_dir)
 
 
 def stream_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both programmes' daily flows, kept current as counts arrive."""
-    relations, warehouse = Relations(spark, data_dir), Warehouse.scratch(spark, "live_flows")
-    return summaries.track_daily_flows(relations.count_stream(), relations.dimension(), warehouse)
+    return run_job(live.watch_flows, spark, data_dir)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, missing counts and late returns of each day's loads."""
-    return summaries.track_loads(Inputs(spark, data_dir).count_stream(), Warehouse.scratch(spark, "load_monitor"))
+    return run_job(live.watch_loads, spark, data_dir)
 
 
 def stream_survey_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day of strategic counting has reported, and when it became complete."""
-    counts = Inputs(spark, data_dir).count_stream(STRATEGIC)
-    return summaries.track_completion(counts, Warehouse.scratch(spark, "completion"))
+    return run_job(live.watch_completion, spark, data_dir)

@@ -1,6 +1,10 @@
 """The two count programmes. They share one row layout and differ in the modes they leave out."""
 
 from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PEDESTRIANS = "Pedestrians"
 
@@ -28,12 +32,22 @@ class Programme:
     lake_folder: str
     excluded_modes: tuple[str, ...]
 
+    def table(self, suffix: str) -> str:
+        """The name of one of the programme's tables."""
+        return f"{self.table_prefix}_{suffix}"
+
     @property
     def counts_table(self) -> str:
-        """Name of the table that holds the programme's unfiltered counts."""
-        return f"{self.table_prefix}_counts"
+        """The name of the table that holds the programme's unfiltered counts."""
+        return self.table("counts")
 
 
 STRATEGIC = Programme("strategic", "strategic", "raw/active_counts", (PEDESTRIANS,))
 CYCLEWAYS = Programme("cycleways", "cycleway", "raw/cycleways", MOTOR_MODES)
 PROGRAMMES = (STRATEGIC, CYCLEWAYS)
+
+
+def by_programme(tables: dict[Programme, DataFrame]) -> DataFrame:
+    """All rows of one table per programme, with the programme's name as the first column."""
+    labelled = [rows.select(F.lit(programme.name).alias("programme"), "*") for programme, rows in tables.items()]
+    return reduce(DataFrame.unionByName, labelled)

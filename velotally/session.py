@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -11,8 +12,11 @@ from pyspark.sql import SparkSession
 # Results never depend on these; they only make the jobs faster or lighter.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Counts compress to about three bytes a row, so even a small file is worth splitting.
+    # Counts compress to a few bytes a row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Tables have few partition folders, so a task can write them all without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # No streaming key ever expires, so state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,7 +26,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session, applying each recommended setting that the cluster and caller left unset."""
+    """Start a session with the given and the recommended settings."""
     builder = (
         SparkSession.builder.appName("velotally")
         .config("spark.ui.enabled", "false")
@@ -30,16 +34,25 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config(map=settings or {})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_recommended_settings(spark)
+    return spark
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Apply each recommended setting that the cluster and the caller have left unset."""
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once, so that a small one does not idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    """Submit independent Spark actions at once, so that a small one does not idle the cluster.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, in_this_session(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from velotally.functions.arrays import computed_once
 from velotally.functions.coercion import coerce_date, coerce_time, coerce_whole_number
-from velotally.functions.csv_text import field_named, null_if_missing, split_fields
+from velotally.functions.csv_text import header_layout, pick_fields, split_fields
 from velotally.functions.file_keys import file_name, is_csv, programme_of
 from velotally.operators.ranking import first_per_key
-from velotally.operators.repair import REJECTED, repair_records
+from velotally.operators.repair import REJECTED, first_record, repair_records
 from velotally.programmes import Programme
+from velotally.sources.lines import file_lines
 from velotally.sources.schemas import COUNT_COLUMNS, COUNT_HEADERS
 
+# The roles that a record can have, besides being rejected.
+HEADER = "header"
+EMPTY = "empty"
 COUNT_ROW = "count"
 
 
@@ -20,50 +24,68 @@ def is_count_file(key: Column, programme: Programme) -> Column:
     return is_csv(key) & (programme_of(key) == programme.name)
 
 
+def with_source_file(deliveries: DataFrame) -> DataFrame:
+    """Add ``source_file``, the name without folders by which the lake knows a file."""
+    return deliveries.withColumn("source_file", file_name(F.col("file_key")))
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The delivery that stands for each ``source_file``, across folders, without its body.
 
     The latest ``published_at`` wins, then the greatest ``delivery_id``.
     """
-    versions = deliveries.select(file_name(F.col("file_key")).alias("source_file"), "published_at", "delivery_id")
+    versions = with_source_file(deliveries).select("source_file", "published_at", "delivery_id")
     return first_per_key(versions, ["source_file"], [F.desc("published_at"), F.desc("delivery_id")])
 
 
-def typed_records(files: DataFrame, day_first: bool = False) -> DataFrame:
-    """Every repaired record of ``body``, with its ``role`` and the eleven count columns.
+def count_records(files: DataFrame) -> DataFrame:
+    """Every repaired record of each ``body``, with its ``role`` and the eleven count columns as text.
 
-    The role is ``rejected``, ``header``, ``empty`` or ``count``; only the last has values. Fields
-    are bound by the names in the file's own header, and an unreadable value becomes null.
+    Fields are bound by the names in the file's own header. Its layout travels with the file's
+    blocks, so records need no join to find it. Only records in the role ``count`` have values.
     """
-    rejected = F.col("status") == REJECTED
-    is_header = F.col("line_no") == F.col("header_line_no")
-    fields = F.when(~rejected & ~is_header, split_fields(F.col("record")))
-    named = {column: field_named(F.col("fields"), F.col("header"), name) for name, column in COUNT_HEADERS.items()}
-    texts = F.struct(*(null_if_missing(F.col(name)).alias(name) for name in COUNT_COLUMNS))
+    header = F.col("header")
+    headed = (
+        file_lines(files)
+        .withColumn("header", first_record(F.col("lines")))
+        .withColumn("header_line_no", header["start"] + 1)
+        .withColumn("layout", header_layout(split_fields(header["record"]), COUNT_HEADERS))
+        .drop("header")
+    )
+    is_rejected, is_header = F.col("status") == REJECTED, F.col("line_no") == F.col("header_line_no")
+    fields = F.when(~is_rejected & ~is_header, pick_fields(split_fields(F.col("record")), F.col("layout")))
+    texts = {column: F.get("fields", index) for index, column in enumerate(COUNT_HEADERS.values())}
     role = (
-        F.when(rejected, REJECTED)
-        .when(is_header, "header")
-        .when(F.coalesce(*COUNT_COLUMNS).isNull(), "empty")
+        F.when(is_rejected, REJECTED)
+        .when(is_header, HEADER)
+        .when(F.array_max("fields").isNull(), EMPTY)
         .otherwise(COUNT_ROW)
     )
-    records = repair_records(files)
     return (
-        records.withColumn("fields", fields)
-        .withColumns(named)
-        .select(*records.columns, computed_once(texts).alias("texts"))
-        .select(*records.columns, "texts.*")
-        .withColumns(
-            {
-                "role": role,
-                "survey_date": coerce_date(F.col("survey_date"), day_first),
-                "start_time": coerce_time(F.col("start_time")),
-                "count_value": coerce_whole_number(F.col("count_value")),
-            }
-        )
-        .drop("header", "header_line_no")
+        repair_records(headed)
+        .withColumn("fields", computed_once(fields))
+        .withColumns({"role": role} | {column: texts[column] for column in COUNT_COLUMNS})
+        .drop("header_line_no", "layout", "fields")
+    )
+
+
+def with_typed_values(records: DataFrame, day_first: bool = False) -> DataFrame:
+    """Read the date, time and count of ``count_records``. What is unreadable becomes null."""
+    return records.withColumns(
+        {
+            "survey_date": coerce_date(F.col("survey_date"), day_first),
+            "start_time": coerce_time(F.col("start_time")),
+            "count_value": coerce_whole_number(F.col("count_value")),
+        }
     )
 
 
-def count_rows(records: DataFrame) -> DataFrame:
-    """The typed records that are counts, repeats included."""
-    return records.where(F.col("role") == COUNT_ROW).drop("record", "status", "n_lines", "role")
+def count_rows(records: DataFrame, day_first: bool = False) -> DataFrame:
+    """The typed counts among ``count_records``, repeats included."""
+    counts = records.where(F.col("role") == COUNT_ROW).drop("record", "status", "n_lines", "role")
+    return with_typed_values(counts, day_first)
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The ``count_records`` that could not be repaired."""
+    return records.where(F.col("status") == REJECTED).drop("status", "role", *COUNT_COLUMNS)

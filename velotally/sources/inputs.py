@@ -1,17 +1,14 @@
 """The input folder: one Parquet file or folder ``NAME.parquet`` per table.
 
 Deliveries, site lists, length exports and listing pages may instead lie as plain files, in any
-subfolders, under a folder ``NAME``. Either way they are read as one row per file.
+subfolders, under a folder ``NAME``. Either way they are read as one row per file. A plain file's
+key is its path below that folder, and its time of modification tells its version.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from velotally.programmes import PROGRAMMES, Programme
 from velotally.sources.schemas import TABLES
 from velotally.storage import folders
 
@@ -19,12 +16,12 @@ _FILE_TABLES = ("count_files", "bucket_listings", "site_files", "length_files")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-@dataclass(frozen=True)
 class Inputs:
     """Reads the tables of one input folder with their declared schemas."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folders.qualified(spark, folder)
 
     def location(self, name: str) -> str:
         """Where the table lies as Parquet."""
@@ -41,8 +38,8 @@ class Inputs:
         return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each new file once."""
-        reader = self.spark.readStream
+        """The table as a stream that picks up each new file once, however old its time of modification."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._is_plain_files(name):
@@ -50,20 +47,11 @@ class Inputs:
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def counts(self, *programmes: Programme) -> DataFrame:
-        """Unfiltered counts of the given programmes, or of both, labelled with ``programme``."""
-        return by_programme({each: self.table(each.counts_table) for each in programmes or PROGRAMMES})
-
-    def count_stream(self, *programmes: Programme, files_per_batch: int | None = None) -> DataFrame:
-        """``counts`` as a stream."""
-        streams = {each: self.stream(each.counts_table, files_per_batch) for each in programmes or PROGRAMMES}
-        return by_programme(streams)
-
     def _is_plain_files(self, name: str) -> bool:
         return name in _FILE_TABLES and not self.has_parquet(name)
 
     def _plain_files(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
-        root = folders.qualified(self.spark, f"{self.folder}/{name}")
+        root = f"{self.folder}/{name}"
         files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(root)
         key = F.substr("path", F.lit(len(root) + 2))
         modified = F.col("modificationTime")
@@ -72,9 +60,3 @@ class Inputs:
         delivery = {"delivery_id": version, "file_key": key, "published_at": modified, "body": text}
         page = {"page_id": version, "fetched_at": modified, "xml_text": text}
         return files.withColumns(delivery | page).select(TABLES[name].names)
-
-
-def by_programme(tables: dict[Programme, DataFrame]) -> DataFrame:
-    """All rows of one table per programme, with the programme's name as the first column."""
-    labelled = (rows.select(F.lit(each.name).alias("programme"), "*") for each, rows in tables.items())
-    return reduce(DataFrame.unionByName, labelled)

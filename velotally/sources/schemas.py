@@ -1,5 +1,7 @@
 """Declared layouts of the input tables and of the publisher's files."""
 
+import re
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -52,10 +54,24 @@ SITE = struct_of(
     latitude=REAL,
     longitude=REAL,
 )
+NETWORK_LENGTH = struct_of(functional_area=TEXT, road_type=TEXT, length=REAL)
+DAILY_FLOW = struct_of(
+    year=WHOLE,
+    wave=TEXT,
+    site_id=TEXT,
+    road_type=TEXT,
+    functional_area=TEXT,
+    borough=TEXT,
+    longitude=REAL,
+    latitude=REAL,
+    direction=TEXT,
+    avg_weekday_daily_flow=REAL,
+)
 LINE = ArrayType(struct_of(x=REAL, y=REAL))
 
 COUNT_COLUMNS = tuple(COUNT.names)
 SITE_COLUMNS = tuple(SITE.names)
+POSITION = ("easting", "northing", "latitude", "longitude")
 
 TABLES = {
     "strategic_counts": LOADED_COUNT,
@@ -103,5 +119,10 @@ SITE_HEADERS = {
     "Longitude": "longitude",
 }
 
+# The lake keeps a site list under its own headers, made safe for use as column names.
+STORED_SITE = struct_of(
+    **{re.sub("[^0-9A-Za-z]", "_", header): SITE[column].dataType for header, column in SITE_HEADERS.items()}
+)
+
 # The headers of a length export as the map tool writes them, and the column that each one feeds.
 LENGTH_HEADERS = {"ZONE_min": "functional_area", "function": "road_type", "None": "length"}

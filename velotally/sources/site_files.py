@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from velotally.functions.arrays import computed_once
 from velotally.functions.coercion import coerce_decimal, coerce_whole_number
-from velotally.functions.csv_text import drop_byte_order_mark, field_named, null_if_missing, unquote
+from velotally.functions.csv_text import drop_byte_order_mark, header_layout, pick_fields, unquote
 from velotally.functions.file_keys import is_csv
 from velotally.operators.ranking import first_per_key
-from velotally.sources.schemas import REAL, SITE, SITE_COLUMNS, SITE_HEADERS, TEXT, WHOLE
+from velotally.sources.schemas import POSITION, SITE_COLUMNS, SITE_HEADERS
 
 # A quote opens a field only at its start; elsewhere it is an ordinary character.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_READERS = {TEXT: null_if_missing, WHOLE: coerce_whole_number, REAL: coerce_decimal}
 
 
 def site_records(site_files: DataFrame) -> DataFrame:
@@ -22,18 +21,20 @@ def site_records(site_files: DataFrame) -> DataFrame:
     Each file has its own column order, which Spark's CSV reader cannot follow, so fields are
     bound to each file's own header here.
     """
-    body = drop_byte_order_mark(F.col("body"))
-    records = (
+    records = F.regexp_extract_all(drop_byte_order_mark(F.col("body")), F.lit(_RECORD), 0)
+    texts = [F.get("fields", index).alias(column) for index, column in enumerate(SITE_HEADERS.values())]
+    return (
         site_files.where(is_csv(F.col("file_key")))
-        .select("file_key", computed_once(F.regexp_extract_all(body, F.lit(_RECORD), 0)).alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
-        .select("file_key", "header", F.posexplode("records").alias("position", "record"))
+        .select("file_key", computed_once(records).alias("records"))
+        .withColumn("layout", header_layout(_fields(F.get("records", 0)), SITE_HEADERS))
+        .select("file_key", "layout", F.posexplode("records").alias("position", "record"))
         .where(F.col("position") > 0)
-        .withColumn("fields", computed_once(_fields(F.col("record"))))
+        .hint("rebalance")
+        .withColumn("fields", computed_once(pick_fields(_fields(F.col("record")), F.col("layout"))))
+        .select("file_key", "position", *texts)
+        .withColumn("on_panel", coerce_whole_number(F.col("on_panel")))
+        .withColumns({name: coerce_decimal(F.col(name)) for name in POSITION})
     )
-    texts = {column: field_named(F.col("fields"), F.col("header"), name) for name, column in SITE_HEADERS.items()}
-    typed = [_READERS[field.dataType](F.col(field.name)).alias(field.name) for field in SITE]
-    return records.withColumns(texts).select("file_key", "position", *typed)
 
 
 def site_edition(records: DataFrame) -> DataFrame:
@@ -59,4 +60,4 @@ def _fields(record: Column) -> Column:
 
 
 def _is_empty() -> Column:
-    return F.least(*(F.col(name).isNull() for name in SITE_COLUMNS))
+    return F.coalesce(*(F.col(name).cast("string") for name in SITE_COLUMNS)).isNull()

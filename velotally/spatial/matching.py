@@ -2,28 +2,34 @@
 
 The nearest link is a poor guide at every junction, where a side street is just as near. So routes
 are cut into short pieces, a grid join finds the links beside each piece, and the cheapest
-connected way through those candidates is chosen line by line (the Viterbi algorithm).
+connected way through those candidates is chosen (the Viterbi algorithm). A long line is matched in
+sections, in parallel. Each section looks some way into its neighbours, so that they agree where
+they meet.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from itertools import groupby
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from velotally.functions.geometry import point_along, segment_length
 from velotally.session import ship_with_tasks
 from velotally.sources.routes import route_segments
+from velotally.sources.schemas import REAL, WHOLE, struct_of
 from velotally.spatial.grid import near_segments
 from velotally.spatial.roads import link_segments
 
 ship_with_tasks(__name__)
 
-PIECE_M = 15.0
-SEARCH_RADIUS_M = 40.0
+PIECE_M = 20.0
+SEARCH_RADIUS_M = 35.0
+SECTION_SEGMENTS = 500
+_OVERLAP_SEGMENTS = 25
 
 # Costs are areas between route and road. A piece off the road costs as much as one this far from it.
 _OFF_ROAD_OFFSET_M = 25.0
@@ -31,27 +37,38 @@ _OFF_ROAD_OFFSET_M = 25.0
 _JOIN_OR_LEAVE_COST = 500.0
 _NEXT_LINK_COST = 10.0
 
-_OFF_ROAD = (None, None, None)
-_STRETCH = pa.schema(
-    [(name, pa.int64()) for name in ("route_id", "line_no", "step_no", "link_id", "from_node", "to_node")]
-    + [("is_on_road", pa.bool_())]
-    + [(name, pa.float64()) for name in ("start_m", "length_m", "mean_offset_m")]
-)
-_STRETCH_DDL = (
-    "route_id bigint, line_no bigint, step_no bigint, link_id bigint, from_node bigint, to_node bigint, "
-    "is_on_road boolean, start_m double, length_m double, mean_offset_m double"
+_LINE = ("route_id", "line_no")
+_RUN = struct_of(
+    **dict.fromkeys((*_LINE, "section", "run_no", "link_id", "from_node", "to_node"), WHOLE), length_m=REAL, area=REAL
 )
+_ARROW_RUN = to_arrow_schema(_RUN)
 
 
-def match_routes(routes: DataFrame, links: DataFrame) -> DataFrame:
+def match_routes(routes: DataFrame, links: DataFrame, section_segments: int = SECTION_SEGMENTS) -> DataFrame:
     """One row per stretch of each line of the parsed routes, in riding order.
 
     A stretch follows one link from ``from_node`` to ``to_node``, or is off the road and has no link.
     Consecutive road stretches share a junction, and a line's stretches add up to its length.
     ``line_no`` and ``step_no`` count from 1.
     """
+    first, last = F.greatest(F.col("segment_no") - _OVERLAP_SEGMENTS, F.lit(0)), F.col("segment_no") + _OVERLAP_SEGMENTS
+    sections_in_reach = F.sequence(F.floor(first / section_segments), F.floor(last / section_segments))
+    runs = (
+        near_segments(_pieces(routes), link_segments(links, "start_node", "end_node"), SEARCH_RADIUS_M, "left")
+        .groupBy(*_LINE, "segment_no", "piece_no", "piece_m", "link_id", "start_node", "end_node")
+        .agg(F.min("distance_m").alias("offset_m"))
+        .withColumn("section", F.explode(sections_in_reach))
+        .withColumn("is_own", F.floor(F.col("segment_no") / section_segments) == F.col("section"))
+        .groupBy(*_LINE, "section")
+        .applyInArrow(_match_section, _RUN)
+    )
+    return _stretches(runs)
+
+
+def _pieces(routes: DataFrame) -> DataFrame:
+    """The middle and the length of each piece of each segment."""
     segment, n_pieces = F.col("segment"), F.col("n_pieces")
-    pieces = (
+    return (
         route_segments(routes)
         .withColumn("n_pieces", F.ceil(segment_length(segment) / PIECE_M))
         .where(n_pieces > 0)
@@ -60,70 +77,89 @@ def match_routes(routes: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("piece_m", segment_length(segment) / n_pieces)
         .drop("segment", "n_pieces")
     )
+
+
+def _stretches(runs: DataFrame) -> DataFrame:
+    """Join the runs that the end of a section has cut in two, and number them along their line."""
+    order = ("section", "run_no")
+    along = Window.partitionBy(*_LINE).orderBy(*order)
+    road = F.struct("link_id", "from_node", "to_node")
+    covered = F.sum("length_m").over(Window.partitionBy(*_LINE).orderBy("step_no"))
+    is_on_road = F.col("link_id").isNotNull()
     return (
-        near_segments(pieces, link_segments(links, "start_node", "end_node"), SEARCH_RADIUS_M, "left")
-        .groupBy("route_id", "line_no", "segment_no", "piece_no", "piece_m", "link_id", "start_node", "end_node")
-        .agg(F.min("distance_m").alias("offset_m"))
-        .groupBy("route_id", "line_no")
-        .applyInArrow(_match_line, _STRETCH_DDL)
+        runs.withColumn("is_new", ~road.eqNullSafe(F.lag(road).over(along)))
+        .withColumn("step_no", F.count_if("is_new").over(along))
+        .groupBy(*_LINE, "step_no", "link_id", "from_node", "to_node")
+        .agg(F.sum("length_m").alias("length_m"), F.sum("area").alias("area"))
+        .withColumn("start_m", covered - F.col("length_m"))
+        .select(
+            "route_id",
+            (F.col("line_no") + 1).alias("line_no"),
+            "step_no",
+            "link_id",
+            "from_node",
+            "to_node",
+            is_on_road.alias("is_on_road"),
+            "start_m",
+            "length_m",
+            F.when(is_on_road, F.col("area") / F.col("length_m")).alias("mean_offset_m"),
+        )
     )
 
 
 class _Way(NamedTuple):
-    """The cheapest way found to ride up to a piece and be on ``road``: a link, entry and exit."""
+    """The cheapest way found to ride up to a piece and be on ``road``: a link, its entry and its exit."""
 
     cost: float
     road: tuple
-    piece_m: float
+    piece: dict
     offset_m: float
     previous: Self | None
 
 
-def _match_line(candidates: pa.Table) -> pa.Table:
-    order = [(name, "ascending") for name in ("segment_no", "piece_no", "link_id")]
-    rows = candidates.sort_by(order).to_pylist()
-    ways: list[_Way] = []
-    for _, beside_piece in groupby(rows, lambda row: (row["segment_no"], row["piece_no"])):
+_OFF_ROAD = (None, None, None)
+
+
+def _match_section(key: tuple, candidates: pa.Table) -> pa.Table:
+    """The runs of the section's own pieces on one road each, along the cheapest way."""
+    rows = sorted(candidates.to_pylist(), key=itemgetter("segment_no", "piece_no", "link_id"))
+    ways: dict[tuple, _Way] = {}
+    for _, beside_piece in groupby(rows, itemgetter("segment_no", "piece_no")):
         ways = _extend(ways, list(beside_piece))
-    chosen, way = [], ways[0]
+    chosen, way = [], min(ways.values(), key=attrgetter("cost"))
     while way:
-        chosen.append(way)
+        if way.piece["is_own"]:
+            chosen.append((way.road, way.piece["piece_m"], way.piece["piece_m"] * way.offset_m))
         way = way.previous
-    stretches = _stretches(rows[0]["route_id"], rows[0]["line_no"] + 1, reversed(chosen))
-    return pa.Table.from_pylist([dict(zip(_STRETCH.names, stretch)) for stretch in stretches], _STRETCH)
+    runs = []
+    for run_no, (road, pieces) in enumerate(groupby(reversed(chosen), itemgetter(0))):
+        _, lengths, areas = zip(*pieces)
+        runs.append((*(part.as_py() for part in key), run_no, *road, sum(lengths), sum(areas)))
+    return pa.Table.from_pylist([dict(zip(_ARROW_RUN.names, run)) for run in runs], _ARROW_RUN)
 
 
-def _extend(ways: list[_Way], beside_piece: list[dict]) -> list[_Way]:
-    """Extend the ways, which come and go cheapest first, by one piece."""
-    piece_m = beside_piece[0]["piece_m"]
+def _extend(ways: dict[tuple, _Way], beside_piece: list[dict]) -> dict[tuple, _Way]:
+    """The cheapest way onto each road beside the next piece, in either direction, and off the roads."""
+    piece = beside_piece[0]
     offsets = {_OFF_ROAD: _OFF_ROAD_OFFSET_M}
     for link in beside_piece:
         if link["link_id"] is not None:
             offsets[link["link_id"], link["start_node"], link["end_node"]] = link["offset_m"]
             offsets[link["link_id"], link["end_node"], link["start_node"]] = link["offset_m"]
-    extended = []
+    extended = {}
     for road, offset_m in offsets.items():
-        arrivals = ((way.cost + _change_cost(way.road, road), way) for way in ways)
-        cost, previous = min(arrivals, key=lambda arrival: arrival[0], default=(0.0, None))
-        extended.append(_Way(cost + piece_m * offset_m, road, piece_m, offset_m, previous))
-    return sorted(extended, key=attrgetter("cost"))
-
-
-def _change_cost(before: tuple, after: tuple) -> float:
-    if before == after:
-        return 0.0
-    if _OFF_ROAD in (before, after):
-        return _JOIN_OR_LEAVE_COST
-    (old_link, _, exit_node), (new_link, entry_node, _) = before, after
-    return _NEXT_LINK_COST if exit_node == entry_node and old_link != new_link else float("inf")
-
-
-def _stretches(route_id: int, line_no: int, chosen: Iterable[_Way]) -> Iterable[tuple]:
-    start_m = 0.0
-    for step_no, (road, run) in enumerate(groupby(chosen, attrgetter("road")), start=1):
-        pieces = list(run)
-        length_m = sum(piece.piece_m for piece in pieces)
-        is_on_road = road != _OFF_ROAD
-        offset_m = sum(piece.piece_m * piece.offset_m for piece in pieces) / length_m if is_on_road else None
-        yield route_id, line_no, step_no, *road, is_on_road, start_m, length_m, offset_m
-        start_m += length_m
+        cost, previous = min(_arrivals(ways, road), key=itemgetter(0), default=(0.0, None))
+        extended[road] = _Way(cost + piece["piece_m"] * offset_m, road, piece, offset_m, previous)
+    return extended
+
+
+def _arrivals(ways: dict[tuple, _Way], road: tuple) -> Iterator[tuple[float, _Way]]:
+    """The ways that can go on along a road, each with its cost once it has got there."""
+    link, entry_node, _ = road
+    for (old_link, _, exit_node), way in ways.items():
+        if way.road == road:
+            yield way.cost, way
+        elif link is None or old_link is None:
+            yield way.cost + _JOIN_OR_LEAVE_COST, way
+        elif exit_node == entry_node and old_link != link:
+            yield way.cost + _NEXT_LINK_COST, way

@@ -4,16 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from velotally.operators.joins import join_null_safe
-from velotally.operators.ranking import first_per_key
 from velotally.sources.schemas import WHOLE, struct_of
 from velotally.storage import folders
+from velotally.storage.warehouse import Warehouse
 
 BATCH = "batch_no"
-DELETED = "is_deleted"
 
 
 @dataclass(frozen=True)
@@ -29,79 +26,36 @@ class BatchTable:
     schema: StructType
     partition_by: Sequence[str] = ()
 
-    @property
-    def stored_schema(self) -> StructType:
-        """The table's columns, followed by the batch number."""
-        return struct_of(self.schema, **{BATCH: WHOLE})
-
-    def batch_path(self, batch_no: int) -> str:
-        """The subfolder of one batch."""
-        return f"{self.path}/{BATCH}={batch_no}"
-
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, in order."""
-        markers = folders.matching(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
-        return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete batches in order, or just of those before a given one."""
+        names = folders.written_subfolders(self.spark, self.path)
+        numbers = sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
+        return [number for number in numbers if before is None or number < before]
 
     def last_batch(self) -> int:
         """The number of the last complete batch, or -1 if there is none."""
         return max(self.batches(), default=-1)
 
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Store ``rows`` as one batch. Columns that they lack are null."""
-        writer = rows.to(self.schema).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.batch_path(batch_no), mode="overwrite", partitionBy=list(self.partition_by))
+    def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store ``rows`` as one batch and read them back. Columns that they lack are null."""
+        writer = rows.to(self.schema.toNullable()).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._batch_path(batch_no), mode="overwrite", partitionBy=list(self.partition_by))
+        return self.read([batch_no]).drop(BATCH)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones, with their batch number."""
-        paths = [self.batch_path(number) for number in (self.batches() if batches is None else batches)]
+        paths = [self._batch_path(number) for number in (self.batches() if batches is None else batches)]
         if not paths:
-            return self.spark.range(0).limit(0).to(self.stored_schema.toNullable())
-        return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(*paths)
-
-
-class KeyedTable:
-    """A table with one row per key that takes upserts and deletes.
-
-    An upsert writes only the changed rows, and a read takes each key's latest. After every
-    ``snapshot_every`` upserts the table is written in full, which bounds what a read must merge.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 16
-    ) -> None:
-        flagged = struct_of(schema.toNullable(), **{DELETED: BooleanType()})
-        self.keys = keys
-        self._changes = BatchTable(spark, f"{path}/changes", flagged)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", flagged)
-        self._snapshot_every = snapshot_every
-
-    def last_batch(self) -> int:
-        """The number of the last upsert, or -1 if there was none."""
-        return self._changes.last_batch()
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Insert or update one row per key, or delete it if ``is_deleted``; returns the stored batch.
+            return self.spark.range(0).limit(0).to(self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(*paths)
 
-        The last batch may be given again, with the same rows, after a stop.
-        """
-        self._changes.write(rows, batch_no)
-        if len(self._changes_after(self._snapshots.last_batch())) >= self._snapshot_every:
-            self._snapshots.write(self.read(), batch_no)
-        return self._changes.read([batch_no]).drop(BATCH)
+    def register(self, warehouse: Warehouse, name: str) -> str:
+        """Publish the folder as a table that is partitioned by batch, and return its full name."""
+        warehouse.register(name, self.path, self._stored_schema(), [BATCH, *self.partition_by])
+        return warehouse.full_name(name)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of ``only``, which holds key columns."""
-        snapshot = self._snapshots.batches()[-1:]
-        changes = self._changes_after(max(snapshot, default=-1))
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
-        if only is not None:
-            rows = join_null_safe(rows, only, only.columns, "semi")
-        if len(snapshot + changes) > 1:
-            rows = first_per_key(rows, self.keys, [F.desc(BATCH)])
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, BATCH)
+    def _batch_path(self, batch_no: int) -> str:
+        return f"{self.path}/{BATCH}={batch_no}"
 
-    def _changes_after(self, batch_no: int) -> list[int]:
-        return [number for number in self._changes.batches() if number > batch_no]
+    def _stored_schema(self) -> StructType:
+        return struct_of(self.schema.toNullable(), **{BATCH: WHOLE})

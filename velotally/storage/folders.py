@@ -1,26 +1,36 @@
 """Questions about paths, answered by whichever file system Spark would read them from."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark adds this file to a folder as the last step of writing it.
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing a folder."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def written_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders that Spark has finished writing."""
+    file_system, pattern = resolve(spark, f"{folder}/*/{SUCCESS_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme, as Spark reports the files under it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

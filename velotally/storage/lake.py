@@ -12,20 +12,16 @@ The catalog gets, for a programme such as ``strategic``:
 ``strategic_rejected``  table of the records that could not be repaired
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.functions.file_keys import file_name
 from velotally.operators.file_quality import QUALITY_FIGURES, quality_figures, quality_profile
-from velotally.operators.joins import fits_broadcast
+from velotally.operators.joins import fits_broadcast, join_lookup
 from velotally.operators.ranking import first_per_key
-from velotally.operators.repair import REJECTED
 from velotally.programmes import Programme
 from velotally.session import run_together
-from velotally.sources.count_files import count_rows, is_count_file, latest_deliveries, typed_records
 from velotally.sources.schemas import INSTANT, LOADED_COUNT, TEXT, WHOLE, struct_of
 from velotally.storage.batches import BATCH, BatchTable
-from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
 
 _ROW = struct_of(LOADED_COUNT, delivery_id=WHOLE, line_no=WHOLE)
@@ -37,103 +33,93 @@ _LEDGER_ENTRY = struct_of(
     replaces_batch_no=WHOLE,
     **dict.fromkeys(QUALITY_FIGURES, WHOLE),
 )
+_VERSION = ("source_file", BATCH)
 
 
 class CountLake:
-    """Loads and reads one programme's counts in a warehouse. It expects one writer at a time."""
+    """One programme's counts under a root folder. It expects one writer at a time."""
 
-    def __init__(self, warehouse: Warehouse, programme: Programme) -> None:
-        spark = warehouse.spark
-        self.warehouse = warehouse
+    def __init__(self, spark: SparkSession, root: str, programme: Programme) -> None:
         self.programme = programme
-        self.loads = BatchTable(spark, warehouse.path(programme.lake_folder), _ROW)
-        self.rejected = BatchTable(spark, warehouse.path(f"rejected/{programme.name}"), _REJECTED_RECORD)
-        self.ledger = BatchTable(spark, warehouse.path(f"ledger/{programme.name}"), _LEDGER_ENTRY)
+        self._spark = spark
+        self._loads = BatchTable(spark, f"{root}/{programme.lake_folder}", _ROW)
+        self._rejected = BatchTable(spark, f"{root}/rejected/{programme.name}", _REJECTED_RECORD)
+        self._ledger = BatchTable(spark, f"{root}/ledger/{programme.name}", _LEDGER_ENTRY)
 
-    def seed(self, counts: DataFrame) -> None:
-        """Start an empty lake from counts that were loaded elsewhere. Any delivery is newer than these."""
-        if self.ledger.batches():
-            return
-        self.loads.write(counts, 0)
-        self.ledger.write(self.loads.read([0]).groupBy("source_file").agg(*quality_figures()), 0)
+    def last_load(self) -> int:
+        """The batch number of the last complete load, or -1 if there is none."""
+        return self._ledger.last_batch()
+
+    def is_empty(self) -> bool:
+        """Whether nothing was ever loaded."""
+        return self.last_load() < 0
 
-    def load(self, deliveries: DataFrame, listed: DataFrame | None = None, day_first: bool = False) -> None:
-        """Load the latest delivery of each of the programme's files, unless the lake has it or a newer one.
+    def seed(self, counts: DataFrame) -> None:
+        """Start the lake from counts that were loaded elsewhere, unless it has started already.
 
-        With ``listed``, only deliveries whose ``file_key`` is found there count.
+        These files have no version, so any delivery replaces them.
         """
-        winners = materialize(self._newer_versions(deliveries, listed), "winning_deliveries")
-        if winners.isEmpty():
-            return
-        files = deliveries.join(winners.select("delivery_id"), "delivery_id", "semi").select(
-            "delivery_id", file_name(F.col("file_key")).alias("source_file"), "body"
+        if self.is_empty():
+            stored = self._loads.write(counts, 0)
+            self._ledger.write(stored.groupBy("source_file").agg(*quality_figures()), 0)
+
+    def replace_files(self, versions: DataFrame, rows: DataFrame, rejected: DataFrame) -> None:
+        """Store one load: the files of ``newer_versions`` with their rows and their rejected records."""
+        batch_no = self.last_load() + 1
+        stored, _ = run_together(
+            self._spark,
+            lambda: self._loads.write(rows.withColumn("loaded_at", F.current_timestamp()), batch_no),
+            lambda: self._rejected.write(rejected, batch_no),
         )
-        is_rejected = F.col("role") == REJECTED
-        typed = typed_records(files, day_first).withColumn("record", F.when(is_rejected, F.col("record")))
-        records = materialize(typed, "typed_records")
-        rows = count_rows(records).withColumn("loaded_at", F.current_timestamp())
-        batch_no = self.ledger.last_batch() + 1
-        run_together(
-            deliveries.sparkSession,
-            lambda: self.loads.write(rows, batch_no),
-            lambda: self.rejected.write(records.where(is_rejected), batch_no),
-        )
-        self.ledger.write(quality_profile(winners, rows, "delivery_id"), batch_no)
+        self._ledger.write(quality_profile(versions, stored, "delivery_id"), batch_no)
+
+    def newer_versions(self, versions: DataFrame) -> DataFrame:
+        """Of one version per ``source_file``, those newer than the lake's, with the load that they replace."""
+        version, held = F.struct("published_at", "delivery_id"), F.col("held")
+        current = self.files().select("source_file", version.alias("held"), F.col(BATCH).alias("replaces_batch_no"))
+        is_newer = held["published_at"].isNull() | (version > held)
+        return versions.join(current, "source_file", "left").where(is_newer).drop("held")
 
-    def publish(self) -> DataFrame:
-        """Bring the catalog up to the last complete load, and return the current rows."""
-        tables = {"loads": self.loads, "ledger": self.ledger, "rejected": self.rejected}
-        for suffix, table in tables.items():
-            self.warehouse.register(self._name(suffix), table.path, table.stored_schema, [BATCH])
-        return self.warehouse.view(self.programme.counts_table, self._current_rows_query())
+    def ledger(self) -> DataFrame:
+        """One entry per loaded version of each source file."""
+        return self._ledger.read()
 
     def files(self) -> DataFrame:
         """The ledger entry of each source file's current version."""
-        return first_per_key(self.ledger.read(), ["source_file"], [F.desc(BATCH)])
+        return first_per_key(self.ledger(), ["source_file"], [F.desc(BATCH)])
+
+    def rows(self) -> DataFrame:
+        """The rows of each source file's current version."""
+        loads = self._ledger.batches()
+        return join_lookup(self._loads.read(loads), self._replaced_by(loads), _VERSION, "anti").drop(BATCH)
 
     def rows_touched_after(self, batch_no: int) -> DataFrame:
         """The rows that later loads than ``batch_no`` added, and the rows that they replaced."""
-        loaded = self.ledger.batches()
-        later = [number for number in loaded if number > batch_no]
-        earlier_rows = self.loads.read([number for number in loaded if number <= batch_no])
-        replaced_rows = earlier_rows.join(_replaced_versions(self.ledger.read(later)), ["source_file", BATCH], "semi")
-        return self.loads.read(later).unionByName(replaced_rows)
-
-    def _name(self, suffix: str) -> str:
-        return f"{self.programme.table_prefix}_{suffix}"
-
-    def _newer_versions(self, deliveries: DataFrame, listed: DataFrame | None) -> DataFrame:
-        """Decided on keys and times alone, so that no body is read for a delivery that loses."""
-        offered = deliveries.where(is_count_file(F.col("file_key"), self.programme))
-        if listed is not None:
-            offered = offered.join(listed.select("file_key"), "file_key", "semi")
-        held = self.files().select("source_file", _version().alias("held"), F.col(BATCH).alias("replaces_batch_no"))
-        return (
-            latest_deliveries(offered)
-            .join(held, "source_file", "left")
-            .where(F.col("held.published_at").isNull() | (_version() > F.col("held")))
-            .drop("held")
-        )
+        earlier = self._ledger.batches(before=batch_no + 1)
+        later = self._ledger.batches()[len(earlier) :]
+        replaced = join_lookup(self._loads.read(earlier), self._replaced_by(later), _VERSION, "semi")
+        return self._loads.read(later).unionByName(replaced)
+
+    def publish(self, warehouse: Warehouse) -> DataFrame:
+        """Bring the catalog up to the last complete load, and return its view of the current rows.
 
-    def _current_rows_query(self) -> str:
-        """Pinned to the present loads, so the size that was measured for the hint stays true."""
-        last = self.ledger.last_batch()
-        strategy = "BROADCAST" if fits_broadcast(_replaced_versions(self.ledger.read())) else "MERGE"
-        loads, ledger = (self.warehouse.full_name(self._name(suffix)) for suffix in ("loads", "ledger"))
-        return f"""
+        The view is pinned to the present loads, so the size that decides its join stays true.
+        """
+        table = self.programme.table
+        self._rejected.register(warehouse, table("rejected"))
+        loads = self._ledger.batches()
+        last = max(loads, default=-1)
+        strategy = "BROADCAST" if fits_broadcast(self._replaced_by(loads)) else "MERGE"
+        query = f"""
             SELECT /*+ {strategy}(newer) */ {", ".join(_ROW.names)}
-            FROM {loads} AS loaded
-            LEFT ANTI JOIN {ledger} AS newer
+            FROM {self._loads.register(warehouse, table("loads"))} AS loaded
+            LEFT ANTI JOIN {self._ledger.register(warehouse, table("ledger"))} AS newer
                 ON newer.source_file = loaded.source_file
                 AND newer.replaces_batch_no = loaded.{BATCH}
                 AND newer.{BATCH} <= {last}
             WHERE loaded.{BATCH} <= {last}
         """
+        return warehouse.view(self.programme.counts_table, query)
 
-
-def _version() -> Column:
-    return F.struct("published_at", "delivery_id")
-
-
-def _replaced_versions(entries: DataFrame) -> DataFrame:
-    return entries.select("source_file", F.col("replaces_batch_no").alias(BATCH)).where(F.col(BATCH).isNotNull())
+    def _replaced_by(self, loads: list[int]) -> DataFrame:
+        return self._ledger.read(loads).select("source_file", F.col("replaces_batch_no").alias(BATCH)).dropna()

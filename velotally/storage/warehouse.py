@@ -1,28 +1,21 @@
 """An output folder together with the catalog database that names what is stored in it."""
 
-from __future__ import annotations
-
+import logging
 import re
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from velotally.functions.literals import sql_text
 from velotally.storage import folders
+from velotally.storage.csv_files import READ_OPTIONS, write_csv
 from velotally.storage.scratch import new_folder
 
-DEFAULT_DATABASE = "velotally"
-
-# Standard CSV that keeps outer spaces, quotes and line breaks. Null is an empty field and the
-# empty text is a quoted one; the reader tells them apart only if its null marker is neither.
-_CSV_FORMAT = {"header": "true", "escape": '"', "lineSep": "\n"}
-_CSV_WRITING = _CSV_FORMAT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CSV_READING = _CSV_FORMAT | {"multiLine": "true", "nullValue": chr(0xFFFF)}
+logger = logging.getLogger(__name__)
 
-
-def sql_text(value: str) -> str:
-    """A text as a Spark SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+DEFAULT_DATABASE = "velotally"
 
 
 class Warehouse:
@@ -40,7 +33,7 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.path('catalog'))}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
+    def scratch(cls, spark: SparkSession, label: str) -> Self:
         """A new, empty warehouse in the cluster's shared folder."""
         root = new_folder(spark, label)
         return cls(spark, root, database=root.rpartition("/")[2])
@@ -80,19 +73,21 @@ class Warehouse:
         location = self.path(folder or f"tables/{name}")
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
+        logger.info("Stored %s in %s.", self.full_name(name), location)
         return self.register(name, location, rows.schema, partition_by)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store what a run found as the table ``name``, replacing the last run's findings."""
         return self.store(name, rows, f"reports/{name}")
 
-    def export(self, name: str, rows: DataFrame, separator: str = ",") -> DataFrame:
-        """Rewrite ``exports/NAME`` as CSV with a header, and publish that CSV as a typed table."""
-        location = self.path(f"exports/{name}")
-        rows.write.options(**_CSV_WRITING).csv(location, mode="overwrite", sep=separator)
+    def export(self, name: str, rows: DataFrame, folder: str | None = None, separator: str = ",") -> DataFrame:
+        """Rewrite a CSV, under ``exports/NAME`` unless ``folder`` is given, and publish it as a typed table."""
+        location = self.path(folder or f"exports/{name}")
+        write_csv(rows, location, separator, mode="overwrite")
+        logger.info("Exported %s to %s.", self.full_name(name), location)
         self._unpublish(name)
         return self.spark.catalog.createTable(
-            self.full_name(name), location, "csv", rows.schema.toNullable(), sep=separator, **_CSV_READING
+            self.full_name(name), location, "csv", rows.schema.toNullable(), sep=separator, **READ_OPTIONS
         )
 
     def view(self, name: str, query: str) -> DataFrame:

@@ -6,36 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.periods import wave_year
+from velotally.jobs.ingest import lake_of, load_deliveries
 from velotally.operators.joins import join_null_safe
-from velotally.programmes import PROGRAMMES
+from velotally.programmes import PROGRAMMES, by_programme
 from velotally.session import run_together
-from velotally.sources.inputs import by_programme
 from velotally.sources.schemas import COUNT, COUNT_COLUMNS, WHOLE, struct_of
 from velotally.storage.batches import BatchTable
-from velotally.storage.lake import CountLake
 from velotally.storage.warehouse import Warehouse
 from velotally.streaming.runner import run_stream
 
+_DISTINCT_COUNTS = "distinct_counts"
 _NO_YEAR = -1
 
 
-def ingest_arriving_files(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
+def ingest_arriving_files(
+    deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None, day_first: bool = False
+) -> DataFrame:
     """Load each arriving delivery into its programme's lake, and return both lakes' current rows.
 
     The lake ignores a version that is not newer than the one it holds, so neither the order of
     arrival nor a replayed batch changes the result.
     """
-    lakes = [CountLake(warehouse, each) for each in PROGRAMMES]
-
-    def load_into(lake: CountLake, arrived: DataFrame) -> None:
-        lake.load(arrived)
-        lake.publish()
+    lakes = [lake_of(warehouse, programme) for programme in PROGRAMMES]
 
     def load(arrived: DataFrame, _batch_no: int) -> None:
-        run_together(arrived.sparkSession, *(partial(load_into, lake, arrived) for lake in lakes))
+        run_together(
+            arrived.sparkSession, *(partial(load_deliveries, lake, arrived, day_first=day_first) for lake in lakes)
+        )
+
+    def publish() -> DataFrame:
+        return by_programme({lake.programme: lake.publish(warehouse) for lake in lakes})
 
-    run_stream(deliveries, warehouse, "arriving_files", load, interval)
-    return by_programme({lake.programme: lake.publish() for lake in lakes})
+    return run_stream(deliveries, warehouse, "arriving_files", load, publish, interval)
 
 
 def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
@@ -44,16 +46,20 @@ def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str
     Copies may be years apart, so nothing can be forgotten. Rather than hold every row a second
     time as streaming state, a batch is checked against the table itself, in just its wave years.
     """
-    table = BatchTable(warehouse.spark, warehouse.path("tables/distinct_counts"), struct_of(COUNT, year=WHOLE), ["year"])
+    folder = warehouse.path(f"tables/{_DISTINCT_COUNTS}")
+    table = BatchTable(warehouse.spark, folder, struct_of(COUNT, year=WHOLE), partition_by=["year"])
     year = F.coalesce(wave_year(F.col("wave")), F.lit(_NO_YEAR)).alias("year")
 
     def append_unseen(arrived: DataFrame, batch_no: int) -> None:
         unseen = arrived.select(*COUNT_COLUMNS).distinct()
-        earlier = [number for number in table.batches() if number < batch_no]
-        if earlier:
+        if earlier := table.batches(before=batch_no):
             years = arrived.select(F.collect_set(year)).first()[0]
-            unseen = join_null_safe(unseen, table.read(earlier).where(F.col("year").isin(years)), COUNT_COLUMNS, "anti")
+            # Stored counts compress so well that their size on disk would invite a broadcast.
+            seen = table.read(earlier).where(F.col("year").isin(years)).hint("merge")
+            unseen = join_null_safe(unseen, seen, COUNT_COLUMNS, "anti")
         table.write(unseen.select("*", year), batch_no)
 
-    run_stream(counts, warehouse, "distinct_counts", append_unseen, interval)
-    return table.read().select(*COUNT_COLUMNS)
+    def publish() -> DataFrame:
+        return warehouse.spark.table(table.register(warehouse, _DISTINCT_COUNTS)).select(*COUNT_COLUMNS)
+
+    return run_stream(counts, warehouse, _DISTINCT_COUNTS, append_unseen, publish, interval)

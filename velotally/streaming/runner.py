@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from velotally.storage.batches import KeyedTable
+from velotally.storage.keyed import KeyedTable
+from velotally.storage.scratch import scratch_scope
 from velotally.storage.warehouse import Warehouse
 
 
@@ -13,27 +14,48 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     on_batch: Callable[[DataFrame, int], None],
+    publish: Callable[[], DataFrame],
     interval: str | None = None,
-) -> None:
-    """Feed a stream's new or changed rows to ``on_batch``, keeping progress under ``progress/NAME``.
+) -> DataFrame:
+    """Feed a stream's new or changed rows to ``on_batch``, and return what ``publish`` then gives.
 
-    Without ``interval`` it processes what is waiting and returns. With one, such as ``5 minutes``,
-    it looks for input that often until the query ``DATABASE.NAME`` is stopped. A batch that was
-    cut short is given to ``on_batch`` again, under the same number.
+    Without ``interval`` it processes what is waiting. With one, such as ``5 minutes``, it looks for
+    input that often, and publishes after every batch, until the query ``DATABASE.NAME`` is stopped.
+    Progress is kept under ``progress/NAME``. A batch that was cut short is given to ``on_batch``
+    again, under the same number.
     """
+
+    def process(rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            on_batch(rows, batch_no)
+        if interval:
+            publish()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    (
+    query = (
         stream.writeStream.queryName(warehouse.full_name(name))
         .outputMode("update")
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
-        .foreachBatch(on_batch)
+        .foreachBatch(process)
         .trigger(**trigger)
         .start()
-        .awaitTermination()
     )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return publish()
+
+
+def maintain_table(
+    summary: DataFrame, keys: Sequence[str], warehouse: Warehouse, name: str, interval: str | None = None
+) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate by ``keys`` into the view ``name``, and return it."""
+    table = KeyedTable(warehouse, name, summary.schema, keys)
+    return run_stream(summary, warehouse, name, table.upsert, table.publish, interval)
 
 
-def maintain_summary(
+def maintain_rollup(
     parts: DataFrame,
     part_key: str,
     keys: Sequence[str],
@@ -42,19 +64,17 @@ def maintain_summary(
     name: str,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep a two-level aggregate current, and return its stored table.
+    """Keep a two-level aggregate current in the view ``name``, and return it.
 
     ``parts`` is a streaming aggregate by ``keys`` and ``part_key``. It has no watermark, since rows
     may arrive years late, and so Spark cannot stack a second aggregate on it. Instead the changed
     parts are upserted, and ``summarize`` is run again over the stored parts of just those keys.
     """
-    spark = warehouse.spark
-    stored_parts = KeyedTable(spark, warehouse.path(f"tables/{name}_parts"), parts.schema, [*keys, part_key])
-    summary = KeyedTable(spark, warehouse.path(f"tables/{name}"), summarize(stored_parts.read()).schema, keys)
+    stored_parts = KeyedTable(warehouse, f"{name}_parts", parts.schema, [*keys, part_key])
+    summary = KeyedTable(warehouse, name, summarize(stored_parts.read()).schema, keys)
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         touched = stored_parts.upsert(changed, batch_no).select(*keys).distinct()
         summary.upsert(summarize(stored_parts.read(only=touched)), batch_no)
 
-    run_stream(parts, warehouse, name, upsert, interval)
-    return summary.read()
+    return run_stream(parts, warehouse, name, upsert, summary.publish, interval)

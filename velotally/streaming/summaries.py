@@ -1,14 +1,18 @@
-"""Summaries that stay current as counts arrive. Each takes a stream of counts that carry ``programme``."""
+"""Summaries that stay current as counts arrive.
+
+Counts are summed in the task that reads them, so the state and the shuffles grow with the days of
+counting and the files, not with the rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.periods import SLOTS_PER_DAY, is_slot, utc_date
-from velotally.operators.day_slots import COUNTING_DAY
+from velotally.functions.periods import SLOTS_PER_DAY, utc_date
+from velotally.operators.day_slots import COUNTING_DAY, aggregate_slots, count_slots
 from velotally.operators.flows import DAILY_FLOW_COLUMNS, FLOW_KEY, locate_flows, mean_round_total, round_totals
 from velotally.operators.staging import stage_counts
 from velotally.storage.warehouse import Warehouse
-from velotally.streaming.runner import maintain_summary
+from velotally.streaming.runner import maintain_rollup, maintain_table
 
 LATE_AFTER_DAYS = 365
 
@@ -16,17 +20,20 @@ LATE_AFTER_DAYS = 365
 def track_daily_flows(
     counts: DataFrame, dimension: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> DataFrame:
-    """Maintain ``live_daily_flow``. The rows of one day of counting form one total whenever they come."""
+    """Maintain ``live_daily_flow`` from a stream of counts that carry ``programme``.
+
+    The rows of one day of counting form one total whenever they come.
+    """
 
     def flows(totals: DataFrame) -> DataFrame:
         return locate_flows(mean_round_total(totals), dimension).select("programme", *DAILY_FLOW_COLUMNS, "n_rounds")
 
     totals = round_totals(stage_counts(counts))
-    return maintain_summary(totals, "survey_round", FLOW_KEY, flows, warehouse, "live_daily_flow", interval)
+    return maintain_rollup(totals, "survey_round", FLOW_KEY, flows, warehouse, "live_daily_flow", interval)
 
 
 def track_loads(counts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
-    """Maintain ``daily_loads``: rows, files, missing counts and late returns per programme and UTC day."""
+    """Maintain ``daily_loads``: rows, files, missing counts and late returns per ``programme`` and UTC day."""
     keys = ("programme", "load_date")
     per_file = (
         counts.withColumn("load_date", utc_date(F.col("loaded_at")))
@@ -46,19 +53,16 @@ def track_loads(counts: DataFrame, warehouse: Warehouse, interval: str | None =
             F.sum("late_rows").alias("late_rows"),
         )
 
-    return maintain_summary(per_file, "source_file", keys, per_day, warehouse, "daily_loads", interval)
+    return maintain_rollup(per_file, "source_file", keys, per_day, warehouse, "daily_loads", interval)
 
 
 def track_completion(counts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Maintain ``day_completion``: the slots that each day of counting has, and when the last one came."""
-    usable = F.col("site_id").isNotNull() & F.col("count_value").isNotNull() & is_slot(F.col("start_time"))
-    arrivals = counts.where(usable).groupBy(*COUNTING_DAY, "start_time").agg(F.min("loaded_at").alias("arrival"))
-
-    def per_day(slots: DataFrame) -> DataFrame:
-        return slots.groupBy(*COUNTING_DAY).agg(
-            F.count("*").alias("n_slots"),
-            F.min("arrival").alias("first_loaded_at"),
-            F.when(F.count("*") == SLOTS_PER_DAY, F.max("arrival")).alias("completed_at"),
-        )
-
-    return maintain_summary(arrivals, "start_time", COUNTING_DAY, per_day, warehouse, "day_completion", interval)
+    n_slots = count_slots(F.col("arrivals"))
+    days = aggregate_slots(counts, COUNTING_DAY, "min(loaded_at)", "arrivals").select(
+        *COUNTING_DAY,
+        n_slots.alias("n_slots"),
+        F.array_min("arrivals").alias("first_loaded_at"),
+        F.when(n_slots == SLOTS_PER_DAY, F.array_max("arrivals")).alias("completed_at"),
+    )
+    return maintain_table(days, COUNTING_DAY, warehouse, "day_completion", interval)
