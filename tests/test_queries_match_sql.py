@@ -1,15 +1,52 @@
-"""Every query that has a SQL file beside it returns what that file says."""
+"""Every query that has a SQL file beside it returns what that file says, on three sets of tables."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from tests.support.awkward import awkward_tables
+from tests.support.building import listing_xml, pages, write_tables
 from tests.support.comparing import assert_same_table, expected_table
 from velotally.plans.catalog import all_queries
 from velotally.plans.expected import has_expected_sql
+from velotally.sources.schemas import TABLES
+
+QUERIES = all_queries()
+WITH_SQL = [name for name in QUERIES if has_expected_sql(name)]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_root, tmp_path_factory) -> dict[str, str]:
+    no_rows = dict.fromkeys(TABLES, ()) | {"bucket_listings": pages(listing_xml(["spring.csv", "Cycleways.csv"]))}
+    built = {"awkward": awkward_tables(), "empty": no_rows}
+    locations = {name: tmp_path_factory.mktemp(name) for name in built}
+    for name, tables in built.items():
+        write_tables(spark, locations[name], **tables)
+    return {name: str(location) for name, location in (locations | {"sample": data_root / "sf0.01"}).items()}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases a few at a time, since one small query leaves most cores idle."""
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        running: dict[tuple, Future] = {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        yield running
+        pool.shutdown(cancel_futures=True)
+
 
-QUERIES = {name: query for name, query in all_queries().items() if has_expected_sql(name)}
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_returns_what_its_sql_says(results, folders, name, tables):
+    assert_same_table(results[name, tables].result(), expected_table(folders[tables], name))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), expected_table(folder, name))
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_query_without_sql_has_rows_only_if_its_input_has(results, name, tables):
+    assert (results[name, tables].result().num_rows == 0) == (tables == "empty")

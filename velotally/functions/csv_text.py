@@ -57,7 +57,8 @@ def has_open_quote(text: Column) -> Column:
 
 def is_whole_record(text: Column, width: int) -> Column:
     """Whether the text has ``width`` fields and balanced quotes."""
-    return (count_separators(text) == width - 1) & ~has_open_quote(text)
+    is_whole_with_quotes = (count_separators(text) == width - 1) & ~has_open_quote(text)
+    return F.when(text.contains('"'), is_whole_with_quotes).otherwise(count_commas(text) == width - 1)
 
 
 def split_fields(record: Column) -> Column:

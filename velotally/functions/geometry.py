@@ -33,6 +33,12 @@ def segment_length(segment: Column) -> Column:
     return F.hypot(x2 - x1, y2 - y1)
 
 
+def sine_between(one: Column, other: Column) -> Column:
+    """The sine of the angle from one segment to another; null if either has no length."""
+    (x1, y1, x2, y2), (x3, y3, x4, y4) = ends_of(one), ends_of(other)
+    return F.try_divide((x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3), segment_length(one) * segment_length(other))
+
+
 def point_along(segment: Column, fraction: Column | float) -> dict[str, Column]:
     """The ``x`` and ``y`` that lie the given fraction of the way along a segment."""
     x1, y1, x2, y2 = ends_of(segment)

@@ -21,6 +21,8 @@ _YEARLY_DECAY = 0.8
 _OUTLIER_SCALE = 0.6
 # Added to the weighted spread of a site's years, in years squared, before its slope is taken.
 _SLOPE_RESTRAINT = 6.0
+# Further digits would only show the order of summation, and so differ between runs.
+_DECIMALS = 4
 
 
 def project_flows(history: DataFrame, year: int) -> DataFrame:
@@ -44,7 +46,7 @@ def project_flows(history: DataFrame, year: int) -> DataFrame:
         positive.withColumns({"offset": F.col("year") - year, "level": F.log("flow") + _common_growth(positive, year)})
         .withColumn("weight", recency / F.pow(1 + surprise * surprise, 2))
         .groupBy("site_id")
-        .agg(F.exp(projected).alias("projected_flow"))
+        .agg(F.round(F.exp(projected), _DECIMALS).alias("projected_flow"))
     )
 
 

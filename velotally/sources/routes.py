@@ -8,30 +8,31 @@ from velotally.functions.geometry import is_fully_drawn, segment_length, segment
 
 READABLE = "ok"
 
-_END_MARK = "end of feature"
+# Leaves are read as variants, since a typed field would turn a number into text or the reverse.
+_FEATURE = "properties struct<name: variant, status: variant>, geometry struct<type: variant, coordinates: variant>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_routes(routes: DataFrame) -> DataFrame:
     """Each route's name, status, ``lines``, number of segments and length, with an ``outcome``.
 
-    The outcome is ``bad_json`` if the text is not one complete JSON object with unique keys, and
-    ``no_line`` if it draws no segment or has a point without two numbers. Such a route has no lines.
+    The outcome is ``bad_json`` if the text is not one complete JSON object, and ``no_line`` if it
+    draws no segment or has a point without two numbers. Such a route has no lines.
     """
-    # The parser ignores whatever follows a value. With a mark behind the feature, it has to read on.
-    marked = F.try_parse_json(F.concat(F.lit("["), "feature_json", F.lit(f',"{_END_MARK}"]')))
-    document, lines = F.col("document"), F.col("lines")
-    is_complete = _text_at(document, "$[1]").eqNullSafe(_END_MARK) & F.col("feature_json").rlike(r"^\s*\{")
+    text, feature, lines = F.col("feature_json"), F.col("feature"), F.col("lines")
+    is_complete = F.col("is_complete")
     has_line = F.forall(lines, is_fully_drawn) & F.exists(lines, lambda line: F.size(line) > 1)
     return (
-        routes.withColumn("document", marked)
-        .withColumn("lines", computed_once(_lines(F.try_variant_get(document, "$[0].geometry", "variant"))))
+        routes.withColumn("is_complete", _is_one_object(text))
+        .withColumn("feature", F.when(is_complete, F.from_json(text, _FEATURE, _STRICT_JSON)))
+        .withColumn("lines", computed_once(_lines(feature["geometry"])))
         .withColumn("outcome", F.when(~is_complete, "bad_json").when(has_line, READABLE).otherwise("no_line"))
         .withColumn("lines", F.when(F.col("outcome") == READABLE, lines).otherwise(F.array()))
         .withColumn("lengths", F.transform(F.flatten(F.transform(lines, segments_of)), segment_length))
         .select(
             "route_id",
-            F.when(is_complete, _text_at(document, "$[0].properties.name")).alias("route_name"),
-            F.when(is_complete, _text_at(document, "$[0].properties.status")).alias("status"),
+            _text(feature["properties"]["name"]).alias("route_name"),
+            _text(feature["properties"]["status"]).alias("status"),
             "outcome",
             F.size("lengths").cast("bigint").alias("n_segments"),
             array_sum(F.col("lengths"), "double").alias("length_m"),
@@ -47,19 +48,25 @@ def route_segments(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_object(text: Column) -> Column:
+    """The parser ignores whatever follows a value. With a mark behind the text, it has to read on."""
+    marked = F.concat(F.lit("["), text, F.lit(', {"end_mark": true}]'))
+    marks = F.from_json(marked, "array<struct<end_mark: boolean>>", _STRICT_JSON)["end_mark"]
+    return text.rlike(r"^\s*\{") & F.get(marks, 1).eqNullSafe(True)
+
+
 def _lines(geometry: Column) -> Column:
     def point(position: Column) -> Column:
         return F.struct(_number(F.get(position, 0)).alias("x"), _number(F.get(position, 1)).alias("y"))
 
-    kind = _text_at(geometry, "$.type")
-    one_line = F.try_variant_get(geometry, "$.coordinates", "array<array<variant>>")
-    many_lines = F.try_variant_get(geometry, "$.coordinates", "array<array<array<variant>>>")
+    kind, coordinates = _text(geometry["type"]), geometry["coordinates"]
+    one_line = coordinates.try_cast("array<array<variant>>")
+    many_lines = coordinates.try_cast("array<array<array<variant>>>")
     lines = F.when(kind == "LineString", F.array(one_line)).when(kind == "MultiLineString", many_lines)
     return F.transform(lines, lambda line: F.transform(line, point))
 
 
-def _text_at(document: Column, path: str) -> Column:
-    value = F.try_variant_get(document, path, "variant")
+def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from velotally.functions.geometry import point_along, segment_length
+from velotally.functions.geometry import point_along, segment_length, sine_between
 from velotally.session import ship_with_tasks
 from velotally.sources.routes import route_segments
 from velotally.sources.schemas import REAL, WHOLE, struct_of
@@ -33,9 +33,11 @@ _OVERLAP_SEGMENTS = 25
 
 # Costs are areas between route and road. A piece off the road costs as much as one this far from it.
 _OFF_ROAD_OFFSET_M = 25.0
-# Paid on joining or leaving the roads; enough that merely crossing a road does not count as using it.
-_JOIN_OR_LEAVE_COST = 500.0
-_NEXT_LINK_COST = 10.0
+# A link at right angles to the route counts as this much farther away: crossing is not following.
+_CROSSING_OFFSET_M = 40.0
+# Paid on each change of road, so that the few metres around a junction do not make a stretch.
+_JOIN_OR_LEAVE_COST = 300.0
+_NEXT_LINK_COST = 100.0
 
 _LINE = ("route_id", "line_no")
 _RUN = struct_of(
@@ -53,10 +55,12 @@ def match_routes(routes: DataFrame, links: DataFrame, section_segments: int = SE
     """
     first, last = F.greatest(F.col("segment_no") - _OVERLAP_SEGMENTS, F.lit(0)), F.col("segment_no") + _OVERLAP_SEGMENTS
     sections_in_reach = F.sequence(F.floor(first / section_segments), F.floor(last / section_segments))
+    askew = F.pow(sine_between(F.col("drawn"), F.col("segment")), 2)
     runs = (
         near_segments(_pieces(routes), link_segments(links, "start_node", "end_node"), SEARCH_RADIUS_M, "left")
+        .withColumn("misfit_m", F.col("distance_m") + _CROSSING_OFFSET_M * F.coalesce(askew, F.lit(1.0)))
         .groupBy(*_LINE, "segment_no", "piece_no", "piece_m", "link_id", "start_node", "end_node")
-        .agg(F.min("distance_m").alias("offset_m"))
+        .agg(F.min("distance_m").alias("offset_m"), F.min("misfit_m").alias("misfit_m"))
         .withColumn("section", F.explode(sections_in_reach))
         .withColumn("is_own", F.floor(F.col("segment_no") / section_segments) == F.col("section"))
         .groupBy(*_LINE, "section")
@@ -66,7 +70,7 @@ def match_routes(routes: DataFrame, links: DataFrame, section_segments: int = SE
 
 
 def _pieces(routes: DataFrame) -> DataFrame:
-    """The middle and the length of each piece of each segment."""
+    """The middle and the length of each piece of each ``drawn`` segment."""
     segment, n_pieces = F.col("segment"), F.col("n_pieces")
     return (
         route_segments(routes)
@@ -75,7 +79,7 @@ def _pieces(routes: DataFrame) -> DataFrame:
         .withColumn("piece_no", F.explode(F.sequence(F.lit(1), n_pieces)))
         .withColumns(point_along(segment, (F.col("piece_no") - 0.5) / n_pieces))
         .withColumn("piece_m", segment_length(segment) / n_pieces)
-        .drop("segment", "n_pieces")
+        .withColumnRenamed("segment", "drawn")
     )
 
 
@@ -113,7 +117,6 @@ class _Way(NamedTuple):
     cost: float
     road: tuple
     piece: dict
-    offset_m: float
     previous: Self | None
 
 
@@ -129,7 +132,7 @@ def _match_section(key: tuple, candidates: pa.Table) -> pa.Table:
     chosen, way = [], min(ways.values(), key=attrgetter("cost"))
     while way:
         if way.piece["is_own"]:
-            chosen.append((way.road, way.piece["piece_m"], way.piece["piece_m"] * way.offset_m))
+            chosen.append((way.road, way.piece["piece_m"], way.piece["piece_m"] * way.piece["offset_m"]))
         way = way.previous
     runs = []
     for run_no, (road, pieces) in enumerate(groupby(reversed(chosen), itemgetter(0))):
@@ -140,16 +143,15 @@ def _match_section(key: tuple, candidates: pa.Table) -> pa.Table:
 
 def _extend(ways: dict[tuple, _Way], beside_piece: list[dict]) -> dict[tuple, _Way]:
     """The cheapest way onto each road beside the next piece, in either direction, and off the roads."""
-    piece = beside_piece[0]
-    offsets = {_OFF_ROAD: _OFF_ROAD_OFFSET_M}
-    for link in beside_piece:
-        if link["link_id"] is not None:
-            offsets[link["link_id"], link["start_node"], link["end_node"]] = link["offset_m"]
-            offsets[link["link_id"], link["end_node"], link["start_node"]] = link["offset_m"]
+    choices = {_OFF_ROAD: beside_piece[0] | {"offset_m": 0.0, "misfit_m": _OFF_ROAD_OFFSET_M}}
+    for piece in beside_piece:
+        if piece["link_id"] is not None:
+            choices[piece["link_id"], piece["start_node"], piece["end_node"]] = piece
+            choices[piece["link_id"], piece["end_node"], piece["start_node"]] = piece
     extended = {}
-    for road, offset_m in offsets.items():
+    for road, piece in choices.items():
         cost, previous = min(_arrivals(ways, road), key=itemgetter(0), default=(0.0, None))
-        extended[road] = _Way(cost + piece["piece_m"] * offset_m, road, piece, offset_m, previous)
+        extended[road] = _Way(cost + piece["piece_m"] * piece["misfit_m"], road, piece, previous)
     return extended
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 _FORMAT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = _FORMAT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The reader tells null from the empty text only if its null marker is neither of the two.
-READ_OPTIONS = _FORMAT | {"multiLine": "true", "nullValue": "￿"}
+READ_OPTIONS = _FORMAT | {"multiLine": "true", "nullValue": "\uffff"}
 
 
 def write_csv(rows: DataFrame, folder: str, separator: str = ",", mode: str = "errorifexists") -> None:
