@@ -91,7 +91,7 @@ def test_a_stopped_load_changes_nothing_and_its_rerun_doubles_nothing(spark, fol
 
 
 def test_the_daily_job_resumes_and_later_reports_follow_its_loads(spark, data, warehouse):
-    with stopped_at("rejected/cycleways"):
+    with stopped_at("ledger/cycleways"):
         daily.daily_refresh(data, warehouse, AS_OF)
 
     change = daily.daily_refresh(data, warehouse, AS_OF)

@@ -12,9 +12,11 @@ from collections import defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from velotally.functions.geometry import TOLERANCE_M
 from velotally.session import ship_with_tasks
+from velotally.sources.schemas import REAL, TEXT, WHOLE, struct_of
 from velotally.spatial.grid import cell_of
 from velotally.storage.scratch import materialize
 
@@ -25,8 +27,9 @@ MAX_BLOCK_LINKS = 250_000
 
 _STRIP_WIDTH_M = 5_000.0
 _NO_BLOCK = -1
-_LABEL = pa.schema({"node_id": pa.int64(), "site_id": pa.string(), "distance_m": pa.float64(), "news_from": pa.int32()})
-_LABEL_DDL = "node_id bigint, site_id string, distance_m double, news_from int"
+# A label says that a site reaches a junction. It is news to every block but the one that just found it.
+_LABEL = struct_of(node_id=WHOLE, site_id=TEXT, distance_m=REAL, news_from=WHOLE)
+_ARROW_LABEL = to_arrow_schema(_LABEL)
 
 
 def site_catchments(snapped: DataFrame, links: DataFrame, block_links: int | None = None) -> DataFrame:
@@ -51,7 +54,7 @@ def site_catchments(snapped: DataFrame, links: DataFrame, block_links: int | Non
         if not with_news:
             break
         active_links, active_labels = (rows.where(F.col("block").isin(with_news)) for rows in (blocks, known))
-        found = active_links.groupBy("block").cogroup(active_labels.groupBy("block")).applyInArrow(_search, _LABEL_DDL)
+        found = active_links.groupBy("block").cogroup(active_labels.groupBy("block")).applyInArrow(_search, _LABEL)
         labels = materialize(_best_labels(labels.withColumn("news_from", F.lit(None)).unionByName(found)), "labels")
     nearest = labels.groupBy("node_id").agg(F.min("site_id").alias("site_id"), F.min("distance_m").alias("distance_m"))
     return links.select(either_end).distinct().join(nearest, "node_id", "left")
@@ -89,21 +92,32 @@ def _best_labels(labels: DataFrame) -> DataFrame:
 
 
 def _search(key: tuple, links: pa.Table, known: pa.Table) -> pa.Table:
-    """The labels that one block's links add to those known at its junctions."""
-    roads = defaultdict(list)
-    for start, end, length in zip(*(links[name].to_pylist() for name in ("start_node", "end_node", "length_m"))):
+    """The labels that one block's links add to those known, spreading out from the news."""
+    block = key[0].as_py()
+    roads, labels_at, queue, found = defaultdict(list), defaultdict(list), [], []
+    for start, end, length in zip(*links.select(["start_node", "end_node", "length_m"]).to_pydict().values()):
         roads[start].append((end, length))
         roads[end].append((start, length))
-    given = set(zip(*(known[name].to_pylist() for name in ("distance_m", "site_id", "node_id"))))
-    queue, least_distance, least_site, found = sorted(given), {}, {}, []
-    while queue:
-        distance, site, node = label = heapq.heappop(queue)
-        if node in least_site and (site >= least_site[node] or distance > least_distance[node] + TOLERANCE_M):
-            continue
-        least_distance.setdefault(node, distance)
-        least_site[node] = site
-        if label not in given:
-            found.append({"node_id": node, "site_id": site, "distance_m": distance, "news_from": key[0].as_py()})
+
+    def is_beaten(distance: float, site: str, node: int) -> bool:
+        for other_distance, other_site in labels_at[node]:
+            if other_distance + TOLERANCE_M < distance or (other_distance <= distance and other_site <= site):
+                return True
+        return False
+
+    def ride_on(distance: float, site: str, node: int) -> None:
         for neighbour, length in roads[node]:
-            heapq.heappush(queue, (distance + length, site, neighbour))
-    return pa.Table.from_pylist(found, _LABEL)
+            if not is_beaten(distance + length, site, neighbour):
+                heapq.heappush(queue, (distance + length, site, neighbour))
+
+    for node, site, distance, news_from in zip(*known.select(_ARROW_LABEL.names).to_pydict().values()):
+        labels_at[node].append((distance, site))
+        if news_from not in (None, block):
+            ride_on(distance, site, node)
+    while queue:
+        distance, site, node = heapq.heappop(queue)
+        if not is_beaten(distance, site, node):
+            labels_at[node].append((distance, site))
+            found.append({"node_id": node, "site_id": site, "distance_m": distance, "news_from": block})
+            ride_on(distance, site, node)
+    return pa.Table.from_pylist(found, _ARROW_LABEL)

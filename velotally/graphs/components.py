@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velotally.operators.joins import join_lookup
 from velotally.session import ship_with_tasks
 from velotally.storage.scratch import materialize
 
@@ -32,10 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merged)
     components = merges.pop()
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return materialize(components, "components") if merges else components
+        renamed = join_lookup(merged, components.toDF("component", "later"), ["component"])
+        components = materialize(renamed.select("node", F.coalesce("later", "component").alias("component")), "nodes")
+    return components
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -46,6 +46,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
     roots = materialize(
         edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
         .sort("a", "b")
         .withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
         .mapInPandas(_local_roots, edges.select(F.col("a").alias("node"), F.col("b").alias("root")).schema),

@@ -131,10 +131,12 @@ def checked_flow_change(combined: DataFrame, as_of: date) -> DataFrame:
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
     """One row per model: whether the catalog holds it as a table or a view, and its number of rows."""
-    kinds = [(name, "view" if warehouse.is_view(name) else "table") for name in MODELS]
-    models = warehouse.spark.sql(f"VALUES {', '.join(map(str, kinds))} AS models (model, kind)")
-    rows = reduce(DataFrame.union, [warehouse.read(name).select(F.lit(name).alias("model")) for name in MODELS])
-    return models.join(rows.groupBy("model").agg(F.count("*").alias("n_rows")), "model", "left").fillna(0)
+
+    def size_of(name: str) -> DataFrame:
+        kind = F.lit("view" if warehouse.is_view(name) else "table")
+        return warehouse.read(name).select(F.lit(name).alias("model"), kind.alias("kind"), F.count("*").alias("n_rows"))
+
+    return reduce(DataFrame.union, map(size_of, MODELS))
 
 
 def _build_flow_models(warehouse: Warehouse, as_of: date) -> None:

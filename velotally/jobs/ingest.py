@@ -137,7 +137,7 @@ def load_deliveries(
     recent = deliveries.where(F.col("published_at") >= F.timestamp_micros(F.lit(earliest)))
     files = count_files.with_source_file(recent.join(winners.select("delivery_id"), "delivery_id", "semi"))
     records = count_files.count_records(files.select("delivery_id", "source_file", "body"))
-    lake.replace_files(winners, count_files.count_rows(records, day_first), count_files.rejected_records(records))
+    lake.replace_files(winners, count_files.loadable_records(records, day_first))
 
 
 def _file_states(lake: CountLake, rows: DataFrame) -> DataFrame:

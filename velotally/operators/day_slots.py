@@ -31,8 +31,7 @@ def aggregate_slots(counts: DataFrame, keys: Sequence[str], aggregate: str, name
         counts.where(F.col("site_id").isNotNull() & F.col("count_value").isNotNull() & is_slot(start_time))
         .withColumn("slot", slot_number(start_time))
         .groupBy(*keys)
-        .agg(F.expr(f"array({per_slot})").alias(name))
-        .withColumn(name, computed_once(F.col(name)))
+        .agg(computed_once(F.expr(f"array({per_slot})")).alias(name))
     )
 
 

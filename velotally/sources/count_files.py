@@ -86,6 +86,8 @@ def count_rows(records: DataFrame, day_first: bool = False) -> DataFrame:
     return with_typed_values(counts, day_first)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The ``count_records`` that could not be repaired."""
-    return records.where(F.col("status") == REJECTED).drop("status", "role", *COUNT_COLUMNS)
+def loadable_records(records: DataFrame, day_first: bool = False) -> DataFrame:
+    """The ``count_records`` that the lake keeps: typed counts, and rejected records with their text."""
+    role = F.col("role")
+    kept = records.where(role.isin(COUNT_ROW, REJECTED)).withColumn("record", F.when(role == REJECTED, F.col("record")))
+    return with_typed_values(kept, day_first)

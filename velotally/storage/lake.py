@@ -4,12 +4,15 @@ A load appends its rows as a few large Parquet files and rewrites nothing. It th
 ledger entry per source file, which names the earlier load that the file replaces. Only that last
 write makes the load count, so a stop at any point leaves the lake as it was before.
 
+Counts lie in ``batch_no=N/role=count`` of the lake folder. The same write sets the records that
+could not be repaired aside in ``role=rejected``, so that no file is parsed twice.
+
 The catalog gets, for a programme such as ``strategic``:
 
-``strategic_counts``    view of the current rows
+``strategic_counts``    view of the current counts
+``strategic_rejected``  view of the rejected records
 ``strategic_loads``     table over the lake folder, with every version of every file
 ``strategic_ledger``    table of the loaded files with their quality figures
-``strategic_rejected``  table of the records that could not be repaired
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +21,15 @@ from pyspark.sql import functions as F
 from velotally.operators.file_quality import QUALITY_FIGURES, quality_figures, quality_profile
 from velotally.operators.joins import fits_broadcast, join_lookup
 from velotally.operators.ranking import first_per_key
+from velotally.operators.repair import REJECTED
 from velotally.programmes import Programme
-from velotally.session import run_together
+from velotally.sources.count_files import COUNT_ROW
 from velotally.sources.schemas import INSTANT, LOADED_COUNT, TEXT, WHOLE, struct_of
 from velotally.storage.batches import BATCH, BatchTable
 from velotally.storage.warehouse import Warehouse
 
 _ROW = struct_of(LOADED_COUNT, delivery_id=WHOLE, line_no=WHOLE)
-_REJECTED_RECORD = struct_of(source_file=TEXT, delivery_id=WHOLE, line_no=WHOLE, n_lines=WHOLE, record=TEXT)
+_RECORD = struct_of(_ROW, n_lines=WHOLE, record=TEXT, role=TEXT)
 _LEDGER_ENTRY = struct_of(
     source_file=TEXT,
     delivery_id=WHOLE,
@@ -42,8 +46,7 @@ class CountLake:
     def __init__(self, spark: SparkSession, root: str, programme: Programme) -> None:
         self.programme = programme
         self._spark = spark
-        self._loads = BatchTable(spark, f"{root}/{programme.lake_folder}", _ROW)
-        self._rejected = BatchTable(spark, f"{root}/rejected/{programme.name}", _REJECTED_RECORD)
+        self._loads = BatchTable(spark, f"{root}/{programme.lake_folder}", _RECORD, partition_by=["role"])
         self._ledger = BatchTable(spark, f"{root}/ledger/{programme.name}", _LEDGER_ENTRY)
 
     def last_load(self) -> int:
@@ -60,18 +63,14 @@ class CountLake:
         These files have no version, so any delivery replaces them.
         """
         if self.is_empty():
-            stored = self._loads.write(counts, 0)
+            stored = self._loads.write(counts.withColumn("role", F.lit(COUNT_ROW)), 0)
             self._ledger.write(stored.groupBy("source_file").agg(*quality_figures()), 0)
 
-    def replace_files(self, versions: DataFrame, rows: DataFrame, rejected: DataFrame) -> None:
-        """Store one load: the files of ``newer_versions`` with their rows and their rejected records."""
+    def replace_files(self, versions: DataFrame, records: DataFrame) -> None:
+        """Store one load: the files of ``newer_versions`` with their ``loadable_records``."""
         batch_no = self.last_load() + 1
-        stored, _ = run_together(
-            self._spark,
-            lambda: self._loads.write(rows.withColumn("loaded_at", F.current_timestamp()), batch_no),
-            lambda: self._rejected.write(rejected, batch_no),
-        )
-        self._ledger.write(quality_profile(versions, stored, "delivery_id"), batch_no)
+        self._loads.write(records.withColumn("loaded_at", F.current_timestamp()), batch_no)
+        self._ledger.write(quality_profile(versions, self._counts_of([batch_no]), "delivery_id"), batch_no)
 
     def newer_versions(self, versions: DataFrame) -> DataFrame:
         """Of one version per ``source_file``, those newer than the lake's, with the load that they replace."""
@@ -91,35 +90,43 @@ class CountLake:
     def rows(self) -> DataFrame:
         """The rows of each source file's current version."""
         loads = self._ledger.batches()
-        return join_lookup(self._loads.read(loads), self._replaced_by(loads), _VERSION, "anti").drop(BATCH)
+        return join_lookup(self._counts_of(loads), self._replaced_by(loads), _VERSION, "anti").drop(BATCH)
 
     def rows_touched_after(self, batch_no: int) -> DataFrame:
         """The rows that later loads than ``batch_no`` added, and the rows that they replaced."""
         earlier = self._ledger.batches(before=batch_no + 1)
         later = self._ledger.batches()[len(earlier) :]
-        replaced = join_lookup(self._loads.read(earlier), self._replaced_by(later), _VERSION, "semi")
-        return self._loads.read(later).unionByName(replaced)
+        replaced = join_lookup(self._counts_of(earlier), self._replaced_by(later), _VERSION, "semi")
+        return self._counts_of(later).unionByName(replaced)
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
         """Bring the catalog up to the last complete load, and return its view of the current rows.
 
         The view is pinned to the present loads, so the size that decides its join stays true.
         """
-        table = self.programme.table
-        self._rejected.register(warehouse, table("rejected"))
-        loads = self._ledger.batches()
-        last = max(loads, default=-1)
-        strategy = "BROADCAST" if fits_broadcast(self._replaced_by(loads)) else "MERGE"
-        query = f"""
+        loads = self._loads.register(warehouse, self.programme.table("loads"))
+        ledger = self._ledger.register(warehouse, self.programme.table("ledger"))
+        last = self.last_load()
+        strategy = "BROADCAST" if fits_broadcast(self._replaced_by(self._ledger.batches())) else "MERGE"
+        rejected = f"""
+            SELECT source_file, delivery_id, line_no, n_lines, record
+            FROM {loads}
+            WHERE role = '{REJECTED}' AND {BATCH} <= {last}
+        """
+        current = f"""
             SELECT /*+ {strategy}(newer) */ {", ".join(_ROW.names)}
-            FROM {self._loads.register(warehouse, table("loads"))} AS loaded
-            LEFT ANTI JOIN {self._ledger.register(warehouse, table("ledger"))} AS newer
+            FROM {loads} AS loaded
+            LEFT ANTI JOIN {ledger} AS newer
                 ON newer.source_file = loaded.source_file
                 AND newer.replaces_batch_no = loaded.{BATCH}
                 AND newer.{BATCH} <= {last}
-            WHERE loaded.{BATCH} <= {last}
+            WHERE loaded.role = '{COUNT_ROW}' AND loaded.{BATCH} <= {last}
         """
-        return warehouse.view(self.programme.counts_table, query)
+        warehouse.view(self.programme.table("rejected"), rejected)
+        return warehouse.view(self.programme.counts_table, current)
+
+    def _counts_of(self, loads: list[int]) -> DataFrame:
+        return self._loads.read(loads).where(F.col("role") == COUNT_ROW).select(*_ROW.names, BATCH)
 
     def _replaced_by(self, loads: list[int]) -> DataFrame:
         return self._ledger.read(loads).select("source_file", F.col("replaces_batch_no").alias(BATCH)).dropna()
