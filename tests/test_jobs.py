@@ -134,7 +134,7 @@ def test_refreshed_flows_equal_a_full_rebuild_also_after_a_stop(spark, folder, d
     assert rows_of(warehouse.read("strategic_stored_flows"), *columns) == rows_of(rebuilt, *columns)
 
 
-def test_merging_an_edition_again_changes_no_site(data, warehouse):
+def test_merging_an_edition_again_changes_no_site(spark, data, warehouse):
     first = rows_of(sites.merge_site_register(data, warehouse))
     assert [(row[0], row[-1]) for row in first] == [
         ("A", "unchanged"),
@@ -148,6 +148,7 @@ def test_merging_an_edition_again_changes_no_site(data, warehouse):
 
     second = rows_of(sites.merge_site_register(data, warehouse))
     assert [row[:-1] for row in second] == [row[:-1] for row in first]
+    assert rows_of(Dataset(spark, warehouse.root).sites()) == [row[:-1] for row in first]
 
 
 def test_validation_puts_each_count_in_one_of_two_tables(data, warehouse):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.building import rows_of
 from velotally.operators.joins import fits_broadcast, join_lookup, join_null_safe
-from velotally.operators.ranking import magnitude_range, standings
+from velotally.operators.ranking import standings
 
 N_ROWS = 60_000
 
@@ -26,7 +26,8 @@ def lookup(spark):
 
 
 @pytest.fixture
-def small_broadcast_limit(spark) -> Iterator[None]:
+def as_if_large(spark) -> Iterator[None]:
+    """Keeps Spark from broadcasting these small tables, and from merging their partitions."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "1kb", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -35,25 +36,26 @@ def small_broadcast_limit(spark) -> Iterator[None]:
         spark.conf.unset(key)
 
 
-@pytest.mark.usefixtures("small_broadcast_limit")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(skewed, lookup, how):
     assert not fits_broadcast(lookup)
     assert rows_of(join_lookup(skewed, lookup, ["key"], how)) == rows_of(join_null_safe(skewed, lookup, ["key"], how))
 
 
-@pytest.mark.usefixtures("small_broadcast_limit")
+@pytest.mark.usefixtures("as_if_large")
 def test_no_task_gets_all_rows_of_a_hot_key(skewed, lookup):
     sizes = join_lookup(skewed, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
     assert max(size for (size,) in rows_of(sizes, "count")) < N_ROWS / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_standings_equal_a_sort_of_the_whole_group(skewed):
     rows = skewed.select(F.nullif(F.col("id") % 2, F.lit(0)).alias("group"), (F.col("key") % 500 - 99.5).alias("value"))
     rows = rows.dropna(subset=["value"])
     group = Window.partitionBy("group")
     plain = rows.select("*", F.count("*").over(group.orderBy("value")), F.count("*").over(group)).distinct()
 
-    found = standings(rows, ["group"], ["value"], magnitude_range(F.col("value")))
+    found = standings(rows, ["group"], ["value"])
 
     assert rows_of(found, "group", "value", "n_at_most", "n_in_group") == rows_of(plain)

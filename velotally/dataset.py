@@ -10,10 +10,11 @@ from velotally.programmes import PROGRAMMES, Programme, by_programme
 from velotally.sources.inputs import Inputs
 from velotally.sources.length_files import length_records
 from velotally.sources.routes import parse_routes
-from velotally.sources.schemas import NETWORK_LENGTH, SITE_COLUMNS, STORED_SITE
+from velotally.sources.schemas import NETWORK_LENGTH, SITE, SITE_COLUMNS, STORED_SITE, TEXT, struct_of
 from velotally.spatial.roads import distinct_links
 from velotally.spatial.zones import ZoneMap
 from velotally.storage import folders
+from velotally.storage.batches import BatchTable
 from velotally.storage.csv_files import read_csv
 from velotally.storage.lake import CountLake
 
@@ -42,12 +43,18 @@ class Dataset(Inputs):
             {programme: self.stream(programme.counts_table, files_per_batch) for programme in programmes or PROGRAMMES}
         )
 
+    def site_versions(self) -> BatchTable:
+        """The successive states of the merged site register in this folder, of which there may be none."""
+        return BatchTable(self.spark, f"{self.folder}/tables/site_versions", struct_of(SITE, action=TEXT))
+
     def sites(self) -> DataFrame:
-        """The site list in use, with one row per non-null site id."""
-        loaded = f"{self.folder}/{SITES_FOLDER}"
-        if not folders.is_written(self.spark, loaded):
+        """One row per non-null site id: the list that was loaded or merged last, or else the input register."""
+        versions, loaded = self.site_versions(), f"{self.folder}/{SITES_FOLDER}"
+        layouts = {loaded: STORED_SITE, versions.batch_path(versions.last_batch()): SITE}
+        written_at, latest = max((folders.written_at(self.spark, folder), folder) for folder in layouts)
+        if not written_at:
             return current_sites(self.table("site_register"))
-        return self.spark.read.schema(STORED_SITE).parquet(loaded).toDF(*SITE_COLUMNS).dropna(subset=["site_id"])
+        return self.spark.read.schema(layouts[latest]).parquet(latest).toDF(*SITE_COLUMNS).dropna(subset=["site_id"])
 
     def dimension(self) -> DataFrame:
         """The sites with their area and road type decoded."""
@@ -56,7 +63,7 @@ class Dataset(Inputs):
     def lengths(self) -> DataFrame:
         """Metres of network per stratum."""
         loaded = f"{self.folder}/{LENGTHS_FOLDER}"
-        if not folders.is_written(self.spark, loaded):
+        if not folders.written_at(self.spark, loaded):
             return network_lengths(length_records(self.table("length_files")))
         return read_csv(self.spark, loaded, NETWORK_LENGTH)
 

@@ -10,12 +10,13 @@ import math
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from velotally.functions.geometry import TOLERANCE_M
-from velotally.session import ship_with_tasks
+from velotally.operators.joins import join_lookup
+from velotally.session import run_together, ship_with_tasks
 from velotally.sources.schemas import REAL, TEXT, WHOLE, struct_of
 from velotally.spatial.grid import cell_of
 from velotally.storage.scratch import materialize
@@ -25,7 +26,7 @@ ship_with_tasks(__name__)
 MIN_BLOCK_LINKS = 5_000
 MAX_BLOCK_LINKS = 250_000
 
-_STRIP_WIDTH_M = 5_000.0
+_TYPICAL_LINK_M = 100.0
 _NO_BLOCK = -1
 # A label says that a site reaches a junction. It is news to every block but the one that just found it.
 _LABEL = struct_of(node_id=WHOLE, site_id=TEXT, distance_m=REAL, news_from=WHOLE)
@@ -38,46 +39,59 @@ def site_catchments(snapped: DataFrame, links: DataFrame, block_links: int | Non
     A snapped site stands on both ends of its link. Links without a length, or with a negative one,
     cannot be ridden. Of equally near sites the least id wins.
     """
-    either_end = F.explode(F.array("start_node", "end_node")).alias("node_id")
-    blocks = _blocks(links.where(F.col("length_m") >= 0), block_links)
-    junctions = materialize(blocks.select(either_end, "block").distinct(), "block_junctions")
-    labels = materialize(
-        snapped.join(links, "link_id")
-        .select(either_end, "site_id")
-        .groupBy("node_id")
-        .agg(F.min("site_id").alias("site_id"), F.lit(0.0).alias("distance_m"), F.lit(_NO_BLOCK).alias("news_from")),
-        "labels",
+    blocks, labels = run_together(
+        links.sparkSession,
+        lambda: _blocks(links.where(F.col("length_m") >= 0), block_links),
+        lambda: _site_labels(snapped, links),
     )
+    junctions = materialize(blocks.select(_either_end(), "block").distinct(), "block_junctions")
     while True:
         known = labels.join(junctions, "node_id")
         with_news = known.where(F.col("news_from") != F.col("block")).select(F.collect_set("block")).first()[0]
         if not with_news:
             break
-        active_links, active_labels = (rows.where(F.col("block").isin(with_news)) for rows in (blocks, known))
-        found = active_links.groupBy("block").cogroup(active_labels.groupBy("block")).applyInArrow(_search, _LABEL)
-        labels = materialize(_best_labels(labels.withColumn("news_from", F.lit(None)).unionByName(found)), "labels")
+        is_active = F.col("block").isin(with_news)
+        per_block = blocks.where(is_active).groupBy("block").cogroup(known.where(is_active).groupBy("block"))
+        old_labels = labels.withColumn("news_from", F.lit(None))
+        labels = materialize(_best_labels(old_labels.union(per_block.applyInArrow(_search, _LABEL))), "labels")
     nearest = labels.groupBy("node_id").agg(F.min("site_id").alias("site_id"), F.min("distance_m").alias("distance_m"))
-    return links.select(either_end).distinct().join(nearest, "node_id", "left")
+    return links.select(_either_end()).distinct().join(nearest, "node_id", "left")
+
+
+def _either_end(name: str = "node_id") -> Column:
+    return F.explode(F.array("start_node", "end_node")).alias(name)
+
+
+def _site_labels(snapped: DataFrame, links: DataFrame) -> DataFrame:
+    least_site = F.min("site_id").alias("site_id")
+    labels = (
+        snapped.groupBy("link_id")
+        .agg(least_site)
+        .join(links, "link_id")
+        .select(_either_end(), "site_id")
+        .groupBy("node_id")
+        .agg(least_site, F.lit(0.0).alias("distance_m"), F.lit(_NO_BLOCK).alias("news_from"))
+    )
+    return materialize(labels, "labels")
 
 
 def _blocks(links: DataFrame, block_links: int | None) -> DataFrame:
-    """Sort links along north-south strips of the map and cut them into even blocks.
+    """Sort links along north-south strips of the map and cut them into even, roughly square blocks.
 
     A link is placed by its start junction, so that one without a drawn line stays with its neighbours.
     """
+    columns = ["link_id", "start_node", "end_node", "length_m"]
+    links = materialize(links.select(*columns, F.get("vertices", 0).alias("point")), "rideable_links")
     n_links = links.count()
     links_per_core = n_links / links.sparkSession.sparkContext.defaultParallelism
     block_links = block_links or min(max(links_per_core, MIN_BLOCK_LINKS), MAX_BLOCK_LINKS)
-    first_point = F.get("vertices", 0)
-    places = (
-        links.select(F.explode(F.array("start_node", "end_node")).alias("start_node"), first_point.alias("point"))
-        .groupBy("start_node")
-        .agg(cell_of(F.min("point.x"), _STRIP_WIDTH_M).alias("strip"), F.min("point.y").alias("y"))
-    )
+    strip = cell_of(F.min("point.x"), _TYPICAL_LINK_M * math.sqrt(block_links))
+    places = links.select(_either_end("start_node"), "point").groupBy("start_node")
+    places = materialize(places.agg(strip.alias("strip"), F.min("point.y").alias("y")), "junction_places")
     in_blocks = (
-        links.join(places, "start_node")
+        join_lookup(links, places, ["start_node"])
         .repartitionByRange(max(math.ceil(n_links / block_links), 1), "strip", "y", "start_node", "link_id")
-        .select("start_node", "end_node", "length_m", F.spark_partition_id().alias("block"))
+        .select(*columns, F.spark_partition_id().alias("block"))
     )
     return materialize(in_blocks, "link_blocks")
 

@@ -63,7 +63,7 @@ def build_warehouse(
 
 def export_scorecard(data: Dataset, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Replace the dashboard's CSV extract ``site_scorecard``, and return it as read back."""
-    growth = materialize(trends.growth_status(data.combined_flows(), as_of or date.today()), "growth_status")
+    growth = trends.growth_status(data.combined_flows(), as_of or date.today())
     return warehouse.export("site_scorecard", places.site_scorecard(growth, data.dimension()))
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from velotally.dataset import SITES_FOLDER, Dataset
 from velotally.operators.sites import current_sites, merge_sites
 from velotally.session import run_together
-from velotally.sources.schemas import SITE, SITE_COLUMNS, STORED_SITE, TEXT, struct_of
+from velotally.sources.schemas import SITE_COLUMNS, STORED_SITE
 from velotally.sources.site_files import site_edition, site_file_report, site_records
-from velotally.storage.batches import BATCH, BatchTable
+from velotally.storage.batches import BATCH
 from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def merge_site_register(data: Dataset, warehouse: Warehouse) -> DataFrame:
     The register starts from the input ``site_register``. Each merge is written beside the last
     one, and the view ``merged_sites`` moves to it only when it is complete.
     """
-    versions = BatchTable(data.spark, warehouse.path("tables/site_versions"), struct_of(SITE, action=TEXT))
+    versions = Dataset(data.spark, warehouse.root).site_versions()
     if not versions.batches():
         versions.write(current_sites(data.table("site_register")), 0)
     old = versions.last_batch()

@@ -1,6 +1,6 @@
 """Kinds of site, such as commuter, leisure and mixed use, by the shape of their weekday."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.arrays import array_sum
@@ -14,7 +14,6 @@ PEAK_HOURS = (7, 8, 17, 18)
 _HOURS = END_HOUR - FIRST_HOUR
 _MAX_PASSES = 100
 _SETTLED_SHARE = 0.01
-_PEAK_SHARE_RANGES = 10_000
 
 Centres = dict[int, list[float]]
 
@@ -42,60 +41,65 @@ def weekday_profiles(staged: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 3) -> DataFrame:
     """Give each site a ``cluster_no`` and its ``distance`` from that cluster's mean profile.
 
-    This is k-means started from equal groups in order of ``peak_share``. The start needs no random
-    draw, so a rerun gives the same clusters, and every pass can only improve on that plain split.
+    This is k-means started from equal groups in order of ``peak_share``, which every pass can only
+    improve on. Spark ML's k-means cannot be given a start, and its random one would change with the
+    partitioning of the input.
     """
     sites = materialize(profiles, "profiles")
-    n_clusters = sites.select("profile").distinct().limit(n_clusters).count()
-    ranks = standings(sites, [], ["peak_share", "site_id"], F.floor(F.asinh("peak_share") * _PEAK_SHARE_RANGES))
+    n_clusters = min(n_clusters, sites.select("profile").distinct().count())
     equal_group = F.floor((F.col("n_at_most") - 1) * n_clusters / F.col("n_in_group"))
-    sites = materialize(sites.join(ranks.select("site_id", equal_group.alias("start")), "site_id"), "ranked_profiles")
-    cluster, centres = _settle(sites, F.col("start"), n_clusters)
+    starts = standings(sites, [], ["peak_share", "site_id"]).select("site_id", equal_group.alias("start"))
+    sites = materialize(sites.join(starts, "site_id"), "started_profiles")
+    cluster, centres = _settle(sites, F.col("start"), n_clusters) if n_clusters else (F.col("start"), {})
     return sites.withColumn("cluster_no", cluster).select(
         "site_id", "peak_share", "cluster_no", F.sqrt(_to_own_centre(F.col("cluster_no"), centres)).alias("distance")
     )
 
 
 def _settle(sites: DataFrame, cluster: Column, n_clusters: int) -> tuple[Column, Centres]:
-    """Move sites to their nearest centre until hardly any would move; returns clusters and their means."""
-    centres = {row.cluster_no: row.centre for row in _summarize(sites, cluster, cluster)}
-    for _ in range(_MAX_PASSES if centres else 0):
-        empty = sorted(set(range(n_clusters)) - set(centres))
+    """Move sites to their nearest centre until hardly any would move; returns clusters and their means.
+
+    A cluster that has lost all its sites starts again from the site that fits its own worst.
+    """
+    centres, _ = _regroup(sites, cluster, cluster)
+    for _ in range(_MAX_PASSES):
+        empty = set(range(n_clusters)) - set(centres)
         if empty:
-            centres[empty[0]] = sites.orderBy(_to_own_centre(cluster, centres).desc(), "site_id").first().profile
+            centres[min(empty)] = sites.orderBy(_to_own_centre(cluster, centres).desc(), "site_id").first().profile
         nearest = _nearest(centres)
-        summary = _summarize(sites, nearest, cluster)
-        if not empty and sum(row.n_moved for row in summary) <= _SETTLED_SHARE * sum(row.n_sites for row in summary):
+        new_centres, moved_share = _regroup(sites, cluster, nearest)
+        if not empty and moved_share <= _SETTLED_SHARE:
             break
-        cluster, centres = nearest, {row.cluster_no: row.centre for row in summary}
+        cluster, centres = nearest, new_centres
     return cluster, centres
 
 
-def _summarize(sites: DataFrame, cluster: Column, previous: Column) -> list[Row]:
-    """One row per cluster that has sites."""
-    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
-    return (
-        sites.withColumns({"cluster_no": cluster, "previous": previous})
-        .groupBy("cluster_no")
+def _regroup(sites: DataFrame, old_cluster: Column, new_cluster: Column) -> tuple[Centres, float]:
+    """The mean profile of each new cluster that has sites, and the share of sites that changed cluster."""
+    clusters = (
+        sites.withColumns({"old": old_cluster, "new": new_cluster})
+        .groupBy("new")
         .agg(
-            centre.alias("centre"),
+            F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS))).alias("centre"),
             F.count("*").alias("n_sites"),
-            F.count_if(F.col("cluster_no") != F.col("previous")).alias("n_moved"),
+            F.count_if(F.col("old") != F.col("new")).alias("n_moved"),
         )
         .collect()
     )
+    moved_share = sum(row.n_moved for row in clusters) / sum(row.n_sites for row in clusters)
+    return {row.new: row.centre for row in clusters}, moved_share
 
 
 def _nearest(centres: Centres) -> Column:
-    choices = (
+    choices = [
         F.struct(_squared_distance(centre), F.lit(number).cast("bigint").alias("number"))
         for number, centre in centres.items()
-    )
+    ]
     return F.array_min(F.array(*choices))["number"]
 
 
 def _to_own_centre(cluster: Column, centres: Centres) -> Column:
-    cases = (F.when(cluster == number, _squared_distance(centre)) for number, centre in centres.items())
+    cases = [F.when(cluster == number, _squared_distance(centre)) for number, centre in centres.items()]
     return F.coalesce(*cases, F.lit(None).cast("double"))
 
 

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from velotally.functions.arrays import array_sum
 from velotally.functions.geometry import is_fully_drawn, point_along, segment_length, segments_of
+from velotally.functions.labels import AREA_CODES, ROAD_CODES
 from velotally.functions.measures import metres_to_km
 from velotally.models.additive import fit_effects
 from velotally.models.forecast import project_flows
+from velotally.operators.joins import join_lookup
 from velotally.sources.routes import route_segments
 from velotally.spatial.grid import CELL, near_segments, point_cells
 from velotally.spatial.roads import link_segments
 from velotally.spatial.zones import ZoneMap
 from velotally.storage.scratch import materialize
 
-_CATEGORIES = ("functional_area", "road_type", "on_cycle_route")
 _ON_ROUTE_M = 20.0
 _NEIGHBOURHOOD_M = 500.0
 _NEIGHBOURHOOD_REACH = 2
@@ -72,20 +73,27 @@ def estimate_link_flows(described: DataFrame, counted: DataFrame) -> DataFrame:
     A link with sites keeps its counted flow, and any other gets the estimate. If nothing was counted
     anywhere, there is none.
     """
-    links = materialize(point_cells(described, _NEIGHBOURHOOD_M).join(counted, "link_id", "left"), "links")
-    log_flow, counted_flow = F.log("counted_flow"), F.col("counted_flow")
+    area, road_type, counted_flow = F.col("functional_area"), F.col("road_type"), F.col("counted_flow")
+    # The map may use any number of labels. Those that the site list does not know share one effect.
+    known_labels = {
+        "known_area": F.when(area.isin(*AREA_CODES.values()), area),
+        "known_road_type": F.when(road_type.isin(*ROAD_CODES.values()), road_type),
+    }
+    placed = point_cells(described, _NEIGHBOURHOOD_M).withColumns(known_labels)
+    links = materialize(placed.join(counted, "link_id", "left"), "links")
     training = links.where(counted_flow > 0)
-    typical = fit_effects(training, _CATEGORIES, log_flow, ridge=_PRIOR_LINKS)
-    corrections = _local_corrections(training.withColumn("residual", log_flow - typical))
-    modelled = links.join(corrections, list(CELL), "left").withColumn(
-        "modelled", F.exp(typical + F.zeroifnull("correction"))
-    )
+    typical = fit_effects(training, [*known_labels, "on_cycle_route"], F.log(counted_flow), ridge=_PRIOR_LINKS)
+    corrections = _local_corrections(training.withColumn("residual", F.log(counted_flow) - typical))
+    corrected = join_lookup(links, materialize(corrections, "corrections"), CELL)
+    modelled = corrected.withColumn("modelled", F.exp(typical + F.zeroifnull("correction")))
     # A fit of logarithms is too low on average, so it is scaled to the counted links' total.
     scale = modelled.where(counted_flow.isNotNull()).select(F.sum(counted_flow) / F.sum("modelled")).first()[0]
     flow = F.coalesce(counted_flow, F.col("modelled") * F.lit(scale))
     return modelled.select(
         "link_id",
-        *_CATEGORIES,
+        area,
+        road_type,
+        "on_cycle_route",
         "length_km",
         F.zeroifnull("n_sites").alias("n_sites"),
         counted_flow.isNull().alias("is_estimated"),

@@ -6,41 +6,43 @@ Newton's method does that in a few passes, even where alternate scaling would ne
 Spark sums over the sites; what it hands back grows only with the number of years.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.arrays import array_sum
-from velotally.session import ship_with_tasks
 from velotally.storage.scratch import materialize
 
-ship_with_tasks(__name__)
-
 _MAX_PASSES = 100
 # Newton's method squares its error, so a step this small leaves next to none.
 _FINAL_STEP = 1e-7
 
 
+class _YearFactors(NamedTuple):
+    """The years in order, their factors, and a number that is equal for years which sites link."""
+
+    years: list[int]
+    factors: np.ndarray
+    groups: np.ndarray
+
+
 def fill_site_years(site_years: DataFrame) -> DataFrame:
     """``fitted_flow`` for every site and year that a chain of positive flows links, beside ``observed_flow``."""
     sites = materialize(
         site_years.where(F.col("flow") > 0)
         .groupBy("site_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("year", "flow"))).alias("flows"), F.sum("flow").alias("total")),
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", "flow"))).alias("flows"), F.sum("flow").alias("total"))
+        .withColumn("years", F.sort_array(F.map_keys("flows"))),
         "site_histories",
     )
-    years, factors, groups = _fit_year_factors(sites)
-    factor_of, group_of = _by_year(years, factors), _by_year(years, groups)
-    counted_years, year = F.map_keys("flows"), F.col("year")
-    exposure = array_sum(F.transform(counted_years, lambda each: factor_of[each]), "double")
+    fit = _fit_year_factors(sites)
+    factor_of, group_of, year = _by_year(fit.years, fit.factors), _by_year(fit.years, fit.groups), F.col("year")
     return (
-        sites.withColumns({"site_factor": F.col("total") / exposure, "group": group_of[counted_years[0]]})
+        sites.withColumn("site_factor", F.col("total") / _exposure(factor_of))
         .withColumn("year", F.explode(F.map_keys(group_of)))
-        .where(group_of[year] == F.col("group"))
+        .where(group_of[year] == group_of[F.col("years")[0]])
         .select(
             "site_id",
             year,
@@ -50,19 +52,19 @@ def fill_site_years(site_years: DataFrame) -> DataFrame:
     )
 
 
-def _fit_year_factors(sites: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The years in order, their factors, and for each the position of the first year linked to it."""
-    per_year = sites.select(F.explode("flows")).groupBy("key").agg(F.sum("value"), F.avg("value")).collect()
-    years, totals, factors = np.array(sorted(per_year), dtype=float).reshape(-1, 3).T
-    if not per_year:
-        return years, factors, years
+def _fit_year_factors(sites: DataFrame) -> _YearFactors:
+    cells = sites.select(F.explode("flows").alias("year", "flow"))
+    per_year = sorted(cells.groupBy("year").agg(F.sum("flow").alias("total"), F.avg("flow").alias("mean")).collect())
+    years = [row.year for row in per_year]
+    totals, factors = np.array([row.total for row in per_year]), np.array([row.mean for row in per_year])
+    if not years:
+        return _YearFactors(years, factors, groups=factors)
     # Sites that were counted in the same years act as one.
-    patterns = sites.groupBy(F.sort_array(F.map_keys("flows")).alias("years")).agg(F.sum("total").alias("total"))
-    patterns = materialize(patterns, "year_patterns")
+    patterns = materialize(sites.groupBy("years").agg(F.sum("total").alias("total")), "year_patterns")
     for _ in range(_MAX_PASSES):
         coupling = _coupling(patterns, years, factors)
-        groups = _linked_groups(coupling > 0)
-        fitted = coupling.sum(axis=1)
+        fitted, groups = coupling.sum(axis=1), _first_linked_year(coupling > 0)
+        # Each group's first year keeps its factor, as only the ratios within a group matter.
         free = groups != np.arange(len(years))
         step = np.zeros(len(years))
         step[free] = np.linalg.solve((np.diag(fitted) - coupling)[np.ix_(free, free)], (totals - fitted)[free])
@@ -70,38 +72,34 @@ def _fit_year_factors(sites: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
         # A long step is shortened just enough that it cannot overshoot.
         factors = factors * np.exp(step * (np.log1p(spread) / spread if spread else 0.0))
         if spread < _FINAL_STEP:
-            return years, factors, groups
+            return _YearFactors(years, factors, groups)
     raise ArithmeticError(f"The year factors did not settle in {_MAX_PASSES} passes.")
 
 
-def _coupling(patterns: DataFrame, years: np.ndarray, factors: np.ndarray) -> np.ndarray:
+def _coupling(patterns: DataFrame, years: list[int], factors: np.ndarray) -> np.ndarray:
     """How strongly sites tie each year to each other; a row sums to the year's fitted total."""
-    parts = patterns.mapInArrow(partial(_partial_coupling, years, factors), "i bigint, j bigint, weight double")
-    coupling = np.zeros((len(years), len(years)))
-    for i, j, weight in parts.groupBy("i", "j").sum("weight").collect():
-        coupling[i, j] = weight
-    return coupling
-
-
-def _partial_coupling(
-    years: np.ndarray, factors: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = np.searchsorted(years, batch["years"].flatten().to_numpy())
-        shares = np.zeros((batch.num_rows, len(years)))
-        shares[batch["years"].value_parent_indices().to_numpy(), counted] = factors[counted]
-        shares /= shares.sum(axis=1, keepdims=True)
-        coupling = shares.T @ (shares * batch["total"].to_numpy()[:, None])
-        i, j = np.nonzero(coupling)
-        yield pa.record_batch({"i": i, "j": j, "weight": coupling[i, j]})
-
-
-def _linked_groups(is_tied: np.ndarray) -> np.ndarray:
-    groups = np.arange(len(is_tied))
-    while ((lowest := np.where(is_tied, groups, len(groups)).min(axis=1)) < groups).any():
-        groups = np.minimum(groups, lowest)
-    return groups
-
-
-def _by_year(years: np.ndarray, values: np.ndarray) -> Column:
-    return F.map_from_arrays(F.lit(years.tolist()).cast("array<bigint>"), F.lit(values.tolist()).cast("array<double>"))
+    ties = [F.sum(F.when(F.array_contains("years", other), F.col("weight")).otherwise(0.0)) for other in years]
+    per_year = (
+        patterns.withColumn("weight", F.col("total") / F.pow(_exposure(_by_year(years, factors)), 2))
+        .withColumn("year", F.explode("years"))
+        .groupBy("year")
+        .agg(F.array(*ties).alias("ties"))
+    )
+    return np.outer(factors, factors) * [row.ties for row in sorted(per_year.collect())]
+
+
+def _first_linked_year(is_tied: np.ndarray) -> np.ndarray:
+    """For each year, the position of the first year that a chain of ties leads to."""
+    first = np.arange(len(is_tied))
+    while ((reached := np.where(is_tied, first, len(first)).min(axis=1)) < first).any():
+        first = np.minimum(first, reached)
+    return first
+
+
+def _exposure(factor_of: Column) -> Column:
+    """The sum of the factors of a row's ``years``."""
+    return array_sum(F.transform("years", lambda year: factor_of[year]), "double")
+
+
+def _by_year(years: list[int], values: np.ndarray) -> Column:
+    return F.map_from_arrays(F.lit(years).cast("array<bigint>"), F.lit(values.tolist()).cast("array<double>"))

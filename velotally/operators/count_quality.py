@@ -135,15 +135,16 @@ def count_outliers(counts: DataFrame, min_peers: int = 12, max_deviations: float
     is_usable = F.col("site_id").isNotNull() & F.col("start_time").isNotNull() & F.col("count_value").isNotNull()
     rows = counts.where(is_usable).select(*COUNT_COLUMNS, hour_of_day(F.col("start_time")).alias("hour"))
     peers, n_rows = Window.partitionBy(*_PEERS), F.col("n_rows")
+    spread = F.max("count_value").over(peers).cast("double") - F.min("count_value").over(peers)
     outlying_values = (
         rows.groupBy(*_PEERS, "count_value")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("n_peers", F.sum(n_rows).over(peers))
+        .withColumn("may_have_outliers", (F.sum(n_rows).over(peers) >= min_peers) & (spread > max_deviations))
+        .where("may_have_outliers")
         .withColumn("median_count", F.percentile("count_value", 0.5, n_rows).over(peers))
-        .where(F.col("n_peers") >= min_peers)
         .withColumn("deviation", F.abs(F.col("count_value") - F.col("median_count")))
         .withColumn("median_deviation", F.percentile("deviation", 0.5, n_rows).over(peers))
         .where(F.col("deviation") > max_deviations * F.greatest("median_deviation", F.lit(1.0)))
-        .drop("n_rows", "n_peers", "deviation")
+        .drop("n_rows", "may_have_outliers", "deviation")
     )
     return join_lookup(rows, materialize(outlying_values, "outliers"), [*_PEERS, "count_value"], "inner").drop("hour")

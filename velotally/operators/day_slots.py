@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from velotally.functions.arrays import array_sum, computed_once, indexes_where
 from velotally.functions.periods import SLOTS_PER_DAY, SLOTS_PER_HOUR, is_slot, slot_number, slot_time
-from velotally.operators.joins import join_null_safe
-from velotally.operators.sites import with_site_attributes
+from velotally.operators.joins import join_lookup, join_null_safe
 from velotally.operators.staging import weekday_only
 from velotally.storage.scratch import materialize
 
@@ -103,7 +102,9 @@ def expand_partial_days(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     summed = slot_volumes(weekday_only(staged), COUNTING_DAY).withColumns(
         {"n_slots": count_slots(volumes), "observed_total": array_sum(volumes)}
     )
-    days = materialize(with_site_attributes(summed, dimension, "functional_area"), "counting_days")
+    # One site may have any number of days, so this is not a plain join.
+    areas = materialize(dimension.select("site_id", "functional_area"), "site_areas")
+    days = join_lookup(materialize(summed, "counting_days"), areas, ["site_id"])
     is_complete = F.col("n_slots") == SLOTS_PER_DAY
     patterns = (
         days.where(is_complete)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.operators.flows import wave_flows
-from velotally.operators.ranking import magnitude_range, standings, top_per_key
+from velotally.operators.ranking import standings, top_per_key
 from velotally.operators.sites import with_site_attributes
+from velotally.storage.scratch import materialize
 
 _SCORECARD_ATTRIBUTES = ("location_description", "borough", "functional_area", "latitude", "longitude")
 
@@ -33,23 +34,14 @@ def flow_by_geography(site_years: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def site_scorecard(growth: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Each site's place, recent flow and status, with its rank in its borough and its percentile.
-
-    ``growth`` is read several times, so pass a stored ``growth_status``.
-    """
-    flow_range = magnitude_range(F.col("latest_flow"))
+    """Each site of ``growth_status`` with its place, its rank in its borough and its percentile."""
+    columns = ["site_id", *_SCORECARD_ATTRIBUTES, "latest_year", "latest_flow", "status"]
+    sites = materialize(with_site_attributes(growth, dimension, *_SCORECARD_ATTRIBUTES).select(*columns), "sites")
     at_most, in_group = F.col("n_at_most"), F.col("n_in_group")
-    ranks = standings(growth.join(dimension, "site_id"), ["borough"], ["latest_flow"], flow_range).select(
-        "borough", "latest_flow", (in_group - at_most + 1).alias("borough_rank")
-    )
-    percentiles = standings(growth, [], ["latest_flow"], flow_range).select(
-        "latest_flow", (at_most / in_group).alias("flow_percentile")
-    )
+    ranks = standings(sites, ["borough"], ["latest_flow"]).withColumn("borough_rank", in_group - at_most + 1)
+    percentiles = standings(sites, [], ["latest_flow"]).withColumn("flow_percentile", at_most / in_group)
     return (
-        with_site_attributes(growth, dimension, *_SCORECARD_ATTRIBUTES)
-        .join(ranks, ["borough", "latest_flow"], "left")
+        sites.join(ranks, ["borough", "latest_flow"], "left")
         .join(percentiles, "latest_flow", "left")
-        .select(
-            "site_id", *_SCORECARD_ATTRIBUTES, "latest_year", "latest_flow", "status", "borough_rank", "flow_percentile"
-        )
+        .select(*columns, "borough_rank", "flow_percentile")
     )

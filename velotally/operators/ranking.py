@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.operators.joins import join_null_safe
-
-_RANGES_PER_E_FOLD = 256
+from velotally.storage.scratch import materialize
 
 
 def top_per_key(
@@ -26,31 +25,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def magnitude_range(value: Column) -> Column:
-    """A number that never falls as ``value`` rises, and is shared by values within about 0.4%."""
-    return F.floor(F.asinh(value) * _RANGES_PER_E_FOLD)
-
-
-def standings(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value_range: Column) -> DataFrame:
+def standings(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Where each distinct value of ``order`` stands among the rows of its key.
 
-    Gives ``n_equal``, ``n_at_most`` and ``n_in_group`` per key and value. No task sorts a whole
-    group: equal values are counted first, each ``value_range`` is then sorted by itself, and only
-    one total per range is accumulated. ``value_range`` must never fall as the value rises.
+    Gives ``n_at_most`` and ``n_in_group`` per key and value. No task sorts a whole group: equal
+    values are counted first, Spark cuts the rest into even ranges that are each sorted by
+    themselves, and only one total per range is accumulated across them.
     """
-    values = rows.groupBy(*keys, *order).agg(F.count("*").alias("n_equal")).withColumn("_range", value_range)
-    group = Window.partitionBy(*keys)
-    ranges = (
-        values.groupBy(*keys, "_range")
-        .agg(F.sum("n_equal").alias("_size"))
-        .select(
-            *keys,
-            "_range",
-            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_before"),
-            F.sum("_size").over(group).alias("n_in_group"),
-        )
+    values = rows.groupBy(*keys, *order).agg(F.count("*").alias("_size")).repartitionByRange(*keys, *order)
+    # The ranges come from a sample, so they are stored to be the same for both uses below.
+    ranged = materialize(values.withColumn("_range", F.spark_partition_id()), "ranges")
+    group, size = Window.partitionBy(*keys), F.col("_size")
+    offsets = (
+        ranged.groupBy(*keys, "_range")
+        .agg(F.sum(size).alias("_size"))
+        .withColumn("_before", F.sum(size).over(group.orderBy("_range")) - size)
+        .withColumn("n_in_group", F.sum(size).over(group))
+        .drop("_size")
     )
-    within_range = F.sum("n_equal").over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return join_null_safe(values.withColumn("_within", within_range), ranges, [*keys, "_range"]).select(
-        *keys, *order, "n_equal", (F.col("_before") + F.col("_within")).alias("n_at_most"), "n_in_group"
+    within_range = F.sum(size).over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    return join_null_safe(ranged.withColumn("_within", within_range), offsets, [*keys, "_range"]).select(
+        *keys, *order, (F.col("_before") + F.col("_within")).alias("n_at_most"), "n_in_group"
     )

@@ -10,8 +10,6 @@ from velotally.sources.schemas import POSITION, SITE_COLUMNS
 STRATUM = ("functional_area", "road_type")
 SITE_ATTRIBUTES = ("location_description", "borough", *STRATUM, *POSITION)
 
-_DIGEST_RANGE_DIGITS = 3
-
 
 def current_sites(register: DataFrame) -> DataFrame:
     """The first row of each non-null site id. Later rows never fill its nulls."""
@@ -88,8 +86,7 @@ def sample_strata(dimension: DataFrame, one_in: int = 10, salt: str = "audit:")
     Sites are taken in the order of a salted hash of their id, so the draw is repeatable.
     """
     digest = F.sha2(F.concat(F.lit(salt), F.col("site_id")), 256)
-    digest_range = F.substring("digest", 1, _DIGEST_RANGE_DIGITS)
-    ordered = standings(dimension.withColumn("digest", digest), STRATUM, ["digest", "site_id"], digest_range)
+    ordered = standings(dimension.withColumn("digest", digest), STRATUM, ["digest", "site_id"])
     n_sites = F.col("n_in_group")
     n_taken = F.ceil(n_sites / one_in)
     return ordered.where(F.col("n_at_most") <= n_taken).select(

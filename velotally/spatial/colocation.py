@@ -31,16 +31,14 @@ def colocated_groups(dimension: DataFrame, radius: float = 30.0) -> DataFrame:
     size = radius / math.sqrt(2)
     placed = site_points(dimension).where((F.col("x") != 0) | (F.col("y") != 0))
     sites = materialize(placed.select("site_id", "x", "y"), "placed_sites")
-    cells = _boxes(sites, size, level=0)
-    components = connected_components(_linked_cells(sites, cells, size, radius))
-    labelled = cells.join(components, F.col("first_site") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "first_site")
-    )
-    groups = labelled.groupBy("component").agg(
-        F.min("first_site").alias("group_id"), F.sum("n_sites").alias("group_size")
-    )
-    cell_groups = materialize(labelled.join(groups, "component").select(*_BOX, "group_id", "group_size"), "cell_groups")
-    return join_lookup(_with_box(sites, size, level=0), cell_groups, _BOX).select("site_id", "group_id", "group_size")
+    cells = materialize(_boxes(sites, size, level=0), "cells")
+    components = connected_components(_linked_cells(sites, cells, size, radius)).toDF("first_site", "component")
+    component = F.coalesce("component", "first_site").alias("component")
+    cell_components = materialize(cells.join(components, "first_site", "left").select(*_BOX, component), "components")
+    members = join_lookup(_with_box(sites, size, level=0), cell_components, _BOX)
+    groups = members.groupBy("component").agg(F.min("site_id").alias("group_id"), F.count("*").alias("group_size"))
+    grouped = join_lookup(members, materialize(groups, "groups"), ["component"])
+    return grouped.select("site_id", "group_id", "group_size")
 
 
 def _linked_cells(sites: DataFrame, cells: DataFrame, size: float, radius: float) -> DataFrame:
@@ -68,7 +66,6 @@ def _boxes(sites: DataFrame, size: float, level: int) -> DataFrame:
         .groupBy(*_BOX)
         .agg(
             F.min("site_id").alias("first_site"),
-            F.count("*").alias("n_sites"),
             F.min(F.struct("x", "y")).alias("sample"),
             *(F.min(axis).alias(f"low_{axis}") for axis in "xy"),
             *(F.max(axis).alias(f"high_{axis}") for axis in "xy"),

@@ -13,9 +13,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_written(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark has finished writing a folder."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+def written_at(spark: SparkSession, folder: str) -> int:
+    """When Spark finished writing a folder, in milliseconds since 1970; 0 if it never has."""
+    file_system, marker = resolve(spark, f"{folder}/{SUCCESS_MARKER}")
+    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else 0
 
 
 def written_subfolders(spark: SparkSession, folder: str) -> list[str]:

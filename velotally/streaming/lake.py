@@ -2,16 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.periods import wave_year
 from velotally.jobs.ingest import lake_of, load_deliveries
-from velotally.operators.joins import join_null_safe
+from velotally.operators.joins import join_lookup, join_null_safe
 from velotally.programmes import PROGRAMMES, by_programme
 from velotally.session import run_together
 from velotally.sources.schemas import COUNT, COUNT_COLUMNS, WHOLE, struct_of
 from velotally.storage.batches import BatchTable
+from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
 from velotally.streaming.runner import run_stream
 
@@ -44,22 +45,30 @@ def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str
     """Append each count that was not seen before to ``distinct_counts``, and return that table.
 
     Copies may be years apart, so nothing can be forgotten. Rather than hold every row a second
-    time as streaming state, a batch is checked against the table itself, in just its wave years.
+    time as streaming state, a batch is checked against the table itself.
     """
     folder = warehouse.path(f"tables/{_DISTINCT_COUNTS}")
     table = BatchTable(warehouse.spark, folder, struct_of(COUNT, year=WHOLE), partition_by=["year"])
-    year = F.coalesce(wave_year(F.col("wave")), F.lit(_NO_YEAR)).alias("year")
 
     def append_unseen(arrived: DataFrame, batch_no: int) -> None:
-        unseen = arrived.select(*COUNT_COLUMNS).distinct()
+        unseen = arrived.distinct()
         if earlier := table.batches(before=batch_no):
-            years = arrived.select(F.collect_set(year)).first()[0]
-            # Stored counts compress so well that their size on disk would invite a broadcast.
-            seen = table.read(earlier).where(F.col("year").isin(years)).hint("merge")
-            unseen = join_null_safe(unseen, seen, COUNT_COLUMNS, "anti")
-        table.write(unseen.select("*", year), batch_no)
+            unseen = join_null_safe(unseen, _possible_originals(table.read(earlier), arrived), COUNT_COLUMNS, "anti")
+        table.write(unseen.withColumn("year", _year_folder()), batch_no)
 
     def publish() -> DataFrame:
         return warehouse.spark.table(table.register(warehouse, _DISTINCT_COUNTS)).select(*COUNT_COLUMNS)
 
-    return run_stream(counts, warehouse, _DISTINCT_COUNTS, append_unseen, publish, interval)
+    return run_stream(counts.select(*COUNT_COLUMNS), warehouse, _DISTINCT_COUNTS, append_unseen, publish, interval)
+
+
+def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored counts of the sites and waves that arrived. Only their years are read, and only they are shuffled."""
+    site_waves = materialize(arrived.select("site_id", "wave").distinct(), "arrived_site_waves")
+    years = site_waves.select(F.collect_set(_year_folder())).first()[0]
+    # Stored counts compress so well that their size on disk would invite a broadcast.
+    return join_lookup(stored.where(F.col("year").isin(years)), site_waves, site_waves.columns, "semi").hint("merge")
+
+
+def _year_folder() -> Column:
+    return F.coalesce(wave_year(F.col("wave")), F.lit(_NO_YEAR))
