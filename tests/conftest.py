@@ -21,8 +21,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        # Tests run many short jobs, for which the JVM's optimizing compiler costs more than it saves.
+        # Tests run many short jobs, which spend most of their time compiling and describing code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the zone shows up.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -101,8 +101,5 @@ def test_change_from_no_base_is_null(spark):
     assert apply(spark, lambda base: measures.pct_change(F.lit(3.0), base), [2.0, 0.0, None]) == [50.0, None, None]
 
 
-def test_running_states_carry_across_chunks(spark):
-    def running_sums(values):
-        return arrays.running_states(values, F.lit(10).cast("bigint"), lambda total, value: total + value)
-
-    assert apply(spark, running_sums, [[], [1] * 300]) == [[], list(range(11, 311))]
+def test_running_sums_carry_across_chunks(spark):
+    assert apply(spark, arrays.running_sums, [[], [1] * 300]) == [[], list(range(1, 301))]

@@ -15,7 +15,7 @@ from tests.support.building import count, frame, rows_of, site, table, write_tab
 from tests.support.comparing import expected_table, run_sql
 from velotally.dataset import Dataset
 from velotally.jobs import estimates
-from velotally.models import additive, bootstrap, clusters, forecast, link_flows, panel
+from velotally.models import additive, bootstrap, clusters, link_flows, panel
 from velotally.plans.estimates import queries
 from velotally.plans.patterns.queries import approx_count_quantiles
 from velotally.plans.quality.queries import approx_survey_coverage
@@ -182,19 +182,21 @@ def test_the_forecast_beats_repeating_the_last_flow_on_the_held_out_year(spark,
     assert tuple(warehouse.read("forecast_errors").first()) == pytest.approx((len(forecasts), *errors))
 
 
-def test_forecasts_see_nothing_of_their_year_and_cope_with_odd_histories(spark):
-    history = {("steady", year): 100 * 1.1 ** (year - 2018) for year in range(2018, 2024)}
-    history |= {("shut", 2023): 0, ("negative", 2022): -5, ("ancient", 1): 3, ("once", 2020): 50}
-    future = {("steady", 2024): 1, ("once", 2025): 9999, ("new", 2024): 7}
+def test_forecasts_see_nothing_of_their_year_and_cope_with_odd_histories(spark, tmp_path, warehouse):
+    history = [count("steady", year, round(1000 * 1.1 ** (year - 2018))) for year in range(2018, 2024)]
+    history += [count("shut", 2023, 0), count("negative", 2022, -5), count("ancient", 2015, 3, wave="0001")]
+    history += [count("once", 2020, 50, survey_round=None), count(None, 2020, 1), count("undated", 2020, 1, wave=None)]
+    future = [count("steady", 2024, 1), count("once", 2025, 9999), count("new", 2024, 7)]
 
-    blind, sighted = (
-        dict(rows_of(forecast.forecast_flows(site_years_of(spark, flows), 2024), "site_id", "forecast_flow"))
-        for flows in (history, history | future)
-    )
+    def forecasts_after_adding(rows: list[dict]) -> dict:
+        data = write_tables(spark, tmp_path, strategic_counts=rows)
+        return dict(rows_of(estimates.forecast_flows(data, warehouse, 2024), "site_id", "forecast_flow"))
+
+    blind = forecasts_after_adding(history)
 
-    assert blind == sighted
+    assert forecasts_after_adding(future) == blind
     assert all(math.isfinite(flow) and flow >= 0 for flow in blind.values()) and len(blind) == 5
-    assert blind["steady"] == pytest.approx(100 * 1.1**6, rel=0.01)
+    assert blind["steady"] == pytest.approx(1000 * 1.1**6, rel=0.01)
 
 
 def test_interval_predictions_beat_the_mean_of_each_mode_on_the_held_out_year(spark, data_root):

@@ -68,5 +68,13 @@ def running_states(values: Column, initial: Column, step: Callable[[Column, Colu
         states = F.aggregate(chunk["values"], F.array(last(last(done))), add_state)
         return F.array_append(done, F.slice(states, 2, _SCAN_CHUNK))
 
-    chunks = split_at(values, indexes(values, _SCAN_CHUNK))
-    return F.slice(F.flatten(F.aggregate(chunks, F.array(F.array(initial)), add_chunk)), 2, F.size(values))
+    def without_initial(done: Column) -> Column:
+        return F.flatten(F.slice(done, 2, F.size(done)))
+
+    chunks = with_value(values, lambda known: split_at(known, indexes(known, _SCAN_CHUNK)))
+    return F.aggregate(chunks, F.array(F.array(initial)), add_chunk, without_initial)
+
+
+def running_sums(values: Column) -> Column:
+    """The sum of an array of whole numbers up to each of its elements."""
+    return running_states(values, F.lit(0).cast("bigint"), lambda total, value: total + value)

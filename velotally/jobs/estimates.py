@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from velotally.dataset import Dataset
 from velotally.models import forecast
 from velotally.models.intervals import IntervalModel
+from velotally.operators.day_slots import full_day_flows
 from velotally.programmes import STRATEGIC
 from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.storage.warehouse import Warehouse
@@ -21,7 +22,8 @@ def forecast_flows(data: Dataset, warehouse: Warehouse, year: int) -> DataFrame:
     If that year was counted, the report ``forecast_errors`` says how the forecast did against
     simply repeating each site's last flow.
     """
-    forecasts = warehouse.store("site_forecasts", forecast.forecast_flows(data.site_years(STRATEGIC), year))
+    full_days = full_day_flows(data.staged(STRATEGIC))
+    forecasts = warehouse.store("site_forecasts", forecast.forecast_flows(data.site_years(STRATEGIC), full_days, year))
     errors = warehouse.report("forecast_errors", forecast.forecast_errors(forecasts)).first()
     logger.info("Mean error over %d sites: %s for the forecast, %s for the last flow.", *errors)
     return forecasts

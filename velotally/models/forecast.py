@@ -2,11 +2,10 @@
 
 On a logarithmic scale, a flow is the level that all sites share in that year plus a straight line
 of the site's own. The line trusts recent years more, and hardly trusts a year far from the site's
-median, since that is mostly a part day or a file loaded twice. Its slope is held back, so that a
+median, since that is mostly a shut road or a file loaded twice. Its slope is held back, so that a
 short history does not run away.
 """
 
-from itertools import accumulate
 from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,38 +24,19 @@ _SLOPE_RESTRAINT = 6.0
 _DECIMALS = 4
 
 
-def project_flows(history: DataFrame, year: int) -> DataFrame:
-    """The ``projected_flow`` in ``year`` of each site with a positive flow, from stored site years."""
-    positive = history.where(F.col("flow") > 0)
-    site = Window.partitionBy("site_id")
-    offset, level, weight = F.col("offset"), F.col("level"), F.col("weight")
-    surprise = (level - F.median(level).over(site)) / _OUTLIER_SCALE
-    recency = F.pow(F.lit(_YEARLY_DECAY), F.max("year").over(site) - F.col("year"))
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    def spread(value: Column) -> Column:
-        return F.sum(weight) * (mean(offset * value) - mean(offset) * mean(value))
-
-    slope = spread(level) / (spread(offset) + _SLOPE_RESTRAINT)
-    # However old the history, the line may not leave its range by more than a factor of e.
-    projected = F.greatest(F.least(mean(level) - slope * mean(offset), F.max(level) + 1), F.min(level) - 1)
-    return (
-        positive.withColumns({"offset": F.col("year") - year, "level": F.log("flow") + _common_growth(positive, year)})
-        .withColumn("weight", recency / F.pow(1 + surprise * surprise, 2))
-        .groupBy("site_id")
-        .agg(F.round(F.exp(projected), _DECIMALS).alias("projected_flow"))
-    )
-
-
-def forecast_flows(site_years: DataFrame, year: int) -> DataFrame:
+def forecast_flows(site_years: DataFrame, full_days: DataFrame, year: int) -> DataFrame:
     """Per site counted before ``year``: its last flow, its actual flow in ``year`` and a forecast of that.
 
-    The forecast sees only earlier years. It is 0 for a site that never had any traffic.
+    Part days make published flows jump about, so the forecast carries ``full_day_flows`` forward
+    instead, and scales them by the share of those that was published overall. It sees only earlier
+    years, and is 0 for a site that never had any traffic.
     """
-    flows = materialize(site_years.where(F.col("year") <= year), "site_years")
+    known = site_years.join(full_days, ["programme", "site_id", "year"], "left").where(F.col("year") <= year)
+    flows = materialize(known.withColumn("full_day_flow", F.coalesce("full_day_flow", "flow")), "site_years")
     is_history = F.col("year") < year
+    history = flows.where(is_history)
+    published_share = history.select(F.try_divide(F.sum("flow"), F.sum("full_day_flow"))).first()[0] or 1.0
+    projected = project_flows(history.withColumn("flow", F.col("full_day_flow") * published_share), year)
     return (
         flows.groupBy("site_id")
         .agg(
@@ -64,8 +44,7 @@ def forecast_flows(site_years: DataFrame, year: int) -> DataFrame:
             F.max(F.when(~is_history, F.col("flow"))).alias("actual_flow"),
         )
         .where(F.col("last_flow").isNotNull())
-        .join(project_flows(flows.where(is_history), year), "site_id", "left")
-        .withColumnRenamed("projected_flow", "forecast_flow")
+        .join(projected.withColumnRenamed("projected_flow", "forecast_flow"), "site_id", "left")
         .fillna({"forecast_flow": 0.0})
     )
 
@@ -80,18 +59,45 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def project_flows(history: DataFrame, year: int) -> DataFrame:
+    """The ``projected_flow`` in ``year`` of each site with a positive flow, from stored site years."""
+    positive = history.where(F.col("flow") > 0)
+    site = Window.partitionBy("site_id")
+    offset, level, weight = F.col("offset"), F.col("level"), F.col("weight")
+    surprise = (level - F.median(level).over(site)) / _OUTLIER_SCALE
+    recency = F.pow(F.lit(_YEARLY_DECAY), F.max("year").over(site) - F.col("year"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def spread_with_offset(value: Column) -> Column:
+        return F.sum(weight) * (mean(offset * value) - mean(offset) * mean(value))
+
+    slope = spread_with_offset(level) / (spread_with_offset(offset) + _SLOPE_RESTRAINT)
+    # However old the history, the line may not leave its range by more than a factor of e.
+    projected = F.greatest(F.least(mean(level) - slope * mean(offset), F.max(level) + 1), F.min(level) - 1)
+    return (
+        positive.withColumns({"offset": F.col("year") - year, "level": F.log("flow") + _common_growth(positive, year)})
+        .withColumn("weight", recency / F.pow(1 + surprise * surprise, 2))
+        .groupBy("site_id")
+        .agg(F.round(F.exp(projected), _DECIMALS).alias("projected_flow"))
+    )
+
+
 def _common_growth(positive: DataFrame, target_year: int) -> Column:
     """The logarithmic growth of a typical site from each row's ``year`` to the target year.
 
-    A year's step is the median over the sites counted in it and in the year before. The step into
-    the target year, if it was not counted, is the median of the other steps.
+    The step into a year is the median over the sites counted in it and in the year before. The
+    step into the target year, if it was not counted, is the median of the other steps.
     """
     successive = with_previous_year(positive).where(F.col("previous_year") == F.col("year") - 1)
     # Counting steps per thousandth makes their median cheap, and independent of the order of rows.
     step = F.round(F.log(F.col("flow") / F.col("previous_flow")), 3).alias("step")
     histogram = successive.groupBy("year", step).count()
-    steps = dict(histogram.groupBy("year").agg(F.percentile("step", 0.5, F.col("count"))).collect())
+    steps = dict(sorted(histogram.groupBy("year").agg(F.percentile("step", 0.5, F.col("count"))).collect()))
     steps.setdefault(target_year, median(steps.values() or [0.0]))
-    latest_first = sorted(steps, reverse=True)
-    growth = zip(latest_first, accumulate(steps[year] for year in latest_first))
-    return F.coalesce(*(F.when(F.col("year") < year, total) for year, total in sorted(growth)), F.lit(0.0))
+    still_to_come = [
+        F.when(F.col("year") < first_year, sum(size for year, size in steps.items() if year >= first_year))
+        for first_year in steps
+    ]
+    return F.coalesce(*still_to_come, F.lit(0.0))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.arrays import array_sum, computed_once, indexes_where
-from velotally.functions.periods import SLOTS_PER_DAY, SLOTS_PER_HOUR, is_slot, slot_number, slot_time
+from velotally.functions.periods import SLOTS_PER_DAY, SLOTS_PER_HOUR, is_slot, slot_number, slot_time, wave_year
+from velotally.operators.flows import total_count
 from velotally.operators.joins import join_lookup, join_null_safe
 from velotally.operators.staging import weekday_only
 from velotally.storage.scratch import materialize
@@ -45,18 +46,12 @@ def count_slots(volumes: Column) -> Column:
 
 
 def completeness(counts: DataFrame) -> DataFrame:
-    """Per programme, day and direction: slots present, the longest gap and the first missing slot.
-
-    The slots seen are the bits of one number, so repeats cost nothing.
-    """
-    start_time = F.col("start_time")
-    slot_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot_number(start_time))
-    present = F.when(is_slot(start_time) & F.col("count_value").isNotNull(), slot_bit).otherwise(0)
+    """Per programme, day and direction: slots present, the longest gap and the first missing slot."""
     timeline = F.reverse(F.lpad(F.bin("slots"), SLOTS_PER_DAY, "0"))
     return (
         counts.where(F.col("site_id").isNotNull())
         .groupBy("programme", *SERIES)
-        .agg(F.bit_or(present).alias("slots"))
+        .agg(_slots_seen().alias("slots"))
         .select(
             "programme",
             *SERIES,
@@ -67,6 +62,18 @@ def completeness(counts: DataFrame) -> DataFrame:
     )
 
 
+def full_day_flows(staged: DataFrame) -> DataFrame:
+    """Per programme, site and year, the ``full_day_flow``: 64 times the mean volume of its counted weekday slots."""
+    return (
+        weekday_only(staged)
+        .where(F.col("site_id").isNotNull() & is_slot(F.col("start_time")) & (F.col("count_value") >= 0))
+        .groupBy("programme", *COUNTING_DAY)
+        .agg(total_count().alias("total"), F.bit_count(_slots_seen()).alias("n_slots"))
+        .groupBy("programme", "site_id", wave_year(F.col("wave")).alias("year"))
+        .agg((SLOTS_PER_DAY * F.sum("total") / F.sum("n_slots")).alias("full_day_flow"))
+    )
+
+
 def fill_gaps(staged: DataFrame, max_gap_slots: int = 8) -> DataFrame:
     """A straight-line estimate for each slot of every short gap inside a weekday's series."""
     volumes, counted = F.col("volumes"), F.col("counted")
@@ -148,3 +155,10 @@ def peak_hours(staged: DataFrame) -> DataFrame:
             F.when(busiest_slot > 0, peak_volume / busiest_slot / SLOTS_PER_HOUR).alias("peak_hour_factor"),
         )
     )
+
+
+def _slots_seen() -> Column:
+    """An aggregate that sets one bit for each slot with a count, so that repeats cost nothing."""
+    start_time = F.col("start_time")
+    slot_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot_number(start_time))
+    return F.bit_or(F.when(is_slot(start_time) & F.col("count_value").isNotNull(), slot_bit).otherwise(0))

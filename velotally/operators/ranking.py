@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotally.functions.arrays import running_sums
 from velotally.operators.joins import join_null_safe
 from velotally.storage.scratch import materialize
 
@@ -35,15 +36,17 @@ def standings(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     values = rows.groupBy(*keys, *order).agg(F.count("*").alias("_size")).repartitionByRange(*keys, *order)
     # The ranges come from a sample, so they are stored to be the same for both uses below.
     ranged = materialize(values.withColumn("_range", F.spark_partition_id()), "ranges")
-    group, size = Window.partitionBy(*keys), F.col("_size")
-    offsets = (
+    size, sizes = F.col("_size"), F.col("_sizes")
+    end_of_range = F.map_from_arrays(sizes["_range"], running_sums(sizes["_size"]))
+    range_ends = (
         ranged.groupBy(*keys, "_range")
         .agg(F.sum(size).alias("_size"))
-        .withColumn("_before", F.sum(size).over(group.orderBy("_range")) - size)
-        .withColumn("n_in_group", F.sum(size).over(group))
-        .drop("_size")
+        .groupBy(*keys)
+        .agg(F.sum(size).alias("n_in_group"), F.sort_array(F.collect_list(F.struct("_range", size))).alias("_sizes"))
+        .select(*keys, "n_in_group", F.explode(end_of_range).alias("_range", "_end"))
     )
-    within_range = F.sum(size).over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return join_null_safe(ranged.withColumn("_within", within_range), offsets, [*keys, "_range"]).select(
-        *keys, *order, (F.col("_before") + F.col("_within")).alias("n_at_most"), "n_in_group"
+    from_the_top = Window.partitionBy(*keys, "_range").orderBy(*map(F.desc, order))
+    placed = ranged.withColumn("_above", F.sum(size).over(from_the_top) - size)
+    return join_null_safe(placed, range_ends, [*keys, "_range"]).select(
+        *keys, *order, (F.col("_end") - F.col("_above")).alias("n_at_most"), "n_in_group"
     )

@@ -80,23 +80,32 @@ def _rejoin(lines: Column, width: int) -> Column:
 def _record_starts(lines: Column, width: int) -> Column:
     """The indexes of the stripped lines that start a record.
 
-    The fold keeps just the open record's number of separators, and whether it ends inside quotes.
+    The fold never builds a text. It keeps just the open record's number of separators, and whether
+    it ends inside quotes.
     """
 
+    def measure(line: Column) -> Column:
+        return F.struct(
+            count_separators(line).alias("separators"),
+            has_open_quote(line).alias("in_quotes"),
+            count_commas(line).alias("commas"),
+            (line == "").alias("is_blank"),
+        )
+
     def state(separators: Column, in_quotes: Column, is_start: bool) -> Column:
         return F.struct(separators.alias("separators"), in_quotes.alias("in_quotes"), F.lit(is_start).alias("is_start"))
 
-    def take(so_far: Column, line: Column) -> Column:
-        separators, in_quotes = so_far["separators"], so_far["in_quotes"]
-        own_separators, flips_quotes = count_separators(line), has_open_quote(line)
+    def is_whole(text: Column) -> Column:
+        return (text["separators"] == width - 1) & ~text["in_quotes"]
+
+    def take(record: Column, line: Column) -> Column:
         # After an open quote, just those commas separate that would not if the line stood alone.
-        joined = separators + F.when(in_quotes, count_commas(line) - own_separators).otherwise(own_separators)
-        record_is_whole = (separators == width - 1) & ~in_quotes
-        line_is_whole = (own_separators == width - 1) & ~flips_quotes
-        return F.when(
-            (line != "") & (record_is_whole | line_is_whole | (joined >= width)),
-            state(own_separators, flips_quotes, is_start=True),
-        ).otherwise(state(joined, in_quotes != flips_quotes, is_start=False))
+        added = F.when(record["in_quotes"], line["commas"] - line["separators"]).otherwise(line["separators"])
+        extended = state(record["separators"] + added, record["in_quotes"] != line["in_quotes"], is_start=False)
+        restarted = state(line["separators"], line["in_quotes"], is_start=True)
+        must_restart = is_whole(record) | is_whole(line) | (extended["separators"] >= width)
+        return F.when(~line["is_blank"] & must_restart, restarted).otherwise(extended)
 
     after_whole_record = state(F.lit(width - 1), F.lit(False), is_start=False)
-    return indexes_where(running_states(lines, after_whole_record, take)["is_start"])
+    states = running_states(F.transform(lines, measure), after_whole_record, take)
+    return indexes_where(states["is_start"])
