@@ -10,7 +10,8 @@ from velotally.dataset import Dataset
 from velotally.errors import EmptyListingError
 from velotally.jobs import build, daily, incremental, ingest, sites, upkeep
 from velotally.operators.flows import FLOW
-from velotally.programmes import STRATEGIC
+from velotally.programmes import CYCLEWAYS, STRATEGIC
+from velotally.storage.warehouse import Warehouse
 
 AS_OF = date(2026, 3, 1)
 KEYS = ["new/2019 spring.csv", "old/2019 spring.csv", "new/2025 spring.csv", "new/2025 Cycleways.csv", "x/spring.csv"]
@@ -73,6 +74,11 @@ def test_ingest_fails_if_the_listing_names_no_file(spark, tmp_path, warehouse):
         ingest.ingest_counts(data, warehouse)
 
 
+def test_loading_into_the_data_folder_keeps_the_earlier_counts_in_the_reports(spark, data):
+    ingest.ingest_counts(data, Warehouse(spark, data.folder, "in_place"), [CYCLEWAYS])
+    assert rows_of(data.flows(CYCLEWAYS), "year", FLOW) == [(2015, 8), (2025, 16)]
+
+
 def test_a_stopped_load_changes_nothing_and_its_rerun_doubles_nothing(spark, folder, data, warehouse):
     ingest.ingest_counts(data, warehouse, [STRATEGIC])
     before = strategic_rows(warehouse)

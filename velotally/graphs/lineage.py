@@ -36,6 +36,18 @@ def site_lineage(sites: DataFrame) -> DataFrame:
     )
 
 
+def flows_by_origin(site_years: DataFrame, lineage: DataFrame) -> DataFrame:
+    """The mean yearly flow of the sites that go back to each ``origin_id``, as one unbroken series.
+
+    A site that is unregistered or in a loop is its own origin.
+    """
+    return (
+        site_years.join(lineage, "site_id", "left")
+        .groupBy("programme", F.coalesce("origin_id", "site_id").alias("origin_id"), "year")
+        .agg(F.count("*").alias("n_sites"), F.avg("flow").alias("flow"))
+    )
+
+
 def _jump(walks: DataFrame) -> DataFrame:
     """Both sides are plain scans, which lets adaptive execution split an id that many walks reached."""
     onward = walks.toDF("reached", "next_reached", "next_steps", "next_is_open")

@@ -29,8 +29,9 @@ def refresh_flows(
 ) -> DataFrame:
     """Load new and revised files, recompute just the sites and waves they touch, and return the changes.
 
-    The flows are the view ``strategic_stored_flows`` or ``cycleway_stored_flows``. A run that finds
-    nothing new changes nothing, and returns the last run's changes again.
+    The flows are the view ``strategic_stored_flows`` or ``cycleway_stored_flows``. A flow keeps the
+    site attributes that it was last written with. A run that finds nothing new changes nothing, and
+    returns the last run's changes again.
     """
     lake = lake_of(warehouse, programme)
     flows = StoredFlows(warehouse, lake, data.dimension())

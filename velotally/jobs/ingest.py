@@ -52,6 +52,7 @@ def ingest_counts(
     for programme in programmes:
         if listed.where(count_files.is_count_file(F.col("file_key"), programme)).isEmpty():
             raise EmptyListingError(f"The listing in {data.folder} names no CSV file of {programme.name} counts.")
+    keep_earlier_counts(data, warehouse, programmes)
     return by_programme(load_listed_files(data, warehouse, listed, programmes, day_first))
 
 
@@ -88,6 +89,13 @@ def seed_lake(data: Dataset, lake: CountLake) -> None:
         lake.seed(data.table(lake.programme.counts_table))
 
 
+def keep_earlier_counts(data: Dataset, warehouse: Warehouse, programmes: Sequence[Programme] = PROGRAMMES) -> None:
+    """A lake in the data folder itself takes the place of the input count table, so it must start from that."""
+    if warehouse.root == data.folder:
+        for programme in programmes:
+            seed_lake(data, data.lake(programme))
+
+
 def update_lakes(data: Dataset, warehouse: Warehouse, day_first: bool = False) -> dict[Programme, DataFrame]:
     """Start both lakes from the input count tables, load whatever is listed, and return their counts."""
     seedings = [partial(seed_lake, data, lake_of(warehouse, programme)) for programme in PROGRAMMES]

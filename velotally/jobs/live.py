@@ -7,6 +7,7 @@ it keeps running instead, and looks for new files that often.
 from pyspark.sql import DataFrame
 
 from velotally.dataset import Dataset
+from velotally.jobs.ingest import keep_earlier_counts
 from velotally.programmes import STRATEGIC
 from velotally.storage.warehouse import Warehouse
 from velotally.streaming import lake, summaries
@@ -23,6 +24,7 @@ def watch_files(
     day_first: bool = False,
 ) -> DataFrame:
     """Load count files into the lake as they arrive, listed or not."""
+    keep_earlier_counts(data, warehouse)
     return lake.ingest_arriving_files(data.stream("count_files", files_per_batch), warehouse, interval, day_first)
 
 

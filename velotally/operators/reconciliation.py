@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.file_keys import file_name, programme_of
+from velotally.operators.joins import join_lookup
+from velotally.sources.count_files import count_records, count_rows, latest_deliveries
+from velotally.sources.schemas import COUNT_COLUMNS
+from velotally.storage.scratch import materialize
 
 _FILE = ["programme", "file_name"]
 
@@ -43,3 +47,30 @@ def listing_findings(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered_keys = deliveries.select("file_key").distinct()
     missing = listed.join(delivered_keys, "file_key", "anti").withColumn("finding", F.lit("not_delivered"))
     return clashes.unionByName(missing).select("programme", "file_key", "finding")
+
+
+def revision_changes(deliveries: DataFrame, counts: DataFrame) -> DataFrame:
+    """What the latest delivery of each loaded file would change, before it is applied.
+
+    Rows are compared on all eleven values, and each copy counts. A corrected row is thus one removed
+    and one added.
+    """
+    file = ["programme", "source_file"]
+    revisions = materialize(latest_deliveries(deliveries).join(counts.select(*file).distinct(), file), "revisions")
+    bodies = join_lookup(deliveries.select("delivery_id", "body"), revisions, ["delivery_id"], "inner")
+    old = join_lookup(counts, revisions.select(*file), file, "semi").select(*file, *COUNT_COLUMNS)
+    new = count_rows(count_records(bodies.select(*file, "body"))).select(*file, *COUNT_COLUMNS)
+    n_old, n_new = F.col("n_old"), F.col("n_new")
+    changes = (
+        old.withColumn("is_new", F.lit(False))
+        .union(new.withColumn("is_new", F.lit(True)))
+        .groupBy(*file, *COUNT_COLUMNS)
+        .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
+        .groupBy(*file)
+        .agg(
+            F.sum(F.least(n_old, n_new)).alias("n_unchanged"),
+            F.sum(n_old - F.least(n_old, n_new)).alias("n_removed"),
+            F.sum(n_new - F.least(n_old, n_new)).alias("n_added"),
+        )
+    )
+    return revisions.select(*file, "delivery_id").join(changes, file, "left").fillna(0)

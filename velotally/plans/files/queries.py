@@ -8,6 +8,7 @@ from velotally.plans.shared import open_dataset, run_job
 from velotally.sources.count_files import count_records, count_rows
 from velotally.sources.lines import file_lines, numbered_lines
 from velotally.sources.listing import listed_count_files, read_pages
+from velotally.sources.site_files import site_file_report, site_records
 
 
 def discover_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,18 @@ def listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_files(listed, data.table("count_files"), data.counts())
 
 
+def revision_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded file that was delivered again, how many rows the revision would keep, remove and add."""
+    data = open_dataset(spark, data_dir)
+    return reconciliation.revision_changes(data.table("count_files"), data.counts())
+
+
+def site_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered site list, whether it is refused, and how many rows are empty, repeats or kept."""
+    files = open_dataset(spark, data_dir).table("site_files")
+    return site_file_report(files, site_records(files))
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_dataset(spark, data_dir).table("count_files")
 

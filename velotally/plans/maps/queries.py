@@ -58,6 +58,11 @@ def site_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.site_lineage(open_dataset(spark, data_dir).sites())
 
 
+def lineage_year_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly flows under each site's first id, so that renumbering does not break a series."""
+    return lineage.flows_by_origin(open_dataset(spark, data_dir).site_years(), site_lineage(spark, data_dir))
+
+
 def quiet_network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of the network that can be cycled without riding along a main road."""
     return islands.quiet_islands(open_dataset(spark, data_dir).links())

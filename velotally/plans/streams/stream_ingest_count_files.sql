@@ -1,9 +1,2 @@
--- uses: programme_keys, parse_count_files
-WITH latest AS (
-    SELECT programme, file_name AS source_file, last(delivery_id ORDER BY published_at, delivery_id) AS delivery_id
-    FROM count_files
-    JOIN programme_keys USING (file_key)
-    WHERE ends_with(file_key, '.csv')
-    GROUP BY ALL
-)
-SELECT * FROM latest JOIN parse_count_files USING (delivery_id)
+-- uses: latest_deliveries, parse_count_files
+SELECT * FROM latest_deliveries JOIN parse_count_files USING (delivery_id)

@@ -30,12 +30,17 @@ def with_source_file(deliveries: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The delivery that stands for each ``source_file``, across folders, without its body.
+    """The CSV delivery that stands for each ``programme`` and ``source_file``, without its body.
 
-    The latest ``published_at`` wins, then the greatest ``delivery_id``.
+    Across folders, the latest ``published_at`` wins, then the greatest ``delivery_id``.
     """
-    versions = with_source_file(deliveries).select("source_file", "published_at", "delivery_id")
-    return first_per_key(versions, ["source_file"], [F.desc("published_at"), F.desc("delivery_id")])
+    key = F.col("file_key")
+    versions = (
+        with_source_file(deliveries.where(is_csv(key)))
+        .select(programme_of(key).alias("programme"), "source_file", "published_at", "delivery_id")
+        .where(F.col("programme").isNotNull())
+    )
+    return first_per_key(versions, ["programme", "source_file"], [F.desc("published_at"), F.desc("delivery_id")])
 
 
 def count_records(files: DataFrame) -> DataFrame:
