@@ -8,6 +8,8 @@ from tests.support.building import count_file, listing_xml
 from velotally import cli
 from velotally.plans.catalog import all_queries
 
+pytestmark = pytest.mark.slow
+
 KEYS = ["2019/Q2 spring (a+b) & co's 100%.csv", "2025 spring-Cycleways.csv"]
 
 

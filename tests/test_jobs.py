@@ -13,6 +13,8 @@ from velotally.operators.flows import FLOW
 from velotally.programmes import CYCLEWAYS, STRATEGIC
 from velotally.storage.warehouse import Warehouse
 
+pytestmark = pytest.mark.slow
+
 AS_OF = date(2026, 3, 1)
 KEYS = ["new/2019 spring.csv", "old/2019 spring.csv", "new/2025 spring.csv", "new/2025 Cycleways.csv", "x/spring.csv"]
 SITE_LIST = "Site ID,Functional area for monitoring,Road type\nA,01 Central,01 A Road\nB,02 Inner,01 A Road\nN,03,01\n"

@@ -11,6 +11,8 @@ from velotally.plans.catalog import all_queries
 from velotally.plans.expected import has_expected_sql
 from velotally.sources.schemas import TABLES
 
+pytestmark = pytest.mark.slow
+
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if has_expected_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]

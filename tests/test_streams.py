@@ -11,6 +11,8 @@ from tests.support.comparing import assert_same_table, expected_table
 from tests.support.stopping import stopped_at
 from velotally.jobs import live
 
+pytestmark = pytest.mark.slow
+
 ARRIVING = ("strategic_counts", "cycleway_counts", "count_files")
 
 

@@ -31,12 +31,12 @@ def validate_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     One write replaces both, as the two folders of ``validated_counts``. Returns the number of rows
     per file and outcome.
     """
-    judged = with_outcome(data.counts(), data.sites())
+    checked = with_outcome(data.counts(), data.sites())
     verdict = F.when(F.col("outcome") == VALID, "valid").otherwise("quarantined")
     folder = "tables/validated_counts"
-    stored = warehouse.store("validated_counts", judged.withColumn("verdict", verdict), folder, ["verdict"])
+    stored = warehouse.store("validated_counts", checked.withColumn("verdict", verdict), folder, ["verdict"])
     for name in ("valid", "quarantined"):
-        warehouse.register(f"{name}_counts", warehouse.path(f"{folder}/verdict={name}"), judged.schema)
+        warehouse.register(f"{name}_counts", warehouse.path(f"{folder}/verdict={name}"), checked.schema)
     return stored.groupBy("programme", "source_file", "outcome").agg(F.count("*").alias("n_rows"))
 
 

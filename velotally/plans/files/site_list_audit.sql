@@ -1,5 +1,5 @@
 -- uses: site_records
-WITH judged AS (
+WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY is_empty, site_id ORDER BY file_key, record_no) AS copy_no
     FROM site_records
 )
@@ -11,5 +11,5 @@ SELECT
     count(*) FILTER (NOT is_empty AND copy_no = 1) AS n_kept,
     count(*) FILTER (NOT is_empty AND copy_no > 1) AS n_repeats
 FROM site_files
-LEFT JOIN judged USING (file_key)
+LEFT JOIN numbered USING (file_key)
 GROUP BY file_key

@@ -44,23 +44,25 @@ def colocated_groups(dimension: DataFrame, radius: float = 30.0) -> DataFrame:
 def _linked_cells(sites: DataFrame, cells: DataFrame, size: float, radius: float) -> DataFrame:
     """The pairs of cells, each named by its first site, that hold a pair of neighbours."""
     edge = ["a", "b"]
-    pairs = _judge(_nearby_cells(cells), radius)
+    pairs = _compare(_nearby_cells(cells), radius)
     linked = pairs.where("is_linked").select(*edge)
     for level in count(1):
         undecided = pairs.where(~F.col("is_linked")).join(linked, edge, "anti")
         if undecided.isEmpty():
             return linked
         boxes = _boxes(sites, size, level)
-        pairs = _judge(_split(_split(undecided, "one", boxes), "other", boxes), radius)
+        pairs = _compare(_split(_split(undecided, "one", boxes), "other", boxes), radius)
         linked = linked.union(pairs.where("is_linked").select(*edge).distinct())
 
 
 def _with_box(sites: DataFrame, size: float, level: int) -> DataFrame:
+    """The boxes of level 0 are the cells. Each further level cuts a box into four by four."""
     scale = float(2 ** (_SPLIT_BITS * level))
     return sites.withColumns({f"box_{axis}": F.floor(F.col(axis) / size * scale) for axis in "xy"})
 
 
 def _boxes(sites: DataFrame, size: float, level: int) -> DataFrame:
+    """One row per occupied box, with the position of one ``sample`` site and the bounds of them all."""
     return (
         _with_box(sites, size, level)
         .groupBy(*_BOX)
@@ -74,6 +76,7 @@ def _boxes(sites: DataFrame, size: float, level: int) -> DataFrame:
 
 
 def _nearby_cells(cells: DataFrame) -> DataFrame:
+    """Each pair of occupied cells that are at most two cells apart, once; a cell starts at most twelve."""
     in_reach = (
         F.struct((F.col("box_x") + east).alias("box_x"), (F.col("box_y") + north).alias("box_y"))
         for east, north in _LATER_CELLS_IN_REACH
@@ -84,12 +87,13 @@ def _nearby_cells(cells: DataFrame) -> DataFrame:
 
 
 def _split(pairs: DataFrame, side: str, smaller_boxes: DataFrame) -> DataFrame:
+    """Replace one side of each pair by each of the smaller boxes inside it."""
     parts = smaller_boxes.select(F.struct("*").alias("part"))
     within = [F.shiftright(F.col("part")[name], _SPLIT_BITS) == F.col(side)[name] for name in _BOX]
     return pairs.join(parts, within).drop(side).withColumnRenamed("part", side)
 
 
-def _judge(pairs: DataFrame, radius: float) -> DataFrame:
+def _compare(pairs: DataFrame, radius: float) -> DataFrame:
     """Drop the pairs of boxes that are too far apart, and mark those that are shown to be linked."""
     one, other = F.col("one"), F.col("other")
 

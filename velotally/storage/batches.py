@@ -38,7 +38,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store ``rows`` as one batch and read them back. Columns that they lack are null."""
-        writer = rows.to(self.schema.toNullable()).write.option("partitionOverwriteMode", "static")
+        writer = rows.to(self.schema.toNullable()).write.options(**folders.WHOLE_FOLDER_OPTIONS)
         writer.parquet(self.batch_path(batch_no), mode="overwrite", partitionBy=list(self.partition_by))
         return self.read([batch_no]).drop(BATCH)
 

@@ -6,6 +6,8 @@ Outer spaces, quotes and line breaks survive. Null is an empty field, and the em
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from velotally.storage.folders import WHOLE_FOLDER_OPTIONS
+
 _FORMAT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = _FORMAT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The reader tells null from the empty text only if its null marker is neither of the two.
@@ -14,7 +16,7 @@ READ_OPTIONS = _FORMAT | {"multiLine": "true", "nullValue": "\uffff"}
 
 def write_csv(rows: DataFrame, folder: str, separator: str = ",", mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, whose names sort in the order of the rows."""
-    rows.write.options(**_WRITE_OPTIONS).csv(folder, mode=mode, sep=separator)
+    rows.write.options(**_WRITE_OPTIONS, **WHOLE_FOLDER_OPTIONS).csv(folder, mode=mode, sep=separator)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:

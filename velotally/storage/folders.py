@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 # Spark adds this file to a folder as the last step of writing it.
 SUCCESS_MARKER = "_SUCCESS"
 
+# Whatever the cluster's defaults, a write leaves that marker and replaces its folder as a whole.
+WHOLE_FOLDER_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""

@@ -45,7 +45,6 @@ class CountLake:
 
     def __init__(self, spark: SparkSession, root: str, programme: Programme) -> None:
         self.programme = programme
-        self._spark = spark
         self._loads = BatchTable(spark, f"{root}/{programme.lake_folder}", _RECORD, partition_by=["role"])
         self._ledger = BatchTable(spark, f"{root}/ledger/{programme.name}", _LEDGER_ENTRY)
 
@@ -95,7 +94,7 @@ class CountLake:
     def rows_touched_after(self, batch_no: int) -> DataFrame:
         """The rows that later loads than ``batch_no`` added, and the rows that they replaced."""
         earlier = self._ledger.batches(before=batch_no + 1)
-        later = self._ledger.batches()[len(earlier) :]
+        later = [number for number in self._ledger.batches() if number > batch_no]
         replaced = join_lookup(self._counts_of(earlier), self._replaced_by(later), _VERSION, "semi")
         return self._counts_of(later).unionByName(replaced)
 

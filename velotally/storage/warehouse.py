@@ -71,7 +71,7 @@ class Warehouse:
     ) -> DataFrame:
         """Rebuild a Parquet table in full, under ``tables/NAME`` unless ``folder`` is given."""
         location = self.path(folder or f"tables/{name}")
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(**folders.WHOLE_FOLDER_OPTIONS)
         writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
         logger.info("Stored %s in %s.", self.full_name(name), location)
         return self.register(name, location, rows.schema, partition_by)
