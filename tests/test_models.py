@@ -213,7 +213,7 @@ def test_interval_predictions_beat_the_mean_of_each_mode_on_the_held_out_year(sp
 def test_the_stored_interval_model_scores_every_row_of_a_later_wave(spark, tmp_path, warehouse):
     blank = dict.fromkeys(["weather", "start_time", "day_type", "direction", "path_type", "travel_mode"])
     rows = [count("busy", 2023, 100), count("quiet", 2023, 4), count("quiet", 2022, -3)] * 40
-    rows += [count("busy", 2024, 0), count("quiet", 2024, 9999)]
+    rows += [count("busy", 2024, 0), count("quiet", 2024, 9999), count("quiet", 2019, 9999, wave="19 spring")]
     data = write_tables(spark, tmp_path, strategic_counts=rows, site_register=[site("busy"), site("quiet")])
     trained = dict(rows_of(estimates.train_interval_model(data, warehouse, 2024), "site_id", "predicted_count"))
     later = [count("busy", 2025, None), count("busy", 2025, None), count("new", 2025, 1), count(None, 2025, 1, **blank)]

@@ -36,10 +36,11 @@ class IntervalModel:
 
     def train(self, counts: DataFrame, before_year: int) -> None:
         """Fit and store the factors, from the counts of waves before the given year."""
-        year, weight = wave_year(F.col("wave")), F.col("weight")
+        wave, weight = F.col("wave"), F.col("weight")
+        # Comparing texts reaches the scan. A wave without a year may pass, but then has no weight.
         summed = (
-            _with_features(counts.where((year < before_year) & F.col("count_value").isNotNull()))
-            .withColumn("weight", F.pow(F.lit(_YEARLY_DECAY), before_year - 1 - year))
+            _with_features(counts.where((wave < f"{before_year:04d}") & F.col("count_value").isNotNull()))
+            .withColumn("weight", F.pow(F.lit(_YEARLY_DECAY), before_year - 1 - wave_year(wave)))
             .groupBy(*_FEATURES)
             .agg(F.sum(weight * F.greatest("count_value", F.lit(0))).alias("counted"), F.sum(weight).alias("expected"))
         )

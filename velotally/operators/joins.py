@@ -12,6 +12,8 @@ from velotally.storage.scratch import materialize
 MAX_HOT_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 16
+# Spark holds compressed file sizes against its broadcast threshold; measured rows are uncompressed.
+_COMPRESSION_ALLOWANCE = 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,9 +27,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored rows, uncompressed, against the session's broadcast threshold."""
+    """Whether stored rows, measured uncompressed, are within four times the session's broadcast threshold."""
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
-    return (rows.select(size).first()[0] or 0) <= _broadcast_threshold(rows.sparkSession)
+    return (rows.select(size).first()[0] or 0) <= _COMPRESSION_ALLOWANCE * _broadcast_threshold(rows.sparkSession)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
