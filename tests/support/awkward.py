@@ -32,7 +32,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "cycleway_counts": _counts(random, FILE_NAMES[2:], n_days=120),
         "count_files": deliveries,
         "bucket_listings": _listing([row["file_key"] for row in deliveries[:-2]]),
-        "site_register": [_site(random, site_id) for site_id in [*SITE_IDS, "never", "B", "A", None, None]],
+        "site_register": _register(random),
         "site_files": _site_files(random),
         "length_files": _length_files(random),
         "road_links": _links(random),
@@ -163,6 +163,14 @@ def _site(random: Random, site_id: str | None) -> dict:
     )
 
 
+def _register(random: Random) -> list[dict]:
+    """Two sites that watch a route share an area with two that watch none, and so have controls."""
+    rows = [_site(random, site_id) for site_id in [*SITE_IDS, "never", "B", "A", None, None]]
+    for site_id in "ABDE":
+        rows[SITE_IDS.index(site_id)]["area_text"] = "01 Central"
+    return rows
+
+
 def _site_files(random: Random) -> list[dict]:
     files = []
     for key in ("sites/b.csv", "sites/Z.csv", "sites/é.csv", "sites/a.txt"):

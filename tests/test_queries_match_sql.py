@@ -45,7 +45,9 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_returns_what_its_sql_says(results, folders, name, tables):
-    assert_same_table(results[name, tables].result(), expected_table(folders[tables], name))
+    expected = expected_table(folders[tables], name)
+    assert expected.num_rows or tables == "empty", "these tables give the query nothing to do"
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
