@@ -78,8 +78,18 @@ def test_known_cases(known_files):
     assert joined(rows_of(accepted, "file", "line_no", "record")) == {name: case[1] for name, case in CASES.items()}
 
 
-def test_known_cases_under_the_old_loader(known_files):
-    assert joined(rows_of(legacy_records(known_files, WIDTH))) == {name: case[2] for name, case in CASES.items()}
+@pytest.mark.parametrize("block_lines", [1, 1000])
+def test_known_cases_under_the_old_loader(known_files, block_lines):
+    records = legacy_records(known_files, WIDTH, block_lines)
+    assert joined(rows_of(records)) == {name: case[2] for name, case in CASES.items()}
+
+
+def test_the_old_loader_takes_the_same_records_wherever_files_are_cut(spark):
+    random = Random(8)
+    kinds = {"a,b,c": 20, "x": 3, " ": 2, "a,b,c,d": 2, "a,b": 1}
+    bodies = {number: "\n".join(random.choices(list(kinds), kinds.values(), k=number % 40)) for number in range(400)}
+    files = file_lines(files_of(spark, bodies))
+    assert rows_of(legacy_records(files, WIDTH, block_lines=3)) == rows_of(legacy_records(files, WIDTH))
 
 
 @pytest.mark.parametrize("block_lines", [1, 3, 1000])

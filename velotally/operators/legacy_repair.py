@@ -1,12 +1,12 @@
 """How the old loader saw count files: by commas alone, and with losses. This explains earlier loads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.functions.arrays import indexes, split_at
 from velotally.functions.csv_text import count_commas, strip_blanks
 from velotally.operators.repair import RECORD_WIDTH, REJECTED
-from velotally.sources.lines import carried_columns
+from velotally.sources.lines import BLOCK_LINES, carried_columns, cut_blocks
 
 
 def classify_lines(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
@@ -21,32 +21,38 @@ def classify_lines(lines: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
     return lines.withColumn("n_fields", count_commas(line).cast("bigint") + 1).withColumn("kind", kind)
 
 
-def legacy_records(files: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
+def legacy_records(files: DataFrame, width: int = RECORD_WIDTH, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Each ``record`` that the old loader took from ``file_lines``, with its ``record_no`` from 1.
 
     That loader skipped blank and long lines, and looked at its buffer only after a complete line
-    and at the end. Up to the first short line with a comma, every complete line thus closed a
-    record. From there on the buffer was stuck: the rest made one last record or was lost.
+    and at the end. Every complete line thus closed a record, until a short line with a comma jammed
+    the buffer: the rest then made one last record or was lost. Blocks that are cut after complete
+    lines can therefore be read in parallel, and all that follow a jammed one are lost.
     """
     full = width - 1
-    lines, stuck_at = F.col("lines"), F.col("stuck_at")
+    lines, jammed_from = F.col("lines"), F.col("jammed_from")
+
+    def follows_complete_line(index: Column) -> Column:
+        return (index == 0) | (count_commas(F.get(lines, index - 1)) == full)
 
     def measured(line: Column) -> Column:
         return F.struct(strip_blanks(line).alias("text"), count_commas(line).alias("commas"))
 
-    def follows_closing_line(index: Column) -> Column:
-        return (index == 0) | ((index < stuck_at) & (F.get(lines, index - 1)["commas"] == full))
+    def starts_record(index: Column) -> Column:
+        return (index == 0) | ((index < jammed_from) & (F.get(lines, index - 1)["commas"] == full))
 
+    blocks = cut_blocks(files, F.filter(indexes(lines, block_lines), follows_complete_line)).hint("rebalance")
     kept = F.filter(F.transform(lines, measured), lambda line: (line["text"] != "") & (line["commas"] <= full))
-    jams = F.transform(lines, lambda line: line["commas"].between(1, full - 1))
-    pieces = split_at(lines, F.filter(indexes(lines), follows_closing_line))
+    first_jam = F.array_position(F.transform(lines, lambda line: _jams(line["commas"], width)), True)
+    pieces = split_at(lines, F.filter(indexes(lines), starts_record))
     texts = F.transform(pieces, lambda piece: F.array_join(piece["values"]["text"], ""))
     return (
-        files.withColumn("lines", kept)
-        .withColumn("stuck_at", F.coalesce(F.nullifzero(F.array_position(jams, True)), F.size(lines)))
-        .select(*carried_columns(files), F.posexplode(texts).alias("record_no", "record"))
+        _blocks_in_reach(blocks, width)
+        .withColumn("lines", kept)
+        .withColumn("jammed_from", F.coalesce(F.nullifzero(first_jam), F.size(lines)))
+        .select("*", F.posexplode(texts).alias("position", "record"))
         .where(count_commas(F.col("record")) == full)
-        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+        .select(*carried_columns(files), (F.col("first_record_no") + F.col("position")).alias("record_no"), "record")
     )
 
 
@@ -62,3 +68,26 @@ def legacy_losses(deliveries: DataFrame, legacy: DataFrame, repaired: DataFrame)
         .withColumn("lost_records", F.col("repaired_records") - F.col("legacy_records"))
         .withColumn("lost_share", F.try_divide("lost_records", "repaired_records"))
     )
+
+
+def _jams(commas: Column, width: int) -> Column:
+    return commas.between(1, width - 2)
+
+
+def _blocks_in_reach(blocks: DataFrame, width: int) -> DataFrame:
+    """The blocks up to each file's first jammed one, with ``first_record_no``. The window sees no text."""
+    file = carried_columns(blocks)
+    earlier = Window.partitionBy(*file).orderBy("first_line_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_reach = (
+        blocks.withColumn("commas", F.transform("lines", count_commas))
+        .withColumn("n_complete", F.size(F.filter("commas", lambda commas: commas == width - 1)))
+        .withColumn("is_jammed", F.exists("commas", lambda commas: _jams(commas, width)))
+        .select(
+            *file,
+            "first_line_no",
+            (F.zeroifnull(F.sum("n_complete").over(earlier)) + 1).alias("first_record_no"),
+            F.count_if("is_jammed").over(earlier).alias("earlier_jams"),
+        )
+        .where(F.col("earlier_jams") == 0)
+    )
+    return blocks.join(in_reach.hint("shuffle_hash"), [*file, "first_line_no"])
