@@ -65,6 +65,15 @@ def test_catchments_cross_blocks_and_break_ties_by_site_id(spark):
     assert labels == {node: tenths.get(node) for pair in pairs for node in pair}
 
 
+def test_catchments_reach_the_end_of_a_long_path_that_changes_block_at_almost_every_link(spark):
+    nodes = Random(3).sample(range(2001), 2001)
+    links = table(spark, "road_links", [link(number, *pair) for number, pair in enumerate(pairwise(nodes))])
+
+    found = site_catchments(frame(spark, site_id=["S"], link_id=[0]), links, block_links=500)
+
+    assert rows_of(found) == sorted((node, "S", 100.0 * max(steps - 1, 0)) for steps, node in enumerate(nodes))
+
+
 def test_lineage_follows_a_long_chain_and_marks_all_that_enters_a_loop(spark):
     old_ids = {f"chain {number}": f"chain {number - 1}" for number in range(1, 101)}
     old_ids |= {"own": "own", "first": None, "fork": "chain 3", "x": "y", "y": "z", "z": "x", "tail": "x"}

@@ -2,12 +2,14 @@
 
 The network is cut into blocks of nearby links, of bounded size. In a pass, each block that has
 news at one of its junctions runs Dijkstra's search over its own links, and the results are merged
-per junction. Passes thus grow with the blocks that a path crosses, not with its links.
+per junction. Passes thus grow with the blocks that a path crosses, not with its links. If paths keep
+winding between blocks, neighbouring blocks are merged, as far as the bound allows.
 """
 
 import heapq
 import math
 from collections import defaultdict
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +28,7 @@ ship_with_tasks(__name__)
 MIN_BLOCK_LINKS = 5_000
 MAX_BLOCK_LINKS = 250_000
 
+_PASSES_BEFORE_MERGING = 6
 _TYPICAL_LINK_M = 100.0
 _NO_BLOCK = -1
 # A label says that a site reaches a junction. It is news to every block but the one that just found it.
@@ -39,23 +42,36 @@ def site_catchments(snapped: DataFrame, links: DataFrame, block_links: int | Non
     A snapped site stands on both ends of its link. Links without a length, or with a negative one,
     cannot be ridden. Of equally near sites the least id wins.
     """
-    blocks, labels = run_together(
+    (blocks, block_links), labels = run_together(
         links.sparkSession,
         lambda: _blocks(links.where(F.col("length_m") >= 0), block_links),
         lambda: _site_labels(snapped, links),
     )
+    nearest = (
+        _spread(labels, blocks, block_links)
+        .groupBy("node_id")
+        .agg(F.min("site_id").alias("site_id"), F.min("distance_m").alias("distance_m"))
+    )
+    return links.select(_either_end()).distinct().join(nearest, "node_id", "left")
+
+
+def _spread(labels: DataFrame, blocks: DataFrame, block_links: float) -> DataFrame:
+    """Let the blocks pass labels on until none has any news."""
     junctions = materialize(blocks.select(_either_end(), "block").distinct(), "block_junctions")
-    while True:
+    block, news_from = F.col("block"), F.col("news_from")
+    for n_passes in count(1):
         known = labels.join(junctions, "node_id")
-        with_news = known.where(F.col("news_from") != F.col("block")).select(F.collect_set("block")).first()[0]
+        with_news = known.where(news_from != block).select(F.collect_set(block)).first()[0]
         if not with_news:
-            break
-        is_active = F.col("block").isin(with_news)
-        per_block = blocks.where(is_active).groupBy("block").cogroup(known.where(is_active).groupBy("block"))
+            return labels
+        is_active = block.isin(with_news)
+        per_block = blocks.where(is_active).groupBy(block).cogroup(known.where(is_active).groupBy(block))
         old_labels = labels.withColumn("news_from", F.lit(None))
         labels = materialize(_best_labels(old_labels.union(per_block.applyInArrow(_search, _LABEL))), "labels")
-    nearest = labels.groupBy("node_id").agg(F.min("site_id").alias("site_id"), F.min("distance_m").alias("distance_m"))
-    return links.select(_either_end()).distinct().join(nearest, "node_id", "left")
+        if n_passes >= _PASSES_BEFORE_MERGING and 2 * block_links <= MAX_BLOCK_LINKS:
+            block_links *= 2
+            blocks, junctions = (rows.withColumn("block", F.shiftright(block, 1)) for rows in (blocks, junctions))
+            labels = labels.withColumn("news_from", F.when(news_from.isNotNull(), _NO_BLOCK))
 
 
 def _either_end(name: str = "node_id") -> Column:
@@ -75,10 +91,11 @@ def _site_labels(snapped: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(labels, "labels")
 
 
-def _blocks(links: DataFrame, block_links: int | None) -> DataFrame:
+def _blocks(links: DataFrame, block_links: float | None) -> tuple[DataFrame, float]:
     """Sort links along north-south strips of the map and cut them into even, roughly square blocks.
 
     A link is placed by its start junction, so that one without a drawn line stays with its neighbours.
+    Returns the links with their ``block``, and the number of links that a block was meant to have.
     """
     columns = ["link_id", "start_node", "end_node", "length_m"]
     links = materialize(links.select(*columns, F.get("vertices", 0).alias("point")), "rideable_links")
@@ -93,7 +110,7 @@ def _blocks(links: DataFrame, block_links: int | None) -> DataFrame:
         .repartitionByRange(max(math.ceil(n_links / block_links), 1), "strip", "y", "start_node", "link_id")
         .select(*columns, F.spark_partition_id().alias("block"))
     )
-    return materialize(in_blocks, "link_blocks")
+    return materialize(in_blocks, "link_blocks"), block_links
 
 
 def _best_labels(labels: DataFrame) -> DataFrame:
