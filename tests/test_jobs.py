@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.building import count, count_file, delivery, listing_xml, pages, rows_of, site, write_tables
@@ -81,6 +83,16 @@ def test_loading_into_the_data_folder_keeps_the_earlier_counts_in_the_reports(sp
     assert rows_of(data.flows(CYCLEWAYS), "year", FLOW) == [(2015, 8), (2025, 16)]
 
 
+def test_an_imported_object_is_replaced_by_a_later_delivery_of_its_file(tmp_path, data, warehouse):
+    objects = tmp_path / "old" / CYCLEWAYS.lake_folder
+    objects.mkdir(parents=True)
+    for year in (2024, 2025):
+        pq.write_table(pa.table({"SiteID": ["B"], "Count": [year]}), objects / f"{year} Cycleways.parquet")
+
+    assert ingest.import_object_lake(data, warehouse, str(tmp_path / "old"), [CYCLEWAYS]).count() == 2
+    assert rows_of(ingest.ingest_counts(data, warehouse, [CYCLEWAYS]), "count_value") == [(16,), (2024,)]
+
+
 def test_a_stopped_load_changes_nothing_and_its_rerun_doubles_nothing(spark, folder, data, warehouse):
     ingest.ingest_counts(data, warehouse, [STRATEGIC])
     before = strategic_rows(warehouse)

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support.building import frame, rows_of
+from velotally.errors import OccupiedOutputError
 from velotally.session import run_together
 from velotally.sources.schemas import TEXT, WHOLE, struct_of
 from velotally.storage.batches import BatchTable
@@ -49,11 +50,23 @@ def test_storing_again_replaces_every_partition(spark, warehouse):
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.range(1).write.saveAsTable(warehouse.full_name("precious"))
-    with pytest.raises(ValueError, match="managed"):
+    with pytest.raises(OccupiedOutputError, match="managed"):
         warehouse.store("precious", spark.range(5))
     assert warehouse.read("precious").count() == 1
 
 
+def test_an_interrupted_write_is_replaced_but_other_peoples_files_are_not(spark, warehouse):
+    tables = Path(urlparse(warehouse.path("tables")).path)
+    for leftover in ("ours/_temporary/0", "ours/part-00000.parquet", "theirs/sites.parquet"):
+        (tables / leftover).parent.mkdir(parents=True, exist_ok=True)
+        (tables / leftover).touch()
+
+    assert warehouse.store("ours", spark.range(5)).count() == 5
+    with pytest.raises(OccupiedOutputError, match="theirs"):
+        warehouse.store("theirs", spark.range(5))
+    assert (tables / "theirs/sites.parquet").exists()
+
+
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), PAIR)
     batches.write(frame(spark, key=["a"], value=[1]), 0)

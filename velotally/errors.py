@@ -1,8 +1,8 @@
-"""Failures that lie in the data, and that a person has to look into before a rerun can succeed."""
+"""Failures that lie in the data or its folders, and that a person has to look into before a rerun can succeed."""
 
 
 class VelotallyError(Exception):
-    """Base of the errors that this library raises about its input."""
+    """Base of the errors that this library raises about its input and output."""
 
 
 class EmptyListingError(VelotallyError):
@@ -11,3 +11,7 @@ class EmptyListingError(VelotallyError):
 
 class DataTestError(VelotallyError):
     """A table failed one of its tests, and was not published."""
+
+
+class OccupiedOutputError(VelotallyError):
+    """Replacing a table would destroy files that no job has written."""

@@ -1,5 +1,7 @@
 """Questions about paths, answered by whichever file system Spark would read them from."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,9 @@ SUCCESS_MARKER = "_SUCCESS"
 # Whatever the cluster's defaults, a write leaves that marker and replaces its folder as a whole.
 WHOLE_FOLDER_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
+# How Spark's own data files, partition folders and bookkeeping files begin.
+_SPARK_OUTPUT = re.compile(r"part-\d|\w+=|[_.]")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -28,6 +33,14 @@ def written_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds something other than a finished or an interrupted write by Spark."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location) or written_at(spark, folder):
+        return False
+    return not all(_SPARK_OUTPUT.match(entry.getPath().getName()) for entry in file_system.listStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme, as Spark reports the files under it."""
     file_system, location = resolve(spark, path)

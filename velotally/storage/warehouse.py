@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from velotally.errors import OccupiedOutputError
 from velotally.functions.literals import sql_text
 from velotally.storage import folders
 from velotally.storage.csv_files import READ_OPTIONS, write_csv
@@ -70,7 +71,7 @@ class Warehouse:
         self, name: str, rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Rebuild a Parquet table in full, under ``tables/NAME`` unless ``folder`` is given."""
-        location = self.path(folder or f"tables/{name}")
+        location = self._replaceable(folder or f"tables/{name}")
         writer = rows.write.options(**folders.WHOLE_FOLDER_OPTIONS)
         writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
         logger.info("Stored %s in %s.", self.full_name(name), location)
@@ -82,7 +83,7 @@ class Warehouse:
 
     def export(self, name: str, rows: DataFrame, folder: str | None = None, separator: str = ",") -> DataFrame:
         """Rewrite a CSV, under ``exports/NAME`` unless ``folder`` is given, and publish it as a typed table."""
-        location = self.path(folder or f"exports/{name}")
+        location = self._replaceable(folder or f"exports/{name}")
         write_csv(rows, location, separator, mode="overwrite")
         logger.info("Exported %s to %s.", self.full_name(name), location)
         self._unpublish(name)
@@ -102,6 +103,12 @@ class Warehouse:
         self.store(f"{name}_result", rows, f"views/{name}")
         return self.view(name, f"SELECT * FROM {self.full_name(name)}_result")
 
+    def _replaceable(self, folder: str) -> str:
+        location = self.path(folder)
+        if folders.holds_foreign_files(self.spark, location):
+            raise OccupiedOutputError(f"{location} holds files that no job has written; choose another output folder.")
+        return location
+
     def _kind(self, name: str) -> str | None:
         catalog, full_name = self.spark.catalog, self.full_name(name)
         return catalog.getTable(full_name).tableType if catalog.tableExists(full_name) else None
@@ -109,6 +116,6 @@ class Warehouse:
     def _unpublish(self, name: str) -> None:
         kind = self._kind(name)
         if kind == "MANAGED":
-            raise ValueError(f"{self.full_name(name)} is a managed table; replacing it would delete its files.")
+            raise OccupiedOutputError(f"{self.full_name(name)} is a managed table, whose files would go with it.")
         if kind:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.full_name(name)}")
