@@ -63,7 +63,7 @@ def test_ingest_loads_the_latest_listed_deliveries_and_reports_the_rest(data, wa
 
     assert rows_of(counts, "programme", "count_value") == [("cycleways", 16), *(("strategic", n) for n in (1, 21, 52))]
     assert rows_of(warehouse.read("strategic_rejected"), "delivery_id", "line_no", "record") == [(1, 3, "cut,off")]
-    assert rows_of(warehouse.read("strategic_ledger"), "delivery_id", "n_rows") == [(1, 1), (3, 2)]
+    assert rows_of(warehouse.read("strategic_ledger"), "delivery_id", "n_rows", "n_rejected") == [(1, 1, 1), (3, 2, 0)]
     assert rows_of(warehouse.read("unreadable_pages"), "page_id") == [(1,)]
     assert rows_of(warehouse.read("listing_findings"), "finding", "file_key") == [
         ("name_clash", KEYS[0]),
@@ -78,6 +78,13 @@ def test_ingest_fails_if_the_listing_names_no_file(spark, tmp_path, warehouse):
         ingest.ingest_counts(data, warehouse)
 
 
+def test_a_file_that_yields_nothing_but_rejected_records_draws_a_warning(spark, folder, data, warehouse, caplog):
+    with_extra_column = count_file(("B", 2025, 17)).replace("\n", ",Crew\n")
+    write_tables(spark, folder, count_files=[delivery(6, KEYS[3], with_extra_column, day=5)])
+    assert ingest.ingest_counts(data, warehouse, [CYCLEWAYS]).isEmpty()
+    assert "1 cycleways files had only rejected records" in caplog.text
+
+
 def test_loading_into_the_data_folder_keeps_the_earlier_counts_in_the_reports(spark, data):
     ingest.ingest_counts(data, Warehouse(spark, data.folder, "in_place"), [CYCLEWAYS])
     assert rows_of(data.flows(CYCLEWAYS), "year", FLOW) == [(2015, 8), (2025, 16)]

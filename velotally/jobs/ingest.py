@@ -145,7 +145,15 @@ def load_deliveries(
     recent = deliveries.where(F.col("published_at") >= F.timestamp_micros(F.lit(earliest)))
     files = count_files.with_source_file(recent.join(winners.select("delivery_id"), "delivery_id", "semi"))
     records = count_files.count_records(files.select("delivery_id", "source_file", "body"))
-    lake.replace_files(winners, count_files.loadable_records(records, day_first))
+    _log_load(lake.programme, lake.replace_files(winners, count_files.loadable_records(records, day_first)))
+
+
+def _log_load(programme: Programme, entries: DataFrame) -> None:
+    is_unusable = (F.col("n_rows") == 0) & (F.col("n_rejected") > 0)
+    n_rows, n_rejected, n_unusable = entries.agg(F.sum("n_rows"), F.sum("n_rejected"), F.count_if(is_unusable)).first()
+    logger.info("Loaded %d %s counts and rejected %d records.", n_rows, programme.name, n_rejected)
+    if n_unusable:
+        logger.warning("%d %s files had only rejected records; has their layout changed?", n_unusable, programme.name)
 
 
 def _file_states(lake: CountLake, rows: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ NULL_FIGURES = {"invalid_dates": "survey_date", "missing_path": "path_type", "mi
 QUALITY_FIGURES = ("n_rows", *NULL_FIGURES)
 
 
-def quality_figures() -> list[Column]:
-    """Aggregates that count rows, and those among them without a date, a path or a count."""
-    nulls = [F.count_if(F.col(column).isNull()).alias(name) for name, column in NULL_FIGURES.items()]
-    return [F.count("*").alias("n_rows"), *nulls]
+def quality_figures(is_count: Column) -> list[Column]:
+    """Aggregates that give the number of count rows, and of those without a date, a path or a count."""
+    nulls = [F.count_if(is_count & F.col(column).isNull()).alias(name) for name, column in NULL_FIGURES.items()]
+    return [F.count_if(is_count).alias("n_rows"), *nulls]
 
 
-def quality_profile(files: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Every row of ``files`` with the quality figures of its count ``rows``, or zeros if it has none."""
-    return files.join(rows.groupBy(key).agg(*quality_figures()), key, "left").fillna(0, list(QUALITY_FIGURES))
+def quality_profile(deliveries: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every delivery with the quality figures of its count ``rows``, or zeros if it has none."""
+    figures = rows.groupBy("delivery_id").agg(*quality_figures(F.lit(True)))
+    return deliveries.select("delivery_id", "file_key").join(figures, "delivery_id", "left").fillna(0)
 
 
 def row_audit(deliveries: DataFrame, records: DataFrame) -> DataFrame:

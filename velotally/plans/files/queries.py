@@ -45,8 +45,7 @@ def parse_count_files(spark: SparkSession, data_dir: str, day_first: bool = Fals
 
 def file_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, its rows and how many lack a date, a path or a count."""
-    deliveries = _deliveries(spark, data_dir).select("delivery_id", "file_key")
-    return file_quality.quality_profile(deliveries, parse_count_files(spark, data_dir), "delivery_id")
+    return file_quality.quality_profile(_deliveries(spark, data_dir), parse_count_files(spark, data_dir))
 
 
 def ingest_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

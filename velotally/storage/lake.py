@@ -18,7 +18,7 @@ The catalog gets, for a programme such as ``strategic``:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.operators.file_quality import QUALITY_FIGURES, quality_figures, quality_profile
+from velotally.operators.file_quality import QUALITY_FIGURES, quality_figures
 from velotally.operators.joins import fits_broadcast, join_lookup
 from velotally.operators.ranking import first_per_key
 from velotally.operators.repair import REJECTED
@@ -30,12 +30,13 @@ from velotally.storage.warehouse import Warehouse
 
 _ROW = struct_of(LOADED_COUNT, delivery_id=WHOLE, line_no=WHOLE)
 _RECORD = struct_of(_ROW, n_lines=WHOLE, record=TEXT, role=TEXT)
+_FIGURES = (*QUALITY_FIGURES, "n_rejected")
 _LEDGER_ENTRY = struct_of(
     source_file=TEXT,
     delivery_id=WHOLE,
     published_at=INSTANT,
     replaces_batch_no=WHOLE,
-    **dict.fromkeys(QUALITY_FIGURES, WHOLE),
+    **dict.fromkeys(_FIGURES, WHOLE),
 )
 _VERSION = ("source_file", BATCH)
 
@@ -63,13 +64,14 @@ class CountLake:
         """
         if self.is_empty():
             stored = self._loads.write(counts.withColumn("role", F.lit(COUNT_ROW)), 0)
-            self._ledger.write(stored.groupBy("source_file").agg(*quality_figures()), 0)
+            self._ledger.write(_figures_per("source_file", stored), 0)
 
-    def replace_files(self, versions: DataFrame, records: DataFrame) -> None:
-        """Store one load: the files of ``newer_versions`` with their ``loadable_records``."""
+    def replace_files(self, versions: DataFrame, records: DataFrame) -> DataFrame:
+        """Store the files of ``newer_versions`` with their ``loadable_records``; returns their ledger entries."""
         batch_no = self.last_load() + 1
-        self._loads.write(records.withColumn("loaded_at", F.current_timestamp()), batch_no)
-        self._ledger.write(quality_profile(versions, self._counts_of([batch_no]), "delivery_id"), batch_no)
+        stored = self._loads.write(records.withColumn("loaded_at", F.current_timestamp()), batch_no)
+        entries = versions.join(_figures_per("delivery_id", stored), "delivery_id", "left").fillna(0, list(_FIGURES))
+        return self._ledger.write(entries, batch_no)
 
     def newer_versions(self, versions: DataFrame) -> DataFrame:
         """Of one version per ``source_file``, those newer than the lake's, with the load that they replace."""
@@ -129,3 +131,8 @@ class CountLake:
 
     def _replaced_by(self, loads: list[int]) -> DataFrame:
         return self._ledger.read(loads).select("source_file", F.col("replaces_batch_no").alias(BATCH)).dropna()
+
+
+def _figures_per(key: str, records: DataFrame) -> DataFrame:
+    is_count = F.col("role") == COUNT_ROW
+    return records.groupBy(key).agg(*quality_figures(is_count), F.count_if(~is_count).alias("n_rejected"))
