@@ -101,5 +101,16 @@ def test_change_from_no_base_is_null(spark):
     assert apply(spark, lambda base: measures.pct_change(F.lit(3.0), base), [2.0, 0.0, None]) == [50.0, None, None]
 
 
-def test_running_sums_carry_across_chunks(spark):
-    assert apply(spark, arrays.running_sums, [[], [1] * 300]) == [[], list(range(1, 301))]
+def test_running_sums(spark):
+    assert apply(spark, arrays.running_sums, [[], [3, -1, 5]]) == [[], [3, 2, 7]]
+
+
+def test_the_state_of_a_fold_carries_across_its_chunks(spark):
+    def state(total):
+        return F.struct(total.alias("total"), (total % 7 == 0).alias("is_multiple"))
+
+    def at_multiples_of_seven(values):
+        start = state(F.lit(0).cast("bigint"))
+        return arrays.indexes_by_state(values, start, lambda seen, value: state(seen["total"] + value), "is_multiple")
+
+    assert apply(spark, at_multiples_of_seven, [[], [1] * 10_000]) == [[], list(range(6, 10_000, 7))]

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCAN_CHUNK = 128
+_FOLD_CHUNK = 4096
 
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -52,29 +52,33 @@ def split_at(values: Column, starts: Column) -> Column:
     return with_value(starts, pieces)
 
 
-def running_states(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The state after each element of a left fold.
+def indexes_by_state(values: Column, initial: Column, step: Callable[[Column, Column], Column], flag: str) -> Column:
+    """The indexes of the elements after which the state of a left fold has its field ``flag`` set.
 
-    Appending to an array copies it, so the fold goes chunk by chunk to avoid quadratic work.
+    A fold copies what it has gathered at every step. To keep that cheap for a long array, each
+    outcome is a single character, and they are gathered chunk by chunk.
     """
 
-    def last(array: Column) -> Column:
-        return F.element_at(array, -1)
+    def progress(state: Column, marks: Column) -> Column:
+        return F.struct(state.alias("state"), marks.alias("marks"))
 
-    def add_state(states: Column, value: Column) -> Column:
-        return F.array_append(states, step(last(states), value))
+    def add_value(so_far: Column, value: Column) -> Column:
+        def marked(state: Column) -> Column:
+            return progress(state, F.concat(so_far["marks"], F.when(state[flag], "y").otherwise("n")))
 
-    def add_chunk(done: Column, chunk: Column) -> Column:
-        states = F.aggregate(chunk["values"], F.array(last(last(done))), add_state)
-        return F.array_append(done, F.slice(states, 2, _SCAN_CHUNK))
+        return with_value(step(so_far["state"], value), marked)
 
-    def without_initial(done: Column) -> Column:
-        return F.flatten(F.slice(done, 2, F.size(done)))
+    def add_chunk(so_far: Column, chunk: Column) -> Column:
+        def appended(end: Column) -> Column:
+            return progress(end["state"], F.concat(so_far["marks"], end["marks"]))
 
-    chunks = with_value(values, lambda known: split_at(known, indexes(known, _SCAN_CHUNK)))
-    return F.aggregate(chunks, F.array(F.array(initial)), add_chunk, without_initial)
+        return F.aggregate(chunk["values"], progress(so_far["state"], F.lit("")), add_value, appended)
+
+    chunks = with_value(values, lambda known: split_at(known, indexes(known, _FOLD_CHUNK)))
+    marks = F.aggregate(chunks, progress(initial, F.lit("")), add_chunk)["marks"]
+    return indexes_where(F.transform(F.split(marks, ""), lambda mark: mark == "y"))
 
 
 def running_sums(values: Column) -> Column:
-    """The sum of an array of whole numbers up to each of its elements."""
-    return running_states(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+    """The sum of a short array of whole numbers up to each of its elements."""
+    return F.transform(values, lambda _, index: array_sum(F.slice(values, 1, index + 1)))

@@ -8,7 +8,7 @@ line and repaired in parallel, and only the runs of other lines have to be read
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.arrays import indexes, indexes_where, running_states, split_at, with_value
+from velotally.functions.arrays import indexes, indexes_by_state, indexes_where, split_at, with_value
 from velotally.functions.csv_text import count_commas, count_separators, has_open_quote, is_whole_record, strip_blanks
 from velotally.sources.lines import BLOCK_LINES, carried_columns, cut_blocks
 from velotally.sources.schemas import COUNT_HEADERS
@@ -107,5 +107,4 @@ def _record_starts(lines: Column, width: int) -> Column:
         return F.when(~line["is_blank"] & must_restart, restarted).otherwise(extended)
 
     after_whole_record = state(F.lit(width - 1), F.lit(False), is_start=False)
-    states = running_states(F.transform(lines, measure), after_whole_record, take)
-    return indexes_where(states["is_start"])
+    return indexes_by_state(F.transform(lines, measure), after_whole_record, take, "is_start")
