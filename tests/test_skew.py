@@ -49,6 +49,16 @@ def test_no_task_gets_all_rows_of_a_hot_key(skewed, lookup):
     assert max(size for (size,) in rows_of(sizes, "count")) < N_ROWS / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("spread_by", [(), ["id"]])
+def test_a_large_lookup_is_joined_in_one_pass_whatever_the_type_of_its_key(skewed, lookup, spread_by, capsys):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    joined = join_lookup(skewed, narrow, ["key"], spread_by=spread_by)
+    joined.explain()
+    assert capsys.readouterr().out.count(f"Range (0, {N_ROWS}, step=1") == 1
+    assert rows_of(joined) == rows_of(join_null_safe(skewed, narrow, ["key"], "left"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_standings_equal_a_sort_of_the_whole_group(skewed):
     rows = skewed.select(F.nullif(F.col("id") % 2, F.lit(0)).alias("group"), (F.col("key") % 500 - 99.5).alias("value"))

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotally.storage.scratch import materialize
@@ -11,6 +11,7 @@ from velotally.storage.scratch import materialize
 # A key is hot if it holds more than one row in this many, so there are fewer hot keys than this.
 MAX_HOT_KEYS = 10_000
 
+_MIN_ROWS_PER_SALT = 100
 _ROW_OVERHEAD_BYTES = 16
 # Spark holds compressed file sizes against its broadcast threshold; measured rows are uncompressed.
 _COMPRESSION_ALLOWANCE = 4
@@ -32,26 +33,51 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.select(size).first()[0] or 0) <= _COMPRESSION_ALLOWANCE * _broadcast_threshold(rows.sparkSession)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join unaggregated rows to a stored table with one row per key. Null matches null.
 
-    A lookup that measures small is broadcast. Otherwise only its entries for the hot keys are:
-    the rows of those keys stay where they lie, and the evenly spread rest is shuffled.
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    A lookup that measures small is broadcast. Otherwise both sides are shuffled once. The rows of a
+    hot key are salted by the task that read them, or by the columns ``spread_by``, and only the
+    lookup's entries for those keys are repeated. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    hot_entries = F.broadcast(join_null_safe(lookup, hot_keys, keys, "semi"))
-    hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "semi"), hot_entries, keys, how)
-    rest = join_null_safe(join_null_safe(rows, hot_keys, keys, "anti"), lookup.hint("merge"), keys, how)
-    return hot.unionByName(rest)
+    hot_keys = _hot_keys(rows, keys)
+    n_readers = hot_keys.select(F.max("_n_salts")).first()[0]
+    if not n_readers:
+        return join_null_safe(rows, lookup.hint("merge"), keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        key = F.struct(*keys).try_cast(rows.select(*keys).schema.toNullable())
+        return (
+            side.withColumns({"_key": key, "_hash": F.xxhash64(key)})
+            .join(F.broadcast(hot_keys), "_hash", "left")
+            .withColumn("_salt", salt)
+            .withColumn("_hash", F.xxhash64("_hash", F.col("_salt").cast("bigint")))
+            .drop("_n_salts", "_salt")
+        )
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by) if spread_by else F.spark_partition_id(), n_salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(*keys)
+    # Shuffled rows are far larger than stored ones, so the join gets more tasks than the scan had.
+    n_tasks = max(2 * n_readers, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    route = ["_hash", "_key"]
+    return spread.repartition(n_tasks, *route).join(repeated.hint("merge"), route, how).drop(*route)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    total = sizes.select(F.sum("_size")).scalar()
-    return materialize(sizes.where(F.col("_size") > total / MAX_HOT_KEYS).drop("_size"), "hot_keys")
+    """The ``_hash`` of each hot key and its number of salts, which are two numbers however long the key is."""
+    sizes = (
+        rows.select(F.xxhash64(F.struct(*keys)).alias("_hash"), F.spark_partition_id().alias("reader"))
+        .groupBy("_hash")
+        .agg(F.count("*").alias("size"), (F.max("reader") + 1).alias("n_readers"))
+    )
+    rows_per_salt = F.greatest(sizes.select(F.sum("size")).scalar() / MAX_HOT_KEYS, F.lit(_MIN_ROWS_PER_SALT))
+    n_salts = F.least(F.ceil(F.col("size") / rows_per_salt), "n_readers").alias("_n_salts")
+    return materialize(sizes.select("_hash", n_salts).where(F.col("_n_salts") > 1), "hot_keys")
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
