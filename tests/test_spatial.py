@@ -133,6 +133,30 @@ def test_a_noisy_route_is_matched_to_its_true_streets(spark, streets, section_se
     ]
 
 
+def test_sections_never_change_the_match_even_where_roads_tie_or_do_not_connect(spark):
+    south, north = [(0, 0), (2000, 0)], [(0, 20), (2000, 20)]
+    roads = links_of(spark, [link(1, 1, 2, south), link(2, 3, 4, north), link(3, 3, 4, north)])
+    drawn = [(2 * number, 9 if number <= 500 else 11) for number in range(1001)]
+    routes = parse_routes(table(spark, "cycle_routes", [route(1, drawn)]))
+
+    whole, *cut = (rows_of(match_routes(routes, roads, size)) for size in (100_000, 500, 7))
+
+    assert [(link_id and min(link_id, 2)) for _, _, _, link_id, *_ in whole] == [1, None, 2]
+    assert cut == [[pytest.approx(row) for row in whole]] * 2
+
+
+@pytest.mark.parametrize("far", [1e6, 1e12, 1e150])
+def test_a_link_with_a_stray_vertex_is_still_found(spark, far):
+    links = links_of(spark, [link(1, 1, 2, [(500, 0), (500, far)]), link(2, 3, 4, [(0, 0), (100, 0)])])
+    points = frame(spark, name=["beside far", "beside near", "nowhere"], x=[530.0, 50.0, 900.0], y=[9e5, 10.0, 9e5])
+    zones = ZoneMap(table(spark, "monitoring_zones", [zone(1, "North", [(0, 8e5), (900, 8e5), (900, 8.01e5), (0, 8.01e5)])]))
+
+    nearest = rows_of(with_nearest_link(points, ["name"], links), "name", "link_id", "distance_m")
+
+    assert nearest == [("beside far", 1, pytest.approx(30)), ("beside near", 2, 10), ("nowhere", None, None)]
+    assert rows_of(zones.zones_of_lines(link_segments(links), "link_id")) == [(1, "North")]
+
+
 def test_a_short_cut_across_streets_is_off_the_road(spark, streets):
     drawn = [(0, 2), (200, 2), (250, 50), (250, 350), (300, 398), (500, 398)]
     routes = parse_routes(table(spark, "cycle_routes", [route(1, drawn, [(5000, 0)], [(5000, 0), (5030, 40)])]))

@@ -1,17 +1,28 @@
 """The square grid that turns "near each other" into an equi-join.
 
 A point lies in one cell. A segment is copied to just the cells along it, so its copies grow with
-its length and not with the area of its bounding box.
+its length and not with the area of its bounding box. A very long segment, such as one with a stray
+vertex, is laid on a coarser grid first, and reaches only those cells in which something lies.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.geometry import TOLERANCE_M, clamp_fraction, distance_to_segment, ends_of, point_along
+from velotally.functions.geometry import (
+    TOLERANCE_M,
+    clamp_fraction,
+    distance_to_segment,
+    ends_of,
+    point_along,
+    segment_length,
+)
 
 CELL = ("cell_x", "cell_y")
 
 _CELLS_PER_RADIUS = 4
+# A segment spans at most this many cells of its grid, and each coarser grid's cells are this many times as wide.
+_MAX_SPAN = 256
+_COARSEST_LEVEL = 127
 
 
 def cell_of(coordinate: Column, size: float) -> Column:
@@ -49,6 +60,23 @@ def spanned_cells(spans: DataFrame) -> DataFrame:
     return spans.withColumn("cell_x", F.explode(F.sequence(*bounds))).drop(*bounds)
 
 
+def segment_cells(segments: DataFrame, others: DataFrame, size: float, margin: float = 0.0) -> DataFrame:
+    """One row per ``segment`` and cell within ``margin`` of it; of a long one, only in cells that ``others`` have."""
+    span = segment_length(F.col("segment")) / size
+    level = F.when(span > _MAX_SPAN, F.ceil(F.log(float(_MAX_SPAN), span)) - 1).otherwise(0)
+    level = F.least(level, F.lit(_COARSEST_LEVEL))
+    cells = spanned_cells(segment_rows(segments.where(level == 0), size, margin))
+    centres = {axis: (F.col(f"cell_{axis}") + 0.5) * size for axis in "xy"}
+    occupied = others.select(*CELL).distinct().withColumns(centres).withColumn("fine", F.struct(*CELL, "x", "y"))
+    is_near = distance_to_segment(F.col("fine.x"), F.col("fine.y"), F.col("segment")) <= size + margin
+    for coarseness in segments.where(level > 0).select(F.collect_set(level)).first()[0]:
+        coarse_size = size * _MAX_SPAN**coarseness
+        coarse = spanned_cells(segment_rows(segments.where(level == coarseness), coarse_size, size + margin))
+        reached = join_on_cell(point_cells(occupied, coarse_size).drop("x", "y"), coarse, is_near, "inner")
+        cells = cells.unionByName(reached.select(*segments.columns, *(f"fine.{name}" for name in CELL)))
+    return cells
+
+
 def join_on_cell(left: DataFrame, right: DataFrame, condition: Column, how: str) -> DataFrame:
     """Join the rows that share a cell and meet ``condition``.
 
@@ -65,5 +93,6 @@ def near_segments(points: DataFrame, segments: DataFrame, radius: float, how: st
     """Each point with every ``segment`` within ``radius`` of it, and their ``distance_m``."""
     size = max(_CELLS_PER_RADIUS * radius, 1.0)
     distance = distance_to_segment(F.col("x"), F.col("y"), F.col("segment"))
-    nearby = spanned_cells(segment_rows(segments, size, radius))
-    return join_on_cell(point_cells(points, size), nearby, distance <= radius, how).withColumn("distance_m", distance)
+    placed = point_cells(points, size)
+    nearby = segment_cells(segments, placed, size, radius)
+    return join_on_cell(placed, nearby, distance <= radius, how).withColumn("distance_m", distance)

@@ -3,19 +3,21 @@
 The nearest link is a poor guide at every junction, where a side street is just as near. So routes
 are cut into short pieces, a grid join finds the links beside each piece, and the cheapest
 connected way through those candidates is chosen (the Viterbi algorithm). A long line is matched in
-sections, in parallel. Each section looks some way into its neighbours, so that they agree where
-they meet.
+sections, in parallel. Each section offers its cheapest way between every road it could start on and
+every road it could end on, and the cheapest chain of those offers is exactly the line's cheapest way.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter, itemgetter
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DecimalType
 
 from velotally.functions.geometry import point_along, segment_length, sine_between
 from velotally.session import ship_with_tasks
@@ -23,13 +25,13 @@ from velotally.sources.routes import route_segments
 from velotally.sources.schemas import REAL, WHOLE, struct_of
 from velotally.spatial.grid import near_segments
 from velotally.spatial.roads import link_segments
+from velotally.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 PIECE_M = 20.0
 SEARCH_RADIUS_M = 35.0
 SECTION_SEGMENTS = 500
-_OVERLAP_SEGMENTS = 25
 
 # Costs are areas between route and road. A piece off the road costs as much as one this far from it.
 _OFF_ROAD_OFFSET_M = 25.0
@@ -38,12 +40,17 @@ _CROSSING_OFFSET_M = 40.0
 # Paid on each change of road, so that the few metres around a junction do not make a stretch.
 _JOIN_OR_LEAVE_COST = 300.0
 _NEXT_LINK_COST = 100.0
+# Costs are summed as whole numbers, whose low bits are a hash of the step. Ways thus never tie, and the same way
+# wins however the sum is split into sections.
+_UNITS_PER_SQUARE_METRE = 1000
+_TIE_BITS = 64
 
 _LINE = ("route_id", "line_no")
-_RUN = struct_of(
-    **dict.fromkeys((*_LINE, "section", "run_no", "link_id", "from_node", "to_node"), WHOLE), length_m=REAL, area=REAL
-)
-_ARROW_RUN = to_arrow_schema(_RUN)
+_OFFER_ID = struct_of(**dict.fromkeys((*_LINE, "section", "offer_no"), WHOLE))
+_ROAD = struct_of(link_id=WHOLE, from_node=WHOLE, to_node=WHOLE)
+_RUN = struct_of(_ROAD, length_m=REAL, area=REAL)
+_OFFER = struct_of(_OFFER_ID, entry=_ROAD, exit=_ROAD, cost=DecimalType(38), runs=ArrayType(_RUN))
+_ARROW_OFFER = to_arrow_schema(_OFFER)
 
 
 def match_routes(routes: DataFrame, links: DataFrame, section_segments: int = SECTION_SEGMENTS) -> DataFrame:
@@ -51,22 +58,22 @@ def match_routes(routes: DataFrame, links: DataFrame, section_segments: int = SE
 
     A stretch follows one link from ``from_node`` to ``to_node``, or is off the road and has no link.
     Consecutive road stretches share a junction, and a line's stretches add up to its length.
-    ``line_no`` and ``step_no`` count from 1.
+    ``line_no`` and ``step_no`` count from 1. ``section_segments`` cannot change the result.
     """
-    first, last = F.greatest(F.col("segment_no") - _OVERLAP_SEGMENTS, F.lit(0)), F.col("segment_no") + _OVERLAP_SEGMENTS
-    sections_in_reach = F.sequence(F.floor(first / section_segments), F.floor(last / section_segments))
     askew = F.pow(sine_between(F.col("drawn"), F.col("segment")), 2)
-    runs = (
+    offers = (
         near_segments(_pieces(routes), link_segments(links, "start_node", "end_node"), SEARCH_RADIUS_M, "left")
         .withColumn("misfit_m", F.col("distance_m") + _CROSSING_OFFSET_M * F.coalesce(askew, F.lit(1.0)))
         .groupBy(*_LINE, "segment_no", "piece_no", "piece_m", "link_id", "start_node", "end_node")
         .agg(F.min("distance_m").alias("offset_m"), F.min("misfit_m").alias("misfit_m"))
-        .withColumn("section", F.explode(sections_in_reach))
-        .withColumn("is_own", F.floor(F.col("segment_no") / section_segments) == F.col("section"))
+        .withColumn("section", F.floor(F.col("segment_no") / section_segments))
         .groupBy(*_LINE, "section")
-        .applyInArrow(_match_section, _RUN)
+        .applyInArrow(_section_offers, _OFFER)
     )
-    return _stretches(runs)
+    offers = materialize(offers, "section_offers")
+    chosen = offers.drop("runs").groupBy(*_LINE).applyInArrow(_chain_offers, _OFFER_ID)
+    runs = offers.join(chosen, _OFFER_ID.names, "semi").select("*", F.posexplode("runs").alias("run_no", "run"))
+    return _stretches(runs.select(*_LINE, "section", "run_no", "run.*"))
 
 
 def _pieces(routes: DataFrame) -> DataFrame:
@@ -111,57 +118,103 @@ def _stretches(runs: DataFrame) -> DataFrame:
     )
 
 
+class _Step(NamedTuple):
+    """A way to ride one piece or one section. A road is a link, the node it is entered at and the node it leads to."""
+
+    entry: tuple
+    exit: tuple
+    cost: int
+    detail: Any
+
+
 class _Way(NamedTuple):
-    """The cheapest way found to ride up to a piece and be on ``road``: a link, its entry and its exit."""
+    """The cheapest chain of steps that ends with ``step``."""
 
-    cost: float
-    road: tuple
-    piece: dict
+    cost: int
+    step: _Step
     previous: Self | None
 
+    def steps(self) -> list[_Step]:
+        """The chain in riding order."""
+        steps, way = [], self
+        while way:
+            steps.append(way.step)
+            way = way.previous
+        return steps[::-1]
+
 
 _OFF_ROAD = (None, None, None)
 
 
-def _match_section(key: tuple, candidates: pa.Table) -> pa.Table:
-    """The runs of the section's own pieces on one road each, along the cheapest way."""
+def _section_offers(key: tuple, candidates: pa.Table) -> pa.Table:
+    """The cost and the runs of the section's cheapest way between each two roads. A line may start on any road."""
+    *_, section = place = [part.as_py() for part in key]
     rows = sorted(candidates.to_pylist(), key=itemgetter("segment_no", "piece_no", "link_id"))
-    ways: dict[tuple, _Way] = {}
-    for _, beside_piece in groupby(rows, itemgetter("segment_no", "piece_no")):
-        ways = _extend(ways, list(beside_piece))
-    chosen, way = [], min(ways.values(), key=attrgetter("cost"))
-    while way:
-        if way.piece["is_own"]:
-            chosen.append((way.road, way.piece["piece_m"], way.piece["piece_m"] * way.piece["offset_m"]))
-        way = way.previous
-    runs = []
-    for run_no, (road, pieces) in enumerate(groupby(reversed(chosen), itemgetter(0))):
-        _, lengths, areas = zip(*pieces)
-        runs.append((*(part.as_py() for part in key), run_no, *road, sum(lengths), sum(areas)))
-    return pa.Table.from_pylist([dict(zip(_ARROW_RUN.names, run)) for run in runs], _ARROW_RUN)
-
-
-def _extend(ways: dict[tuple, _Way], beside_piece: list[dict]) -> dict[tuple, _Way]:
-    """The cheapest way onto each road beside the next piece, in either direction, and off the roads."""
+    first, *rest = (_piece_steps(list(beside)) for _, beside in groupby(rows, itemgetter("segment_no", "piece_no")))
+    offers = []
+    for start in [[step] for step in first] if section else [first]:
+        for way in _cheapest_ways([start, *rest]):
+            steps = way.steps()
+            runs = [
+                (*road, *map(sum, zip(*(step.detail for step in on_road))))
+                for road, on_road in groupby(steps, attrgetter("entry"))
+            ]
+            offers.append((*place, len(offers), steps[0].entry, way.step.exit, way.cost, runs))
+    return pa.Table.from_pylist([dict(zip(_ARROW_OFFER.names, offer)) for offer in offers], _ARROW_OFFER)
+
+
+def _chain_offers(offers: pa.Table) -> pa.Table:
+    """The offer of each section that the line's cheapest way takes."""
+
+    def step(offer: dict) -> _Step:
+        return _Step(tuple(offer["entry"].values()), tuple(offer["exit"].values()), int(offer["cost"]), offer)
+
+    sections = groupby(offers.sort_by("section").to_pylist(), itemgetter("section"))
+    best = min(_cheapest_ways(list(map(step, own)) for _, own in sections), key=attrgetter("cost"))
+    return pa.Table.from_pylist([step.detail for step in best.steps()], offers.select(_OFFER_ID.names).schema)
+
+
+def _piece_steps(beside_piece: list[dict]) -> list[_Step]:
+    """Riding a piece off the roads, and along each road beside it in either direction, with its length and area."""
     choices = {_OFF_ROAD: beside_piece[0] | {"offset_m": 0.0, "misfit_m": _OFF_ROAD_OFFSET_M}}
     for piece in beside_piece:
         if piece["link_id"] is not None:
             choices[piece["link_id"], piece["start_node"], piece["end_node"]] = piece
             choices[piece["link_id"], piece["end_node"], piece["start_node"]] = piece
-    extended = {}
-    for road, piece in choices.items():
-        cost, previous = min(_arrivals(ways, road), key=itemgetter(0), default=(0.0, None))
-        extended[road] = _Way(cost + piece["piece_m"] * piece["misfit_m"], road, piece, previous)
-    return extended
+
+    def step(road: tuple, piece: dict) -> _Step:
+        tie = hashlib.blake2b(repr((piece["segment_no"], piece["piece_no"], road)).encode(), digest_size=5).digest()
+        cost = _units(piece["piece_m"] * piece["misfit_m"]) + int.from_bytes(tie)
+        return _Step(road, road, cost, (piece["piece_m"], piece["piece_m"] * piece["offset_m"]))
+
+    return [step(road, piece) for road, piece in choices.items()]
 
 
-def _arrivals(ways: dict[tuple, _Way], road: tuple) -> Iterator[tuple[float, _Way]]:
+def _cheapest_ways(layers: Iterable[list[_Step]]) -> list[_Way]:
+    """Take one step of each layer: the cheapest way for each road that the last step can end on."""
+    ways: list[_Way] | None = None
+    for steps in layers:
+        best: dict[tuple, _Way] = {}
+        for step in steps:
+            for cost, previous in [(0, None)] if ways is None else _arrivals(ways, step.entry):
+                if step.exit not in best or cost + step.cost < best[step.exit].cost:
+                    best[step.exit] = _Way(cost + step.cost, step, previous)
+        ways = list(best.values())
+    return ways
+
+
+def _arrivals(ways: list[_Way], road: tuple) -> Iterator[tuple[int, _Way]]:
     """The ways that can go on along a road, each with its cost once it has got there."""
     link, entry_node, _ = road
-    for (old_link, _, exit_node), way in ways.items():
-        if way.road == road:
+    for way in ways:
+        old_link, _, exit_node = way.step.exit
+        if way.step.exit == road:
             yield way.cost, way
         elif link is None or old_link is None:
-            yield way.cost + _JOIN_OR_LEAVE_COST, way
+            yield way.cost + _units(_JOIN_OR_LEAVE_COST), way
         elif exit_node == entry_node and old_link != link:
-            yield way.cost + _NEXT_LINK_COST, way
+            yield way.cost + _units(_NEXT_LINK_COST), way
+
+
+def _units(area: float) -> int:
+    return round(area * _UNITS_PER_SQUARE_METRE) << _TIE_BITS

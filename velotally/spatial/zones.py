@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.geometry import is_fully_drawn, is_inside, segments_meet, segments_of
-from velotally.spatial.grid import cell_of, join_on_cell, point_cells, segment_rows, spanned_cells
+from velotally.spatial.grid import cell_of, join_on_cell, point_cells, segment_cells, segment_rows, spanned_cells
 
 _MIN_CELL_M = 100.0
 _CELLS_ACROSS_TYPICAL_ZONE = 16
@@ -57,7 +57,7 @@ class ZoneMap:
         starts_in_row = cell_of(segment["y1"], self._size) == F.col("cell_y")
         starts_inside = starts_in_row & is_inside(segment["x1"], segment["y1"], F.col("row_edges"))
         meets_edge = F.exists("cell_edges", lambda edge: segments_meet(segment, edge))
-        cells = spanned_cells(segment_rows(segments, self._size))
+        cells = segment_cells(segments, self._cells, self._size)
         covering = join_on_cell(cells, self._cells, starts_inside | meets_edge, "inner")
         return covering.groupBy(key).agg(F.min("zone_name").alias("zone_name"))
 
