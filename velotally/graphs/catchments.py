@@ -55,23 +55,27 @@ def site_catchments(snapped: DataFrame, links: DataFrame, block_links: int | Non
     return links.select(_either_end()).distinct().join(nearest, "node_id", "left")
 
 
-def _spread(labels: DataFrame, blocks: DataFrame, block_links: float) -> DataFrame:
-    """Let the blocks pass labels on until none has any news."""
+def _spread(news: DataFrame, blocks: DataFrame, block_links: float) -> DataFrame:
+    """Let the blocks pass labels on until none has any news.
+
+    A pass shuffles only the blocks that have news, and stores only the labels that they found. Labels that a later
+    one beats stay until the end; they can beat nothing that it would not.
+    """
     junctions = materialize(blocks.select(_either_end(), "block").distinct(), "block_junctions")
-    block, news_from = F.col("block"), F.col("news_from")
+    block, labels = F.col("block"), news
     for n_passes in count(1):
-        known = labels.join(junctions, "node_id")
-        with_news = known.where(news_from != block).select(F.collect_set(block)).first()[0]
-        if not with_news:
-            return labels
-        is_active = block.isin(with_news)
-        per_block = blocks.where(is_active).groupBy(block).cogroup(known.where(is_active).groupBy(block))
-        old_labels = labels.withColumn("news_from", F.lit(None))
-        labels = materialize(_best_labels(old_labels.union(per_block.applyInArrow(_search, _LABEL))), "labels")
+        told = news.join(junctions, "node_id").where(F.col("news_from") != block)
+        active = materialize(told.select(block).distinct(), "active_blocks")
+        if active.isEmpty():
+            return _best_labels(labels)
+        known = labels.join(junctions.join(active, "block", "semi"), "node_id")
+        per_block = blocks.join(active, "block", "semi").groupBy(block).cogroup(known.groupBy(block))
+        news = materialize(_best_labels(per_block.applyInArrow(_search, _LABEL)), "new_labels")
         if n_passes >= _PASSES_BEFORE_MERGING and 2 * block_links <= MAX_BLOCK_LINKS:
             block_links *= 2
             blocks, junctions = (rows.withColumn("block", F.shiftright(block, 1)) for rows in (blocks, junctions))
-            labels = labels.withColumn("news_from", F.when(news_from.isNotNull(), _NO_BLOCK))
+            news = news.withColumn("news_from", F.lit(_NO_BLOCK))
+        labels = labels.withColumn("news_from", F.lit(None)).union(news)
 
 
 def _either_end(name: str = "node_id") -> Column:
