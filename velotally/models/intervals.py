@@ -57,7 +57,8 @@ class IntervalModel:
         cells = cells.withColumn("expected", F.lit(1.0))
         for name, keys in _FACTORS.items():
             schema = cells.select(*keys, F.col("expected").alias("factor")).schema
-            cells = _apply(cells, counts.sparkSession.read.schema(schema).parquet(self._warehouse.path(_folder(name))))
+            location = self._warehouse.current_copy(_folder(name))
+            cells = _apply(cells, counts.sparkSession.read.schema(schema).parquet(location))
         predictions = materialize(cells.select(*_FEATURES, F.col("expected").alias("predicted_count")), "predictions")
         return join_lookup(rows, predictions, _FEATURES).select(*counts.columns, "predicted_count")
 

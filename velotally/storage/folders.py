@@ -11,8 +11,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # Whatever the cluster's defaults, a write leaves that marker and replaces its folder as a whole.
 WHOLE_FOLDER_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
-# How Spark's own data files, partition folders and bookkeeping files begin.
-_SPARK_OUTPUT = re.compile(r"part-\d|\w+=|[_.]")
+# How a table's copies, and Spark's own data files, partition folders and bookkeeping files begin.
+_SPARK_OUTPUT = re.compile(r"(?:part|copy)-\d|\w+=|[_.]")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,6 +27,12 @@ def written_at(spark: SparkSession, folder: str) -> int:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else 0
 
 
+def current_and_spare(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """A table's two subfolders: the one that was written last, and the one that its next version may replace."""
+    spare, current = sorted((f"{folder}/copy-{number}" for number in (1, 2)), key=lambda copy: written_at(spark, copy))
+    return current, spare
+
+
 def written_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has finished writing."""
     file_system, pattern = resolve(spark, f"{folder}/*/{SUCCESS_MARKER}")

@@ -43,6 +43,10 @@ class Warehouse:
         """The path of a subfolder."""
         return f"{self.root}/{folder}"
 
+    def current_copy(self, folder: str) -> str:
+        """Where the table that was last stored under a subfolder lies."""
+        return folders.current_and_spare(self.spark, self.path(folder))[0]
+
     def full_name(self, name: str) -> str:
         """The name by which SQL finds a table or view."""
         return f"{self.database}.{name}"
@@ -70,8 +74,11 @@ class Warehouse:
     def store(
         self, name: str, rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Rebuild a Parquet table in full, under ``tables/NAME`` unless ``folder`` is given."""
-        location = self._replaceable(folder or f"tables/{name}")
+        """Rebuild a Parquet table in full, under ``tables/NAME`` unless ``folder`` is given.
+
+        The new copy is written beside the current one, which stays readable until the catalog switches over.
+        """
+        _, location = folders.current_and_spare(self.spark, self._replaceable(folder or f"tables/{name}"))
         writer = rows.write.options(**folders.WHOLE_FOLDER_OPTIONS)
         writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
         logger.info("Stored %s in %s.", self.full_name(name), location)
