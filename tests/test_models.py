@@ -15,7 +15,7 @@ from tests.support.building import count, frame, rows_of, site, table, write_tab
 from tests.support.comparing import expected_table, run_sql
 from velotally.dataset import Dataset
 from velotally.jobs import estimates
-from velotally.models import additive, bootstrap, clusters, link_flows, panel
+from velotally.models import additive, bootstrap, clusters, forecast, link_flows, panel
 from velotally.plans.estimates import queries
 from velotally.plans.patterns.queries import approx_count_quantiles
 from velotally.plans.quality.queries import approx_survey_coverage
@@ -103,7 +103,7 @@ def test_the_panel_is_exact_along_a_weak_chain_and_never_links_separate_groups(s
     assert {row[:2]: row[2] for row in fitted} == pytest.approx(expected | {("D", 2020): 7}, rel=1e-8)
 
 
-@pytest.mark.parametrize("block_sites", [100, 2000])
+@pytest.mark.parametrize("block_sites", [2, 100, 2000])
 def test_bootstrap_intervals_lie_at_the_right_points_of_a_much_longer_run(spark, monkeypatch, block_sites):
     monkeypatch.setattr(bootstrap, "BLOCK_SITES", block_sites)
     generator = np.random.default_rng(0)
@@ -156,6 +156,14 @@ def test_each_distinct_profile_gets_a_cluster_if_there_are_at_most_three(spark,
     assert found["distance"].max() < 1e-12
 
 
+def test_clusters_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    shares = [0.1, 0.11, 0.12, 0.13, 0.14, 0.15, 0.16, 0.5, 0.9]
+    profiles = frame(spark, site_id=range(9), profile=[[share] * 16 for share in shares], peak_share=shares)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        clusters.cluster_profiles(profiles)
+
+
 def test_clusters_of_the_sample_are_settled_and_tighter_than_equal_thirds(spark, data_root):
     folder = str(data_root / "sf0.01")
     facts = expected_table(folder, "strategic_count_facts").to_pandas().query("day_type == 'Weekday'")
@@ -189,7 +197,7 @@ def test_forecasts_see_nothing_of_their_year_and_cope_with_odd_histories(spark,
     future = [count("steady", 2024, 1), count("once", 2025, 9999), count("new", 2024, 7)]
 
     def forecasts_after_adding(rows: list[dict]) -> dict:
-        data = write_tables(spark, tmp_path, strategic_counts=rows)
+        data = write_tables(spark, tmp_path, strategic_counts=rows, site_register=[site("steady")])
         return dict(rows_of(estimates.forecast_flows(data, warehouse, 2024), "site_id", "forecast_flow"))
 
     blind = forecasts_after_adding(history)
@@ -199,6 +207,30 @@ def test_forecasts_see_nothing_of_their_year_and_cope_with_odd_histories(spark,
     assert blind["steady"] == pytest.approx(1000 * 1.1**6, rel=0.01)
 
 
+def test_a_site_without_history_grows_like_the_others_of_its_stratum(spark):
+    flows = {(f"up {number}", year): 100 * 1.2 ** (year - 2018) for number in range(9) for year in range(2018, 2024)}
+    flows |= {(f"flat {number}", year): 100 for number in range(9) for year in range(2018, 2024)}
+    flows |= {("up new", 2023): 100, ("flat new", 2023): 100}
+    names = sorted({name for name, _ in flows})
+    areas = [name.split()[0] for name in names]
+    dimension = frame(spark, site_id=names, functional_area=areas, road_type=["A Road"] * len(names))
+
+    projected = dict(rows_of(forecast.project_flows(site_years_of(spark, flows), dimension, 2024)))
+
+    assert 100 < projected["flat new"] < 107 and 112 < projected["up new"] < 120
+
+
+def test_counted_links_keep_their_observed_flow_and_ignore_waves_after_the_year(spark):
+    flows = {("A", 2023): 100, ("A", 2024): 150, ("B", 2023): 40, ("unregistered", 2042): 1, ("later", 2025): 9}
+    names = ["A", "B", "later"]
+    dimension = frame(spark, site_id=names, functional_area=["Central"] * 3, road_type=["A Road"] * 3)
+    snapped = frame(spark, site_id=names, link_id=[1, 2, 3])
+
+    counted = link_flows.counted_link_flows(site_years_of(spark, flows), snapped, dimension, 2024)
+
+    assert rows_of(counted) == [(1, 1, 150, 150, 2024), (2, 1, pytest.approx(60, rel=0.001), 40, 2023)]
+
+
 def test_interval_predictions_beat_the_mean_of_each_mode_on_the_held_out_year(spark, data_root):
     folder = str(data_root / "sf0.01")
     training = run_sql(folder, "FROM strategic_counts WHERE try_cast(wave[:4] AS INT) < 2024").to_pandas()
@@ -226,10 +258,11 @@ def test_the_stored_interval_model_scores_every_row_of_a_later_wave(spark, tmp_p
     assert len(scored) == len(later) and all(0 <= predicted < 200 for _, predicted in scored)
 
 
-def test_link_estimates_beat_the_overall_mean_on_held_out_links(spark, data_root):
+def test_link_estimates_beat_the_overall_and_the_stratum_means_on_held_out_links(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     links = data.links()
-    counted = link_flows.counted_link_flows(data.site_years(STRATEGIC), snap_sites(data.dimension(), links))
+    snapped = snap_sites(data.dimension(), links)
+    counted = link_flows.counted_link_flows(data.site_years(STRATEGIC), snapped, data.dimension(), 2024)
     counted = materialize(counted, "counted")
     is_held_out = F.pmod(F.xxhash64("link_id"), 4) == 0
 
@@ -243,3 +276,7 @@ def test_link_estimates_beat_the_overall_mean_on_held_out_links(spark, data_root
     assert (kept["flow"] == kept["counted_flow"]).all()
     plain_error = (tested["counted_flow"] - kept["flow"].mean()).abs().mean()
     assert (tested["counted_flow"] - tested["flow"]).abs().mean() < 0.85 * plain_error
+    stratum = result["functional_area"].fillna("") + result["road_type"]
+    stratum_means = stratum.map(kept["flow"].groupby(stratum).mean()).fillna(kept["flow"].mean())
+    stratum_error = (tested["counted_flow"] - stratum_means).abs().mean()
+    assert (tested["counted_flow"] - tested["flow"]).abs().mean() < stratum_error

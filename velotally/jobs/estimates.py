@@ -23,7 +23,8 @@ def forecast_flows(data: Dataset, warehouse: Warehouse, year: int) -> DataFrame:
     simply repeating each site's last flow.
     """
     full_days = full_day_flows(data.staged(STRATEGIC))
-    forecasts = warehouse.store("site_forecasts", forecast.forecast_flows(data.site_years(STRATEGIC), full_days, year))
+    forecasts = forecast.forecast_flows(data.site_years(STRATEGIC), full_days, data.dimension(), year)
+    forecasts = warehouse.store("site_forecasts", forecasts)
     errors = warehouse.report("forecast_errors", forecast.forecast_errors(forecasts)).first()
     logger.info("Mean error over %d sites: %s for the forecast, %s for the last flow.", *errors)
     return forecasts

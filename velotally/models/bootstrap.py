@@ -14,6 +14,8 @@ ship_with_tasks(__name__)
 
 BLOCK_SITES = 2_000
 
+_SHARES = "functional_area string, block bigint, n_draws array<bigint>"
+
 
 def growth_interval(
     site_years: DataFrame,
@@ -27,8 +29,8 @@ def growth_interval(
 
     It uses the sites counted in both years that had traffic in the first. An area of more than
     ``BLOCK_SITES`` is dealt at random into blocks, which are resampled in parallel and summed.
-    Blocks that large are all alike, so keeping their sizes fixed narrows the interval by under
-    a thousandth. Draws are seeded by area and block, so a rerun gives the same interval.
+    How many of a resample's draws fall in each block is multinomial, which makes this exactly a
+    draw from the whole area. Draws are seeded by area and block, so a rerun gives the same interval.
     """
     years = {"base_flow": base_year, "final_flow": final_year}
     pairs = materialize(
@@ -47,14 +49,13 @@ def growth_interval(
     )
     tail = round(n_resamples * (1 - confidence) / 2)
     ratios = F.sort_array(F.collect_list("ratio"))
+    block = F.pmod(F.xxhash64("site_id"), F.ceil(F.col("n_sites") / BLOCK_SITES))
+    blocks = pairs.join(areas, "functional_area").withColumn("block", block).groupBy("functional_area", "block")
+    shares = blocks.count().groupBy("functional_area")
+    shares = shares.applyInPandas(lambda sizes: _share_draws(sizes, n_resamples), _SHARES)
     return (
-        pairs.join(areas, "functional_area")
-        .withColumn("block", F.pmod(F.xxhash64("site_id"), F.ceil(F.col("n_sites") / BLOCK_SITES)))
-        .groupBy("functional_area", "block")
-        .applyInPandas(
-            lambda block: _resample_block(block, n_resamples),
-            "functional_area string, resample bigint, base_flow double, final_flow double",
-        )
+        blocks.cogroup(materialize(shares, "block_draws").groupBy("functional_area", "block"))
+        .applyInPandas(_resample_block, "functional_area string, resample bigint, base_flow double, final_flow double")
         .groupBy("functional_area", "resample")
         .agg(ratio.alias("ratio"))
         .groupBy("functional_area")
@@ -64,10 +65,23 @@ def growth_interval(
     )
 
 
-def _resample_block(block: pd.DataFrame, n_resamples: int) -> pd.DataFrame:
+def _share_draws(sizes: pd.DataFrame, n_resamples: int) -> pd.DataFrame:
+    """For each block of an area, how many sites every resample draws from it."""
+    sizes = sizes.sort_values("block")
+    generator = np.random.default_rng(zlib.crc32(sizes["functional_area"].iat[0].encode()))
+    n_sites = sizes["count"].sum()
+    n_draws = generator.multinomial(n_sites, sizes["count"] / n_sites, size=n_resamples)
+    return sizes.drop(columns="count").assign(n_draws=list(n_draws.T.copy()))
+
+
+def _resample_block(block: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
     sites = block.sort_values("site_id")
-    area, block_no = sites["functional_area"].iat[0], sites["block"].iat[0]
-    generator = np.random.default_rng([zlib.crc32(area.encode()), block_no])
-    drawn = generator.integers(len(sites), size=(n_resamples, len(sites)))
-    sums = {name: sites[name].to_numpy()[drawn].sum(axis=1) for name in ("base_flow", "final_flow")}
-    return pd.DataFrame({"functional_area": area, "resample": np.arange(n_resamples), **sums})
+    area, block_no, n_draws = share.iloc[0]
+    generator = np.random.default_rng([zlib.crc32(area.encode()), block_no + 1])
+    resamples = np.arange(len(n_draws))
+    drawn, drawn_for = generator.integers(len(sites), size=n_draws.sum()), np.repeat(resamples, n_draws)
+    sums = {
+        name: np.bincount(drawn_for, sites[name].to_numpy()[drawn], len(resamples))
+        for name in ("base_flow", "final_flow")
+    }
+    return pd.DataFrame({"functional_area": area, "resample": resamples, **sums})

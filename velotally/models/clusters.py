@@ -12,7 +12,7 @@ from velotally.storage.scratch import materialize
 PEAK_HOURS = (7, 8, 17, 18)
 
 _HOURS = END_HOUR - FIRST_HOUR
-_MAX_PASSES = 100
+_MAX_PASSES = 1_000
 _SETTLED_SHARE = 0.01
 
 Centres = dict[int, list[float]]
@@ -69,9 +69,9 @@ def _settle(sites: DataFrame, cluster: Column, n_clusters: int) -> tuple[Column,
         nearest = _nearest(centres)
         new_centres, moved_share = _regroup(sites, cluster, nearest)
         if not empty and moved_share <= _SETTLED_SHARE:
-            break
+            return cluster, centres
         cluster, centres = nearest, new_centres
-    return cluster, centres
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
 def _regroup(sites: DataFrame, old_cluster: Column, new_cluster: Column) -> tuple[Centres, float]:

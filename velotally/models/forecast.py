@@ -2,8 +2,8 @@
 
 On a logarithmic scale, a flow is the level that all sites share in that year plus a straight line
 of the site's own. The line trusts recent years more, and hardly trusts a year far from the site's
-median, since that is mostly a shut road or a file loaded twice. Its slope is held back, so that a
-short history does not run away.
+median, since that is mostly a shut road or a file loaded twice. Its slope is drawn towards that of
+all sites of its area and road type, so that a short history does not run away.
 """
 
 from statistics import median
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.operators.flows import with_previous_year
+from velotally.operators.joins import join_lookup
+from velotally.operators.sites import STRATUM, with_site_attributes
 from velotally.storage.scratch import materialize
 
 # The weight that a year keeps for each year of age.
@@ -20,11 +22,13 @@ _YEARLY_DECAY = 0.8
 _OUTLIER_SCALE = 0.6
 # Added to the weighted spread of a site's years, in years squared, before its slope is taken.
 _SLOPE_RESTRAINT = 6.0
+# The same for the slope that the sites of a stratum share.
+_STRATUM_RESTRAINT = 60.0
 # Further digits would only show the order of summation, and so differ between runs.
 _DECIMALS = 4
 
 
-def forecast_flows(site_years: DataFrame, full_days: DataFrame, year: int) -> DataFrame:
+def forecast_flows(site_years: DataFrame, full_days: DataFrame, dimension: DataFrame, year: int) -> DataFrame:
     """Per site counted before ``year``: its last flow, its actual flow in ``year`` and a forecast of that.
 
     Part days make published flows jump about, so the forecast carries ``full_day_flows`` forward
@@ -36,7 +40,7 @@ def forecast_flows(site_years: DataFrame, full_days: DataFrame, year: int) -> Da
     is_history = F.col("year") < year
     history = flows.where(is_history)
     published_share = history.select(F.try_divide(F.sum("flow"), F.sum("full_day_flow"))).first()[0] or 1.0
-    projected = project_flows(history.withColumn("flow", F.col("full_day_flow") * published_share), year)
+    projected = project_flows(history.withColumn("flow", F.col("full_day_flow") * published_share), dimension, year)
     return (
         flows.groupBy("site_id")
         .agg(
@@ -59,7 +63,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def project_flows(history: DataFrame, year: int) -> DataFrame:
+def project_flows(history: DataFrame, dimension: DataFrame, year: int) -> DataFrame:
     """The ``projected_flow`` in ``year`` of each site with a positive flow, from stored site years."""
     positive = history.where(F.col("flow") > 0)
     site = Window.partitionBy("site_id")
@@ -73,15 +77,27 @@ def project_flows(history: DataFrame, year: int) -> DataFrame:
     def spread_with_offset(value: Column) -> Column:
         return F.sum(weight) * (mean(offset * value) - mean(offset) * mean(value))
 
-    slope = spread_with_offset(level) / (spread_with_offset(offset) + _SLOPE_RESTRAINT)
-    # However old the history, the line may not leave its range by more than a factor of e.
-    projected = F.greatest(F.least(mean(level) - slope * mean(offset), F.max(level) + 1), F.min(level) - 1)
-    return (
+    lines = (
         positive.withColumns({"offset": F.col("year") - year, "level": F.log("flow") + _common_growth(positive, year)})
         .withColumn("weight", recency / F.pow(1 + surprise * surprise, 2))
         .groupBy("site_id")
-        .agg(F.round(F.exp(projected), _DECIMALS).alias("projected_flow"))
+        .agg(
+            spread_with_offset(level).alias("rise"),
+            spread_with_offset(offset).alias("run"),
+            mean(level).alias("level"),
+            mean(offset).alias("offset"),
+            F.min(level).alias("lowest"),
+            F.max(level).alias("highest"),
+        )
     )
+    lines = materialize(with_site_attributes(lines, dimension, *STRATUM), "site_lines")
+    shared_slope = F.round(F.sum("rise") / (F.sum("run") + _STRATUM_RESTRAINT), _DECIMALS)
+    strata = materialize(lines.groupBy(*STRATUM).agg(shared_slope.alias("shared_slope")), "stratum_slopes")
+    slope = (F.col("rise") + _SLOPE_RESTRAINT * F.col("shared_slope")) / (F.col("run") + _SLOPE_RESTRAINT)
+    # However old the history, the line may not leave its range by more than a factor of e.
+    projected = F.greatest(F.least(level - slope * offset, F.col("highest") + 1), F.col("lowest") - 1)
+    flow = F.round(F.exp(projected), _DECIMALS).alias("projected_flow")
+    return join_lookup(lines, strata, STRATUM).select("site_id", flow)
 
 
 def _common_growth(positive: DataFrame, target_year: int) -> Column:

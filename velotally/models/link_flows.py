@@ -30,17 +30,27 @@ _NEIGHBOURHOOD_REACH = 2
 _PRIOR_LINKS = 3.0
 
 
-def counted_link_flows(site_years: DataFrame, snapped: DataFrame) -> DataFrame:
-    """Per link with counting sites: their number, and their mean flow brought up to the latest year."""
-    history = materialize(site_years, "site_years")
-    latest_year = history.select(F.max("year")).first()[0] or 0
+def counted_link_flows(site_years: DataFrame, snapped: DataFrame, dimension: DataFrame, year: int) -> DataFrame:
+    """Per link with sites that were counted up to ``year``: their number, and their mean flow in that year.
+
+    A site that was not counted in ``year`` has its flow carried forward to it. ``observed_flow`` is the mean of the
+    sites' latest flows as they were counted, the last of them in ``observed_year``. Later waves are ignored.
+    """
+    history = materialize(site_years.where(F.col("year") <= year), "site_years")
+    observed = F.col("observed_flow")
+    in_year = F.when(F.col("observed_year") == year, observed).otherwise(F.col("projected_flow"))
     return (
-        history.select("site_id")
-        .distinct()
-        .join(project_flows(history, latest_year), "site_id", "left")
+        history.groupBy("site_id")
+        .agg(F.max("year").alias("observed_year"), F.max_by("flow", "year").alias("observed_flow"))
+        .join(project_flows(history, dimension, year), "site_id", "left")
         .join(snapped.where(F.col("link_id").isNotNull()), "site_id")
         .groupBy("link_id")
-        .agg(F.count("*").alias("n_sites"), F.avg(F.zeroifnull("projected_flow")).alias("counted_flow"))
+        .agg(
+            F.count("*").alias("n_sites"),
+            F.avg(F.greatest(in_year, F.lit(0.0))).alias("counted_flow"),
+            F.avg(observed).alias("observed_flow"),
+            F.max("observed_year").alias("observed_year"),
+        )
     )
 
 
@@ -97,6 +107,8 @@ def estimate_link_flows(described: DataFrame, counted: DataFrame) -> DataFrame:
         "length_km",
         F.zeroifnull("n_sites").alias("n_sites"),
         counted_flow.isNull().alias("is_estimated"),
+        "observed_year",
+        "observed_flow",
         flow.alias("flow"),
         (flow * F.col("length_km")).alias("weekday_cycle_km"),
     )

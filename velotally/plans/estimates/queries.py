@@ -2,40 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.functions.periods import BASE_YEAR
 from velotally.jobs import estimates
 from velotally.models import additive, bootstrap, clusters, link_flows, panel
 from velotally.operators import trends
-from velotally.plans.shared import REPORT_YEAR, open_dataset, run_job
+from velotally.plans.shared import REPORT_YEAR, run_job
 from velotally.programmes import STRATEGIC
 from velotally.spatial.overlay import snap_sites
 
 
 def site_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's long-run yearly growth."""
-    return trends.site_trends(open_dataset(spark, data_dir).site_years())
+    return trends.site_trends(Dataset(spark, data_dir).site_years())
 
 
 def growth_confidence_interval(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each area's growth from 2019 to ``year``, with a 95% resampling interval."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return bootstrap.growth_interval(data.site_years(STRATEGIC), data.dimension(), BASE_YEAR, year)
 
 
 def fill_site_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategic site's flow in every year, estimated for the years it was not counted."""
-    return panel.fill_site_years(open_dataset(spark, data_dir).site_years(STRATEGIC))
+    return panel.fill_site_years(Dataset(spark, data_dir).site_years(STRATEGIC))
 
 
 def expected_flow_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategic site's flow against what its area, road type and year lead one to expect."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return additive.expected_flows(data.site_years(STRATEGIC), data.dimension())
 
 
 def site_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategic sites in three groups by the shape of their weekday."""
-    return clusters.cluster_profiles(clusters.weekday_profiles(open_dataset(spark, data_dir).staged(STRATEGIC)))
+    return clusters.cluster_profiles(clusters.weekday_profiles(Dataset(spark, data_dir).staged(STRATEGIC)))
 
 
 def forecast_site_flow(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -48,11 +49,9 @@ def predict_interval_counts(spark: SparkSession, data_dir: str, year: int = REPO
     return run_job(estimates.train_interval_model, spark, data_dir, year=year)
 
 
-def estimate_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday flow and cycle-kilometres on every road link, counted or estimated."""
-    data = open_dataset(spark, data_dir)
-    links = data.links()
-    counted = link_flows.counted_link_flows(data.site_years(STRATEGIC), snap_sites(data.dimension(), links))
-    return link_flows.estimate_link_flows(
-        link_flows.describe_links(links, data.zones(), data.routes()), counted
-    )
+def estimate_link_flows(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Weekday flow and cycle-kilometres on every road link in ``year``, counted or estimated."""
+    data = Dataset(spark, data_dir)
+    links, dimension = data.links(), data.dimension()
+    counted = link_flows.counted_link_flows(data.site_years(STRATEGIC), snap_sites(dimension, links), dimension, year)
+    return link_flows.estimate_link_flows(link_flows.describe_links(links, data.zones(), data.routes()), counted)
