@@ -59,3 +59,10 @@ def test_counts_are_summed_before_any_shuffle_or_join(plan_of, name):
 
 def test_repeated_site_ids_are_thinned_out_before_their_shuffle(plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of("strategic_daily_flow"))
+
+
+def test_a_query_leaves_the_callers_settings_alone(spark, data_root):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    QUERIES["strategic_daily_flow"](session, str(data_root / "sf0.001"))
+    assert session.conf.getAll == settings

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.building import frame, rows_of
 from velotally.errors import OccupiedOutputError
@@ -48,6 +49,15 @@ def test_storing_again_replaces_every_partition(spark, warehouse):
     assert rows_of(warehouse.store("pairs", frame(spark, value=[3], key=["b"]), partition_by=["key"])) == [(3, "b")]
 
 
+def test_a_rebuild_that_stops_midway_leaves_the_old_table_readable(spark, warehouse):
+    for size in (1, 2, 3):
+        warehouse.store("numbers", spark.range(size))
+        with pytest.raises(Exception, match="stopped on purpose"):
+            warehouse.store("numbers", spark.range(5).where("assert_true(id < 4, 'stopped on purpose') IS NULL"))
+        assert warehouse.read("numbers").count() == size
+        assert spark.read.parquet(warehouse.current_copy("tables/numbers")).count() == size
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.range(1).write.saveAsTable(warehouse.full_name("precious"))
     with pytest.raises(OccupiedOutputError, match="managed"):
@@ -93,3 +103,15 @@ def test_upserts_deletes_and_replays_act_like_a_dictionary(spark, warehouse):
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
         assert dict(rows_of(keyed.read())) == expected
     assert rows_of(keyed.publish()) == [("b", 7), ("c", 6), (None, 5)]
+
+
+def test_an_upsert_at_the_start_of_a_cycle_touches_only_its_keys_and_a_read_only_their_years(spark, warehouse):
+    keyed = KeyedTable(warehouse, "pairs", PAIR, ["key"], cycle=2, year=F.col("key").cast("bigint"))
+    keyed.upsert(frame(spark, key=["2019", "2020"], value=[1, 2]), 1)
+
+    touched = keyed.upsert(frame(spark, key=["2020"], value=[3]), 2)
+
+    assert rows_of(touched) == [("2020", 3)]
+    for other_year in Path(urlparse(warehouse.path("tables/pairs")).path).glob("*/key_year=2019/*.parquet"):
+        other_year.write_text("damaged on purpose, so that reading it would fail")
+    assert rows_of(keyed.read(only=frame(spark, key=["2020"]))) == [("2020", 3)]

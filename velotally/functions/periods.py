@@ -28,6 +28,11 @@ def wave_year(wave: Column) -> Column:
     return F.when(wave.rlike(r"^\d{4}"), F.substring(wave, 1, 4).try_cast("bigint"))
 
 
+def year_folder(wave: Column) -> Column:
+    """The year by which a wave's rows are stored; -1 if its label has none."""
+    return F.coalesce(wave_year(wave), F.lit(-1))
+
+
 def wave_season(wave: Column) -> Column:
     """The leftmost season named in a wave's label, in any case; null if there is none."""
     return F.regexp_substr(F.lower(wave), F.lit("|".join(SEASONS)))

@@ -2,32 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.graphs import catchments, islands, lineage
 from velotally.jobs import lengths
-from velotally.plans.shared import open_dataset, run_job
+from velotally.plans.shared import run_job
 from velotally.spatial import colocation, matching, overlay
 
 
 def parse_cycle_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's name, status and length, or why it cannot be read."""
-    return open_dataset(spark, data_dir).routes().drop("lines")
+    return Dataset(spark, data_dir).routes().drop("lines")
 
 
 def site_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone that each site stands in, beside the area that the register declares."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return overlay.check_site_zones(data.dimension(), data.zones())
 
 
 def snap_sites_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road link that each site stands on, beside the road type that the register declares."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return overlay.snap_sites(data.dimension(), data.links())
 
 
 def road_lengths_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the whole road network per area and road type."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return overlay.road_lengths(data.links(), data.zones())
 
 
@@ -38,36 +39,36 @@ def route_lengths_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_corridor_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites beside each route, which could serve in a before-and-after study."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return overlay.corridor_sites(data.routes(), data.dimension(), data.table("route_openings"))
 
 
 def match_routes_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route as the connected chain of road links that it follows, with its off-road stretches."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return matching.match_routes(data.routes(), data.links())
 
 
 def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sites that stand at practically the same spot, and so count the same riders."""
-    return colocation.colocated_groups(open_dataset(spark, data_dir).dimension())
+    return colocation.colocated_groups(Dataset(spark, data_dir).dimension())
 
 
 def site_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first id that each site had, so that its series survives renumbering."""
-    return lineage.site_lineage(open_dataset(spark, data_dir).sites())
+    return lineage.site_lineage(Dataset(spark, data_dir).sites())
 
 
 def lineage_year_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly flows under each site's first id, so that renumbering does not break a series."""
-    return lineage.flows_by_origin(open_dataset(spark, data_dir).site_years(), site_lineage(spark, data_dir))
+    return lineage.flows_by_origin(Dataset(spark, data_dir).site_years(), site_lineage(spark, data_dir))
 
 
 def quiet_network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of the network that can be cycled without riding along a main road."""
-    return islands.quiet_islands(open_dataset(spark, data_dir).links())
+    return islands.quiet_islands(Dataset(spark, data_dir).links())
 
 
 def site_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every junction's nearest counting site by road, which shows the unwatched parts of the network."""
-    return catchments.site_catchments(snap_sites_to_roads(spark, data_dir), open_dataset(spark, data_dir).links())
+    return catchments.site_catchments(snap_sites_to_roads(spark, data_dir), Dataset(spark, data_dir).links())

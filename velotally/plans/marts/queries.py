@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.jobs import build, daily
 from velotally.operators.sites import stage_sites
 from velotally.operators.staging import preview
-from velotally.plans.shared import REPORT_DATE, open_dataset, run_job
+from velotally.plans.shared import REPORT_DATE, run_job
 from velotally.programmes import CYCLEWAYS, PROGRAMMES, STRATEGIC, Programme, by_programme
 from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.storage.warehouse import Warehouse
@@ -30,13 +31,13 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = REFRESH_DATE
 
 def site_code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area codes and road codes in use, with their meanings."""
-    staged = stage_sites(open_dataset(spark, data_dir).sites())
+    staged = stage_sites(Dataset(spark, data_dir).sites())
     return build.build_code_lookups(Warehouse.scratch(spark, "lookups"), staged)
 
 
 def site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per registered site, with its area and road type decoded."""
-    return build.build_site_dimension(Warehouse.scratch(spark, "dimension"), open_dataset(spark, data_dir).sites())
+    return build.build_site_dimension(Warehouse.scratch(spark, "dimension"), Dataset(spark, data_dir).sites())
 
 
 def strategic_count_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +52,14 @@ def cycleway_count_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The same first few staged rows of each programme every time, for trying out models."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return by_programme(
         {programme: preview(data.staged(programme).select(*COUNT_COLUMNS), limit) for programme in PROGRAMMES}
     )
 
 
 def _count_facts(spark: SparkSession, data_dir: str, programme: Programme) -> DataFrame:
-    data, warehouse = open_dataset(spark, data_dir), Warehouse.scratch(spark, "facts")
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark, "facts")
     build.register_counts(data, warehouse, programme)
     build.build_site_dimension(warehouse, data.sites())
     build.publish_staged_counts(warehouse, programme)

@@ -2,47 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.operators import day_slots, patterns
-from velotally.plans.shared import open_dataset
 from velotally.programmes import STRATEGIC
 from velotally.storage.scratch import materialize
 
 
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest weekday quarter hours of each area."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return patterns.peak_periods(data.staged(STRATEGIC), data.dimension())
 
 
 def weekday_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly pattern on weekdays and at weekends, by area and road type."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return patterns.weekday_weekend_profile(data.staged(STRATEGIC), data.dimension())
 
 
 def commute_tides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which way each strategic site's rush hours run, and whether that has turned since 2019."""
-    return patterns.commute_tides(open_dataset(spark, data_dir).staged(STRATEGIC))
+    return patterns.commute_tides(Dataset(spark, data_dir).staged(STRATEGIC))
 
 
 def survey_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest sixty minutes of each weekday of strategic counting."""
-    return day_slots.peak_hours(open_dataset(spark, data_dir).staged(STRATEGIC))
+    return day_slots.peak_hours(Dataset(spark, data_dir).staged(STRATEGIC))
 
 
 def active_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-motor mode's share of the counts, by programme, year and area."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return patterns.active_mode_share(data.counts(), data.dimension())
 
 
 def weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much less is cycled in wet weather in each area."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return patterns.weather_effect(data.staged(STRATEGIC), data.dimension())
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme 15-minute weekday counts per area and road type."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return patterns.count_quantiles(data.staged(STRATEGIC), materialize(data.dimension(), "dimension"))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.jobs import upkeep
 from velotally.operators import count_quality, day_slots, sites
-from velotally.plans.shared import open_dataset, run_job
+from velotally.plans.shared import run_job
 from velotally.programmes import STRATEGIC
 
 
@@ -15,44 +16,44 @@ def validate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per observation, settling repeats, recounts and files sent twice."""
-    return count_quality.dedupe_counts(open_dataset(spark, data_dir).counts())
+    return count_quality.dedupe_counts(Dataset(spark, data_dir).counts())
 
 
 def cleaned_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far copies, negative counts and part days distort each published strategic daily flow."""
-    return count_quality.cleaned_flows(open_dataset(spark, data_dir).staged(STRATEGIC)).drop("programme")
+    return count_quality.cleaned_flows(Dataset(spark, data_dir).staged(STRATEGIC)).drop("programme")
 
 
 def site_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted sites that are not registered, with likely fixes, and registered sites never counted."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return count_quality.site_reference_check(data.counts(), data.sites())
 
 
 def count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategic counts that lie far from what their site shows at that hour."""
-    return count_quality.count_outliers(open_dataset(spark, data_dir).counts(STRATEGIC))
+    return count_quality.count_outliers(Dataset(spark, data_dir).counts(STRATEGIC))
 
 
 def survey_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter hours that each day of counting has and lacks, per direction."""
-    return day_slots.completeness(open_dataset(spark, data_dir).counts())
+    return day_slots.completeness(Dataset(spark, data_dir).counts())
 
 
 def fill_count_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the quarter hours lost to short interruptions of strategic counting."""
-    return day_slots.fill_gaps(open_dataset(spark, data_dir).staged(STRATEGIC))
+    return day_slots.fill_gaps(Dataset(spark, data_dir).staged(STRATEGIC))
 
 
 def expand_partial_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategic weekday's total, scaled up to sixteen hours if it was cut short."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return day_slots.expand_partial_days(data.staged(STRATEGIC), data.dimension())
 
 
 def stratified_site_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the sites in every area and road type, for audit recounts."""
-    return sites.sample_strata(open_dataset(spark, data_dir).dimension())
+    return sites.sample_strata(Dataset(spark, data_dir).dimension())
 
 
 def approx_survey_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

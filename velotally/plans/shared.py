@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from velotally.dataset import Dataset
-from velotally.session import apply_recommended_settings
 from velotally.storage.warehouse import Warehouse
 
 # Queries report on the last full year of counts unless they are given another date or year.
@@ -15,12 +14,6 @@ REPORT_YEAR = 2024
 REPORT_DATE = date(REPORT_YEAR + 1, 6, 30)
 
 
-def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    """The data folder, in a session that has the recommended settings wherever it set none itself."""
-    apply_recommended_settings(spark)
-    return Dataset(spark, data_dir)
-
-
 def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Run a job from the data folder into a new warehouse in the cluster's shared folder."""
-    return job(open_dataset(spark, data_dir), Warehouse.scratch(spark, job.__name__), **options)
+    return job(Dataset(spark, data_dir), Warehouse.scratch(spark, job.__name__), **options)

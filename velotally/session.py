@@ -1,8 +1,9 @@
 """Spark session settings, and helpers for running work in a session."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -17,7 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Tables have few partition folders, so a task can write them all without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # No streaming key ever expires, so state belongs on disk and not on the heap.
+}
+# No streaming key ever expires, so state belongs on disk and not on the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,15 +37,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config(map=settings or {})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_recommended_settings(spark)
+    _apply_defaults(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
-def apply_recommended_settings(spark: SparkSession) -> None:
-    """Apply each recommended setting that the cluster and the caller have left unset."""
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def defaults_for_now(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has left unset, and unset them again on leaving."""
+    applied = _apply_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -59,3 +66,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's helpers along with each task, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _apply_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -2,58 +2,74 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from velotally.operators.joins import join_null_safe
 from velotally.operators.ranking import first_per_key
-from velotally.sources.schemas import struct_of
+from velotally.sources.schemas import WHOLE, struct_of
 from velotally.storage.batches import BATCH, BatchTable
 from velotally.storage.warehouse import Warehouse
 
 DELETED = "is_deleted"
 
+_CARRIED = "is_carried_over"
+_YEAR = "key_year"
+
 
 class KeyedTable:
     """A warehouse table with one row per key.
 
     An upsert writes only the changed rows as a batch, and a read takes each key's latest. Batch
     numbers fall into cycles of ``cycle``. The first batch of a cycle holds the whole table, so a
-    read never has to merge more than one cycle.
+    read never has to merge more than one cycle. With ``year``, an expression over key columns that is
+    never null, rows lie in folders by year, and a read of some keys opens only their years.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], cycle: int = 16
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        cycle: int = 16,
+        year: Column | None = None,
     ) -> None:
         self._warehouse = warehouse
         self._name = name
         self._columns = schema.names
         self._keys = keys
         self._cycle = cycle
-        flagged = struct_of(schema, **{DELETED: BooleanType()})
-        self._log = BatchTable(warehouse.spark, warehouse.path(f"tables/{name}"), flagged)
+        self._folder = {} if year is None else {_YEAR: year}
+        flags = dict.fromkeys((DELETED, _CARRIED), BooleanType())
+        stored = struct_of(schema, **flags, **dict.fromkeys(self._folder, WHOLE))
+        self._log = BatchTable(warehouse.spark, warehouse.path(f"tables/{name}"), stored, list(self._folder))
 
     def last_batch(self) -> int:
         """The number of the last upsert, or -1 if there was none."""
         return self._log.last_batch()
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Insert or update one row per key, or delete it if ``is_deleted``; returns the rows written.
+        """Insert or update one row per key, or delete it if ``is_deleted``; returns the rows put in.
 
         After a stop, the last batch may be given again with the same rows.
         """
         earlier = self._last_cycle(self._log.batches(before=batch_no))
         if earlier and earlier[-1] // self._cycle < batch_no // self._cycle:
             changes = rows.withColumn(BATCH, F.lit(batch_no))
-            rows = self._latest(self._log.read(earlier).unionByName(changes, allowMissingColumns=True))
-        return self._log.write(rows, batch_no)
+            carried = self._log.read(earlier).withColumn(_CARRIED, F.lit(True))
+            rows = self._latest(carried.unionByName(changes, allowMissingColumns=True))
+        written = self._log.write(rows.withColumns(self._folder), batch_no)
+        return _without_deleted(written.where(F.col(_CARRIED).isNull())).select(*self._columns)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of ``only``, which holds key columns."""
         batches = self._last_cycle(self._log.batches())
         versions = self._log.read(batches)
         if only is not None:
+            for name, year in self._folder.items():
+                versions = versions.where(F.col(name).isin(only.select(F.collect_set(year)).first()[0]))
             versions = join_null_safe(versions, only, only.columns, "semi")
         current = self._latest(versions) if len(batches) > 1 else _without_deleted(versions)
         return current.select(*self._columns)

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from velotally.session import STREAM_SETTINGS, defaults_for_now
 from velotally.storage.keyed import KeyedTable
 from velotally.storage.scratch import scratch_scope
 from velotally.storage.warehouse import Warehouse
@@ -32,14 +33,15 @@ def run_stream(
             publish()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.queryName(warehouse.full_name(name))
         .outputMode("update")
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
         .foreachBatch(process)
         .trigger(**trigger)
-        .start()
     )
+    with defaults_for_now(stream.sparkSession, STREAM_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -59,6 +61,7 @@ def maintain_rollup(
     parts: DataFrame,
     part_key: str,
     keys: Sequence[str],
+    year: Column,
     summarize: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
     name: str,
@@ -69,8 +72,9 @@ def maintain_rollup(
     ``parts`` is a streaming aggregate by ``keys`` and ``part_key``. It has no watermark, since rows
     may arrive years late, and so Spark cannot stack a second aggregate on it. Instead the changed
     parts are upserted, and ``summarize`` is run again over the stored parts of just those keys.
+    ``year`` follows from the keys, and a batch reads the stored parts of its own years only.
     """
-    stored_parts = KeyedTable(warehouse, f"{name}_parts", parts.schema, [*keys, part_key])
+    stored_parts = KeyedTable(warehouse, f"{name}_parts", parts.schema, [*keys, part_key], year=year)
     summary = KeyedTable(warehouse, name, summarize(stored_parts.read()).schema, keys)
 
     def upsert(changed: DataFrame, batch_no: int) -> None:

@@ -7,7 +7,7 @@ counting and the files, not with the rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.periods import SLOTS_PER_DAY, utc_date
+from velotally.functions.periods import SLOTS_PER_DAY, utc_date, year_folder
 from velotally.operators.day_slots import COUNTING_DAY, aggregate_slots, count_slots
 from velotally.operators.flows import DAILY_FLOW_COLUMNS, FLOW_KEY, locate_flows, mean_round_total, round_totals
 from velotally.operators.staging import stage_counts
@@ -28,8 +28,8 @@ def track_daily_flows(
     def flows(totals: DataFrame) -> DataFrame:
         return locate_flows(mean_round_total(totals), dimension).select("programme", *DAILY_FLOW_COLUMNS, "n_rounds")
 
-    totals = round_totals(stage_counts(counts))
-    return maintain_rollup(totals, "survey_round", FLOW_KEY, flows, warehouse, "live_daily_flow", interval)
+    totals, year = round_totals(stage_counts(counts)), year_folder(F.col("wave"))
+    return maintain_rollup(totals, "survey_round", FLOW_KEY, year, flows, warehouse, "live_daily_flow", interval)
 
 
 def track_loads(counts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def track_loads(counts: DataFrame, warehouse: Warehouse, interval: str | None =
             F.sum("late_rows").alias("late_rows"),
         )
 
-    return maintain_rollup(per_file, "source_file", keys, per_day, warehouse, "daily_loads", interval)
+    year = F.zeroifnull(F.year("load_date"))
+    return maintain_rollup(per_file, "source_file", keys, year, per_day, warehouse, "daily_loads", interval)
 
 
 def track_completion(counts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
