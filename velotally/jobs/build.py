@@ -115,8 +115,7 @@ def build_count_models(warehouse: Warehouse, as_of: date, limit: int | None = No
         publish_staged_counts(warehouse, programme, limit)
     run_together(
         warehouse.spark,
-        lambda: _build_flow_models(warehouse, as_of),
-        lambda: _build_network_models(warehouse),
+        lambda: _build_metrics(warehouse, as_of),
         lambda: build_code_lookups(warehouse, warehouse.read("staged_sites")),
         *(partial(build_count_facts, warehouse, programme) for programme in PROGRAMMES),
     )
@@ -139,9 +138,19 @@ def model_sizes(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(size_of, MODELS))
 
 
-def _build_flow_models(warehouse: Warehouse, as_of: date) -> None:
+def _build_metrics(warehouse: Warehouse, as_of: date) -> None:
+    facts = by_programme({programme: warehouse.read(programme.table("fact")) for programme in PROGRAMMES})
+    sums = materialize(flows.weekday_sums(facts), "weekday_sums")
+    run_together(
+        warehouse.spark,
+        lambda: _build_flow_models(warehouse, sums.dropna(subset="round_total"), as_of),
+        lambda: _build_network_models(warehouse, sums.where(F.col("programme") == STRATEGIC.name)),
+    )
+
+
+def _build_flow_models(warehouse: Warehouse, totals: DataFrame, as_of: date) -> None:
     def daily_flow(programme: Programme) -> DataFrame:
-        summed = flows.daily_flows(by_programme({programme: warehouse.read(programme.table("fact"))}))
+        summed = flows.mean_round_total(totals.where(F.col("programme") == programme.name))
         located = flows.locate_flows(summed, warehouse.read("site_dimension")).select(*flows.DAILY_FLOW_COLUMNS)
         return warehouse.materialized_view(programme.table("daily_flow"), located)
 
@@ -150,8 +159,8 @@ def _build_flow_models(warehouse: Warehouse, as_of: date) -> None:
     warehouse.materialized_view("flow_change", checked_flow_change(combined, as_of))
 
 
-def _build_network_models(warehouse: Warehouse) -> None:
-    site_flows = cycle_km.interval_flows(warehouse.read(STRATEGIC.table("fact")))
+def _build_network_models(warehouse: Warehouse, sums: DataFrame) -> None:
+    site_flows = cycle_km.summed_interval_flows(sums)
     volume = cycle_km.cycle_km_volume(site_flows, warehouse.read("site_dimension"), warehouse.read("network_lengths"))
     intensity = cycle_km.cycle_intensity(warehouse.materialized_view("cycle_km_volume", volume))
     warehouse.materialized_view("cycle_intensity", intensity)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from velotally.functions.labels import harmonize_road_class
 from velotally.functions.measures import metres_to_km, share_within, sum_or_zero
+from velotally.operators.joins import join_null_safe
 from velotally.operators.sites import STRATUM, with_site_attributes
 from velotally.operators.staging import weekday_only
 
@@ -42,6 +43,11 @@ def interval_flows(staged: DataFrame) -> DataFrame:
     return weekday_only(staged).groupBy("site_id", "wave").agg(F.avg("count_value").alias("flow"))
 
 
+def summed_interval_flows(sums: DataFrame) -> DataFrame:
+    """The same as ``interval_flows``, from ``weekday_sums``."""
+    return sums.groupBy("site_id", "wave").agg((F.sum("total") / F.sum("n_counts")).alias("flow"))
+
+
 def cycle_km_volume(site_flows: DataFrame, dimension: DataFrame, lengths: DataFrame) -> DataFrame:
     """Cycle-kilometres per wave and sampled stratum, from one ``flow`` per site and wave.
 
@@ -84,7 +90,8 @@ def road_type_share(volume: DataFrame) -> DataFrame:
 def sample_coverage(volume: DataFrame, lengths: DataFrame) -> DataFrame:
     """Per wave and area, how much of the network lies in strata that had a counted site.
 
-    Cycle-kilometres leave out the other strata, so waves of unequal coverage do not compare.
+    An area without any has a share of 0. Cycle-kilometres leave out unsampled strata, so waves of
+    unequal coverage do not compare.
     ``cycle_km_per_network_km`` divides by the area's whole length instead of the sampled one.
     """
     sampled = (
@@ -96,7 +103,11 @@ def sample_coverage(volume: DataFrame, lengths: DataFrame) -> DataFrame:
             F.sum("weekday_cycle_km").alias("cycle_km"),
         )
     )
-    return sampled.join(_area_lengths(lengths), "functional_area").select(
+    # The areas are a handful of labels, so each wave can take all of them along.
+    areas = _area_lengths(lengths).select(F.collect_list(F.struct("*"))).scalar()
+    every_area = volume.select("wave").distinct().withColumn("areas", areas).select("wave", F.inline("areas"))
+    covered = join_null_safe(every_area, sampled, ["wave", "functional_area"], "left").fillna(0)
+    return covered.select(
         "wave",
         "functional_area",
         (F.col("n_road_types") - F.col("n_sampled")).alias("n_unsampled_strata"),

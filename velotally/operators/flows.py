@@ -7,7 +7,7 @@ the tasks that read it, and site attributes never travel through a shuffle with
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotally.functions.periods import wave_season, wave_year
+from velotally.functions.periods import is_daytime, wave_season, wave_year
 from velotally.operators.sites import with_site_attributes
 from velotally.operators.staging import daytime_only, weekday_only
 from velotally.sources.schemas import DAILY_FLOW
@@ -35,6 +35,19 @@ def round_totals(staged: DataFrame) -> DataFrame:
     return counted.groupBy(*FLOW_KEY, "survey_round").agg(total_count().alias("round_total"))
 
 
+def weekday_sums(staged: DataFrame) -> DataFrame:
+    """What both flows and cycle-kilometres need of each weekday of counting, so that one pass serves both.
+
+    ``total`` and ``n_counts`` cover all hours. ``round_total`` is null for a day without daytime counts.
+    """
+    daytime = F.when(is_daytime(F.col("start_time")), F.col("count_value").cast("double"))
+    return (
+        weekday_only(staged)
+        .groupBy(*FLOW_KEY, "survey_round")
+        .agg(total_count().alias("total"), F.count("*").alias("n_counts"), F.sum(daytime).alias("round_total"))
+    )
+
+
 def mean_round_total(totals: DataFrame) -> DataFrame:
     """The mean and the number of the round totals of each programme, site, wave and direction."""
     return (

@@ -33,6 +33,20 @@ def growth_status(combined: DataFrame, as_of: date, baseline_years: Sequence[int
     return compared.withColumn("status", status.otherwise("no_baseline"))
 
 
+def annual_change(site_years: DataFrame, baseline_years: Sequence[int] = BASELINE_YEARS) -> DataFrame:
+    """Each year's two-way flow of a site against its flows in the baseline years, and whether it is the latest."""
+    site, year = Window.partitionBy("programme", "site_id"), F.col("year")
+    bases = {base: F.max(F.when(year == base, F.col("flow"))).over(site) for base in baseline_years}
+    return (
+        site_years.select("programme", "site_id", year, "flow")
+        .withColumns({f"flow_{base}": flow for base, flow in bases.items()})
+        .withColumns(
+            {f"pct_change_since_{base}": F.round(pct_change(F.col("flow"), F.col(f"flow_{base}")), 2) for base in bases}
+        )
+        .withColumn("is_latest", year == F.max(year).over(site))
+    )
+
+
 def seasonal_variation(flows: DataFrame) -> DataFrame:
     """Mean two-way spring and autumn flow per programme, site and year, and their difference."""
     seasons = ("spring", "autumn")

@@ -11,23 +11,23 @@ from velotally.operators import places, trends
 from velotally.operators.data_tests import null_report
 from velotally.operators.flows import DAILY_FLOW_COLUMNS, locate_flows, with_previous_year
 from velotally.operators.sites import site_dimension
-from velotally.plans.shared import REPORT_DATE, open_dataset, run_job
+from velotally.plans.shared import REPORT_DATE, run_job
 from velotally.programmes import CYCLEWAYS, STRATEGIC, Programme
 
 
 def strategic_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average weekday daily flow per strategic site, wave and direction: the core metric."""
-    return _daily_flow(open_dataset(spark, data_dir), STRATEGIC)
+    return _daily_flow(Dataset(spark, data_dir), STRATEGIC)
 
 
 def cycleway_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average weekday daily flow per cycleways site, wave and direction."""
-    return _daily_flow(open_dataset(spark, data_dir), CYCLEWAYS)
+    return _daily_flow(Dataset(spark, data_dir), CYCLEWAYS)
 
 
 def combined_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both programmes' daily flows, in each site's most counted season."""
-    return open_dataset(spark, data_dir).combined_flows()
+    return Dataset(spark, data_dir).combined_flows()
 
 
 def flow_change(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -52,17 +52,22 @@ def direction_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's autumn flow against its spring flow of the same year."""
-    return trends.seasonal_variation(open_dataset(spark, data_dir).flows())
+    return trends.seasonal_variation(Dataset(spark, data_dir).flows())
 
 
 def site_year_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's two-way flow per year, beside that of its previous counted year."""
-    return with_previous_year(open_dataset(spark, data_dir).site_years())
+    return with_previous_year(Dataset(spark, data_dir).site_years())
+
+
+def annual_flow_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's yearly average two-way flow against 2019 and 2015, as the dashboard defines its change."""
+    return trends.annual_change(Dataset(spark, data_dir).site_years())
 
 
 def panel_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A like-for-like index per area, chained over the strategic panel's sites."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     panel = site_dimension(data.sites().where(F.col("on_panel") == 1))
     areas = panel.select("site_id", "functional_area").dropna()
     return trends.chained_index(data.site_years(STRATEGIC).join(areas, "site_id"))
@@ -70,19 +75,19 @@ def panel_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's flow in every year since 2019 as a percentage of that year's, over the same sites."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return trends.recovery_by_borough(data.site_years(), data.dimension())
 
 
 def busiest_sites(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The ten busiest sites of each programme and wave."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return places.busiest_sites(data.flows(), data.dimension(), limit)
 
 
 def flow_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean flow of the counted sites per year, by area and by borough."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return places.flow_by_geography(data.site_years(), data.dimension())
 
 

@@ -4,9 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.operators import cycle_km
 from velotally.operators.flows import wave_flows
-from velotally.plans.shared import REPORT_YEAR, open_dataset
+from velotally.plans.shared import REPORT_YEAR
 from velotally.programmes import STRATEGIC
 
 PUBLICATION_CUT_OFF = datetime(REPORT_YEAR + 1, 1, 1, tzinfo=UTC)
@@ -14,14 +15,14 @@ PUBLICATION_CUT_OFF = datetime(REPORT_YEAR + 1, 1, 1, tzinfo=UTC)
 
 def cycle_km_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday cycle-kilometres per wave, area and road type, from mean 15-minute counts."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     site_flows = cycle_km.interval_flows(data.staged(STRATEGIC))
     return cycle_km.cycle_km_volume(site_flows, data.dimension(), data.lengths())
 
 
 def cycle_km_daily_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday cycle-kilometres per wave, area and road type, from two-way daily flows."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return cycle_km.cycle_km_volume(wave_flows(data.flows(STRATEGIC)), data.dimension(), data.lengths())
 
 
@@ -47,22 +48,22 @@ def network_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's kilometres of network and its share of them all."""
-    return cycle_km.network_coverage(open_dataset(spark, data_dir).lengths())
+    return cycle_km.network_coverage(Dataset(spark, data_dir).lengths())
 
 
 def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each area's network a wave sampled, and the intensity over the whole of it."""
-    return cycle_km.sample_coverage(cycle_km_volume(spark, data_dir), open_dataset(spark, data_dir).lengths())
+    return cycle_km.sample_coverage(cycle_km_volume(spark, data_dir), Dataset(spark, data_dir).lengths())
 
 
 def cycle_km_standard_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wave's total cycle-kilometres with its sampling error."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     site_flows = cycle_km.interval_flows(data.staged(STRATEGIC))
     return cycle_km.sampling_error(site_flows, data.dimension(), data.lengths())
 
 
 def cycle_km_restatement(spark: SparkSession, data_dir: str, cut_off: datetime = PUBLICATION_CUT_OFF) -> DataFrame:
     """How counts loaded since the cut-off have changed the cycle-kilometres published then."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     return cycle_km.restatement(data.staged(STRATEGIC), data.dimension(), data.lengths(), cut_off)
