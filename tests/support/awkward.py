@@ -39,6 +39,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "monitoring_zones": _zones(),
         "cycle_routes": _routes(random),
         "route_openings": _openings(random),
+        "lake_objects": [{"upload_id": 1, "object_key": "raw/cycleways/cut.parquet", "content": b"PAR1"}],
     }
 
 

@@ -6,11 +6,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.building import count, count_file, delivery, listing_xml, pages, rows_of, site, write_tables
+from tests.support.building import (
+    arrow_table,
+    count,
+    count_file,
+    delivery,
+    listing_xml,
+    pages,
+    rows_of,
+    site,
+    write_tables,
+)
 from tests.support.stopping import stopped_at
 from velotally.dataset import Dataset
 from velotally.errors import EmptyListingError
-from velotally.jobs import build, daily, incremental, ingest, sites, upkeep
+from velotally.jobs import build, daily, incremental, ingest, objects, sites, upkeep
 from velotally.operators.flows import FLOW
 from velotally.programmes import CYCLEWAYS, STRATEGIC
 from velotally.storage.warehouse import Warehouse
@@ -78,6 +88,13 @@ def test_ingest_fails_if_the_listing_names_no_file(spark, tmp_path, warehouse):
         ingest.ingest_counts(data, warehouse)
 
 
+def test_the_daily_job_fails_on_an_empty_listing_before_it_publishes_a_model(spark, folder, data, warehouse):
+    pq.write_table(arrow_table("bucket_listings", pages("<Error/>")), folder / "bucket_listings.parquet/part-0.parquet")
+    with pytest.raises(EmptyListingError):
+        daily.daily_refresh(data, warehouse, AS_OF)
+    assert not any(spark.catalog.tableExists(warehouse.full_name(name)) for name in build.MODELS)
+
+
 def test_a_file_that_yields_nothing_but_rejected_records_draws_a_warning(spark, folder, data, warehouse, caplog):
     with_extra_column = count_file(("B", 2025, 17)).replace("\n", ",Crew\n")
     write_tables(spark, folder, count_files=[delivery(6, KEYS[3], with_extra_column, day=5)])
@@ -91,12 +108,12 @@ def test_loading_into_the_data_folder_keeps_the_earlier_counts_in_the_reports(sp
 
 
 def test_an_imported_object_is_replaced_by_a_later_delivery_of_its_file(tmp_path, data, warehouse):
-    objects = tmp_path / "old" / CYCLEWAYS.lake_folder
-    objects.mkdir(parents=True)
+    old_folder = tmp_path / "old" / CYCLEWAYS.lake_folder
+    old_folder.mkdir(parents=True)
     for year in (2024, 2025):
-        pq.write_table(pa.table({"SiteID": ["B"], "Count": [year]}), objects / f"{year} Cycleways.parquet")
+        pq.write_table(pa.table({"SiteID": ["B"], "Count": [year]}), old_folder / f"{year} Cycleways.parquet")
 
-    assert ingest.import_object_lake(data, warehouse, str(tmp_path / "old"), [CYCLEWAYS]).count() == 2
+    assert objects.import_object_lake(data, warehouse, str(tmp_path / "old"), [CYCLEWAYS]).count() == 2
     assert rows_of(ingest.ingest_counts(data, warehouse, [CYCLEWAYS]), "count_value") == [(16,), (2024,)]
 
 

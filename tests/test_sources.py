@@ -9,8 +9,9 @@ import pytest
 from tests.support.building import HEADER, frame, listing_xml, pages, route, rows_of, table
 from velotally.programmes import CYCLEWAYS, STRATEGIC
 from velotally.sources.count_files import count_records, count_rows
+from velotally.sources.inputs import plain_files
 from velotally.sources.listing import listed_count_files, read_pages, unreadable_pages
-from velotally.sources.object_lake import read_object_lake
+from velotally.sources.object_lake import judge_objects, object_counts
 from velotally.sources.routes import parse_routes
 from velotally.sources.site_files import site_edition, site_file_report, site_records
 
@@ -82,6 +83,7 @@ def test_a_route_must_be_one_complete_object_with_a_line(spark):
         whole + " junk": ("bad_json", 0.0),
         f"{whole},{whole}": ("bad_json", 0.0),
         f"[{whole}]": ("bad_json", 0.0),
+        whole + ',{"end_mark":true}': ("bad_json", 0.0),
         whole.replace('"', "'"): ("bad_json", 0.0),
         "null": ("bad_json", 0.0),
         "": ("bad_json", 0.0),
@@ -108,7 +110,8 @@ def test_the_old_loaders_objects_are_read_as_counts(spark, tmp_path, programme,
     folder.mkdir(parents=True)
     pq.write_table(pa.table(columns), folder / "2019 spring (a+b) 100%.parquet")
 
-    counts = read_object_lake(spark, str(tmp_path), programme)
+    objects = plain_files(spark, str(tmp_path), "lake_objects")
+    counts = object_counts(objects.join(judge_objects(objects), "upload_id").select("source_file", "content"))
 
     assert rows_of(counts, "site_id", "survey_date", "start_time", "count_value", "source_file") == [
         ("text", date(2019, 5, 14), "06:15:30", 3, "2019 spring (a+b) 100%.csv"),

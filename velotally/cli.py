@@ -2,16 +2,17 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.errors import VelotallyError
-from velotally.jobs import build, daily, estimates, incremental, ingest, lengths, live, sites, upkeep
+from velotally.jobs import build, daily, estimates, incremental, ingest, lengths, live, objects, sites, upkeep
 from velotally.plans.catalog import all_queries
-from velotally.plans.shared import open_dataset
 from velotally.programmes import PROGRAMMES, Programme
 from velotally.session import build_session
 from velotally.storage.csv_files import write_csv
@@ -26,7 +27,9 @@ JOBS = (
     ingest.discover_files,
     ingest.ingest_counts,
     ingest.replace_revised_files,
-    ingest.import_object_lake,
+    ingest.reload_count_files,
+    objects.import_object_lake,
+    objects.export_object_lake,
     sites.ingest_sites,
     sites.merge_site_register,
     lengths.ingest_lengths,
@@ -65,6 +68,7 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the date that decides which year is last year"},
     "cut_off": {"type": _instant, "help": "when the figures were published; UTC unless it names a zone"},
     "day_first": {"action": "store_true", "help": "read 5/4/2024 as 5 April and not as 4 May"},
+    "files": {"type": json.loads, "help": 'whether each chosen file is day-first, as in {"2025 spring.csv": true}'},
     "files_per_batch": {"type": int, "help": "the most input files to take in one step"},
     "interval": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "limit": {"type": int, "help": "number of rows to keep; in a build, of each staging model, for a test run"},
@@ -95,7 +99,7 @@ def _run(spark: SparkSession, command: argparse.Namespace) -> DataFrame:
     if command.function not in JOBS:
         return command.function(spark, command.data, **options)
     warehouse = Warehouse(spark, command.output or command.data, command.database)
-    return command.function(open_dataset(spark, command.data), warehouse, **options)
+    return command.function(Dataset(spark, command.data), warehouse, **options)
 
 
 def _deliver(result: DataFrame, command: argparse.Namespace) -> None:

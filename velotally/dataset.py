@@ -7,6 +7,7 @@ from velotally.operators.flows import daily_flows, keep_dominant_season, locate_
 from velotally.operators.sites import current_sites, site_dimension
 from velotally.operators.staging import stage_counts
 from velotally.programmes import PROGRAMMES, Programme, by_programme
+from velotally.sources.count_files import Deliveries
 from velotally.sources.inputs import Inputs
 from velotally.sources.length_files import length_records
 from velotally.sources.routes import parse_routes
@@ -37,6 +38,10 @@ class Dataset(Inputs):
         """Unfiltered counts, labelled with ``programme``."""
         return by_programme({programme: self._counts_of(programme) for programme in programmes or PROGRAMMES})
 
+    def deliveries(self) -> Deliveries:
+        """The delivered count files."""
+        return Deliveries(self.table("count_files"), self.plain_folder("count_files"))
+
     def count_stream(self, *programmes: Programme, files_per_batch: int | None = None) -> DataFrame:
         """The input count tables as one stream, labelled with ``programme``."""
         return by_programme(
@@ -49,7 +54,8 @@ class Dataset(Inputs):
 
     def sites(self) -> DataFrame:
         """One row per non-null site id: the list that was loaded or merged last, or else the input register."""
-        versions, loaded = self.site_versions(), f"{self.folder}/{SITES_FOLDER}"
+        versions = self.site_versions()
+        loaded, _ = folders.current_and_spare(self.spark, f"{self.folder}/{SITES_FOLDER}")
         layouts = {loaded: STORED_SITE, versions.batch_path(versions.last_batch()): SITE}
         written_at, latest = max((folders.written_at(self.spark, folder), folder) for folder in layouts)
         if not written_at:

@@ -10,15 +10,15 @@ _WHOLE_NUMBER = r"^[+-]?\d++(?:\.0++)?\z"
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def coerce_date(text: Column, day_first: bool = False) -> Column:
+def coerce_date(text: Column, day_first: Column | bool = False) -> Column:
     """Read ``yyyy-MM-dd`` or a date with slashes.
 
-    A slashed date that is valid both ways is read month first, unless ``day_first`` is set.
+    A slashed date that is valid both ways is read month first, unless ``day_first`` is set, for all rows or per row.
     """
     first = F.substring_index(text, "/", 1)
     second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     year = F.substring_index(text, "/", -1)
-    month, day = (second, first) if day_first else (first, second)
+    month, day = (F.when(F.lit(day_first), one).otherwise(other) for one, other in ((second, first), (first, second)))
     preferred, swapped = F.concat_ws("-", year, month, day), F.concat_ws("-", year, day, month)
     slashed = F.when(month.try_cast("int") <= 12, preferred).otherwise(swapped)
     return F.when(text.rlike(_ISO_DATE), text).when(text.rlike(_SLASHED_DATE), slashed).try_cast("date")

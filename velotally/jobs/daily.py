@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from velotally.dataset import Dataset
 from velotally.jobs.build import build_count_models, build_site_dimension
-from velotally.jobs.ingest import update_lakes
+from velotally.jobs.ingest import require_listed_files, update_lakes
 from velotally.jobs.lengths import ingest_lengths
 from velotally.jobs.sites import ingest_sites
+from velotally.programmes import PROGRAMMES
 from velotally.session import run_together
 from velotally.storage.warehouse import Warehouse
 
@@ -18,10 +19,12 @@ def daily_refresh(data: Dataset, warehouse: Warehouse, as_of: date | None = None
 
     ``as_of`` is today unless given. Files that an earlier or a stopped run has loaded are skipped,
     so running again is always safe. No model is touched until all three loads have succeeded.
+    Raises ``EmptyListingError``, before anything is loaded, if a programme has no listed CSV file.
     """
+    listed = require_listed_files(data, warehouse, PROGRAMMES)
     _, site_list, _ = run_together(
         data.spark,
-        lambda: update_lakes(data, warehouse, day_first),
+        lambda: update_lakes(data, warehouse, listed, day_first),
         lambda: ingest_sites(data, warehouse),
         lambda: ingest_lengths(data, warehouse),
     )

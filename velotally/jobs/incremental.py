@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.dataset import Dataset
-from velotally.jobs.ingest import discover_files, lake_of, load_listed_files, seed_lake
+from velotally.functions.periods import year_folder
+from velotally.jobs.ingest import lake_of, load_listed_files, require_listed_files, seed_lake
 from velotally.operators.flows import DAILY_FLOW_COLUMNS, FLOW, daily_flows, locate_flows
 from velotally.operators.joins import join_lookup, join_null_safe
 from velotally.operators.staging import stage_counts
@@ -40,7 +41,9 @@ def refresh_flows(
         seed_lake(data, lake)
         flows.catch_up()
 
-    listed, _ = run_together(data.spark, lambda: discover_files(data, warehouse), start_from_existing_counts)
+    listed, _ = run_together(
+        data.spark, lambda: require_listed_files(data, warehouse, [programme]), start_from_existing_counts
+    )
     load_listed_files(data, warehouse, listed, [programme], day_first)
     flows.catch_up()
     flows.table.publish()
@@ -66,7 +69,7 @@ class StoredFlows:
             self.table.upsert(self._flows_of(self._lake.rows()), loaded)
             return
         touched = materialize(self._lake.rows_touched_after(applied).select(*_SITE_WAVE).distinct(), "touched")
-        new = self._flows_of(join_lookup(_in_waves_of(self._lake.rows(), touched), touched, _SITE_WAVE, "semi"))
+        new = self._flows_of(counts_of(self._lake, touched))
         differences = materialize(flow_differences(self.table.read(only=touched), new), "flow_differences")
         self._changes.write(differences, loaded)
         self.table.upsert(differences.withColumn(DELETED, F.col("action") == "delete"), loaded)
@@ -80,6 +83,12 @@ class StoredFlows:
         return locate_flows(flows, self._dimension).select(*DAILY_FLOW_COLUMNS)
 
 
+def counts_of(lake: CountLake, site_waves: DataFrame) -> DataFrame:
+    """The current counts of the stored sites and waves. Only the folders of their years are read."""
+    years = site_waves.select(F.collect_set(year_folder(F.col("wave")))).first()[0]
+    return join_lookup(lake.rows(years), site_waves, _SITE_WAVE, "semi")
+
+
 def flow_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that turn ``old`` flows into ``new`` ones, with ``action``, ``old_flow`` and ``new_flow``."""
     old_flow, new_flow = F.col("old_flow"), F.col(FLOW)
@@ -93,9 +102,3 @@ def flow_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .withColumns({"action": action, "new_flow": new_flow})
         .where(F.col("action").isNotNull())
     )
-
-
-def _in_waves_of(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """Narrow by a plain range, which reaches the scan and lets it skip the files of other waves."""
-    first, last = touched.select(F.min("wave"), F.max("wave")).first()
-    return rows.where(F.col("wave").between(first, last) | F.col("wave").isNull())

@@ -1,7 +1,7 @@
 """Jobs that bring delivered count files into the lake."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from velotally.dataset import Dataset
 from velotally.errors import EmptyListingError
 from velotally.functions.file_keys import is_csv
+from velotally.operators.file_quality import date_order
+from velotally.operators.joins import join_lookup
+from velotally.operators.ranking import first_per_key
 from velotally.operators.reconciliation import listing_findings
 from velotally.programmes import PROGRAMMES, Programme, by_programme
 from velotally.session import run_together
 from velotally.sources import count_files
 from velotally.sources.listing import listed_count_files, read_pages, unreadable_pages
-from velotally.sources.object_lake import read_object_lake
 from velotally.storage.batches import BATCH
 from velotally.storage.lake import CountLake
 from velotally.storage.scratch import materialize
@@ -41,6 +43,16 @@ def discover_files(data: Dataset, warehouse: Warehouse) -> DataFrame:
     return listed
 
 
+def require_listed_files(data: Dataset, warehouse: Warehouse, programmes: Sequence[Programme]) -> DataFrame:
+    """As ``discover_files``, but raises ``EmptyListingError`` if a programme has no listed CSV file."""
+    listed = discover_files(data, warehouse)
+    found = listed.where(is_csv(F.col("file_key"))).select(F.collect_set("programme")).first()[0]
+    for programme in programmes:
+        if programme.name not in found:
+            raise EmptyListingError(f"The listing in {data.folder} names no CSV file of {programme.name} counts.")
+    return listed
+
+
 def ingest_counts(
     data: Dataset, warehouse: Warehouse, programmes: Sequence[Programme] = PROGRAMMES, day_first: bool = False
 ) -> DataFrame:
@@ -48,10 +60,7 @@ def ingest_counts(
 
     Raises ``EmptyListingError``, before anything is loaded, if a programme has no listed CSV file.
     """
-    listed = discover_files(data, warehouse)
-    for programme in programmes:
-        if listed.where(count_files.is_count_file(F.col("file_key"), programme)).isEmpty():
-            raise EmptyListingError(f"The listing in {data.folder} names no CSV file of {programme.name} counts.")
+    listed = require_listed_files(data, warehouse, programmes)
     keep_earlier_counts(data, warehouse, programmes)
     return by_programme(load_listed_files(data, warehouse, listed, programmes, day_first))
 
@@ -62,20 +71,31 @@ def replace_revised_files(data: Dataset, warehouse: Warehouse, day_first: bool =
     ``action`` is ``kept`` for a file of the starting lake, and else says whether the file's
     current delivery was ``added`` or ``replaced`` a version, which had ``rows_before`` rows.
     """
-    counts = update_lakes(data, warehouse, day_first)
+    counts = update_lakes(data, warehouse, require_listed_files(data, warehouse, PROGRAMMES), day_first)
     return by_programme(
         {programme: _file_states(lake_of(warehouse, programme), rows) for programme, rows in counts.items()}
     )
 
 
-def import_object_lake(
-    data: Dataset, warehouse: Warehouse, old_lake: str, programmes: Sequence[Programme] = PROGRAMMES
-) -> DataFrame:
-    """Start the lake from the old loader's Parquet objects, one per file, and return its counts."""
-    lakes = [lake_of(warehouse, programme) for programme in programmes]
-    for lake in lakes:
-        lake.seed(read_object_lake(data.spark, old_lake, lake.programme))
-    return by_programme({lake.programme: lake.publish(warehouse) for lake in lakes})
+def reload_count_files(data: Dataset, warehouse: Warehouse, files: Mapping[str, bool] | None = None) -> DataFrame:
+    """Parse loaded files again, each with its own date order, and return the counts with a flag ``reloaded``.
+
+    ``files`` says for each chosen source file whether it writes the day first. Without it, the files are those whose
+    dates, on balance, prove the opposite of the order they were loaded with. Only files that came from a delivery
+    which is still there can be reloaded. Later loads keep the correction until a newer version arrives.
+    """
+    deliveries = data.deliveries()
+
+    def reload(lake: CountLake) -> DataFrame:
+        held = lake.files().join(deliveries.table.select("delivery_id"), "delivery_id", "semi")
+        held = materialize(held.select("source_file", "delivery_id", "published_at", "day_first"), "held_files")
+        chosen = _misread_files(held, deliveries) if files is None else _named_files(held, files)
+        _load_versions(lake, deliveries, chosen.withColumn("is_reload", F.lit(True)))
+        flags = lake.files().select("source_file", F.col("is_reload").isNotNull().alias("reloaded"))
+        return join_lookup(lake.publish(warehouse), materialize(flags, "reloaded_files"), ["source_file"])
+
+    counts = run_together(data.spark, *(partial(reload, lake_of(warehouse, programme)) for programme in PROGRAMMES))
+    return by_programme(dict(zip(PROGRAMMES, counts)))
 
 
 def lake_of(warehouse: Warehouse, programme: Programme) -> CountLake:
@@ -96,10 +116,11 @@ def keep_earlier_counts(data: Dataset, warehouse: Warehouse, programmes: Sequenc
             seed_lake(data, data.lake(programme))
 
 
-def update_lakes(data: Dataset, warehouse: Warehouse, day_first: bool = False) -> dict[Programme, DataFrame]:
-    """Start both lakes from the input count tables, load whatever is listed, and return their counts."""
-    seedings = [partial(seed_lake, data, lake_of(warehouse, programme)) for programme in PROGRAMMES]
-    listed, *_ = run_together(data.spark, lambda: discover_files(data, warehouse), *seedings)
+def update_lakes(
+    data: Dataset, warehouse: Warehouse, listed: DataFrame, day_first: bool = False
+) -> dict[Programme, DataFrame]:
+    """Start both lakes from the input count tables, load the ``listed`` files, and return their counts."""
+    run_together(data.spark, *(partial(seed_lake, data, lake_of(warehouse, programme)) for programme in PROGRAMMES))
     return load_listed_files(data, warehouse, listed, PROGRAMMES, day_first)
 
 
@@ -110,7 +131,7 @@ def load_listed_files(
 
     Name clashes and listed files that were never delivered go to the report ``listing_findings``.
     """
-    deliveries = data.table("count_files")
+    deliveries = data.deliveries()
     is_wanted = is_csv(F.col("file_key")) & F.col("programme").isin([programme.name for programme in programmes])
 
     def load(programme: Programme) -> DataFrame:
@@ -119,33 +140,45 @@ def load_listed_files(
         return lake.publish(warehouse)
 
     def report_findings() -> None:
-        warehouse.report("listing_findings", listing_findings(listed.where(is_wanted), deliveries))
+        warehouse.report("listing_findings", listing_findings(listed.where(is_wanted), deliveries.table))
 
     *counts, _ = run_together(data.spark, *(partial(load, programme) for programme in programmes), report_findings)
     return dict(zip(programmes, counts))
 
 
 def load_deliveries(
-    lake: CountLake, deliveries: DataFrame, listed: DataFrame | None = None, day_first: bool = False
+    lake: CountLake, deliveries: count_files.Deliveries, listed: DataFrame | None = None, day_first: bool = False
 ) -> None:
     """Load the latest delivery of each of the lake's files, unless the lake has it or a newer one.
 
     With ``listed``, only deliveries whose ``file_key`` is found there count. The winners are chosen
     on keys and times alone, so a delivery that loses is never parsed.
     """
-    offered = deliveries.where(count_files.is_count_file(F.col("file_key"), lake.programme))
-    if listed is not None:
-        offered = offered.join(listed.select("file_key"), "file_key", "semi")
-    winners = materialize(lake.newer_versions(count_files.latest_deliveries(offered)), "winning_deliveries")
-    n_files, earliest = winners.select(F.count("*"), F.unix_micros(F.min("published_at"))).first()
-    logger.info("Found %d new or revised %s files.", n_files, lake.programme.name)
-    if not n_files:
-        return
-    # This condition reaches the scan, which then skips the bodies of all older deliveries.
-    recent = deliveries.where(F.col("published_at") >= F.timestamp_micros(F.lit(earliest)))
-    files = count_files.with_source_file(recent.join(winners.select("delivery_id"), "delivery_id", "semi"))
-    records = count_files.count_records(files.select("delivery_id", "source_file", "body"))
-    _log_load(lake.programme, lake.replace_files(winners, count_files.loadable_records(records, day_first)))
+    latest = count_files.latest_deliveries(deliveries.table, listed).where(F.col("programme") == lake.programme.name)
+    _load_versions(lake, deliveries, lake.newer_versions(latest).withColumn("day_first", F.lit(day_first)))
+
+
+def _load_versions(lake: CountLake, deliveries: count_files.Deliveries, versions: DataFrame) -> None:
+    versions = materialize(versions, "versions_to_load")
+    n_files = versions.count()
+    logger.info("Found %d %s files to load.", n_files, lake.programme.name)
+    if n_files:
+        records = deliveries.records(versions.select("delivery_id", "published_at", "source_file", "day_first"))
+        entries = lake.replace_files(versions, count_files.loadable_records(records, F.col("day_first")))
+        _log_load(lake.programme, entries)
+
+
+def _misread_files(held: DataFrame, deliveries: count_files.Deliveries) -> DataFrame:
+    """The held versions that have more proof against their date order than for it, with that order turned round."""
+    day_first, lead = F.col("day_first"), F.col("n_day_first") - F.col("n_month_first")
+    judged = held.join(date_order(deliveries.records(held.select("delivery_id", "published_at"))), "delivery_id")
+    misread = judged.where(F.when(day_first, lead < 0).otherwise(lead > 0))
+    return misread.select(held.columns).withColumn("day_first", ~day_first)
+
+
+def _named_files(held: DataFrame, files: Mapping[str, bool]) -> DataFrame:
+    name = F.col("source_file")
+    return held.where(name.isin(list(files))).withColumn("day_first", name.isin(list(filter(files.get, files))))
 
 
 def _log_load(programme: Programme, entries: DataFrame) -> None:
@@ -163,7 +196,7 @@ def _file_states(lake: CountLake, rows: DataFrame) -> DataFrame:
     stored = rows.groupBy("source_file").agg(F.count("*").alias("n_stored"), F.try_sum("count_value").alias("total"))
     is_seeded, is_new = F.col("delivery_id").isNull(), F.col("replaces_batch_no").isNull()
     return (
-        lake.files()
+        first_per_key(lake.changes(), ["source_file"], [F.desc(BATCH)])
         .join(replaced, ["source_file", "replaces_batch_no"], "left")
         .join(stored, "source_file", "left")
         .select(

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from velotally.dataset import Dataset
 from velotally.functions.periods import wave_year
+from velotally.jobs.ingest import lake_of
 from velotally.operators.count_quality import VALID, with_outcome
 from velotally.operators.coverage import coverage_sketches, coverage_totals
+from velotally.programmes import PROGRAMMES
 from velotally.sources.schemas import LOADED_COUNT, TEXT, WHOLE, struct_of
 from velotally.storage.warehouse import Warehouse
 
@@ -18,8 +20,11 @@ def compact_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     """Rewrite all counts as the table ``compacted_counts``, in folders by programme and wave year.
 
     Returns control totals per folder, read back from the table. Rebalancing gives a small year one
-    file and splits a large one over many tasks.
+    file and splits a large one over many tasks. Lakes in the warehouse folder are compacted as well,
+    so that the reports on them no longer scan replaced versions.
     """
+    for programme in PROGRAMMES:
+        lake_of(warehouse, programme).compact()
     rows = data.counts().withColumn("year", wave_year(F.col("wave"))).to(_COMPACTED)
     balanced = rows.hint("rebalance", *_COMPACTED_FOLDERS)
     return _control_totals(warehouse.store("compacted_counts", balanced, partition_by=_COMPACTED_FOLDERS))
@@ -36,7 +41,7 @@ def validate_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     folder = "tables/validated_counts"
     stored = warehouse.store("validated_counts", checked.withColumn("verdict", verdict), folder, ["verdict"])
     for name in ("valid", "quarantined"):
-        warehouse.register(f"{name}_counts", warehouse.path(f"{folder}/verdict={name}"), checked.schema)
+        warehouse.register(f"{name}_counts", f"{warehouse.current_copy(folder)}/verdict={name}", checked.schema)
     return stored.groupBy("programme", "source_file", "outcome").agg(F.count("*").alias("n_rows"))
 
 

@@ -57,17 +57,26 @@ def legacy_records(files: DataFrame, width: int = RECORD_WIDTH, block_lines: int
 
 
 def legacy_losses(deliveries: DataFrame, legacy: DataFrame, repaired: DataFrame) -> DataFrame:
-    """Per delivery, the records that each loader accepts, and how many more the repair saves."""
-    old = legacy.groupBy("delivery_id").agg(F.count("*").alias("legacy_records"))
-    new = repaired.groupBy("delivery_id").agg(F.count_if(F.col("status") != REJECTED).alias("repaired_records"))
-    return (
-        deliveries.select("delivery_id", "file_key")
-        .join(old, "delivery_id", "left")
-        .join(new, "delivery_id", "left")
-        .fillna(0)
-        .withColumn("lost_records", F.col("repaired_records") - F.col("legacy_records"))
-        .withColumn("lost_share", F.try_divide("lost_records", "repaired_records"))
+    """Per delivery, the records that each loader accepts, compared text by text with each copy counting.
+
+    ``lost_records`` are accepted by the repair alone, and ``wrong_records`` by the old loader alone.
+    """
+    n_old, n_new = F.col("n_old"), F.col("n_new")
+    compared = (
+        legacy.select("delivery_id", "record", F.lit(True).alias("is_old"))
+        .union(repaired.where(F.col("status") != REJECTED).select("delivery_id", "record", F.lit(False)))
+        .groupBy("delivery_id", "record")
+        .agg(F.count_if("is_old").alias("n_old"), F.count_if(~F.col("is_old")).alias("n_new"))
+        .groupBy("delivery_id")
+        .agg(
+            F.sum(n_old).alias("legacy_records"),
+            F.sum(n_new).alias("repaired_records"),
+            F.sum(n_new - F.least(n_old, n_new)).alias("lost_records"),
+            F.sum(n_old - F.least(n_old, n_new)).alias("wrong_records"),
+        )
     )
+    losses = deliveries.select("delivery_id", "file_key").join(compared, "delivery_id", "left").fillna(0)
+    return losses.withColumn("lost_share", F.try_divide("lost_records", "repaired_records"))
 
 
 def _jams(commas: Column, width: int) -> Column:

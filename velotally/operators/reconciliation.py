@@ -49,14 +49,15 @@ def listing_findings(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
     return clashes.unionByName(missing).select("programme", "file_key", "finding")
 
 
-def revision_changes(deliveries: DataFrame, counts: DataFrame) -> DataFrame:
-    """What the latest delivery of each loaded file would change, before it is applied.
+def revision_changes(deliveries: DataFrame, listed: DataFrame, counts: DataFrame) -> DataFrame:
+    """What the next load would change in each loaded file, whose latest listed delivery it applies.
 
     Rows are compared on all eleven values, and each copy counts. A corrected row is thus one removed
     and one added.
     """
     file = ["programme", "source_file"]
-    revisions = materialize(latest_deliveries(deliveries).join(counts.select(*file).distinct(), file), "revisions")
+    winners = latest_deliveries(deliveries, listed)
+    revisions = materialize(winners.join(counts.select(*file).distinct(), file), "revisions")
     bodies = join_lookup(deliveries.select("delivery_id", "body"), revisions, ["delivery_id"], "inner")
     old = join_lookup(counts, revisions.select(*file), file, "semi").select(*file, *COUNT_COLUMNS)
     new = count_rows(count_records(bodies.select(*file, "body"))).select(*file, *COUNT_COLUMNS)

@@ -1,14 +1,22 @@
 -- uses: legacy_record_repair, repair_count_records
+WITH old AS (
+    SELECT delivery_id, record FROM legacy_record_repair
+), new AS (
+    SELECT delivery_id, record FROM repair_count_records WHERE status <> 'rejected'
+), kinds AS (
+    SELECT delivery_id, 'old' AS kind FROM old
+    UNION ALL SELECT delivery_id, 'new' FROM new
+    UNION ALL SELECT delivery_id, 'lost' FROM (FROM new EXCEPT ALL FROM old)
+    UNION ALL SELECT delivery_id, 'wrong' FROM (FROM old EXCEPT ALL FROM new)
+)
 SELECT
-    *,
-    repaired_records - legacy_records AS lost_records,
+    delivery_id,
+    file_key,
+    count(*) FILTER (kind = 'old') AS legacy_records,
+    count(*) FILTER (kind = 'new') AS repaired_records,
+    count(*) FILTER (kind = 'lost') AS lost_records,
+    count(*) FILTER (kind = 'wrong') AS wrong_records,
     lost_records / nullif(repaired_records, 0) AS lost_share
-FROM (
-    SELECT
-        delivery_id,
-        file_key,
-        (SELECT count(*) FROM legacy_record_repair WHERE delivery_id = file.delivery_id) AS legacy_records,
-        (SELECT count(*) FROM repair_count_records WHERE delivery_id = file.delivery_id AND status <> 'rejected')
-            AS repaired_records
-    FROM count_files AS file
-)
+FROM count_files
+LEFT JOIN kinds USING (delivery_id)
+GROUP BY delivery_id, file_key

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.dataset import Dataset
 from velotally.jobs import ingest
 from velotally.operators import file_quality, legacy_repair, reconciliation, repair
-from velotally.plans.shared import open_dataset, run_job
+from velotally.plans.shared import run_job
 from velotally.sources.count_files import count_records, count_rows
 from velotally.sources.lines import file_lines, numbered_lines
 from velotally.sources.listing import listed_count_files, read_pages
@@ -32,7 +33,7 @@ def legacy_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, how many records the old loader would lose, which shows the files worth reloading."""
+    """Per delivery, the records that the old loader would lose or wrongly accept: the files worth reloading."""
     return legacy_repair.legacy_losses(
         _deliveries(spark, data_dir), legacy_record_repair(spark, data_dir), repair_count_records(spark, data_dir)
     )
@@ -66,25 +67,26 @@ def date_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file name, whether it is listed, delivered and loaded."""
-    data = open_dataset(spark, data_dir)
+    data = Dataset(spark, data_dir)
     listed = listed_count_files(read_pages(data.table("bucket_listings")))
     return reconciliation.reconcile_files(listed, data.table("count_files"), data.counts())
 
 
 def revision_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per loaded file that was delivered again, how many rows the revision would keep, remove and add."""
-    data = open_dataset(spark, data_dir)
-    return reconciliation.revision_changes(data.table("count_files"), data.counts())
+    """Per loaded file that was delivered and listed again, how many rows the next load would keep, remove and add."""
+    data = Dataset(spark, data_dir)
+    listed = listed_count_files(read_pages(data.table("bucket_listings")))
+    return reconciliation.revision_changes(data.table("count_files"), listed, data.counts())
 
 
 def site_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered site list, whether it is refused, and how many rows are empty, repeats or kept."""
-    files = open_dataset(spark, data_dir).table("site_files")
+    files = Dataset(spark, data_dir).table("site_files")
     return site_file_report(files, site_records(files))
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_dataset(spark, data_dir).table("count_files")
+    return Dataset(spark, data_dir).table("count_files")
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:

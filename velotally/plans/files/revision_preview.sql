@@ -1,8 +1,8 @@
--- uses: latest_deliveries, stream_ingest_count_files, all_counts
+-- uses: winning_deliveries, delivered_counts, all_counts
 WITH held AS (
     SELECT programme, source_file, * EXCLUDE (programme, source_file, loaded_at) FROM all_counts
 ), offered AS (
-    SELECT * EXCLUDE (delivery_id, line_no) FROM stream_ingest_count_files
+    SELECT programme, source_file, * EXCLUDE (programme, source_file) FROM delivered_counts
 ), fates AS (
     SELECT programme, source_file, 'unchanged' AS fate FROM (FROM held INTERSECT ALL FROM offered)
     UNION ALL
@@ -17,7 +17,7 @@ SELECT
     count(*) FILTER (fate = 'unchanged') AS n_unchanged,
     count(*) FILTER (fate = 'removed') AS n_removed,
     count(*) FILTER (fate = 'added') AS n_added
-FROM latest_deliveries
+FROM winning_deliveries
 SEMI JOIN held USING (programme, source_file)
 LEFT JOIN fates USING (programme, source_file)
 GROUP BY ALL

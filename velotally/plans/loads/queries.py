@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotally.jobs import incremental, ingest, lengths, sites, upkeep
+from velotally.dataset import Dataset
+from velotally.jobs import incremental, ingest, lengths, objects, sites, upkeep
 from velotally.plans.shared import run_job
 from velotally.programmes import CYCLEWAYS, STRATEGIC
 from velotally.sources.schemas import COUNT_COLUMNS
+from velotally.storage.warehouse import Warehouse
 
 
 def ingest_cycleway_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,26 @@ def replace_revised_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(ingest.replace_revised_files, spark, data_dir)
 
 
+def reload_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed deliveries' counts, after the files that prove to be day-first were loaded again as such."""
+
+    def load_and_reload(data: Dataset, warehouse: Warehouse) -> DataFrame:
+        ingest.ingest_counts(data, warehouse)
+        return ingest.reload_count_files(data, warehouse)
+
+    return run_job(load_and_reload, spark, data_dir).select("programme", "source_file", *COUNT_COLUMNS, "reloaded")
+
+
+def import_object_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's counts after the old loader's Parquet objects have replaced their files."""
+    return run_job(objects.import_object_lake, spark, data_dir).select("programme", "source_file", *COUNT_COLUMNS)
+
+
+def export_object_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the lake, published as one Parquet object per count file."""
+    return run_job(objects.export_object_lake, spark, data_dir)
+
+
 def merge_site_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after the delivered site lists are merged in, with what happened to each site."""
     return run_job(sites.merge_site_register, spark, data_dir)

@@ -1,6 +1,8 @@
 """Delivered count files: which delivery of a file counts, and the typed rows that it holds."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotally.functions.arrays import computed_once
@@ -9,9 +11,10 @@ from velotally.functions.csv_text import header_layout, pick_fields, split_field
 from velotally.functions.file_keys import file_name, is_csv, programme_of
 from velotally.operators.ranking import first_per_key
 from velotally.operators.repair import REJECTED, first_record, repair_records
-from velotally.programmes import Programme
+from velotally.sources.file_parts import read_parts
 from velotally.sources.lines import file_lines
 from velotally.sources.schemas import COUNT_COLUMNS, COUNT_HEADERS
+from velotally.storage.scratch import materialize
 
 # The roles that a record can have, besides being rejected.
 HEADER = "header"
@@ -19,62 +22,56 @@ EMPTY = "empty"
 COUNT_ROW = "count"
 
 
-def is_count_file(key: Column, programme: Programme) -> Column:
-    """Whether a key names one of the programme's CSV files."""
-    return is_csv(key) & (programme_of(key) == programme.name)
-
-
 def with_source_file(deliveries: DataFrame) -> DataFrame:
     """Add ``source_file``, the name without folders by which the lake knows a file."""
     return deliveries.withColumn("source_file", file_name(F.col("file_key")))
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+def latest_deliveries(deliveries: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The CSV delivery that stands for each ``programme`` and ``source_file``, without its body.
 
-    Across folders, the latest ``published_at`` wins, then the greatest ``delivery_id``.
+    With ``listed``, only deliveries whose ``file_key`` is found there count. Across folders, the latest
+    ``published_at`` wins, then the greatest ``delivery_id``.
     """
     key = F.col("file_key")
+    offered = deliveries if listed is None else deliveries.join(listed.select(key), "file_key", "semi")
     versions = (
-        with_source_file(deliveries.where(is_csv(key)))
+        with_source_file(offered.where(is_csv(key)))
         .select(programme_of(key).alias("programme"), "source_file", "published_at", "delivery_id")
         .where(F.col("programme").isNotNull())
     )
     return first_per_key(versions, ["programme", "source_file"], [F.desc("published_at"), F.desc("delivery_id")])
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """Delivered count files, one per row of ``table``. If they are plain files, ``folder`` says where."""
+
+    table: DataFrame
+    folder: str | None = None
+
+    def records(self, versions: DataFrame) -> DataFrame:
+        """The ``count_records`` of just the stored ``versions``, with all their columns but ``published_at``."""
+        chosen = versions.drop("published_at")
+        if self.folder:
+            files = self.table.select("delivery_id", "file_key", "size").join(chosen, "delivery_id")
+            return _headed_records(_headed_parts(read_parts(materialize(files, "chosen_files"), self.folder)))
+        earliest = versions.select(F.unix_micros(F.min("published_at"))).first()[0]
+        # This condition reaches the scan, which then skips the bodies of all older deliveries.
+        recent = self.table.where(F.col("published_at") >= F.timestamp_micros(F.lit(earliest)))
+        return count_records(recent.select("delivery_id", "body").join(chosen, "delivery_id"))
+
+
 def count_records(files: DataFrame) -> DataFrame:
     """Every repaired record of each ``body``, with its ``role`` and the eleven count columns as text.
 
     Fields are bound by the names in the file's own header. Its layout travels with the file's
     blocks, so records need no join to find it. Only records in the role ``count`` have values.
     """
-    header = F.col("header")
-    headed = (
-        file_lines(files)
-        .withColumn("header", first_record(F.col("lines")))
-        .withColumn("header_line_no", header["start"] + 1)
-        .withColumn("layout", header_layout(split_fields(header["record"]), COUNT_HEADERS))
-        .drop("header")
-    )
-    is_rejected, is_header = F.col("status") == REJECTED, F.col("line_no") == F.col("header_line_no")
-    fields = F.when(~is_rejected & ~is_header, pick_fields(split_fields(F.col("record")), F.col("layout")))
-    texts = {column: F.get("fields", index) for index, column in enumerate(COUNT_HEADERS.values())}
-    role = (
-        F.when(is_rejected, REJECTED)
-        .when(is_header, HEADER)
-        .when(F.array_max("fields").isNull(), EMPTY)
-        .otherwise(COUNT_ROW)
-    )
-    return (
-        repair_records(headed)
-        .withColumn("fields", computed_once(fields))
-        .withColumns({"role": role} | {column: texts[column] for column in COUNT_COLUMNS})
-        .drop("header_line_no", "layout", "fields")
-    )
+    return _headed_records(_with_header(file_lines(files)))
 
 
-def with_typed_values(records: DataFrame, day_first: bool = False) -> DataFrame:
+def with_typed_values(records: DataFrame, day_first: Column | bool = False) -> DataFrame:
     """Read the date, time and count of ``count_records``. What is unreadable becomes null."""
     return records.withColumns(
         {
@@ -91,8 +88,51 @@ def count_rows(records: DataFrame, day_first: bool = False) -> DataFrame:
     return with_typed_values(counts, day_first)
 
 
-def loadable_records(records: DataFrame, day_first: bool = False) -> DataFrame:
+def loadable_records(records: DataFrame, day_first: Column | bool = False) -> DataFrame:
     """The ``count_records`` that the lake keeps: typed counts, and rejected records with their text."""
     role = F.col("role")
     kept = records.where(role.isin(COUNT_ROW, REJECTED)).withColumn("record", F.when(role == REJECTED, F.col("record")))
     return with_typed_values(kept, day_first)
+
+
+def _with_header(blocks: DataFrame) -> DataFrame:
+    """Add the number of the block's first record, counted from the block's start, and its layout as a header."""
+    header = F.col("header")
+    return (
+        blocks.withColumn("header", first_record(F.col("lines")))
+        .withColumn("header_line_no", header["start"] + 1)
+        .withColumn("layout", header_layout(split_fields(header["record"]), COUNT_HEADERS))
+        .drop("header")
+    )
+
+
+def _headed_parts(parts: DataFrame) -> DataFrame:
+    """The parts of files as blocks that know their place and their file's header. The windows see no text."""
+    blocks = materialize(_with_header(file_lines(parts)).withColumn("size", F.size("lines")), "file_parts")
+    file = Window.partitionBy("delivery_id")
+    own_header = F.struct((F.col("first_line_no") + F.col("header_line_no") - 1).alias("header_line_no"), "layout")
+    places = (
+        blocks.withColumn("first_line_no", F.sum("size").over(file.orderBy("part_no")) - F.col("size") + 1)
+        .withColumn("header", F.min(F.when(F.col("header_line_no").isNotNull(), own_header)).over(file))
+        .select("delivery_id", "part_no", "first_line_no", "header.*")
+    )
+    unplaced = blocks.drop("first_line_no", "header_line_no", "layout", "size", "file_key")
+    return unplaced.join(places, ["delivery_id", "part_no"]).drop("part_no")
+
+
+def _headed_records(headed: DataFrame) -> DataFrame:
+    is_rejected, is_header = F.col("status") == REJECTED, F.col("line_no") == F.col("header_line_no")
+    fields = F.when(~is_rejected & ~is_header, pick_fields(split_fields(F.col("record")), F.col("layout")))
+    texts = {column: F.get("fields", index) for index, column in enumerate(COUNT_HEADERS.values())}
+    role = (
+        F.when(is_rejected, REJECTED)
+        .when(is_header, HEADER)
+        .when(F.array_max("fields").isNull(), EMPTY)
+        .otherwise(COUNT_ROW)
+    )
+    return (
+        repair_records(headed)
+        .withColumn("fields", computed_once(fields))
+        .withColumns({"role": role} | {column: texts[column] for column in COUNT_COLUMNS})
+        .drop("header_line_no", "layout", "fields")
+    )

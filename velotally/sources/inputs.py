@@ -1,19 +1,20 @@
 """The input folder: one Parquet file or folder ``NAME.parquet`` per table.
 
-Deliveries, site lists, length exports and listing pages may instead lie as plain files, in any
-subfolders, under a folder ``NAME``. Either way they are read as one row per file. A plain file's
+Deliveries, site lists, length exports, listing pages and lake objects may instead lie as plain files, in
+any subfolders, under a folder ``NAME``. Either way they are read as one row per file. A plain file's
 key is its path below that folder, and its time of modification tells its version.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from velotally.sources.schemas import TABLES
 from velotally.storage import folders
+from velotally.storage.files import file_content, list_files
 
-_FILE_TABLES = ("count_files", "bucket_listings", "site_files", "length_files")
+_FILE_TABLES = ("count_files", "bucket_listings", "site_files", "length_files", "lake_objects")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_IDS_PER_MILLISECOND = 1 << 20
 
 
 class Inputs:
@@ -33,30 +34,43 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """The whole table."""
-        if self._is_plain_files(name):
-            return self._plain_files(self.spark.read, name)
+        if folder := self.plain_folder(name):
+            return plain_files(self.spark, folder, name)
         return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each new file once, however old its time of modification."""
+        """The table as a stream that picks up each new file once, however old its time of modification.
+
+        Spark's file stream does not see empty files, or names that start with ``_`` or ``.``; ``table`` does.
+        """
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._is_plain_files(name):
-            return self._plain_files(reader, name)
+        if folder := self.plain_folder(name):
+            files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(folder)
+            keyed = files.withColumn("path", F.substr("path", F.lit(len(folder) + 2)))
+            return _as_table(keyed.toDF("key", "modified_at", "size", "content"), name)
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def _is_plain_files(self, name: str) -> bool:
-        return name in _FILE_TABLES and not self.has_parquet(name)
-
-    def _plain_files(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
-        root = f"{self.folder}/{name}"
-        files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(root)
-        key = F.substr("path", F.lit(len(root) + 2))
-        modified = F.col("modificationTime")
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        version = F.xxhash64(key, modified, "length")
-        delivery = {"delivery_id": version, "file_key": key, "published_at": modified, "body": text}
-        page = {"page_id": version, "fetched_at": modified, "xml_text": text}
-        return files.withColumns(delivery | page).select(TABLES[name].names)
+    def plain_folder(self, name: str) -> str | None:
+        """The folder of the table's plain files; None if the table is Parquet."""
+        return f"{self.folder}/{name}" if name in _FILE_TABLES and not self.has_parquet(name) else None
+
+
+def plain_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Every file below a folder as a row of the table ``name``, plus its ``size`` in bytes."""
+    location = folders.qualified(spark, folder)
+    return _as_table(list_files(spark, location).withColumn("content", file_content(location, F.col("key"))), name)
+
+
+def _as_table(files: DataFrame, name: str) -> DataFrame:
+    key, modified = F.col("key"), F.col("modified_at")
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    version = F.xxhash64(key, modified, "size")
+    delivery = {"delivery_id": version, "file_key": key, "published_at": modified, "body": text}
+    page = {"page_id": version, "fetched_at": modified, "xml_text": text}
+    # Later uploads have greater ids, and the key tells apart those of the same millisecond.
+    upload_id = F.unix_millis(modified) * _IDS_PER_MILLISECOND + F.pmod(version, F.lit(_IDS_PER_MILLISECOND))
+    upload = {"upload_id": upload_id, "object_key": key}
+    return files.withColumns(delivery | page | upload).select(*TABLES[name].names, "size")

@@ -1,38 +1,151 @@
-"""The lake that the old loader wrote: one Parquet object per count file, under the publisher's headers."""
+"""The lake of the old loader: one Parquet object per count file, under the publisher's headers.
 
-from pyspark.sql import DataFrame, SparkSession
+Objects differ in their columns and in the unit of their times, and some are damaged. Each is therefore decoded by
+itself, with Arrow inside a task, where Spark's reader would need one layout for all of them.
+"""
+
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from velotally.programmes import CYCLEWAYS, STRATEGIC, Programme
-from velotally.sources.schemas import COUNT, COUNT_HEADERS, LOADED_COUNT, WHOLE
+from velotally.functions.file_keys import file_name, object_name
+from velotally.operators.ranking import first_per_key
+from velotally.programmes import PROGRAMMES
+from velotally.session import ship_with_tasks
+from velotally.sources.schemas import COUNT, COUNT_COLUMNS, COUNT_HEADERS, struct_of
+from velotally.storage.files import open_folder
+from velotally.storage.scratch import materialize
 
-# Times of day are stored as numbers since midnight, in a unit that differs between the programmes.
-_TICKS_PER_SECOND = {CYCLEWAYS: 1_000, STRATEGIC: 1_000_000}
+ship_with_tasks(__name__)
 
-_OBJECT = StructType(
-    [
-        StructField(header, WHOLE if column == "start_time" else COUNT[column].dataType)
-        for header, column in COUNT_HEADERS.items()
-    ]
+# What becomes of an uploaded object.
+CHOSEN, SUPERSEDED, UNREADABLE, IGNORED = "chosen", "superseded", "unreadable", "ignored"
+UPLOAD = ["upload_id", "object_key"]
+
+_ENDING = ".parquet"
+_COUNT = to_arrow_schema(COUNT)
+_OBJECT = pa.schema(
+    (header, pa.time64("us") if column == "start_time" else _COUNT.field(column).type)
+    for header, column in COUNT_HEADERS.items()
 )
 
 
-def read_object_lake(spark: SparkSession, root: str, programme: Programme) -> DataFrame:
-    """All objects of a programme as one table of counts.
+def judge_objects(objects: DataFrame) -> DataFrame:
+    """Each upload's ``programme``, ``source_file`` and ``status``, without its content.
 
-    An object's name gives ``source_file`` and its time of modification ``loaded_at``, so later
-    deliveries of the same file replace its rows.
+    An object outside the programmes' folders, or not named as Parquet, is ignored. Per programme and source file,
+    also across folders, the readable object with the greatest ``upload_id`` is chosen.
     """
-    objects = spark.read.schema(_OBJECT).parquet(f"{root}/{programme.lake_folder}/*.parquet")
-    seconds = F.floor(F.col("start_time") / _TICKS_PER_SECOND[programme])
-    clock = F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
-    # The name comes percent-encoded, and decoding would take a plus sign for a space.
-    object_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return (
-        objects.withColumn("source_file", F.replace(object_name, F.lit(".parquet"), F.lit(".csv")))
-        .withColumn("loaded_at", F.col("_metadata.file_modification_time"))
-        .withColumnsRenamed(COUNT_HEADERS)
-        .withColumn("start_time", F.when(seconds.isNotNull(), clock))
-        .select(LOADED_COUNT.names)
+    key = F.col("object_key")
+    folders = (F.when(key.startswith(f"{each.lake_folder}/"), each.name) for each in PROGRAMMES)
+    programme = F.when(key.endswith(_ENDING), F.coalesce(*folders))
+    tried = materialize(
+        objects.select(
+            "upload_id",
+            key,
+            programme.alias("programme"),
+            F.when(programme.isNotNull(), F.regexp_replace(file_name(key), r"\.parquet\z", ".csv")).alias("source_file"),
+            F.arrow_udf(_are_readable, "boolean")(F.when(programme.isNotNull(), F.col("content"))).alias("is_readable"),
+        ),
+        "tried_objects",
     )
+    chosen = first_per_key(tried.where("is_readable"), ["programme", "source_file"], [F.desc("upload_id")])
+    others = F.when(F.col("programme").isNull(), IGNORED).when(F.col("is_readable"), SUPERSEDED).otherwise(UNREADABLE)
+    judged = tried.join(chosen.select(*UPLOAD, F.lit(CHOSEN).alias("status")), UPLOAD, "left")
+    return judged.withColumn("status", F.coalesce("status", others)).drop("is_readable")
+
+
+def object_counts(objects: DataFrame) -> DataFrame:
+    """One row per count in each readable ``content``, with the object's other columns."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            yield from _counts_in(pa.BufferReader(row["content"][0].as_buffer()), row.drop_columns("content"))
+
+    return objects.mapInArrow(decode, struct_of(objects.drop("content").schema, COUNT))
+
+
+def write_objects(counts: DataFrame, location: str) -> DataFrame:
+    """Write one object per programme and source file below a folder; returns each ``object_name`` and ``programme``.
+
+    An object is one file, so one task streams its rows. It is written under a name of its own and then moved
+    into place, so that neither a reader nor a repeated task ever sees a part of it.
+    """
+
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, name = open_folder(location), key[0].as_py()
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} cannot be the name of an object.")
+        folder = name.rpartition("/")[0]
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        root.create_dir(folder)
+        with root.open_output_stream(unfinished) as stream, pq.ParquetWriter(stream, _OBJECT) as writer:
+            for batch in batches:
+                writer.write(_as_object_rows(batch))
+        root.move(unfinished, name)
+        yield pa.record_batch({"object_name": [name], "programme": [key[1].as_py()]})
+
+    name = object_name(F.col("programme"), F.col("source_file")).alias("object_name")
+    per_object = counts.select(name, "programme", *COUNT_COLUMNS).withColumn("start_time", _microseconds("start_time"))
+    written = per_object.groupBy("object_name", "programme").applyInArrow(write, "object_name string, programme string")
+    return materialize(written, "written_objects")
+
+
+def read_objects(names: DataFrame, location: str) -> DataFrame:
+    """One row per count in the file of each ``object_name`` below a folder, with the columns of ``names``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = open_folder(location)
+        for row in _single_rows(batches):
+            with root.open_input_file(row["object_name"][0].as_py()) as file:
+                yield from _counts_in(file, row)
+
+    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "object_name")
+    return spread.mapInArrow(read, struct_of(names.schema, COUNT))
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
+def _are_readable(contents: pa.Array) -> pa.Array:
+    def is_readable(content: pa.Buffer) -> bool:
+        try:
+            for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches(use_threads=False):
+                batch.validate(full=True)
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+            return False
+        return True
+
+    return pa.array([content.is_valid and is_readable(content.as_buffer()) for content in contents], pa.bool_())
+
+
+def _counts_in(file: pa.NativeFile, labels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """An object's rows under the lake's names and types, each after the one row of ``labels``."""
+    headers = {column: header for header, column in COUNT_HEADERS.items()}
+
+    def column(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
+        header = headers[field.name]
+        if header not in batch.schema.names or batch[header].null_count == len(batch):
+            return pa.nulls(len(batch), field.type)
+        values = batch[header].cast(field.type)
+        return pc.utf8_slice_codeunits(values, 0, len("HH:mm:ss")) if field.name == "start_time" else values
+
+    for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
+        repeated = [pa.repeat(label[0], len(batch)) for label in labels.columns]
+        yield pa.record_batch([*repeated, *(column(batch, field) for field in _COUNT)], labels.schema.names + _COUNT.names)
+
+
+def _microseconds(time_of_day: str) -> Column:
+    hours, minutes, seconds = (F.substring(time_of_day, place, 2).cast("bigint") for place in (1, 4, 7))
+    return ((hours * 60 + minutes) * 60 + seconds) * 1_000_000
+
+
+def _as_object_rows(counts: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch([counts[COUNT_HEADERS[field.name]].cast(field.type) for field in _OBJECT], schema=_OBJECT)

@@ -52,7 +52,7 @@ def _is_one_object(text: Column) -> Column:
     """The parser ignores whatever follows a value. With a mark behind the text, it has to read on."""
     marked = F.concat(F.lit("["), text, F.lit(', {"end_mark": true}]'))
     marks = F.from_json(marked, "array<struct<end_mark: boolean>>", _STRICT_JSON)["end_mark"]
-    return text.rlike(r"^\s*\{") & F.get(marks, 1).eqNullSafe(True)
+    return text.rlike(r"^\s*\{") & F.get(marks, 1).eqNullSafe(True) & (F.size(marks) == 2)
 
 
 def _lines(geometry: Column) -> Column:

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -87,6 +88,7 @@ TABLES = {
     "monitoring_zones": struct_of(object_id=WHOLE, zone_name=TEXT, rings=ArrayType(LINE)),
     "cycle_routes": struct_of(route_id=WHOLE, feature_json=TEXT),
     "route_openings": struct_of(route_id=WHOLE, site_id=TEXT, opening_year=WHOLE),
+    "lake_objects": struct_of(upload_id=WHOLE, object_key=TEXT, content=BinaryType()),
 }
 
 # The headers of a count file in the publisher's order, and the column that each one feeds.

@@ -4,20 +4,23 @@ A load appends its rows as a few large Parquet files and rewrites nothing. It th
 ledger entry per source file, which names the earlier load that the file replaces. Only that last
 write makes the load count, so a stop at any point leaves the lake as it was before.
 
-Counts lie in ``batch_no=N/role=count`` of the lake folder. The same write sets the records that
-could not be repaired aside in ``role=rejected``, so that no file is parsed twice.
+Counts lie in ``batch_no=N/role=count/year=Y`` of the lake folder, by the year of their wave. The same
+write sets the records that could not be repaired aside in ``role=rejected``, so that no file is
+parsed twice. Readers skip the loads of which no file is current any more.
 
 The catalog gets, for a programme such as ``strategic``:
 
 ``strategic_counts``    view of the current counts
-``strategic_rejected``  view of the rejected records
+``strategic_rejected``  view of the current files' rejected records
 ``strategic_loads``     table over the lake folder, with every version of every file
 ``strategic_ledger``    table of the loaded files with their quality figures
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
+from velotally.functions.periods import year_folder
 from velotally.operators.file_quality import QUALITY_FIGURES, quality_figures
 from velotally.operators.joins import fits_broadcast, join_lookup
 from velotally.operators.ranking import first_per_key
@@ -29,16 +32,21 @@ from velotally.storage.batches import BATCH, BatchTable
 from velotally.storage.warehouse import Warehouse
 
 _ROW = struct_of(LOADED_COUNT, delivery_id=WHOLE, line_no=WHOLE)
-_RECORD = struct_of(_ROW, n_lines=WHOLE, record=TEXT, role=TEXT)
+_RECORD = struct_of(_ROW, n_lines=WHOLE, record=TEXT, role=TEXT, year=WHOLE)
+_FOLDERS = ("role", "year")
 _FIGURES = (*QUALITY_FIGURES, "n_rejected")
+# A version comes from a delivery, from an upload to the old lake, or from neither if the lake started with it.
 _LEDGER_ENTRY = struct_of(
     source_file=TEXT,
     delivery_id=WHOLE,
     published_at=INSTANT,
+    upload_id=WHOLE,
     replaces_batch_no=WHOLE,
+    **dict.fromkeys(("day_first", "is_reload", "is_compaction"), BooleanType()),
+    years=ArrayType(WHOLE),
     **dict.fromkeys(_FIGURES, WHOLE),
 )
-_VERSION = ("source_file", BATCH)
+_VERSION = ["source_file", BATCH]
 
 
 class CountLake:
@@ -46,7 +54,7 @@ class CountLake:
 
     def __init__(self, spark: SparkSession, root: str, programme: Programme) -> None:
         self.programme = programme
-        self._loads = BatchTable(spark, f"{root}/{programme.lake_folder}", _RECORD, partition_by=["role"])
+        self._loads = BatchTable(spark, f"{root}/{programme.lake_folder}", _RECORD, partition_by=_FOLDERS)
         self._ledger = BatchTable(spark, f"{root}/ledger/{programme.name}", _LEDGER_ENTRY)
 
     def last_load(self) -> int:
@@ -63,76 +71,121 @@ class CountLake:
         These files have no version, so any delivery replaces them.
         """
         if self.is_empty():
-            stored = self._loads.write(counts.withColumn("role", F.lit(COUNT_ROW)), 0)
-            self._ledger.write(_figures_per("source_file", stored), 0)
+            self._ledger.write(self._write(counts, 0), 0)
 
     def replace_files(self, versions: DataFrame, records: DataFrame) -> DataFrame:
-        """Store the files of ``newer_versions`` with their ``loadable_records``; returns their ledger entries."""
+        """Store one version per ``source_file`` in place of any that the lake holds; returns their ledger entries.
+
+        ``records`` are those files' counts, or their ``loadable_records``. A file may have none.
+        """
         batch_no = self.last_load() + 1
-        stored = self._loads.write(records.withColumn("loaded_at", F.current_timestamp()), batch_no)
-        entries = versions.join(_figures_per("delivery_id", stored), "delivery_id", "left").fillna(0, list(_FIGURES))
-        return self._ledger.write(entries, batch_no)
+        figures = self._write(records.withColumn("loaded_at", F.current_timestamp()), batch_no)
+        held = self.files().select("source_file", F.col(BATCH).alias("replaces_batch_no"))
+        entries = versions.join(held, "source_file", "left").join(figures, "source_file", "left")
+        return self._ledger.write(entries.fillna(0, list(_FIGURES)), batch_no)
+
+    def compact(self) -> None:
+        """Rewrite the current files as a single load of large files, after which readers skip all earlier loads."""
+        if len(self._live_loads()) > 1:
+            batch_no = self.last_load() + 1
+            records = self._current_records().hint("rebalance", *_FOLDERS)
+            self._loads.write(records.sortWithinPartitions(*_FOLDERS, "wave", "site_id"), batch_no)
+            moved = {"replaces_batch_no": F.col(BATCH), "is_compaction": F.lit(True)}
+            self._ledger.write(self.files().withColumns(moved), batch_no)
 
     def newer_versions(self, versions: DataFrame) -> DataFrame:
-        """Of one version per ``source_file``, those newer than the lake's, with the load that they replace."""
+        """Of one delivered version per ``source_file``, those that are newer than the lake's."""
         version, held = F.struct("published_at", "delivery_id"), F.col("held")
-        current = self.files().select("source_file", version.alias("held"), F.col(BATCH).alias("replaces_batch_no"))
+        delivered = self.ledger().groupBy("source_file").agg(F.max(version).alias("held"))
         is_newer = held["published_at"].isNull() | (version > held)
-        return versions.join(current, "source_file", "left").where(is_newer).drop("held")
+        return versions.join(delivered, "source_file", "left").where(is_newer).drop("held")
+
+    def unseen_uploads(self, uploads: DataFrame) -> DataFrame:
+        """Of one ``upload_id`` per ``source_file``, those that are later than any that the lake ever imported."""
+        imported = self.ledger().groupBy("source_file").agg(F.max("upload_id").alias("held"))
+        is_later = F.col("held").isNull() | (F.col("upload_id") > F.col("held"))
+        return uploads.join(imported, "source_file", "left").where(is_later).drop("held")
 
     def ledger(self) -> DataFrame:
-        """One entry per loaded version of each source file."""
+        """One entry per stored version of each source file."""
         return self._ledger.read()
 
+    def changes(self) -> DataFrame:
+        """The ledger without the entries of compactions, which change no file."""
+        return self.ledger().where(F.col("is_compaction").isNull())
+
     def files(self) -> DataFrame:
         """The ledger entry of each source file's current version."""
         return first_per_key(self.ledger(), ["source_file"], [F.desc(BATCH)])
 
-    def rows(self) -> DataFrame:
-        """The rows of each source file's current version."""
-        loads = self._ledger.batches()
-        return join_lookup(self._counts_of(loads), self._replaced_by(loads), _VERSION, "anti").drop(BATCH)
+    def rows(self, years: list[int] | None = None) -> DataFrame:
+        """The counts of each source file's current version. With ``years``, only those year folders are read."""
+        in_years = F.lit(True) if years is None else F.col("year").isin(years)
+        return self._current_records().where((F.col("role") == COUNT_ROW) & in_years).select(*_ROW.names)
 
     def rows_touched_after(self, batch_no: int) -> DataFrame:
-        """The rows that later loads than ``batch_no`` added, and the rows that they replaced."""
-        earlier = self._ledger.batches(before=batch_no + 1)
-        later = [number for number in self._ledger.batches() if number > batch_no]
-        replaced = join_lookup(self._counts_of(earlier), self._replaced_by(later), _VERSION, "semi")
-        return self._counts_of(later).unionByName(replaced)
+        """The rows that later loads than ``batch_no`` added and replaced. Only their loads and years are read."""
+        loads = F.explode(F.array(BATCH, "replaces_batch_no")).alias(BATCH)
+        versions = self.changes().where(F.col(BATCH) > batch_no).select("source_file", loads)
+        entries = self.ledger().join(versions, _VERSION, "semi")
+        folders = entries.select(BATCH, F.explode("years").alias("year"))
+        loads, years = folders.select(F.collect_set(BATCH), F.collect_set("year")).first()
+        counts = self._loads.read(loads).where((F.col("role") == COUNT_ROW) & F.col("year").isin(years))
+        return _join_versions(counts, entries.select(_VERSION), "semi").select(*_ROW.names)
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
         """Bring the catalog up to the last complete load, and return its view of the current rows.
 
-        The view is pinned to the present loads, so the size that decides its join stays true.
+        The views are pinned to the present loads, so the size that decides their join stays true.
         """
         loads = self._loads.register(warehouse, self.programme.table("loads"))
         ledger = self._ledger.register(warehouse, self.programme.table("ledger"))
-        last = self.last_load()
-        strategy = "BROADCAST" if fits_broadcast(self._replaced_by(self._ledger.batches())) else "MERGE"
-        rejected = f"""
-            SELECT source_file, delivery_id, line_no, n_lines, record
-            FROM {loads}
-            WHERE role = '{REJECTED}' AND {BATCH} <= {last}
-        """
-        current = f"""
-            SELECT /*+ {strategy}(newer) */ {", ".join(_ROW.names)}
-            FROM {loads} AS loaded
-            LEFT ANTI JOIN {ledger} AS newer
-                ON newer.source_file = loaded.source_file
-                AND newer.replaces_batch_no = loaded.{BATCH}
-                AND newer.{BATCH} <= {last}
-            WHERE loaded.role = '{COUNT_ROW}' AND loaded.{BATCH} <= {last}
-        """
-        warehouse.view(self.programme.table("rejected"), rejected)
-        return warehouse.view(self.programme.counts_table, current)
+        live = self._live_loads()
+        numbers = ", ".join(map(str, live or [-1]))
+        strategy = "BROADCAST" if len(live) < 2 or fits_broadcast(self._replaced_in(live)) else "MERGE"
+
+        def current(columns: list[str], role: str) -> str:
+            return f"""
+                SELECT /*+ {strategy}(newer) */ {", ".join(columns)}
+                FROM {loads} AS loaded
+                LEFT ANTI JOIN {ledger} AS newer
+                    ON newer.source_file = loaded.source_file
+                    AND newer.replaces_batch_no = loaded.{BATCH}
+                    AND newer.replaces_batch_no IN ({numbers})
+                    AND newer.{BATCH} <= {max(live, default=-1)}
+                WHERE loaded.role = '{role}' AND loaded.{BATCH} IN ({numbers})
+            """
+
+        rejected = ["source_file", "delivery_id", "line_no", "n_lines", "record"]
+        warehouse.view(self.programme.table("rejected"), current(rejected, REJECTED))
+        return warehouse.view(self.programme.counts_table, current(_ROW.names, COUNT_ROW))
+
+    def _write(self, records: DataFrame, batch_no: int) -> DataFrame:
+        """Store a load, and return the years and quality figures of its files."""
+        role = F.col("role") if "role" in records.columns else F.lit(COUNT_ROW)
+        stored = self._loads.write(records.withColumns({"role": role, "year": year_folder(F.col("wave"))}), batch_no)
+        is_count = F.col("role") == COUNT_ROW
+        return stored.groupBy("source_file").agg(
+            F.collect_set(F.when(is_count, F.col("year"))).alias("years"),
+            *quality_figures(is_count),
+            F.count_if(~is_count).alias("n_rejected"),
+        )
+
+    def _live_loads(self) -> list[int]:
+        """The loads that hold the current version of some file."""
+        loads = self._ledger.batches()
+        return sorted(self.files().select(F.collect_set(BATCH)).first()[0]) if len(loads) > 1 else loads
 
-    def _counts_of(self, loads: list[int]) -> DataFrame:
-        return self._loads.read(loads).where(F.col("role") == COUNT_ROW).select(*_ROW.names, BATCH)
+    def _current_records(self) -> DataFrame:
+        live = self._live_loads()
+        records = self._loads.read(live)
+        return _join_versions(records, self._replaced_in(live), "anti") if len(live) > 1 else records
 
-    def _replaced_by(self, loads: list[int]) -> DataFrame:
-        return self._ledger.read(loads).select("source_file", F.col("replaces_batch_no").alias(BATCH)).dropna()
+    def _replaced_in(self, loads: list[int]) -> DataFrame:
+        replaced = self.ledger().select("source_file", F.col("replaces_batch_no").alias(BATCH))
+        return replaced.where(F.col(BATCH).isin(loads))
 
 
-def _figures_per(key: str, records: DataFrame) -> DataFrame:
-    is_count = F.col("role") == COUNT_ROW
-    return records.groupBy(key).agg(*quality_figures(is_count), F.count_if(~is_count).alias("n_rejected"))
+def _join_versions(records: DataFrame, versions: DataFrame, how: str) -> DataFrame:
+    """A large file is spread by site and wave, which lets a reader's filters pass the join."""
+    return join_lookup(records, versions, _VERSION, how, spread_by=["site_id", "wave"])

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.periods import wave_year
+from velotally.functions.periods import year_folder
 from velotally.jobs.ingest import lake_of, load_deliveries
 from velotally.operators.joins import join_lookup, join_null_safe
 from velotally.programmes import PROGRAMMES, by_programme
 from velotally.session import run_together
+from velotally.sources.count_files import Deliveries
 from velotally.sources.schemas import COUNT, COUNT_COLUMNS, WHOLE, struct_of
 from velotally.storage.batches import BatchTable
 from velotally.storage.scratch import materialize
@@ -17,7 +18,6 @@ from velotally.storage.warehouse import Warehouse
 from velotally.streaming.runner import run_stream
 
 _DISTINCT_COUNTS = "distinct_counts"
-_NO_YEAR = -1
 
 
 def ingest_arriving_files(
@@ -31,9 +31,8 @@ def ingest_arriving_files(
     lakes = [lake_of(warehouse, programme) for programme in PROGRAMMES]
 
     def load(arrived: DataFrame, _batch_no: int) -> None:
-        run_together(
-            arrived.sparkSession, *(partial(load_deliveries, lake, arrived, day_first=day_first) for lake in lakes)
-        )
+        loads = [partial(load_deliveries, lake, Deliveries(arrived), day_first=day_first) for lake in lakes]
+        run_together(arrived.sparkSession, *loads)
 
     def publish() -> DataFrame:
         return by_programme({lake.programme: lake.publish(warehouse) for lake in lakes})
@@ -54,7 +53,7 @@ def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str
         unseen = arrived.distinct()
         if earlier := table.batches(before=batch_no):
             unseen = join_null_safe(unseen, _possible_originals(table.read(earlier), arrived), COUNT_COLUMNS, "anti")
-        table.write(unseen.withColumn("year", _year_folder()), batch_no)
+        table.write(unseen.withColumn("year", year_folder(F.col("wave"))), batch_no)
 
     def publish() -> DataFrame:
         return warehouse.spark.table(table.register(warehouse, _DISTINCT_COUNTS)).select(*COUNT_COLUMNS)
@@ -65,10 +64,6 @@ def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str
 def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored counts of the sites and waves that arrived. Only their years are read, and only they are shuffled."""
     site_waves = materialize(arrived.select("site_id", "wave").distinct(), "arrived_site_waves")
-    years = site_waves.select(F.collect_set(_year_folder())).first()[0]
+    years = site_waves.select(F.collect_set(year_folder(F.col("wave")))).first()[0]
     # Stored counts compress so well that their size on disk would invite a broadcast.
     return join_lookup(stored.where(F.col("year").isin(years)), site_waves, site_waves.columns, "semi").hint("merge")
-
-
-def _year_folder() -> Column:
-    return F.coalesce(wave_year(F.col("wave")), F.lit(_NO_YEAR))
