@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velotally.operators.joins import fits_broadcast
+from velotally.session import defaults_for_now
 from velotally.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,13 +36,8 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Nothing reads the shuffles behind a stored table again. Some are as large as the corpus, so Spark
     is told to release them when the write ends and not at some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_REMOVE_SHUFFLE_FILES)
-    settings.set(_REMOVE_SHUFFLE_FILES, "true")
-    try:
+    with defaults_for_now(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows, label)
-    finally:
-        settings.set(_REMOVE_SHUFFLE_FILES, before)
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
