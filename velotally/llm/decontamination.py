@@ -26,9 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.llm.mixing import running_totals
 from velotally.llm.ragged import Ragged, bounded_slices, covered, offsets_of, owners_of, ranges, run_heads
-from velotally.llm.tables import identified, store, texts_of, without_documents
+from velotally.llm.tables import identified, running_totals, store, texts_of, without_documents
 from velotally.llm.text import ALPHANUMERIC, Texts, chunks, combine, word_grams
 from velotally.session import ship_with_tasks
 
@@ -86,7 +85,8 @@ def find_contamination(
 def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents, with all their columns, in which no window of the benchmark is found."""
     documents = identified(documents)
-    return without_documents(documents, find_contamination(documents, benchmark, matching).where(F.size("hit_words") > 0))
+    found = find_contamination(documents, benchmark, matching)
+    return without_documents(documents, found.where(F.size("hit_words") > 0))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -170,7 +170,9 @@ def _frequencies(texts: DataFrame, groups: list[_Windows]) -> list[np.ndarray]:
     return np.split(counts, bounds[1:-1])
 
 
-def _text_item_pairs(words: Ragged, starts: np.ndarray, found: np.ndarray, windows: _Windows, n_items: int) -> np.ndarray:
+def _text_item_pairs(
+    words: Ragged, starts: np.ndarray, found: np.ndarray, windows: _Windows, n_items: int
+) -> np.ndarray:
     """``text * n_items + item`` for the windows ``found`` at the words ``starts``."""
     n_windows = len(windows.items.offsets) - 1
     texts = np.searchsorted(words.offsets, starts, "right") - 1
@@ -245,7 +247,8 @@ class _Index:
             starts, windows = all_starts[step], all_windows[step]
             wanted = self.windows.shingles.take(windows)
             present, owners = numbers[ranges(starts, wanted.sizes)], wanted.owners
-            stretches, shingles = np.divmod(np.unique((owners * self.n_shingles + present)[present >= 0]), self.n_shingles)
+            distinct = np.unique((owners * self.n_shingles + present)[present >= 0])
+            stretches, shingles = np.divmod(distinct, self.n_shingles)
             asked = windows[stretches] * self.n_shingles + shingles
             is_member = self.members[np.searchsorted(self.members, asked) % len(self.members)] == asked
             matched = np.bincount(stretches[is_member], minlength=len(starts)) >= self.needed[windows]

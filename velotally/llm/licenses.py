@@ -17,6 +17,7 @@ import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
@@ -120,7 +121,7 @@ def containment_join(blocks: DataFrame, templates: Sequence[set[str]], threshold
     ]
     spark = blocks.sparkSession
     index = literal_table(spark, prefixes, "rank int, template int, template_place int")
-    wanted = literal_table(spark, zip(range(len(ranked)), ranked, needed), "template int, wanted array<int>, needed int")
+    wanted = literal_table(spark, zip(count(), ranked, needed), "template int, wanted array<int>, needed int")
 
     prefix_words = sorted({by_rarity[rank] for rank, _, _ in prefixes})
     order = F.split(F.lit(" ".join(by_rarity)), " ")

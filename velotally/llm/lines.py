@@ -121,8 +121,8 @@ def later_twins(lines: DataFrame, matching: LineMatching) -> DataFrame:
     is_crowded = F.col("size") > matching.crowd
     buckets = members.where(~is_crowded).drop("size").unionByName(_split_crowds(members.where(is_crowded), matching))
     verify = partial(_verify, max_edits=matching.max_edits)
-    twins = buckets.repartition("key").sortWithinPartitions("key", *_PLACE).mapInArrow(verify, "doc_id bigint, line_no int")
-    return store(twins.distinct(), "twin_lines")
+    ordered = buckets.repartition("key").sortWithinPartitions("key", *_PLACE)
+    return store(ordered.mapInArrow(verify, "doc_id bigint, line_no int").distinct(), "twin_lines")
 
 
 def _useful_buckets(members: DataFrame, weight: Column) -> DataFrame:
@@ -207,7 +207,7 @@ def _verify(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.Re
     for buckets in group_chunks(batches, "key", "line"):
         characters, indexed = _characters(buckets["line"]), buckets["indexed"].to_numpy(zero_copy_only=False)
         bins = characters.owners * _HISTOGRAM_BINS + characters.values % _HISTOGRAM_BINS
-        histograms = np.bincount(bins, minlength=len(buckets) * _HISTOGRAM_BINS).reshape(len(buckets), -1).astype(np.int32)
+        histograms = np.bincount(bins, minlength=len(buckets) * _HISTOGRAM_BINS).reshape(len(buckets), -1)
         n_before = ranges(0, np.diff(run_offsets(buckets["key"].to_numpy())))
         is_twin, n_tried = np.zeros(len(buckets), bool), 0
         while len(waiting := np.flatnonzero(~is_twin & (n_before > n_tried))):

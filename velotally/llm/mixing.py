@@ -12,10 +12,10 @@ has none, and a document without words is never taken. A null source is a source
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.llm.tables import identified, store
+from velotally.llm.tables import identified, running_totals, store
 from velotally.operators.joins import join_lookup, join_null_safe
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -89,18 +89,3 @@ def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     rows = identified(documents).drop("epoch", "position")
     copies = mix.select(F.col("doc_id").alias("copy_of"), "epoch", "position")
     return rows.join(copies, rows["doc_id"] == copies["copy_of"]).select(rows["*"], copies["epoch"], copies["position"])
-
-
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` up to each row, within its ``keys`` and by an ``order`` without ties, as ``name``.
-
-    Spark cuts the rows into even ranges, each is summed by itself, and only one total per range is carried across.
-    """
-    # The ranges come from a sample, so they are stored to be the same for both uses below.
-    ranged = store(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
-    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_total")
-    totals = ranged.groupBy(*keys, "_range").agg(F.sum(value).alias("_total"))
-    starts = store(totals.select(*keys, "_range", before.alias("_before")), "range_starts")
-    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = join_lookup(ranged, starts, [*keys, "_range"])
-    return summed.withColumn(name, F.col("_before") + F.sum(value).over(within)).drop("_range", "_before")

@@ -7,7 +7,7 @@ Unrelated texts are all at Jaccard distance 1 from each other, and no pivot can
 2. Two linked sets share a good part of their smallest hashes. A document that shares too few with the whole corpus
    has no link. That settles most documents, and their sets are never stored.
 3. Two linked sets share one of their rarest shingles. The first document with such a shingle is a *leader*. Each
-   document has its home with its first leader, and is a candidate wherever a document that shares a leader has its home.
+   document has its home with its first leader. It is a candidate at the home of each document it shares a leader with.
 """
 
 from collections.abc import Iterator
@@ -78,7 +78,10 @@ def near_duplicates(
         .toDF(*_FINGERPRINT, "component_id", "n_links")
     )
     result = join_lookup(prints, store(classes, "classes"), _FINGERPRINT).select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.zeroifnull("n_links").alias("n_links")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
     return result if count_links else result.drop("n_links")
 
@@ -96,8 +99,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The sorted distinct hashes of each text's shingles."""
     words = Texts.of(texts).lowered().words(NON_SPACE)
     missing = np.where(words.sizes > 0, np.maximum(width - words.sizes, 0), 0)
-    padded = Ragged(np.insert(words.values, np.repeat(words.offsets[1:], missing), 0), offsets_of(words.sizes + missing))
-    shingles = word_grams(padded, range(width))
+    padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
+    shingles = word_grams(Ragged(padded, offsets_of(words.sizes + missing)), range(width))
     return Ragged(shingles.values.view(np.int64), shingles.offsets).distinct()
 
 
@@ -139,8 +142,8 @@ def _sets_that_may_link(texts: DataFrame, distinct: DataFrame, threshold: Fracti
     least_shared = _at_least(_EVIDENCE, _at_least(threshold, _at_least(threshold, F.col("n_shingles"))))
     passed = shared.groupBy("doc_id").count().join(distinct, "doc_id").where(F.col("count") >= least_shared)
     passed = store(passed.select("doc_id", "n_copies"), "screened")
-    sets = texts.join(passed, "doc_id").mapInArrow(attach_sets, "doc_id bigint, n_copies bigint, shingles array<bigint>")
-    return store(sets, "shingle_sets")
+    schema = "doc_id bigint, n_copies bigint, shingles array<bigint>"
+    return store(texts.join(passed, "doc_id").mapInArrow(attach_sets, schema), "shingle_sets")
 
 
 def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:

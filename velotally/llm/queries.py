@@ -61,7 +61,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoffs = quality.calibrate(measured, read_table(spark, data_dir, "labels"))
     return quality.judge(measured, cutoffs).select(
         "doc_id",
-        *(f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        *(f"counts.{name}" for name in quality.BASE_COUNTS),
         "base_failed",
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
@@ -89,7 +89,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         join_lookup(sizes, targets, ["source"])
         .join(store(taken, "taken"), "doc_id", "left")
-        .select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source", "first_position")
+        .fillna({"taken": 0})
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "first_position")
     )
 
 

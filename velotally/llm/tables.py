@@ -1,15 +1,15 @@
-"""The input tables of a corpus, and the intermediate tables that its operators keep."""
+"""Reading and storing a corpus's tables, and the steps on whole tables that its operators share."""
 
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from contextvars import copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from velotally.operators.joins import fits_broadcast
+from velotally.operators.joins import fits_broadcast, join_lookup
 from velotally.session import defaults_for_now
 from velotally.storage.scratch import materialize, scratch_scope
 
@@ -82,3 +82,18 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     ids = broadcast_if_small(store(unwanted.select("doc_id"), "unwanted_ids"))
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "anti")
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to each row, within its ``keys`` and by an ``order`` without ties, as ``name``.
+
+    Spark cuts the rows into even ranges, each is summed by itself, and only one total per range is carried across.
+    """
+    # The ranges come from a sample, so they are stored to be the same for both uses below.
+    ranged = store(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_total")
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum(value).alias("_total"))
+    starts = store(totals.select(*keys, "_range", before.alias("_before")), "range_starts")
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = join_lookup(ranged, starts, [*keys, "_range"])
+    return summed.withColumn(name, F.col("_before") + F.sum(value).over(within)).drop("_range", "_before")

@@ -214,10 +214,11 @@ def _join_in_tasks(members: DataFrame, metric: Metric) -> DataFrame:
 
     n_columns = F.col("n_candidate_tiles")
     row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in ("n_home_tiles", "n_candidate_tiles"))
-    as_home = F.when(F.col("is_home"), F.transform(others("n_candidate_tiles"), lambda each: row * n_columns + each))
-    as_candidate = F.when(F.col("is_candidate"), F.transform(others("n_home_tiles"), lambda each: each * n_columns + column))
+    as_home = F.transform(others("n_candidate_tiles"), lambda each: row * n_columns + each)
+    as_candidate = F.transform(others("n_home_tiles"), lambda each: each * n_columns + column)
+    tiles = F.array_compact(F.array(F.when(F.col("is_home"), as_home), F.when(F.col("is_candidate"), as_candidate)))
     return (
-        members.withColumn("tile", F.explode(F.array_distinct(F.flatten(F.array_compact(F.array(as_home, as_candidate))))))
+        members.withColumn("tile", F.explode(F.array_distinct(F.flatten(tiles))))
         .withColumn("is_home", F.col("is_home") & (F.floor(F.col("tile") / n_columns) == row))
         .withColumn("is_candidate", F.col("is_candidate") & (F.col("tile") % n_columns == column))
         .select(*_MEMBER, "tile")
@@ -234,7 +235,9 @@ def _whole(rows: pa.Table) -> Cell:
     return Cell(np.flatnonzero(rows["is_home"].to_numpy()), np.flatnonzero(rows["is_candidate"].to_numpy()))
 
 
-def _join_recursively(sets: Ragged, n_copies: np.ndarray, region: Cell, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
+def _join_recursively(
+    sets: Ragged, n_copies: np.ndarray, region: Cell, metric: Metric
+) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the first set that links connect it to, and the copies that it links with as a home."""
     roots, n_links = np.arange(len(n_copies)), np.zeros(len(n_copies), np.int64)
     weights = sets.sizes + SET_WEIGHT
