@@ -20,6 +20,7 @@ from velotally.dataset import Dataset
 from velotally.jobs import incremental, ingest, objects, upkeep
 from velotally.plans.loads import queries
 from velotally.programmes import CYCLEWAYS, PROGRAMMES, STRATEGIC
+from velotally.session import defaults_for_now
 from velotally.sources import file_parts
 from velotally.sources.count_files import count_records
 from velotally.sources.schemas import COUNT_COLUMNS, COUNT_HEADERS
@@ -46,24 +47,22 @@ def dated_file(*dates: str) -> str:
 
 
 def folders_read(rows) -> set[tuple[int, int]]:
-    """The load and the year of each lake file that the plan's scans select."""
-    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    scans = [scans.apply(number) for number in range(scans.size())]
-    files = [
-        str(file.filePath())
-        for scan in scans
-        if scan.nodeName().startswith("Scan parquet")
-        for part in scan.inputRDD().partitions()
-        for file in part.files()
-    ]
-    return {(int(load), int(year)) for load, year in re.findall(r"batch_no=(\d+)/role=\w+/year=(-?\d+)", " ".join(files))}
+    """The load and the year of each lake folder that the plan's scans select, whether or not its rows get through."""
+    with defaults_for_now(rows.sparkSession, {"spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}):
+        leaves, found = rows.select("*")._jdf.queryExecution().sparkPlan().collectLeaves(), []
+    for scan in (leaves.apply(number) for number in range(leaves.size())):
+        if scan.nodeName().startswith("Scan parquet"):
+            selected = scan.relation().location().listFiles(scan.partitionFilters(), scan.dataFilters())
+            found += re.findall(r"batch_no=(\d+)/role=\w+/year=(-?\d+)", selected.toList().toString())
+    return {(int(load), int(year)) for load, year in found}
 
 
 def test_empty_and_oddly_named_plain_files_are_loaded(spark, tmp_path, warehouse):
     bodies = {"2019 spring.csv": "", "_new/_2024 spring.csv": count_file(("A", 2024, 4))}
     bodies |= {".2024 Cycleways.csv": count_file(("A", 2024, 5))}
     write_files(tmp_path / "count_files", bodies)
-    data = write_tables(spark, tmp_path, strategic_counts=[count("A", 2019, 20)], bucket_listings=pages(listing_xml(bodies)))
+    listing = pages(listing_xml(bodies))
+    data = write_tables(spark, tmp_path, strategic_counts=[count("A", 2019, 20)], bucket_listings=listing)
 
     assert rows_of(ingest.replace_revised_files(data, warehouse), "source_file", "action", "total_count") == [
         (".2024 Cycleways.csv", "added", 5),
@@ -77,7 +76,7 @@ def test_empty_and_oddly_named_plain_files_are_loaded(spark, tmp_path, warehouse
 def test_plain_files_read_in_ranges_give_the_records_of_whole_files(spark, tmp_path, monkeypatch, part_bytes):
     monkeypatch.setattr(file_parts, "PART_BYTES", part_bytes)
     bodies = {f"{row['delivery_id']}.csv": row["body"] for row in awkward_tables()["count_files"]}
-    bodies["late header.csv"] = "notes,\n" * 5000 + count_file(("﻿é", 2019, 1)).replace("\n2", "\n﻿2") * 3
+    bodies["late header.csv"] = "notes,\n" * 5000 + count_file(("\ufeffé", 2019, 1)).replace("\n2", "\n\ufeff2") * 3
     write_files(tmp_path / "count_files", bodies)
     deliveries = Dataset(spark, str(tmp_path)).deliveries()
     files = materialize(deliveries.table.withColumn("name", F.col("file_key")).drop("body"), "files")
@@ -101,7 +100,8 @@ def test_a_reload_corrects_each_file_by_its_own_dates_and_lasts(spark, tmp_path,
 
     def doubtful_dates(counts):
         assert counts.count() == 5
-        return [row[1:] for row in rows_of(counts.where("day(survey_date) < 25"), "source_file", "survey_date", "reloaded")]
+        doubtful = counts.where("day(survey_date) < 25")
+        return [row[1:] for row in rows_of(doubtful, "source_file", "survey_date", "reloaded")]
 
     ingest.ingest_counts(data, warehouse)
     with stopped_at("ledger/strategic"):
@@ -111,7 +111,8 @@ def test_a_reload_corrects_each_file_by_its_own_dates_and_lasts(spark, tmp_path,
     ingest.ingest_counts(data, warehouse)
     assert doubtful_dates(ingest.reload_count_files(data, warehouse)) == [april, may, may]
     assert [ingest.lake_of(warehouse, programme).last_load() for programme in PROGRAMMES] == [1, 0]
-    assert doubtful_dates(ingest.reload_count_files(data, warehouse, {"tie Cycleways.csv": True})) == [april, may, april]
+    by_hand = ingest.reload_count_files(data, warehouse, {"tie Cycleways.csv": True})
+    assert doubtful_dates(by_hand) == [april, may, april]
 
 
 def test_a_revision_reads_only_its_years_and_a_compacted_lake_only_its_last_load(spark, tmp_path):
@@ -155,8 +156,13 @@ def test_an_import_keeps_other_files_and_undoes_no_later_delivery(spark, tmp_pat
     data = write_tables(
         spark,
         tmp_path,
-        cycleway_counts=[count("A", 2019, 1, source_file=f"{name}.csv") for name in ("2019 Cycleways", "_emptied", "kept")],
-        lake_objects=[dict(upload_id=number, object_key=key, content=data) for number, (key, data) in enumerate(uploads)],
+        cycleway_counts=[
+            count("A", 2019, 1, source_file=f"{name}.csv") for name in ("2019 Cycleways", "_emptied", "kept")
+        ],
+        lake_objects=[
+            {"upload_id": number, "object_key": key, "content": content}
+            for number, (key, content) in enumerate(uploads)
+        ],
         bucket_listings=pages(listing_xml(["2019 Cycleways.csv"])),
         count_files=[delivery(1, "2019 Cycleways.csv", count_file(("A", 2019, 8)))],
     )
@@ -201,17 +207,19 @@ def test_the_sample_objects_are_imported_as_plain_python_reads_them(spark, data_
 def test_exported_objects_are_single_typed_files_that_import_again_unchanged(spark, tmp_path, warehouse):
     counts = [count("A", 2019, 3, source_file="_Ö & Co's (a+b) 100%.csv", start_time="23:59:58")] * 2
     counts += [dict.fromkeys(COUNT_COLUMNS) | {"source_file": "blank.csv"}]
-    data, old_lake = write_tables(spark, tmp_path / "data", strategic_counts=counts, cycleway_counts=[]), tmp_path / "old"
+    data = write_tables(spark, tmp_path / "data", strategic_counts=counts, cycleway_counts=[])
+    old_lake = tmp_path / "old"
     folder = old_lake / STRATEGIC.lake_folder
     write_files(folder, {"blank.parquet": "stale", "notes.txt": "not ours"})
 
     objects.export_object_lake(data, warehouse, str(old_lake))
 
-    assert sorted(path.name for path in folder.iterdir()) == ["_Ö & Co's (a+b) 100%.parquet", "blank.parquet", "notes.txt"]
+    odd_name = "_Ö & Co's (a+b) 100%.parquet"
+    assert sorted(path.name for path in folder.iterdir()) == [odd_name, "blank.parquet", "notes.txt"]
     layout = pq.read_schema(folder / "blank.parquet")
     assert layout.names == list(COUNT_HEADERS)
-    assert [str(layout.field(name).type) for name in ("Date", "Time", "Count")] == ["date32[day]", "time64[us]", "int64"]
-    assert pq.ParquetFile(folder / "_Ö & Co's (a+b) 100%.parquet").read()["Time"][0].as_py() == time(23, 59, 58)
+    assert [layout.field(name).type for name in ("Date", "Time", "Count")] == [pa.date32(), pa.time64("us"), pa.int64()]
+    assert pq.ParquetFile(folder / odd_name).read()["Time"][0].as_py() == time(23, 59, 58)
     imported = objects.import_object_lake(Dataset(spark, str(tmp_path / "nothing")), warehouse, str(old_lake))
     columns = ("source_file", *COUNT_COLUMNS)
     assert rows_of(imported, *columns) == rows_of(table(spark, "strategic_counts", counts), *columns)

@@ -149,7 +149,8 @@ def test_sections_never_change_the_match_even_where_roads_tie_or_do_not_connect(
 def test_a_link_with_a_stray_vertex_is_still_found(spark, far):
     links = links_of(spark, [link(1, 1, 2, [(500, 0), (500, far)]), link(2, 3, 4, [(0, 0), (100, 0)])])
     points = frame(spark, name=["beside far", "beside near", "nowhere"], x=[530.0, 50.0, 900.0], y=[9e5, 10.0, 9e5])
-    zones = ZoneMap(table(spark, "monitoring_zones", [zone(1, "North", [(0, 8e5), (900, 8e5), (900, 8.01e5), (0, 8.01e5)])]))
+    north = zone(1, "North", [(0, 8e5), (900, 8e5), (900, 8.01e5), (0, 8.01e5)])
+    zones = ZoneMap(table(spark, "monitoring_zones", [north]))
 
     nearest = rows_of(with_nearest_link(points, ["name"], links), "name", "link_id", "distance_m")
 

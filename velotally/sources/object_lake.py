@@ -45,12 +45,13 @@ def judge_objects(objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     folders = (F.when(key.startswith(f"{each.lake_folder}/"), each.name) for each in PROGRAMMES)
     programme = F.when(key.endswith(_ENDING), F.coalesce(*folders))
+    source_file = F.regexp_replace(file_name(key), r"\.parquet\z", ".csv")
     tried = materialize(
         objects.select(
             "upload_id",
             key,
             programme.alias("programme"),
-            F.when(programme.isNotNull(), F.regexp_replace(file_name(key), r"\.parquet\z", ".csv")).alias("source_file"),
+            F.when(programme.isNotNull(), source_file).alias("source_file"),
             F.arrow_udf(_are_readable, "boolean")(F.when(programme.isNotNull(), F.col("content"))).alias("is_readable"),
         ),
         "tried_objects",
@@ -139,7 +140,8 @@ def _counts_in(file: pa.NativeFile, labels: pa.RecordBatch) -> Iterator[pa.Recor
 
     for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
         repeated = [pa.repeat(label[0], len(batch)) for label in labels.columns]
-        yield pa.record_batch([*repeated, *(column(batch, field) for field in _COUNT)], labels.schema.names + _COUNT.names)
+        values = [column(batch, field) for field in _COUNT]
+        yield pa.record_batch(repeated + values, labels.schema.names + _COUNT.names)
 
 
 def _microseconds(time_of_day: str) -> Column:
