@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from velotally.llm.ragged import Ragged, is_repeated, run_offsets
+from velotally.llm.ragged import Ragged, has_equal_neighbour, is_repeated, run_offsets
 from velotally.llm.text import chunks, combine
 from velotally.session import ship_with_tasks
 
@@ -28,8 +28,9 @@ def shared_postings(rows: DataFrame, post: Poster, schema: str, n_expected: int,
     ``post`` turns a chunk of ``rows`` into postings of ``schema``, which has the 64-bit integers ``key`` and
     ``doc_id``. ``n_expected`` roughly says how many there are; it sizes the shards and cannot change the result.
 
-    A frequent key fills no shard. Of its postings in one batch, two go to its shard to prove that it repeats;
-    the others are already known to be shared, and are spread by document.
+    A frequent key fills no shard. Postings that meet within a batch are already known to be shared, so only the
+    first of them goes to the key's shard, and the others are spread by document. The columns besides ``text``
+    identify a row; tasks sort by them, so that one which is run again sends every posting the same way.
     """
     fields = StructType.fromDDL(schema)
     arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
@@ -46,17 +47,18 @@ def shared_postings(rows: DataFrame, post: Poster, schema: str, n_expected: int,
         if n_held:
             yield _by_shard(pa.concat_batches(held), n_shards)
 
-    shards = rows.mapInArrow(scatter, f"shard bigint, known array<boolean>, {arrays}")
+    in_order = rows.sortWithinPartitions(rows.drop(text).columns)
+    shards = in_order.mapInArrow(scatter, f"shard bigint, known array<boolean>, {arrays}")
     return shards.groupBy("shard").applyInArrow(_shared_in_shard, fields)
 
 
 def _by_shard(postings: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
     keys = postings["key"].to_numpy()
     order = np.argsort(keys)
-    known = np.zeros(len(keys), bool)
-    known[order[2:]] = keys[order[2:]] == keys[order[:-2]]
-    spread = combine(keys, np.where(known, postings["doc_id"].to_numpy(), 0))
-    shards = (spread % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    known, salts = np.zeros(len(keys), bool), postings["doc_id"].to_numpy().copy()
+    known[order] = has_equal_neighbour(keys[order])
+    salts[np.minimum.reduceat(order, run_offsets(keys[order])[:-1])] = 0
+    shards = (combine(keys, salts) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     offsets = run_offsets(shards[order])
     columns = {"known": known[order]} | dict(zip(postings.schema.names, postings.take(order).columns))

@@ -9,7 +9,7 @@ starts earlier: in a document with a smaller id, or earlier in the same one.
 3. Buckets that are still too large for a task are cut again by longer q-grams, at last by whole windows.
 4. Tasks refine their buckets (Schürmann and Stoye, "An incomplex algorithm for fast suffix array construction",
    2007): suffixes are sorted by the bucket pointer of a later offset, and the updated pointers serve as the keys of
-   the next, deeper round. In the end equal pointers mean equal windows, and the first of each is kept.
+   the next, deeper pass. In the end equal pointers mean equal windows, and the first of each is kept.
 
 Hashes only choose the buckets. Whether two windows are equal is decided on their bytes.
 """
@@ -135,8 +135,8 @@ def _gram_hashes(data: bytes, q: int) -> np.ndarray:
     return hashes
 
 
-def _bucket_changes(data: bytes, width: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that choose another q-gram than the one before them, and the hashes of these q-grams."""
+def _bucket_changes(data: bytes, width: int, q: int) -> np.ndarray:
+    """For each window that chooses another q-gram than the one before: its start, the q-gram's start and its hash."""
     hashes = _gram_hashes(data, q)
     # With its place in the low bits, the least value is the leftmost of the smallest hashes.
     least, span = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64), 1
@@ -144,17 +144,19 @@ def _bucket_changes(data: bytes, width: int, q: int) -> tuple[np.ndarray, np.nda
         least = np.minimum(least[:-step], least[step:])
         span += step
     starts = np.flatnonzero(run_heads(least))
-    return starts, hashes[least[starts] & _PLACE].view(np.int64)
+    chosen = (least[starts] & _PLACE).view(np.int64)
+    return np.column_stack([starts, chosen, hashes[chosen].view(np.int64)])
 
 
 def _cut(texts: Texts, width: int, q: int) -> _Cuts:
     """Cut texts into pieces whose windows share a bucket. Every window is in exactly one piece."""
-    changes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for first in range(0, len(texts.data) - width + 1, CHUNK_BYTES):
-        own_changes, own_keys = _bucket_changes(texts.data[first : first + CHUNK_BYTES + width - 1], width, q)
-        changes.append(first + own_changes)
-        keys.append(own_keys)
-    changes, keys = np.concatenate(changes), np.concatenate(keys)
+    blocks = [
+        _bucket_changes(texts.data[first : first + CHUNK_BYTES + width - 1], width, q) + (first, first, 0)
+        for first in range(0, len(texts.data) - width + 1, CHUNK_BYTES)
+    ]
+    found = np.concatenate([np.zeros((0, 3), np.int64), *blocks])
+    # The end of a block is no cut, so pieces depend on their text alone and a repeated task makes the same ones.
+    changes, _, keys = found[run_heads(found[:, 1])].T
     starts = np.sort(np.concatenate([changes, texts.offsets[:-1][texts.lengths >= width]]))
     text = np.searchsorted(texts.offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(texts.data))[: len(starts)], texts.offsets[text + 1] - width)
