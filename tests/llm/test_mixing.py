@@ -15,7 +15,7 @@ WEIGHTS = "source string, weight double"
 ODD_ROWS = [(1, "a", None), (2, "a", " \n"), (3, None, "x\u00a0y " * 50_000), *[(4, "b", "x")] * 2, (None, "b", "y")]
 
 
-def test_weights_go_round_the_sources_by_code_point_with_null_last(spark):
+def test_weights_cycle_over_the_sources_by_code_point_with_null_last(spark):
     sizes = table(spark, [(0, source, 1) for source in (None, "😀", "b", "\uffff", "B", "b")], SIZES)
     assert dict(mixing.cyclic_weights(sizes, (1, 2, 3)).collect()) == {"B": 1, "b": 2, "\uffff": 3, "😀": 1, None: 2}
 

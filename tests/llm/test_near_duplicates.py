@@ -4,10 +4,11 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, lowered, prose, spaced_words, table, with_clashes
-from velotally.llm.near_duplicates import near_duplicates, without_near_duplicates
+from velotally.llm.near_duplicates import near_duplicates, shingle_sets, without_near_duplicates
 from velotally.llm.ragged import Ragged, offsets_of
 from velotally.llm.voronoi import Cell, Metric
 
@@ -77,6 +78,17 @@ def test_a_split_puts_every_linked_pair_in_exactly_one_cell(threshold):
     assert float(threshold) < 0.8 or times.mean() < 0.5
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_group_of_near_copies_is_linked_without_comparing_its_members(count_links):
+    generator = random.Random(23)
+    words = prose(generator, 110).split()
+    copies = [" ".join([*words[: number % 110], f"own{number}", *words[number % 110 + 1 :]]) for number in range(2_000)]
+    sets, metric = shingle_sets(pa.array(copies), 5), Metric(Fraction("0.8"), count_links)
+    everyone = np.arange(len(copies))
+    cells = metric.split(sets, Cell(everyone, everyone), metric.pivots(sets.take(everyone[50::63])))
+    assert [(cell.is_core, cell.n_pairs) for cell in cells if cell.n_pairs] == [(True, len(copies) ** 2)]
+
+
 def test_the_first_of_each_group_stays_with_its_columns(spark):
     long = prose(random.Random(20), 60_000)
     rows = [(5, long), (2, f"{long} more"), (7, long[:100_000]), (7, long[:100_000]), (8, None), (9, None), (None, "x")]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.llm.ragged import Ragged, bounded_slices, run_heads
+from velotally.llm.ragged import Ragged, bounded_slices, offsets_of, run_heads
 from velotally.llm.tables import store
 from velotally.operators.joins import join_lookup
 from velotally.operators.ranking import top_per_key
@@ -74,13 +74,20 @@ class Metric(NamedTuple):
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
     def pivots(self, sample: Ragged) -> Ragged:
-        """Those of the sample that are not in each other's windows, so that a tight group gets one pivot."""
+        """Those of the sample that are not in each other's windows, so that a tight group gets one pivot.
+
+        For counting, a pivot need not be a member. The elements that most sets near it have are then used instead:
+        near copies lie half as far from those as from each other, so that far more of them are in the core.
+        """
         apart = distances(sample, sample) > 2 * float(1 - self.threshold)
         chosen: list[int] = []
         for number in range(len(apart)):
             if apart[number, chosen].all():
                 chosen.append(number)
-        return sample.take(np.array(chosen))
+        if not self.count_links:
+            return sample.take(np.array(chosen))
+        centres = [_majority(sample.take(np.flatnonzero(~apart[number]))) for number in chosen]
+        return Ragged(np.concatenate(centres), offsets_of(np.array([len(centre) for centre in centres])))
 
     def split(self, sets: Ragged, region: Cell, pivots: Ragged) -> Iterator[Cell]:
         """The outer cell, then three cells per pivot. Where a set goes depends on itself and the pivots alone."""
@@ -134,11 +141,16 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
 
 
 def distances(left: Ragged, right: Ragged) -> np.ndarray:
-    """The Jaccard distance of each left set to each right set. No set is empty."""
+    """The Jaccard distance of each left set to each right set. No left set is empty."""
     common = overlaps(left, right)
     return 1 - common / (left.sizes[:, None] + right.sizes - common)
 
 
+def _majority(sets: Ragged) -> np.ndarray:
+    elements, counts = np.unique(sets.values, return_counts=True)
+    return elements[2 * counts >= len(sets.sizes)]
+
+
 def _incidence(sets: Ragged, elements: np.ndarray) -> np.ndarray:
     sets = sets.where((sets.values >= elements[0]) & (sets.values <= elements[-1]))
     places = np.searchsorted(elements, sets.values)
