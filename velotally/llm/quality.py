@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from velotally.llm.ragged import Ragged, covered, is_repeated, ranges, true_runs
 from velotally.llm.tables import store
 from velotally.llm.text import NON_SPACE, Texts, byte_class, chunk_slices, combine, word_grams
-from velotally.operators.joins import join_lookup
+from velotally.operators.joins import fits_broadcast, join_lookup
 from velotally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -153,6 +153,16 @@ def keep_good(
     return judge(measured, cutoffs, rules).where("kept").select("row.*")
 
 
+def calibrate_and_keep(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """``keep_good`` with the usual cutoffs certified on these same documents. Their texts are never shuffled.
+
+    If the labelled ids are few enough to broadcast, only those documents are measured for the calibration.
+    """
+    ids = labels.select("doc_id")
+    labelled = documents.join(F.broadcast(ids), "doc_id", "semi") if fits_broadcast(ids) else documents
+    return keep_good(documents, calibrate(measure(labelled, stratum), labels), stratum)
+
+
 def binomial_cdf(at_most: int, trials: int, chance: float) -> float:
     """The exact probability of at most so many successes."""
     successes = np.arange(at_most)
