@@ -21,9 +21,7 @@ from velotally.storage.scratch import scratch_scope
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the base rules or the cutoffs certified on the labels reject."""
-    docs = identified(docs)
-    cutoffs = quality.calibrate(quality.measure(docs), read_table(spark, data_dir, "labels"))
-    return quality.keep_good(docs, cutoffs)
+    return quality.calibrate_and_keep(identified(docs), read_table(spark, data_dir, "labels"))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
