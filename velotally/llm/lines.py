@@ -116,8 +116,8 @@ def later_twins(lines: DataFrame, matching: LineMatching) -> DataFrame:
     n_postings = lines.count() * len(_probes(matching.max_edits))
     postings = shared_postings(lines, partial(_post, max_edits=matching.max_edits), _POSTINGS, n_postings, "line")
     meetings = store(postings.groupBy("key", *_PLACE).agg(F.max("indexed").alias("indexed")), "segment_meetings")
-    members = meetings.join(_useful_buckets(meetings, F.lit(1)), "key").join(lines, _PLACE)
-    members = store(members, "segment_buckets")
+    sizes = store(_useful_buckets(meetings, F.lit(1)), "bucket_sizes")
+    members = store(join_lookup(meetings, sizes, ["key"], "inner").join(lines, _PLACE), "segment_buckets")
     is_crowded = F.col("size") > matching.crowd
     buckets = members.where(~is_crowded).drop("size").unionByName(_split_crowds(members.where(is_crowded), matching))
     verify = partial(_verify, max_edits=matching.max_edits)

@@ -155,7 +155,7 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Of the shingles that a link needs, the rarest cannot be among the set's ``needed - 1`` most frequent.
     n_rare = F.greatest(F.size("leaders") - F.col("needed") + 1, F.lit(0)).cast("int")
     followers = store(
-        postings.join(holders.where(F.col("n_holders") > 1), "key")
+        join_lookup(postings, store(holders.where(F.col("n_holders") > 1), "shared_shingles"), ["key"], "inner")
         .repartition("doc_id")
         .groupBy("doc_id", "needed")
         .agg(by_rarity.alias("leaders"))
@@ -163,8 +163,9 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select("doc_id", F.array_min("leaders").alias("home"), F.explode("leaders").alias("leader")),
         "followers",
     )
-    homes = followers.select("leader", F.col("home").alias("region")).distinct()
-    regions = followers.join(homes, "leader").groupBy("doc_id", "home").agg(F.collect_set("region").alias("regions"))
+    homes = store(followers.select("leader", F.col("home").alias("region")).distinct(), "homes_by_leader")
+    regions = join_lookup(followers, homes, ["leader"]).groupBy("doc_id", "home")
+    regions = regions.agg(F.collect_set("region").alias("regions"))
     members = sets.join(regions, "doc_id").withColumn("region", F.explode("regions"))
     roles = {"is_home": F.col("region") == F.col("home"), "is_candidate": F.lit(True)}
     return store(members.withColumns(roles).drop("home", "regions"), "region_members")

@@ -10,7 +10,8 @@ Site rules outrank pattern rules. Within a kind the longest rule wins, and on a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.llm.tables import broadcast_if_small, store
+from velotally.llm.tables import store
+from velotally.operators.joins import join_lookup
 
 SITE, PATTERN = "site", "pattern"
 ALLOW, BLOCK = "allow", "block"
@@ -87,13 +88,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     to ``?`` or ``#``. Both are empty for a null URL and for one without ``://``. Where no rule fits, ``rule`` and
     ``kind`` are null and the verdict is ``default``. A null id is an id like any other; other columns are ignored.
     """
-    index = broadcast_if_small(index_rules(rules, pages))
     rank = F.struct(F.col("kind") == SITE, F.length("rule"), F.col("verdict") == BLOCK, "rule", "kind", "verdict")
     best = F.max(F.when(F.regexp_like("subject", "regex"), rank))
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return (
-        _with_tokens(pages)
-        .join(index, "token", "left")
+        join_lookup(_with_tokens(pages), index_rules(rules, pages), ["token"])
         .where(F.col("regex").isNotNull() | (F.col("token") == ""))
         .groupBy("page_id", "url")
         .agg(best.alias("best"))
