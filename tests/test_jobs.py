@@ -113,8 +113,8 @@ def test_an_imported_object_is_replaced_by_a_later_delivery_of_its_file(tmp_path
     for year in (2024, 2025):
         pq.write_table(pa.table({"SiteID": ["B"], "Count": [year]}), old_folder / f"{year} Cycleways.parquet")
 
-    assert objects.import_object_lake(data, warehouse, str(tmp_path / "old"), [CYCLEWAYS]).count() == 2
-    assert rows_of(ingest.ingest_counts(data, warehouse, [CYCLEWAYS]), "count_value") == [(16,), (2024,)]
+    assert objects.import_object_lake(data, warehouse, str(tmp_path / "old"), [CYCLEWAYS]).count() == 3
+    assert rows_of(ingest.ingest_counts(data, warehouse, [CYCLEWAYS]), "count_value") == [(8,), (16,), (2024,)]
 
 
 def test_a_stopped_load_changes_nothing_and_its_rerun_doubles_nothing(spark, folder, data, warehouse):

@@ -36,7 +36,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join unaggregated rows to a stored table with one row per key. Null matches null.
+    """Join unaggregated rows to a stored table with one row, or a few, per key. Null matches null.
 
     A lookup that measures small is broadcast. Otherwise both sides are shuffled once. The rows of a
     hot key are salted by the task that read them, or by the columns ``spread_by``, and only the
