@@ -130,7 +130,8 @@ def layout_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """For each row of ``conv_id`` and JSON ``record``: ``conv_id``, ``fingerprint``, ``layout`` and ``turns``.
 
-    A record that is null, is no JSON object or fits no layout keeps its row, with a null layout and null turns.
+    A record that is null, fits no layout or is no JSON object that Spark can parse (it has limits on size, and refuses
+    repeated keys) keeps its row, with a null layout and null turns.
     A null role or text is empty. Repeated rows and null ids stay; other columns are ignored.
     """
     catalog = store(layout_catalog(records, layouts).select("fingerprint", "layout"), "chat_layouts")
