@@ -38,6 +38,7 @@ _BIAS_VALUE = 3.0
 _EXAMPLES_PER_STEP = 16
 _FEATURES_PER_SHARD = 5_000_000
 _COUNT_BLOCKS = 64
+_EXAMPLE = pa.schema({"toxic": pa.int32(), "slots": pa.list_(pa.int32())})
 
 
 class Training(NamedTuple):
@@ -88,9 +89,9 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     encoded = store(_encode(examples, features), "toxicity_examples")
     n_examples, n_entries = encoded.select(F.count("*"), F.zeroifnull(F.sum(F.size("slots")))).first()
     n_shards = math.ceil(max(n_examples / training.examples_per_shard, n_entries / _FEATURES_PER_SHARD, 1))
-    state = np.zeros((2, len(values)))
+    shards, state = _shards(encoded, n_shards), np.zeros((2, len(values)))
     for _ in range(training.epochs):
-        state += _summed_changes(encoded, n_shards, state, values, training) / n_shards
+        state += _summed_changes(shards, state, values, training) / n_shards
     weights = training.weights(*state) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[used], weights[used], float(weights[-1]))
@@ -152,7 +153,8 @@ def _feature_values(examples: DataFrame) -> np.ndarray:
 
     schema = "block bigint, counts binary"
     totals = np.zeros((_COUNT_BLOCKS, block_size), np.float32)
-    for block, counts in examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).collect():
+    blocks = examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
+    for block, counts in store(blocks, "feature_counts").collect():
         totals[block] = np.frombuffer(counts, np.int32)
     clean, toxic = totals.reshape(2, N_FEATURES)
     share = float((toxic.sum(dtype=float) + 1) / (totals.sum(dtype=float) + 2))
@@ -176,38 +178,45 @@ def _encode(examples: DataFrame, features: np.ndarray) -> DataFrame:
     return examples.mapInArrow(encode, "doc_id bigint, toxic int, slots array<int>")
 
 
-def _summed_changes(
-    encoded: DataFrame, n_shards: int, state: np.ndarray, values: np.ndarray, training: Training
-) -> np.ndarray:
+def _shards(encoded: DataFrame, n_shards: int) -> DataFrame:
+    """One stored row per ``shard``, with its ``examples`` in random order as Arrow data. No epoch moves them again."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        (examples,) = shard.sort_by("draw").select(_EXAMPLE.names).cast(_EXAMPLE).combine_chunks().to_batches()
+        return pa.table({"shard": shard["shard"][:1], "examples": [examples.serialize().to_pybytes()]})
+
+    draw = F.xxhash64("doc_id")
+    dealt = encoded.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(n_shards))}).groupBy("shard")
+    return store(dealt.applyInArrow(pack, "shard bigint, examples binary"), "toxicity_shards")
+
+
+def _summed_changes(shards: DataFrame, state: np.ndarray, values: np.ndarray, training: Training) -> np.ndarray:
     """What one pass over each shard adds to ``state``, summed over the shards."""
-    shared = encoded.sparkSession.sparkContext.broadcast((state, values))
+    shared = shards.sparkSession.sparkContext.broadcast((state, values))
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, values = shared.value
-        change = _run_ftrl(shard.sort_by("draw"), start.copy(), values, training) - start
-        slots = np.flatnonzero(change.any(axis=0))
-        return pa.table({"shard": shard["shard"].take(0 * slots), "slot": slots} | dict(zip("zn", change[:, slots])))
+        for shard, packed in (row for batch in batches for row in zip(*batch.columns)):
+            examples = pa.ipc.read_record_batch(packed.as_py(), _EXAMPLE)
+            change = _run_ftrl(examples, start.copy(), values, training) - start
+            slots = np.flatnonzero(change.any(axis=0))
+            yield pa.record_batch([pa.repeat(shard, len(slots)), slots, *change[:, slots]], ["shard", "slot", "z", "n"])
 
     # Adding in the order of the shards makes the sums the same to the last digit in every run.
     in_order = F.sort_array(F.collect_list(F.struct("shard", "z", "n")))
-    changes = (
-        encoded.withColumn("draw", F.xxhash64("doc_id"))
-        .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        .groupBy("shard")
-        .applyInArrow(learn, "shard bigint, slot bigint, z double, n double")
-        .groupBy("slot")
-        .agg(*(F.aggregate(in_order[name], F.lit(0.0), lambda a, b: a + b).alias(name) for name in "zn"))
-        .toArrow()
-    )
+    sums = (F.aggregate(in_order[name], F.lit(0.0), lambda total, part: total + part).alias(name) for name in "zn")
+    changes = shards.mapInArrow(learn, "shard bigint, slot bigint, z double, n double")
+    changes = store(changes.groupBy("slot").agg(*sums), "state_changes").toArrow()
     summed = np.zeros_like(state)
     summed[:, changes["slot"].to_numpy()] = changes["z"].to_numpy(), changes["n"].to_numpy()
     return summed
 
 
-def _run_ftrl(examples: pa.Table, state: np.ndarray, values: np.ndarray, training: Training) -> np.ndarray:
+def _run_ftrl(examples: pa.RecordBatch, state: np.ndarray, values: np.ndarray, training: Training) -> np.ndarray:
     """Update ``state`` by a few examples at a time. The last slot is the bias, which every example has."""
     z, n = state
-    for step in examples.combine_chunks().to_batches(_EXAMPLES_PER_STEP):
+    for first in range(0, len(examples), _EXAMPLES_PER_STEP):
+        step = examples[first : first + _EXAMPLES_PER_STEP]
         own = Ragged.from_arrow(step["slots"])
         owners = np.append(own.owners, np.arange(len(step)))
         slots, places = np.unique(np.append(own.values, np.full(len(step), len(z) - 1)), return_inverse=True)
