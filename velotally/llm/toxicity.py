@@ -42,7 +42,10 @@ _EXAMPLE = pa.schema({"toxic": pa.int32(), "slots": pa.list_(pa.int32())})
 
 
 class Training(NamedTuple):
-    """How to train. Of more than ``max_examples`` labels, a repeatable random sample of at most that many is used."""
+    """How to train. Of more than ``max_examples`` labels, a repeatable random sample of at most that many is used.
+
+    Toxic texts are rare, so an error on one counts ``toxic_weight`` times.
+    """
 
     max_examples: int = 200_000
     examples_per_shard: int = 10_000
@@ -51,6 +54,7 @@ class Training(NamedTuple):
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 1.0
+    toxic_weight: float = 3.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights for the adjusted gradient sums ``z`` and the sums of squared gradients ``n``."""
@@ -98,7 +102,7 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
 
 
 def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic. A null text, like any without words, gets that of the bias."""
+    """How toxic a text seems, from 0 to 1. A null text, like any without words, gets that of the bias."""
     shared, bias = spark.sparkContext.broadcast((model.features, model.weights)), model.bias
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -221,7 +225,9 @@ def _run_ftrl(examples: pa.RecordBatch, state: np.ndarray, values: np.ndarray, t
         owners = np.append(own.owners, np.arange(len(step)))
         slots, places = np.unique(np.append(own.values, np.full(len(step), len(z) - 1)), return_inverse=True)
         weights = training.weights(z[slots], n[slots])
-        errors = _sigmoid(np.bincount(owners, (weights * values[slots])[places])) - step["toxic"].to_numpy()
+        toxic = step["toxic"].to_numpy()
+        errors = _sigmoid(np.bincount(owners, (weights * values[slots])[places])) - toxic
+        errors *= np.where(toxic, training.toxic_weight, 1)
         gradient = np.bincount(places, errors[owners]) * values[slots]
         z[slots] += gradient - (np.sqrt(n[slots] + gradient**2) - np.sqrt(n[slots])) / training.alpha * weights
         n[slots] += gradient**2
