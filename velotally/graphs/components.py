@@ -23,13 +23,15 @@ from velotally.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 _BATCHES_PER_RUN = 100
+# A task with a handful of edges merges next to nothing, so a shrinking graph gets fewer tasks.
+_MIN_EDGES_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` of the edges ``a`` to ``b``, with a node that names its ``component``."""
-    merges = []
-    while not merges or not edges.isEmpty():
-        merged, edges = _contract(edges, seed=len(merges))
+    merges, edges = [], materialize(edges.select("a", "b"), "edges")
+    while (n_edges := edges.count()) or not merges:
+        merged, edges = _contract(edges, n_tasks=n_edges // _MIN_EDGES_PER_TASK + 1, seed=len(merges))
         merges.append(merged)
     components = merges.pop()
     for merged in reversed(merges):
@@ -38,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, n_tasks: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """What each node merges into, and the edges between the merged nodes."""
 
     def priority(node: str) -> Column:
@@ -48,6 +50,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .sort("a", "b")
+        .coalesce(n_tasks)
         .withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
         .mapInPandas(_local_roots, edges.select(F.col("a").alias("node"), F.col("b").alias("root")).schema),
         "local_roots",
