@@ -41,11 +41,12 @@ from velotally.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MIN_BYTES = 100
-MAX_BUCKET_BYTES = 1 << 20
+MAX_BUCKET_BYTES = 1 << 18
 
 _POSTINGS = "key bigint, doc_id bigint, start int, n_windows int"
 _PIECES = "key bigint, doc_id bigint, start int, piece binary"
 _RUNS = "doc_id bigint, start int, n_windows int"
+_PASSAGES = f"{_RUNS}, piece binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -75,10 +76,10 @@ def remove_repeats(
     n_bytes = texts.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_pieces = 2 * n_bytes // (min_bytes - first_q + 2)
     postings = shared_postings(texts, partial(_post, width=min_bytes, q=first_q), _POSTINGS, n_pieces)
-    shared = store(_per_document(postings, "shared"), "shared_pieces")
+    passages = texts.join(_per_document(postings, "shared"), "doc_id")
+    passages = store(passages.mapInArrow(partial(_shared_passages, width=min_bytes), _PASSAGES), "shared_passages")
 
-    pieces = _earliest(texts.join(shared, "doc_id").mapInArrow(partial(_fetch_pieces, width=min_bytes), _PIECES))
-    buckets = []
+    pieces, buckets = _distinct_pieces(passages, min_bytes, first_q), []
     for q in longer_qs:
         sizes = pieces.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("n_bytes"))
         crowded = store(sizes.where(F.col("n_bytes") > max_bucket_bytes).select("key"), "crowded_buckets")
@@ -86,12 +87,12 @@ def remove_repeats(
             break
         crowded = broadcast_if_small(crowded)
         buckets.append(pieces.join(crowded, "key", "anti"))
-        pieces = _earliest(pieces.join(crowded, "key", "semi").mapInArrow(partial(_recut, width=min_bytes, q=q), _PIECES))
+        pieces = _distinct_pieces(pieces.join(crowded, "key", "semi"), min_bytes, q)
 
     ordered = reduce(DataFrame.unionByName, buckets, pieces).repartition("key").sortWithinPartitions("key")
     firsts = ordered.mapInArrow(partial(_first_windows, width=min_bytes), _RUNS)
     firsts = store(_per_document(firsts, "firsts"), "first_windows")
-    marked = texts.join(shared, "doc_id", "left").join(firsts, "doc_id", "left")
+    marked = texts.join(_per_document(passages, "shared"), "doc_id", "left").join(firsts, "doc_id", "left")
     return marked.mapInArrow(partial(_cut_out, width=min_bytes), _RESULT)
 
 
@@ -116,12 +117,14 @@ def bucket_pointers(data: bytes, depth: int) -> np.ndarray:
 
 
 def _per_document(runs: DataFrame, name: str) -> DataFrame:
-    fields = [column for column in runs.columns if column != "doc_id"]
-    return runs.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias(name))
+    """Each document's runs of windows as one list."""
+    together = runs.select("doc_id", "start", "n_windows").repartition("doc_id")
+    return together.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows")).alias(name))
 
 
-def _earliest(pieces: DataFrame) -> DataFrame:
-    """The first occurrence of each distinct piece, stored."""
+def _distinct_pieces(passages: DataFrame, width: int, q: int) -> DataFrame:
+    """Cut each ``piece`` by its q-grams, and store the first occurrence of each distinct result."""
+    pieces = passages.mapInArrow(partial(_recut, width=width, q=q), _PIECES)
     first = F.min(F.struct("doc_id", "start")).alias("first")
     return store(pieces.groupBy("key", "piece").agg(first).select("key", "first.*", "piece"), "distinct_pieces")
 
@@ -170,33 +173,29 @@ def _post(chunk: pa.RecordBatch, width: int, q: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["key", "doc_id", "start", "n_windows"])
 
 
-def _fetch_pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _shared_passages(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The longest runs of shared windows with their bytes, which neighbouring pieces would hold several times."""
     for chunk in chunks(batches):
-        starts, counts, keys = (Ragged.from_arrow(chunk["shared"], name) for name in ("start", "n_windows", "key"))
-        cuts = _Cuts(starts.owners, starts.values, counts.values, keys.values)
-        yield from _piece_rows(Texts.of(chunk["text"]), cuts, width, chunk["doc_id"], np.zeros(len(chunk), np.int32))
+        texts = Texts.of(chunk["text"])
+        starts, ends = true_runs(_window_mask(texts, chunk["shared"]))
+        text = np.searchsorted(texts.offsets, starts, "right") - 1
+        run = [(starts - texts.offsets[text]).astype(np.int32), (ends - starts).astype(np.int32)]
+        passages = _substrings(texts, starts, ends - starts + width - 1)
+        yield pa.record_batch([chunk["doc_id"].take(text), *run, passages], ["doc_id", "start", "n_windows", "piece"])
 
 
 def _recut(batches: Iterator[pa.RecordBatch], width: int, q: int) -> Iterator[pa.RecordBatch]:
+    """Pieces with their bytes. A periodic text repeats its pieces endlessly, and sends only the first of each."""
     for chunk in chunks(batches, "piece"):
         texts = Texts.of(chunk["piece"])
-        yield from _piece_rows(texts, _cut(texts, width, q), width, chunk["doc_id"], chunk["start"].to_numpy())
-
-
-def _piece_rows(
-    texts: Texts, cuts: _Cuts, width: int, doc_ids: pa.Array, text_starts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The pieces with their bytes. A periodic text repeats its pieces endlessly, and sends only the first of each."""
-    data, lengths = np.frombuffer(texts.data, np.uint8), cuts.n_windows + width - 1
-    for rows in bounded_slices(lengths, 4 * CHUNK_BYTES):
-        text, start = cuts.text[rows], cuts.start[rows]
-        pieces = _binary(Ragged(data[ranges(texts.offsets[text] + start, lengths[rows])], offsets_of(lengths[rows])))
-        found = pa.table(
-            [cuts.key[rows], doc_ids.take(text), (text_starts[text] + start).astype(np.int32), pieces],
-            ["key", "doc_id", "start", "piece"],
-        )
-        distinct = found.group_by(["key", "doc_id", "piece"], use_threads=False).aggregate([("start", "min")])
-        yield from distinct.rename_columns({"start_min": "start"}).select(found.schema.names).to_batches()
+        cuts = _cut(texts, width, q)
+        for rows in bounded_slices(cuts.n_windows + width, 4 * CHUNK_BYTES):
+            text, start, n_windows, key = (column[rows] for column in cuts)
+            in_document = (chunk["start"].to_numpy()[text] + start).astype(np.int32)
+            pieces = _substrings(texts, texts.offsets[text] + start, n_windows + width - 1)
+            found = pa.table({"key": key, "doc_id": chunk["doc_id"].take(text), "start": in_document, "piece": pieces})
+            distinct = found.group_by(["key", "doc_id", "piece"], use_threads=False).aggregate([("start", "min")])
+            yield from distinct.rename_columns({"start_min": "start"}).select(found.schema.names).to_batches()
 
 
 def _first_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -238,6 +237,10 @@ def _window_mask(texts: Texts, runs: pa.ListArray) -> np.ndarray:
     return covered(first, first + Ragged.from_arrow(runs, "n_windows").values, len(texts.data))
 
 
+def _substrings(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return _binary(Ragged(np.frombuffer(texts.data, np.uint8)[ranges(starts, lengths)], offsets_of(lengths)))
+
+
 def _binary(values: Ragged) -> pa.Array:
     buffers = [None, pa.py_buffer(values.offsets.astype(np.int32)), pa.py_buffer(values.values)]
     return pa.Array.from_buffers(pa.binary(), len(values.offsets) - 1, buffers)
