@@ -5,6 +5,7 @@ Each distinct fingerprint selects one declarative ``Layout``, which says where t
 then written with ChatML markers, beside the spans that the loss is computed on.
 
 A conversation is one row throughout, so it has to fit in a task's memory several times over.
+Texts of any length are taken whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -131,8 +132,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """For each row of ``conv_id`` and JSON ``record``: ``conv_id``, ``fingerprint``, ``layout`` and ``turns``.
 
     A record that is null, fits no layout or is no JSON object that Spark can parse (it has limits on size, and refuses
-    repeated keys) keeps its row, with a null layout and null turns.
-    A null role or text is empty. Repeated rows and null ids stay; other columns are ignored.
+    repeated keys) keeps its row, with a null layout and null turns. A null role or text is empty. Repeated rows and
+    null ids stay; other columns are ignored.
     """
     catalog = store(layout_catalog(records, layouts).select("fingerprint", "layout"), "chat_layouts")
     turns = F.coalesce(*(F.when(F.col("layout") == each.name, each.turns(F.col("parsed"))) for each in layouts))

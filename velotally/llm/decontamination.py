@@ -14,6 +14,7 @@ The corpus is never shuffled. The benchmark is cut into blocks of bounded size,
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to Z in lower case. A
 null text has no words. An item without an id hits words but is not named, and rows of one id count as one item.
 Documents are taken as ``tables.identified`` leaves them; their other columns are ignored.
+Texts of any length are taken whole, and an empty table gives an empty result. An empty benchmark hits nothing.
 """
 
 from collections.abc import Iterator

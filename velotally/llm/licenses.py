@@ -10,6 +10,7 @@ their first common one. Only pairs that pass these three filters are intersected
 
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to Z in lower case.
 A null text has no words. Rows are taken as ``tables.identified`` leaves them; other columns are ignored.
+Texts of any length are taken whole, and an empty table gives an empty result. Equally rare words go alphabetically.
 """
 
 import math

@@ -8,6 +8,8 @@ Equal lines are first reduced to their first occurrence. The rest meet in a segm
 unchanged in any similar line. Each line probes with just the substrings at which the segments of a line of each
 possible length could lie. Lines that meet are verified by a banded bit-parallel edit distance, earliest first and only
 until one twin is found. No pairs are emitted.
+
+Texts of any length are taken whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator

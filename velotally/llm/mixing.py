@@ -6,7 +6,7 @@ and cut off at the budget, so the mix, and every prefix of it, has the sources i
 
 Only ids and sizes are shuffled, and no task sorts a whole source. Words lie between ASCII white space; a null text
 has none, and a document without words is never taken. A null source is a source like any other. Rows are taken as
-``tables.identified`` leaves them.
+``tables.identified`` leaves them. Texts of any length are taken whole, and an empty table gives an empty result.
 """
 
 import math

@@ -8,6 +8,8 @@ Unrelated texts are all at Jaccard distance 1 from each other, and no pivot can
    has no link. That settles most documents, and their sets are never stored.
 3. Two linked sets share one of their rarest shingles. The first document with such a shingle is a *leader*. Each
    document has its home with its first leader. It is a candidate at the home of each document it shares a leader with.
+
+Texts of any length are taken whole, and an empty table gives an empty result. Other columns are ignored.
 """
 
 from collections.abc import Iterator

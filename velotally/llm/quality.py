@@ -13,7 +13,8 @@ documents that pass the base rules. A stratum with too few labels to prove that
 
 A null text has no words and fails the base rules. A null stratum is a stratum like any other. Null labels and
 labels without a document are ignored, and a document is good only if all its labels say so. Every input row,
-repeated or without an id, gets its own verdict.
+repeated or without an id, gets its own verdict. A value equal to its cutoff passes.
+Texts of any length are taken whole, and an empty table gives an empty result.
 """
 
 import math

@@ -12,6 +12,7 @@ starts earlier: in a document with a smaller id, or earlier in the same one.
    the next, deeper pass. In the end equal pointers mean equal windows, and the first of each is kept.
 
 Hashes only choose the buckets. Whether two windows are equal is decided on their bytes.
+Texts of any length are taken whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator

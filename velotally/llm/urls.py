@@ -5,6 +5,7 @@ under the token that is rarest among the URLs. A URL then fetches only the rules
 their expressions run. A rule without a safe token is filed under the empty token, which every URL has.
 
 Site rules outrank pattern rules. Within a kind the longest rule wins, and on a tie ``block`` does.
+URLs of any length are taken whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame
