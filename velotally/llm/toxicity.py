@@ -12,7 +12,8 @@ are averaged. Shards and their order follow from the ids, so the model does not
 """
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotally.llm.ragged import Ragged, run_heads
-from velotally.llm.tables import identified, store, texts_of
+from velotally.llm.tables import identified, store, store_result, texts_of
 from velotally.llm.text import ALPHANUMERIC, Texts, chunk_slices, chunks, word_grams
 from velotally.session import ship_with_tasks
 
@@ -37,7 +38,9 @@ _CHANCE_MARGIN = 1.5
 _BIAS_VALUE = 3.0
 _EXAMPLES_PER_STEP = 16
 _FEATURES_PER_SHARD = 5_000_000
-_COUNT_BLOCKS = 64
+_VECTOR_BLOCKS = 64
+# Changes of state are added as whole multiples of this, so their sum is the same in any order.
+_STATE_UNIT = 2.0**-12
 _EXAMPLE = pa.schema({"toxic": pa.int32(), "slots": pa.list_(pa.int32())})
 
 
@@ -90,10 +93,8 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     values = _feature_values(examples)
     features = np.flatnonzero(values)
     values = np.append(values[features], _BIAS_VALUE)
-    encoded = store(_encode(examples, features), "toxicity_examples")
-    n_examples, n_entries = encoded.select(F.count("*"), F.zeroifnull(F.sum(F.size("slots")))).first()
-    n_shards = math.ceil(max(n_examples / training.examples_per_shard, n_entries / _FEATURES_PER_SHARD, 1))
-    shards, state = _shards(encoded, n_shards), np.zeros((2, len(values)))
+    shards = store_result(documents.sparkSession, lambda: _shards(_encode(examples, features), training), "shards")
+    n_shards, state = max(shards.count(), 1), np.zeros((2, len(values)))
     for _ in range(training.epochs):
         state += _summed_changes(shards, state, values, training) / n_shards
     weights = training.weights(*state) * values
@@ -140,26 +141,15 @@ def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
 
 def _feature_values(examples: DataFrame) -> np.ndarray:
     """For every feature, how surely it is more frequent in one class than in the other; mostly 0."""
-    block_size = 2 * N_FEATURES // _COUNT_BLOCKS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(2 * N_FEATURES, np.int32)
         for chunk in chunks(batches):
             features = hashed_features(chunk["text"])
             np.add.at(counts, chunk["toxic"].to_numpy()[features.owners] * N_FEATURES + features.values, np.int32(1))
-        for block, own in enumerate(counts.reshape(_COUNT_BLOCKS, block_size)):
-            if own.any():
-                yield pa.record_batch({"block": [block], "counts": [own.tobytes()]})
+        return counts
 
-    def add_up(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(counts.as_buffer(), np.int32) for part in parts for counts in part["counts"])
-        yield pa.record_batch({"block": [key[0].as_py()], "counts": [total.tobytes()]})
-
-    schema = "block bigint, counts binary"
-    totals = np.zeros((_COUNT_BLOCKS, block_size), np.float32)
-    blocks = examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
-    for block, counts in store(blocks, "feature_counts").collect():
-        totals[block] = np.frombuffer(counts, np.int32)
+    totals = _sum_over_tasks(examples, count, np.zeros(2 * N_FEATURES, np.int32)).astype(np.float32)
     clean, toxic = totals.reshape(2, N_FEATURES)
     share = float((toxic.sum(dtype=float) + 1) / (totals.sum(dtype=float) + 2))
     clean, toxic = clean + 2 * (1 - share), toxic + 2 * share
@@ -182,38 +172,63 @@ def _encode(examples: DataFrame, features: np.ndarray) -> DataFrame:
     return examples.mapInArrow(encode, "doc_id bigint, toxic int, slots array<int>")
 
 
-def _shards(encoded: DataFrame, n_shards: int) -> DataFrame:
-    """One stored row per ``shard``, with its ``examples`` in random order as Arrow data. No epoch moves them again."""
+def _shards(encoded: DataFrame, training: Training) -> DataFrame:
+    """One row per shard, with its ``examples`` in random order as Arrow data, so that no epoch moves them again."""
 
     def pack(shard: pa.Table) -> pa.Table:
         (examples,) = shard.sort_by("draw").select(_EXAMPLE.names).cast(_EXAMPLE).combine_chunks().to_batches()
-        return pa.table({"shard": shard["shard"][:1], "examples": [examples.serialize().to_pybytes()]})
+        return pa.table({"examples": [examples.serialize().to_pybytes()]})
 
+    encoded = store(encoded, "toxicity_examples")
+    n_examples, n_entries = encoded.select(F.count("*"), F.zeroifnull(F.sum(F.size("slots")))).first()
+    n_shards = math.ceil(max(n_examples / training.examples_per_shard, n_entries / _FEATURES_PER_SHARD, 1))
     draw = F.xxhash64("doc_id")
     dealt = encoded.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(n_shards))}).groupBy("shard")
-    return store(dealt.applyInArrow(pack, "shard bigint, examples binary"), "toxicity_shards")
+    return dealt.applyInArrow(pack, "examples binary")
 
 
 def _summed_changes(shards: DataFrame, state: np.ndarray, values: np.ndarray, training: Training) -> np.ndarray:
     """What one pass over each shard adds to ``state``, summed over the shards."""
     shared = shards.sparkSession.sparkContext.broadcast((state, values))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         start, values = shared.value
-        for shard, packed in (row for batch in batches for row in zip(*batch.columns)):
-            examples = pa.ipc.read_record_batch(packed.as_py(), _EXAMPLE)
-            change = _run_ftrl(examples, start.copy(), values, training) - start
-            slots = np.flatnonzero(change.any(axis=0))
-            yield pa.record_batch([pa.repeat(shard, len(slots)), slots, *change[:, slots]], ["shard", "slot", "z", "n"])
-
-    # Adding in the order of the shards makes the sums the same to the last digit in every run.
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "z", "n")))
-    sums = (F.aggregate(in_order[name], F.lit(0.0), lambda total, part: total + part).alias(name) for name in "zn")
-    changes = shards.mapInArrow(learn, "shard bigint, slot bigint, z double, n double")
-    changes = store(changes.groupBy("slot").agg(*sums), "state_changes").toArrow()
-    summed = np.zeros_like(state)
-    summed[:, changes["slot"].to_numpy()] = changes["z"].to_numpy(), changes["n"].to_numpy()
-    return summed
+        total = np.zeros(start.shape, np.int64)
+        for packed in (shard for batch in batches for shard in batch["examples"]):
+            end = _run_ftrl(pa.ipc.read_record_batch(packed.as_py(), _EXAMPLE), start.copy(), values, training)
+            total += np.rint((end - start) / _STATE_UNIT).astype(np.int64)
+        return total.ravel()
+
+    return _sum_over_tasks(shards, learn, np.zeros(state.size, np.int64)).reshape(state.shape) * _STATE_UNIT
+
+
+def _sum_over_tasks(
+    rows: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], total: np.ndarray
+) -> np.ndarray:
+    """Add to ``total`` the vector of whole numbers that each task makes of its rows.
+
+    The vectors are long and their numbers small, so they travel as compressed blocks, which are summed in parallel.
+    """
+    number_type = total.dtype
+
+    def packed(block: int, numbers: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"block": [block], "numbers": [zlib.compress(numbers, level=1)]})
+
+    def unpacked(numbers: bytes) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(numbers), number_type)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = enumerate(np.array_split(vector_of(batches), _VECTOR_BLOCKS))
+        return (packed(block, numbers) for block, numbers in blocks if numbers.any())
+
+    def add_up(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield packed(key[0].as_py(), sum(unpacked(numbers.as_py()) for part in parts for numbers in part["numbers"]))
+
+    schema, blocks = "block bigint, numbers binary", np.array_split(total, _VECTOR_BLOCKS)
+    sums = store(rows.mapInArrow(send, schema).groupBy("block").applyInArrow(add_up, schema), "vector_sums")
+    for block, numbers in sums.collect():
+        blocks[block] += unpacked(numbers)
+    return total
 
 
 def _run_ftrl(examples: pa.RecordBatch, state: np.ndarray, values: np.ndarray, training: Training) -> np.ndarray:
