@@ -9,6 +9,7 @@ ratio between the classes (Wang and Manning, "Baselines and bigrams", 2012), les
 
 Training is spread over shards of examples. In each epoch every shard runs FTRL from the common state, and the states
 are averaged. Shards and their order follow from the ids, so the model does not depend on the partitioning.
+Texts of any length are taken whole, every row gets its own score, and other columns are ignored.
 """
 
 import math
