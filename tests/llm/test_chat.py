@@ -90,5 +90,22 @@ def test_rows_are_gathered_by_turn_with_nulls_ties_and_repeats(spark):
     assert gathered == {1: [("a", "y"), ("a", "y"), ("", "x"), ("b", ""), ("user", "last")], None: [("a", "z")]}
 
 
+def test_a_long_conversation_is_cut_into_bounded_parts_that_add_up_to_the_whole(spark):
+    rows = [(owner, turn // 2, "assistant", f"é{turn % 7}") for owner in (1, None) for turn in range(400)]
+    rows += [(1, None, "user", "again")] * 100 + [(1, 50, "user", "x" * 3_000), (2, 0, "user", None)]
+    random.Random(18).shuffle(rows)
+    source = table(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    wholes = chat.format_chats(chat.gather_turns(source)).collect()
+    cut = chat.format_chats(chat.gather_turns(source, part_bytes=1_000))
+    parts = sorted(cut.collect(), key=lambda row: row.part)
+    assert [row.part for row in wholes] == [0, 0, 0]
+    for whole in wholes:
+        assert "".join(row.formatted for row in parts if row.conv_id == whole.conv_id) == whole.formatted
+    assert [row.conv_id for row in parts if row.part == 0] == [2]
+    assert max(row.formatted.encode().rindex(chat.TURN_START.encode()) for row in parts) < 1_000
+    assert_runs_no_python(cut)
+
+
 def test_an_empty_table(spark):
+    assert chat.gather_turns(table(spark, [], "conv_id bigint, turn bigint, role string, text string")).count() == 0
     assert chat.format_chats(chat.canonical_turns(records(spark, []))).count() == 0

@@ -4,7 +4,7 @@ A record is a JSON object. Its *fingerprint* is the hash of its nested field pat
 Each distinct fingerprint selects one declarative ``Layout``, which says where the turns are. The canonical turns are
 then written with ChatML markers, beside the spans that the loss is computed on.
 
-A conversation is one row throughout, so it has to fit in a task's memory several times over.
+A conversation that comes as a row per turn is gathered in parts of bounded size, so no task holds all of a long one.
 Texts of any length are taken whole, and an empty table gives an empty result.
 """
 
@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.arrays import computed_once, indexes, split_at, with_value
-from velotally.llm.tables import store
+from velotally.llm.tables import running_totals, store
 from velotally.operators.joins import join_lookup
 
 TURNS = "array<struct<role: string, text: string>>"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+# A part holds the turns that start within this much of a conversation.
+PART_BYTES = 1 << 20
+
 _TURNS_PER_FOLD = 256
 
 
@@ -105,13 +108,26 @@ LAYOUTS = (
 )
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One row per ``conv_id`` with its ``turns``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The ``turns`` of each ``conv_id`` and ``part``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    A conversation within ``part_bytes`` is part 0. A longer one is cut between turns into parts with rising numbers
+    from 1, whose formatted texts, laid end to end, are that of the whole.
 
     Rows go by ``turn``, null last, then by role and text. Repeated rows stay. A null role or text is empty.
     """
-    place = F.struct(F.col("turn").isNull(), "turn", _turn(F.col("role"), F.col("text")).alias("content"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(place))["content"].alias("turns"))
+    content = _turn(F.col("role"), F.col("text"))
+    place = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", content.alias("content"))
+    size = F.octet_length(F.concat_ws("", "role", "text")) + len(f"{TURN_START}\n{TURN_END}\n")
+    turns = rows.select("conv_id", F.lit(0).cast("bigint").alias("part"), place.alias("place"), size.alias("size"))
+    totals = turns.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    long_ones = store(totals.where(F.col("size") > part_bytes).select("conv_id"), "long_chats")
+    if not long_ones.isEmpty():
+        short, long = (join_lookup(turns, long_ones, ["conv_id"], how) for how in ("anti", "semi"))
+        placed = running_totals(long, ["conv_id"], [F.col("place")], "size", "end")
+        part = F.floor((F.col("end") - F.col("size")) / part_bytes) + 1
+        turns = short.unionByName(placed.withColumn("part", part).drop("end"))
+    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("place"))["content"].alias("turns"))
 
 
 def layout_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -128,8 +144,10 @@ def layout_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
     )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each row of ``conv_id`` and JSON ``record``: ``conv_id``, ``fingerprint``, ``layout`` and ``turns``.
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """For each row with a JSON ``record``: its columns ``keys``, then ``fingerprint``, ``layout`` and ``turns``.
 
     A record that is null, fits no layout or is no JSON object that Spark can parse (it has limits on size, and refuses
     repeated keys) keeps its row, with a null layout and null turns. A null role or text is empty. Repeated rows and
@@ -137,9 +155,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """
     catalog = store(layout_catalog(records, layouts).select("fingerprint", "layout"), "chat_layouts")
     turns = F.coalesce(*(F.when(F.col("layout") == each.name, each.turns(F.col("parsed"))) for each in layouts))
-    fingerprinted = _fingerprinted(records.select("conv_id", "record"), layouts)
+    fingerprinted = _fingerprinted(records.select(*keys, "record"), layouts)
     return join_lookup(fingerprinted, catalog, ["fingerprint"]).select(
-        "conv_id", "fingerprint", "layout", turns.cast(TURNS).alias("turns")
+        *keys, "fingerprint", "layout", turns.cast(TURNS).alias("turns")
     )
 
 
