@@ -63,6 +63,17 @@ def test_phrases_and_the_usual_notices(spark):
     assert_runs_no_python(scanned)
 
 
+def test_hundreds_of_long_templates_are_told_apart(spark):
+    generator = random.Random(19)
+    words = prose(generator, 5_000).split()
+    bodies = [generator.sample(words, 100) for _ in range(300)]
+    templates = [(f"t{number}", " ".join(body)) for number, body in enumerate(bodies)]
+    texts = [" ".join(generator.sample(body, 90 if number % 2 else 70)) for number, body in enumerate(bodies)]
+    rows = by_id(scan_licenses(documents(spark, texts), templates))
+    found = [(row.doc_id, notice.template) for row in rows for notice in row.notices]
+    assert found == [(number, number) for number in range(1, 300, 2)]
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = table(spark, [(1, "cc by"), (1, "cc by"), (None, "cc by")], "doc_id bigint, text string")
     assert [(row.doc_id, len(row.phrases)) for row in scan_licenses(rows).collect()] == [(1, 1)]

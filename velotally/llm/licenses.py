@@ -13,8 +13,10 @@ A null text has no words. Rows are taken as ``tables.identified`` leaves them; o
 Texts of any length are taken whole, and an empty table gives an empty result. Equally rare words go alphabetically.
 """
 
+import json
 import math
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -58,6 +60,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends at a blank line or where a line ends a sentence, so a notice that is wrapped stays in one block.
 BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
 
+_WORDS_PER_MAP = 4
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -125,8 +129,7 @@ def containment_join(blocks: DataFrame, templates: Sequence[set[str]], threshold
     wanted = literal_table(spark, zip(count(), ranked, needed), "template int, wanted array<int>, needed int")
 
     prefix_words = sorted({by_rarity[rank] for rank, _, _ in prefixes})
-    order = F.split(F.lit(" ".join(by_rarity)), " ")
-    ranks = F.array_sort(F.transform("words", lambda word: (F.array_position(order, word) - 1).cast("int")))
+    ranks = F.sort_array(F.transform("words", lambda word: _look_up(word, rank_of)))
     long_enough = F.size("ranks") >= F.col("needed")
     reachable = F.least(F.size("ranks") - F.col("place"), F.size("wanted") - F.col("template_place"))
     common = F.array_intersect("ranks", "wanted")
@@ -152,6 +155,15 @@ def _among(words: Column, chosen: list[str]) -> Column:
     return F.filter(words, lambda word: word.isin(chosen))
 
 
+def _look_up(word: Column, numbers: Mapping[str, int]) -> Column:
+    """A word's number. Spark searches a map from end to end, so the words are dealt into small maps by checksum."""
+    maps: list[dict[str, int]] = [{} for _ in range(len(numbers) // _WORDS_PER_MAP + 1)]
+    for known, number in numbers.items():
+        maps[zlib.crc32(known.encode()) % len(maps)][known] = number
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, int>>")
+    return F.get(table, (F.crc32(word.cast("binary")) % len(maps)).cast("int"))[word]
+
+
 def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     """Every place where the words of a phrase follow each other."""
     nowhere = F.array().cast("array<struct<word: bigint, label: string>>")
