@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_words, prose, table, with_clashes
+from velotally.llm import bloom, decontamination
 from velotally.llm.decontamination import Matching, decontaminate, find_contamination
 
 BENCHMARK = "item_id bigint, text string"
@@ -37,6 +38,7 @@ def brute_force(text, items, matching):
         (Matching(), 1 << 20),
         (Matching(), 250),
         (Matching(12, 2, 0.7, verbatim=False), 1 << 20),
+        (Matching(12, 2, 0.7, verbatim=False), 400),
         (Matching(100, 3, 0.5, verbatim=False), 1 << 20),
     ],
 )
@@ -71,6 +73,24 @@ def test_contaminated_documents_go_and_the_rest_keep_their_columns(spark):
     assert [row.doc_id for row in by_id(kept)] == [2, 3, 4]
 
 
+@pytest.mark.parametrize(("filter_bytes", "n_searched"), [(bloom.MAX_BYTES, 3), (1, 103)])
+def test_many_blocks_search_only_what_the_screen_leaves(spark, monkeypatch, filter_bytes, n_searched):
+    generator = random.Random(20)
+    items = [(number, prose(generator, 40)) for number in range(3)]
+    texts = [f"so {item}" for _, item in items] + [prose(generator, 50) for _ in range(100)] + [None]
+    searched, search = [], decontamination._search
+
+    def counted(texts, *arguments):
+        searched.append(texts.count())
+        return search(texts, *arguments)
+
+    monkeypatch.setattr(decontamination, "_search", counted)
+    monkeypatch.setattr(bloom, "MAX_BYTES", filter_bytes)
+    rows = by_id(find_contamination(documents(spark, texts), table(spark, items, BENCHMARK), block_bytes=100))
+    assert [row[1:] for row in rows] == [brute_force(text, items, Matching()) for text in texts]
+    assert searched == [n_searched] * 3
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, ["a b"]), table(spark, [], BENCHMARK)).first()[1:] == (2, [], [])
     assert find_contamination(documents(spark, []), table(spark, [(1, "a b")], BENCHMARK)).count() == 0

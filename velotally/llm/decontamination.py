@@ -10,6 +10,8 @@ Each benchmark item gives *windows* of consecutive words, and each window is a s
 4. The overlap of each remaining stretch is counted exactly.
 
 The corpus is never shuffled. The benchmark is cut into blocks of bounded size, and each block's index is broadcast.
+So that many blocks do not each read the corpus, one pass first settles the documents in which no window can stand
+verbatim, and the join, with its order of rarity, is left with the others. That cannot change the result.
 
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to Z in lower case. A
 null text has no words. An item without an id hits words but is not named, and rows of one id count as one item.
@@ -24,9 +26,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotally.llm.bloom import BloomFilter
 from velotally.llm.ragged import Ragged, bounded_slices, covered, offsets_of, owners_of, ranges, run_heads
 from velotally.llm.tables import identified, running_totals, store, texts_of, without_documents
 from velotally.llm.text import ALPHANUMERIC, Texts, chunks, combine, word_grams
@@ -37,6 +41,7 @@ ship_with_tasks(__name__)
 # One index holds the items that start within this much benchmark text.
 BLOCK_BYTES = 4 << 20
 
+_BYTES_PER_WORD = 5
 _SIEVE_BITS = 24
 _SHINGLES_PER_STEP = 1 << 20
 
@@ -73,14 +78,13 @@ def find_contamination(
     if not 0 < matching.containment <= 1 or min(matching.window_words, matching.shingle_words) < 1:
         raise ValueError("containment must be above 0 and at most 1, and windows and shingles need a word.")
     texts = identified(texts_of(documents))
-    found = [_search(texts, block, matching) for block in _blocks(benchmark, block_bytes)]
-    if len(found) == 1:
-        return found[0]
-    lists = (
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-        for name in ("hit_words", "item_ids")
-    )
-    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "n_words").agg(*lists)
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1 or not matching.verbatim:
+        return _search_blocks(texts, blocks, matching)
+    screened = _screen(texts, blocks, block_bytes, matching.window_words)
+    is_clean = F.col("text").isNull()
+    found = _search_blocks(screened.where(~is_clean).drop("n_words"), blocks, matching)
+    return found.union(screened.where(is_clean).select("doc_id", "n_words", F.array(), F.array()))
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -90,22 +94,57 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching
     return without_documents(documents, found.where(F.size("hit_words") > 0))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _words(texts: pa.Array) -> Ragged:
+    return Texts.of(texts).lowered().words(ALPHANUMERIC)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The items in blocks of bounded size; one empty block if there is none."""
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).withColumn("size", size)
     if items.select(F.zeroifnull(F.sum("size"))).first()[0] <= block_bytes:
-        yield items.toArrow()
-        return
+        return [items]
     placed = running_totals(items.distinct(), [], [F.col("item_id"), F.col("text")], "size", "end")
     placed = store(placed.withColumn("block", F.floor((F.col("end") - F.col("size")) / block_bytes)), "item_blocks")
-    for (block,) in placed.select("block").distinct().collect():
-        yield placed.where(F.col("block") == block).toArrow()
+    return [placed.where(F.col("block") == block) for (block,) in placed.select("block").distinct().collect()]
+
+
+def _screen(texts: DataFrame, blocks: list[DataFrame], block_bytes: int, window_words: int) -> DataFrame:
+    """Each ``doc_id`` and ``n_words``, with its ``text`` only if a window may stand in it verbatim, stored."""
+    known, lengths = BloomFilter(len(blocks) * block_bytes // _BYTES_PER_WORD), set()
+    for block in blocks:
+        items = _words(block.toArrow()["text"].combine_chunks())
+        sizes = np.minimum(items.sizes, window_words)
+        for length in np.unique(sizes[sizes > 0]).tolist():
+            known.add(word_grams(items.take(np.flatnonzero(sizes == length)), range(length)).values)
+            lengths.add(length)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, is_suspect = _words(chunk["text"]), np.zeros(len(chunk), bool)
+            for stretches in (word_grams(words, range(length)) for length in lengths):
+                is_suspect |= stretches.where(known.accepts(stretches.values)).sizes > 0
+            text = pc.if_else(pa.array(is_suspect), chunk["text"], None)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": words.sizes, "text": text})
+
+    return store(texts.mapInArrow(screen, "doc_id bigint, n_words bigint, text string"), "screened_texts")
+
+
+def _search_blocks(texts: DataFrame, blocks: list[DataFrame], matching: Matching) -> DataFrame:
+    """The result for all blocks, of which one at a time is fetched and indexed."""
+    found = [_search(texts, block.toArrow(), matching) for block in blocks]
+    if len(found) == 1:
+        return found[0]
+    lists = (
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        for name in ("hit_words", "item_ids")
+    )
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "n_words").agg(*lists)
 
 
 def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     """The result for one block of items, stored."""
-    words = Texts.of(items["text"].combine_chunks()).lowered().words(ALPHANUMERIC)
+    words = _words(items["text"].combine_chunks())
     widths = np.minimum(words.sizes, min(matching.shingle_words, matching.window_words))
     groups = [
         _windows(words, np.flatnonzero(widths == width), int(width), matching.window_words)
@@ -117,7 +156,7 @@ def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finders = [_ShingleFinder(index.windows) for index in indexes]
         for chunk in chunks(batches):
-            words = Texts.of(chunk["text"]).lowered().words(ALPHANUMERIC)
+            words = _words(chunk["text"])
             is_hit, pairs = np.zeros(len(words.values), bool), np.zeros(0, np.int64)
             for index, finder in zip(indexes, finders):
                 for starts, ends, windows in index.matches(words, finder.numbers(words)):
@@ -158,7 +197,7 @@ def _frequencies(texts: DataFrame, groups: list[_Windows]) -> list[np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finders, counts = [_ShingleFinder(group) for group in groups], np.zeros(bounds[-1], np.int64)
         for chunk in chunks(batches):
-            words = Texts.of(chunk["text"]).lowered().words(ALPHANUMERIC)
+            words = _words(chunk["text"])
             for finder, first in zip(finders, bounds):
                 numbers = finder.numbers(words)
                 np.add.at(counts, first + numbers[numbers >= 0], 1)
