@@ -3,6 +3,7 @@
 The damaged files here are made up for the tests.
 """
 
+import hashlib
 import math
 from datetime import date
 
@@ -15,11 +16,15 @@ from tests.support.building import (
     count_file,
     delivery,
     instant,
+    link,
     listing_xml,
     pages,
+    route,
     rows_of,
     site,
+    square,
     write_tables,
+    zone,
 )
 from velotally.plans.catalog import all_queries
 from velotally.sources.schemas import TABLES
@@ -336,3 +341,80 @@ def test_the_preview_shows_the_delivery_that_the_load_applies(report):
         ("2025 spring.csv", 1, 0, "unlisted"),
         ("Cycleways.csv", 0, 0, "missing"),
     ]
+
+
+def test_commute_tides_with_a_tie_and_an_empty_rush_hour(report):
+    def riders(year, start_time, **by_direction):
+        return [count("A", year, n, start_time=start_time, direction=way) for way, n in by_direction.items()]
+
+    counts = riders(2019, "07:00:00", N=1, S=3) + riders(2019, "18:45:00", N=4, S=1) + riders(2019, "10:00:00", N=99)
+    counts += riders(2020, "09:45:00", N=2, S=2) + riders(2020, "17:00:00", N=0, S=-5)
+    columns = "year morning_direction morning_share evening_direction evening_share is_tidal has_turned"
+    assert report("commute_tides", columns, strategic_counts=counts) == [
+        (2019, "S", 0.75, "N", 0.8, True, False),
+        (2020, "N", 0.5, None, None, None, True),
+    ]
+
+
+def test_recovery_compares_only_sites_counted_in_both_years(report):
+    counts = years("A", y2018=7, y2019=10, y2020=5, y2021=20) + years("B", y2019=30, y2020=25) + years("C", y2020=99)
+    counts += years("Z", y2019=0, y2020=4) + years("unregistered", y2019=1, y2020=1)
+    assert report(
+        "recovery_by_borough",
+        "borough year n_sites recovery_index",
+        strategic_counts=counts,
+        site_register=[*(site(name, borough="East") for name in "ABC"), site("Z")],
+    ) == [("East", 2020, 2, 75), ("East", 2021, 1, 200), (None, 2020, 1, None)]
+
+
+def test_the_cleaned_flow_drops_copies_and_days_that_are_not_whole(report):
+    day = dict.fromkeys(range(64), 1)
+    counts = slots("A", day) * 2 + slots("A", {0: 32}, survey_round="2") + slots("B", day | {5: -3})
+    columns = "site_id n_rounds n_complete_rounds published_flow cleaned_flow distortion"
+    assert report("cleaned_daily_flow", columns, strategic_counts=counts) == [
+        ("A", 2, 1, 80, 64, 1.25),
+        ("B", 1, 0, 60, None, None),
+    ]
+
+
+def test_the_audit_sample_takes_a_tenth_of_each_stratum_rounded_up(report):
+    names = [f"S{number}" for number in range(11)]
+    drawn = sorted(names, key=lambda name: hashlib.sha256(f"audit:{name}".encode()).digest())[:2]
+    register = [*map(site, names), site("S0"), site("alone", area=None, road=None), site(None)]
+    assert report("stratified_site_sample", "site_id stratum_sites weight", site_register=register) == [
+        *((name, 11, 5.5) for name in sorted(drawn)),
+        ("alone", 1, 1),
+    ]
+
+
+def test_map_overlays_on_a_town_of_two_zones(report):
+    places = {"A": (500.0, 530.0), "B": (100.0, 140.0), "C": (2000.0, 2000.0), "unplaced": (None, None)}
+    assert report(
+        "site_zone_check",
+        "site_id mapped_area agrees",
+        site_register=[site(name, easting=x, northing=y) for name, (x, y) in places.items()],
+        monitoring_zones=[zone(1, "Central", square(400, 600)), zone(2, "Inner", square(0, 1000), square(400, 600))],
+    ) == [("A", "Central", True), ("B", "Inner", False), ("C", None, None)]
+
+    # The first link crosses the centre between its vertices, and the last has no line.
+    through = link(1, 1, 2, [(300, 500), (700, 500)], road_function="A Road", length_m=400.0)
+    links = [through, through, link(2, 3, 4, [(50, 100), (150, 100)]), link(3, 5, 6, length_m=None)]
+    assert report("snap_sites_to_roads", "site_id link_id distance_m", road_links=links) == [
+        ("A", 1, 30),
+        ("B", 2, 40),
+        ("C", None, None),
+    ]
+    assert report("road_lengths_by_zone", "functional_area n_links length") == [
+        ("Central", 1, 400),
+        ("Inner", 1, 100),
+        (None, 1, 0),
+    ]
+
+    # B stands in the gap between the two lines of route 2.
+    routes = [route(1, [(0, 520), (900, 520)]), route(2, [(0, 140), (10, 140)], [(503, 140), (503, 526)])]
+    assert report(
+        "route_corridor_sites",
+        "route_id site_id distance_m is_recorded",
+        cycle_routes=routes,
+        route_openings=[opening(1, "A", None)] * 2,
+    ) == [(1, "A", 10, True), (2, "A", 5, False)]
