@@ -58,12 +58,11 @@ def _contract(edges: DataFrame, n_tasks: int, seed: int) -> tuple[DataFrame, Dat
     best_root = F.min(F.struct(priority("root"), "root"))["root"]
     merged = materialize(roots.groupBy("node").agg(best_root.alias("component")), "merged_nodes")
     remaining = (
-        roots.join(merged.toDF("node", "a"), "node")
-        .select("root", "a")
-        .distinct()
-        .join(merged.toDF("root", "b"), "root")
+        join_lookup(roots, merged.toDF("root", "b"), ["root"], "inner")
+        .join(merged.toDF("node", "a"), "node")
         .where(F.col("a") != F.col("b"))
         .select("a", "b")
+        .distinct()
     )
     return merged, materialize(remaining, "remaining_edges")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotally.operators.joins import join_lookup
 from velotally.storage.scratch import materialize
 
 
@@ -49,16 +50,12 @@ def flows_by_origin(site_years: DataFrame, lineage: DataFrame) -> DataFrame:
 
 
 def _jump(walks: DataFrame) -> DataFrame:
-    """Both sides are plain scans, which lets adaptive execution split an id that many walks reached."""
+    """Every open walk goes on to where its target has got. Very many may have reached the same id."""
     onward = walks.toDF("reached", "next_reached", "next_steps", "next_is_open")
-    jumped = (
-        walks.where("is_open")
-        .join(onward, "reached", "left")
-        .select(
-            "site_id",
-            F.coalesce("next_reached", "reached").alias("reached"),
-            (F.col("n_steps") + F.zeroifnull("next_steps")).alias("n_steps"),
-            F.col("next_is_open").eqNullSafe(True).alias("is_open"),
-        )
+    jumped = join_lookup(walks.where("is_open"), onward, ["reached"]).select(
+        "site_id",
+        F.coalesce("next_reached", "reached").alias("reached"),
+        (F.col("n_steps") + F.zeroifnull("next_steps")).alias("n_steps"),
+        F.col("next_is_open").eqNullSafe(True).alias("is_open"),
     )
     return jumped.unionByName(walks.where(~F.col("is_open")))

@@ -15,6 +15,7 @@ def length_records(length_files: DataFrame) -> DataFrame:
     return (
         length_files.select(F.posexplode(lines).alias("position", "line"))
         .where(F.col("position") > 0)
+        .hint("rebalance")
         .select(F.split("line", SEPARATOR).alias("fields"))
         .select(area.alias("functional_area"), road_class.alias("road_class"), coerce_decimal(metres).alias("length"))
     )
