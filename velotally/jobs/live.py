@@ -23,8 +23,13 @@ def watch_files(
     files_per_batch: int = FILES_PER_BATCH,
     day_first: bool = False,
 ) -> DataFrame:
-    """Load count files into the lake as they arrive, listed or not."""
+    """Load count files into the lake as they arrive, listed or not.
+
+    ``files_per_batch`` counts the files of a Parquet table. Plain files that are waiting make one load.
+    """
     keep_earlier_counts(data, warehouse)
+    if data.plain_folder("count_files"):
+        return lake.ingest_changed_files(data.deliveries, warehouse, interval, day_first)
     return lake.ingest_arriving_files(data.stream("count_files", files_per_batch), warehouse, interval, day_first)
 
 

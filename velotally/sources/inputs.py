@@ -13,7 +13,6 @@ from velotally.storage import folders
 from velotally.storage.files import file_content, list_files
 
 _FILE_TABLES = ("count_files", "bucket_listings", "site_files", "length_files", "lake_objects")
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _IDS_PER_MILLISECOND = 1 << 20
 
 
@@ -39,17 +38,10 @@ class Inputs:
         return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each new file once, however old its time of modification.
-
-        Spark's file stream does not see empty files, or names that start with ``_`` or ``.``; ``table`` does.
-        """
+        """A Parquet table as a stream that picks up each new file once, however old its time of modification."""
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if folder := self.plain_folder(name):
-            files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(folder)
-            keyed = files.withColumn("path", F.substr("path", F.lit(len(folder) + 2)))
-            return _as_table(keyed.toDF("key", "modified_at", "size", "content"), name)
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -1,5 +1,6 @@
 """Streams that store counts: files into the lake, and rows without their copies."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,16 +29,30 @@ def ingest_arriving_files(
     The lake ignores a version that is not newer than the one it holds, so neither the order of
     arrival nor a replayed batch changes the result.
     """
-    lakes = [lake_of(warehouse, programme) for programme in PROGRAMMES]
 
     def load(arrived: DataFrame, _batch_no: int) -> None:
-        loads = [partial(load_deliveries, lake, Deliveries(arrived), day_first=day_first) for lake in lakes]
-        run_together(arrived.sparkSession, *loads)
+        _load_lakes(warehouse, Deliveries(arrived), day_first)
 
-    def publish() -> DataFrame:
-        return by_programme({lake.programme: lake.publish(warehouse) for lake in lakes})
+    return run_stream(deliveries, warehouse, "arriving_files", load, partial(_publish_lakes, warehouse), interval)
+
+
+def ingest_changed_files(
+    list_folder: Callable[[], Deliveries], warehouse: Warehouse, interval: str | None = None, day_first: bool = False
+) -> DataFrame:
+    """As ``ingest_arriving_files``, for a folder of plain files.
+
+    Spark's file stream would miss empty files, names that start with ``_`` or ``.``, and a file that is revised in
+    place. So the folder is listed anew at every trigger, and the lake's ledger tells which versions are new.
+    """
 
-    return run_stream(deliveries, warehouse, "arriving_files", load, publish, interval)
+    def load(*_tick: object) -> None:
+        _load_lakes(warehouse, list_folder(), day_first)
+
+    if not interval:
+        load()
+        return _publish_lakes(warehouse)
+    clock = warehouse.spark.readStream.format("rate").load()
+    return run_stream(clock, warehouse, "changed_files", load, partial(_publish_lakes, warehouse), interval)
 
 
 def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
@@ -61,6 +76,16 @@ def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str
     return run_stream(counts.select(*COUNT_COLUMNS), warehouse, _DISTINCT_COUNTS, append_unseen, publish, interval)
 
 
+def _load_lakes(warehouse: Warehouse, deliveries: Deliveries, day_first: bool) -> None:
+    lakes = [lake_of(warehouse, programme) for programme in PROGRAMMES]
+    loads = [partial(load_deliveries, lake, deliveries, day_first=day_first) for lake in lakes]
+    run_together(deliveries.table.sparkSession, *loads)
+
+
+def _publish_lakes(warehouse: Warehouse) -> DataFrame:
+    return by_programme({programme: lake_of(warehouse, programme).publish(warehouse) for programme in PROGRAMMES})
+
+
 def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored counts of the sites and waves that arrived. Only their years are read, and only they are shuffled."""
     site_waves = materialize(arrived.select("site_id", "wave").distinct(), "arrived_site_waves")
