@@ -129,6 +129,13 @@ def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[dict]) ->
     return Dataset(spark, str(folder))
 
 
+def write_files(folder: Path, files: dict[str, str | bytes]) -> None:
+    """Write plain files below a folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or just the named columns, as tuples in ascending order with nulls last."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]

@@ -5,7 +5,6 @@ The damaged files and objects here are made up for the tests.
 
 import re
 from datetime import date, time
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +12,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
-from tests.support.building import count, count_file, delivery, frame, listing_xml, pages, rows_of, table, write_tables
+from tests.support.building import (
+    count,
+    count_file,
+    delivery,
+    frame,
+    listing_xml,
+    pages,
+    rows_of,
+    table,
+    write_files,
+    write_tables,
+)
 from tests.support.comparing import assert_same_table
 from tests.support.stopping import stopped_at
 from velotally.dataset import Dataset
@@ -30,12 +40,6 @@ from velotally.storage.warehouse import Warehouse
 pytestmark = pytest.mark.slow
 
 
-def write_files(folder: Path, files: dict[str, str | bytes]) -> None:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-
-
 def parquet(**columns) -> bytes:
     sink = pa.BufferOutputStream()
     pq.write_table(pa.table(columns), sink)

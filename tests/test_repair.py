@@ -117,5 +117,5 @@ def test_a_large_file_without_any_whole_line_is_read_to_its_end(spark):
 
 
 def test_lines_keep_their_numbers_across_blocks(spark):
-    lines = numbered_lines(files_of(spark, {"file": "\r\n".join(map(str, range(1, 26)))}), block_lines=4)
+    lines = numbered_lines(file_lines(files_of(spark, {"file": "\r\n".join(map(str, range(1, 26)))})), block_lines=4)
     assert rows_of(lines, "line_no", "line") == [(number, str(number)) for number in range(1, 26)]

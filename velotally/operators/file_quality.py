@@ -26,8 +26,8 @@ def quality_profile(deliveries: DataFrame, rows: DataFrame) -> DataFrame:
     return deliveries.select("delivery_id", "file_key").join(figures, "delivery_id", "left").fillna(0)
 
 
-def row_audit(deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    """Per delivery and stage of loading, the rows left and removed; ``records`` are its ``count_records``."""
+def row_audit(parts: DataFrame, records: DataFrame) -> DataFrame:
+    """Per delivery and stage of loading, the rows left and removed, from its parts and its ``count_records``."""
 
     def records_in(*roles: str) -> Column:
         return F.sum(F.when(F.col("role").isin(*roles), F.col("n_copies")))
@@ -57,14 +57,15 @@ def row_audit(deliveries: DataFrame, records: DataFrame) -> DataFrame:
         for index, stage in enumerate(stages)
     ]
     return (
-        deliveries.select("delivery_id", F.size(text_lines(F.col("body"))).cast("bigint").alias("lines"))
+        parts.groupBy("delivery_id")
+        .agg(F.sum(F.size(text_lines(F.col("body")))).alias("lines"))
         .join(sizes, "delivery_id", "left")
         .fillna(0)
         .select("delivery_id", F.inline(F.array(*audit)))
     )
 
 
-def header_drift(deliveries: DataFrame) -> DataFrame:
+def header_drift(parts: DataFrame) -> DataFrame:
     """Whether the first non-blank line of each CSV delivery is ``ok``, ``reordered``, ``changed`` or ``empty``."""
     first_line = F.regexp_substr(drop_byte_order_mark(F.col("body")), F.lit(r"[^ \t\r\n][^\r\n]*"))
     unquoted = F.replace(strip_blanks(F.col("first_line")), F.lit('"'))
@@ -76,8 +77,10 @@ def header_drift(deliveries: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        deliveries.where(is_csv(F.col("file_key")))
-        .withColumn("first_line", first_line)
+        parts.where(is_csv(F.col("file_key")))
+        .withColumn("line", first_line)
+        .groupBy("delivery_id", "file_key")
+        .agg(F.min_by("line", F.when(F.col("line").isNotNull(), F.col("part_no"))).alias("first_line"))
         .withColumn("names", F.coalesce(F.split(unquoted, ","), F.array()))
         .select(
             "delivery_id",

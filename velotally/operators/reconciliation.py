@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from velotally.functions.file_keys import file_name, programme_of
 from velotally.operators.joins import join_lookup
-from velotally.sources.count_files import count_records, count_rows, latest_deliveries
+from velotally.sources.count_files import Deliveries, count_rows, latest_deliveries
 from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.storage.scratch import materialize
 
@@ -49,18 +49,17 @@ def listing_findings(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
     return clashes.unionByName(missing).select("programme", "file_key", "finding")
 
 
-def revision_changes(deliveries: DataFrame, listed: DataFrame, counts: DataFrame) -> DataFrame:
+def revision_changes(deliveries: Deliveries, listed: DataFrame, counts: DataFrame) -> DataFrame:
     """What the next load would change in each loaded file, whose latest listed delivery it applies.
 
     Rows are compared on all eleven values, and each copy counts. A corrected row is thus one removed
     and one added.
     """
     file = ["programme", "source_file"]
-    winners = latest_deliveries(deliveries, listed)
+    winners = latest_deliveries(deliveries.table, listed)
     revisions = materialize(winners.join(counts.select(*file).distinct(), file), "revisions")
-    bodies = join_lookup(deliveries.select("delivery_id", "body"), revisions, ["delivery_id"], "inner")
     old = join_lookup(counts, revisions.select(*file), file, "semi").select(*file, *COUNT_COLUMNS)
-    new = count_rows(count_records(bodies.select(*file, "body"))).select(*file, *COUNT_COLUMNS)
+    new = count_rows(deliveries.records(revisions)).select(*file, *COUNT_COLUMNS)
     n_old, n_new = F.col("n_old"), F.col("n_new")
     changes = (
         old.withColumn("is_new", F.lit(False))

@@ -6,8 +6,9 @@ from velotally.dataset import Dataset
 from velotally.jobs import ingest
 from velotally.operators import file_quality, legacy_repair, reconciliation, repair
 from velotally.plans.shared import run_job
-from velotally.sources.count_files import count_records, count_rows
-from velotally.sources.lines import file_lines, numbered_lines
+from velotally.sources.count_files import Deliveries, count_rows
+from velotally.sources.file_parts import AFTER_COMPLETE_LINE
+from velotally.sources.lines import numbered_lines
 from velotally.sources.listing import listed_count_files, read_pages
 from velotally.sources.site_files import site_file_report, site_records
 
@@ -19,50 +20,49 @@ def discover_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line, numbered and marked as blank, short, complete or long."""
-    return legacy_repair.classify_lines(numbered_lines(_bodies(spark, data_dir)))
+    return legacy_repair.classify_lines(numbered_lines(_deliveries(spark, data_dir).blocks()))
 
 
 def repair_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery's records: intact, rejoined from several lines, or rejected."""
-    return repair.repair_records(file_lines(_bodies(spark, data_dir)))
+    return repair.repair_records(_deliveries(spark, data_dir).blocks())
 
 
 def legacy_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the old loader would take from each delivery, to explain earlier loads."""
-    return legacy_repair.legacy_records(file_lines(_bodies(spark, data_dir)))
+    return legacy_repair.legacy_records(_deliveries(spark, data_dir).blocks(AFTER_COMPLETE_LINE))
 
 
 def legacy_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the records that the old loader would lose or wrongly accept: the files worth reloading."""
-    return legacy_repair.legacy_losses(
-        _deliveries(spark, data_dir), legacy_record_repair(spark, data_dir), repair_count_records(spark, data_dir)
-    )
+    legacy, repaired = legacy_record_repair(spark, data_dir), repair_count_records(spark, data_dir)
+    return legacy_repair.legacy_losses(_deliveries(spark, data_dir).table, legacy, repaired)
 
 
 def parse_count_files(spark: SparkSession, data_dir: str, day_first: bool = False) -> DataFrame:
     """Every delivery's typed count rows."""
-    return count_rows(count_records(_bodies(spark, data_dir)), day_first)
+    return count_rows(_deliveries(spark, data_dir).all_records(), day_first)
 
 
 def file_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, its rows and how many lack a date, a path or a count."""
-    return file_quality.quality_profile(_deliveries(spark, data_dir), parse_count_files(spark, data_dir))
+    return file_quality.quality_profile(_deliveries(spark, data_dir).table, parse_count_files(spark, data_dir))
 
 
 def ingest_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many rows each stage of loading leaves and removes."""
-    bodies = _bodies(spark, data_dir)
-    return file_quality.row_audit(bodies, count_records(bodies))
+    deliveries = _deliveries(spark, data_dir)
+    return file_quality.row_audit(deliveries.parts(), deliveries.all_records())
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV delivery, how its header differs from the expected one."""
-    return file_quality.header_drift(_deliveries(spark, data_dir))
+    return file_quality.header_drift(_deliveries(spark, data_dir).parts())
 
 
 def date_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery with slashes in its dates, whether days or months come first and how many are in doubt."""
-    return file_quality.date_order(count_records(_bodies(spark, data_dir)))
+    return file_quality.date_order(_deliveries(spark, data_dir).all_records())
 
 
 def listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def revision_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded file that was delivered and listed again, how many rows the next load would keep, remove and add."""
     data = Dataset(spark, data_dir)
     listed = listed_count_files(read_pages(data.table("bucket_listings")))
-    return reconciliation.revision_changes(data.table("count_files"), listed, data.counts())
+    return reconciliation.revision_changes(data.deliveries(), listed, data.counts())
 
 
 def site_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,5 @@ def site_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_file_report(files, site_records(files))
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).table("count_files")
-
-
-def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _deliveries(spark, data_dir).select("delivery_id", "body")
+def _deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    return Dataset(spark, data_dir).deliveries()

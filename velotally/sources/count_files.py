@@ -1,5 +1,6 @@
 """Delivered count files: which delivery of a file counts, and the typed rows that it holds."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from velotally.functions.csv_text import header_layout, pick_fields, split_field
 from velotally.functions.file_keys import file_name, is_csv, programme_of
 from velotally.operators.ranking import first_per_key
 from velotally.operators.repair import REJECTED, first_record, repair_records
-from velotally.sources.file_parts import read_parts
+from velotally.sources.file_parts import BEFORE_WHOLE_LINE, read_parts
 from velotally.sources.lines import file_lines
 from velotally.sources.schemas import COUNT_COLUMNS, COUNT_HEADERS
 from velotally.storage.scratch import materialize
@@ -50,6 +51,22 @@ class Deliveries:
     table: DataFrame
     folder: str | None = None
 
+    def parts(self, cut: re.Pattern[bytes] = BEFORE_WHOLE_LINE) -> DataFrame:
+        """Each ``delivery_id`` and ``file_key`` as rows of ``part_no`` and ``body``. Only plain files have several."""
+        if not self.folder:
+            return self.table.select("delivery_id", "file_key", F.lit(0).alias("part_no"), "body")
+        return read_parts(materialize(self.table.select("delivery_id", "file_key", "size"), "files"), self.folder, cut)
+
+    def blocks(self, cut: re.Pattern[bytes] = BEFORE_WHOLE_LINE) -> DataFrame:
+        """The lines of each ``delivery_id``, in one block per part."""
+        if not self.folder:
+            return file_lines(self.table.select("delivery_id", "body"))
+        return _headed_parts(self.parts(cut)).select("delivery_id", "first_line_no", "lines")
+
+    def all_records(self) -> DataFrame:
+        """The ``count_records`` of each ``delivery_id``."""
+        return _headed_records(_headed_parts(self.parts()) if self.folder else _with_header(self.blocks()))
+
     def records(self, versions: DataFrame) -> DataFrame:
         """The ``count_records`` of just the stored ``versions``, with all their columns but ``published_at``."""
         chosen = versions.drop("published_at")

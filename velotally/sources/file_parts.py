@@ -1,6 +1,6 @@
 """Plain count files of any size, read by many tasks in byte ranges.
 
-A part ends just before a line that is a whole record, which also ends any repair of the lines before it.
+A part ends where no record can go on: as a rule just before a whole line, which ends any repair of those before it.
 Each task finds the two ends of its own part, so the parts of a file fit together without a first pass.
 """
 
@@ -20,12 +20,14 @@ ship_with_tasks(__name__)
 PART_BYTES = 32 << 20
 
 _FIELD = rb'(?:[^",\r\n]|"[^"\r\n]*+")*+'
-# A part may not start with a byte-order mark, which would be taken for that of a file.
-_WHOLE_LINE = re.compile(rb"[\r\n](?!\xef\xbb\xbf)(?:%b,){%d}%b[\r\n]" % (_FIELD, RECORD_WIDTH - 1, _FIELD))
+# A cut lies at the end of a match. No part may start with a byte-order mark, which would be taken for that of a file.
+BEFORE_WHOLE_LINE = re.compile(rb"[\r\n](?!\xef\xbb\xbf)(?=(?:%b,){%d}%b[\r\n])" % (_FIELD, RECORD_WIDTH - 1, _FIELD))
+# The old loader ignored quotes, and closed a record after each line with the right number of commas.
+AFTER_COMPLETE_LINE = re.compile(rb"[\r\n](?:[^,\r\n]*+,){%d}[^,\r\n]*+[\r\n]++(?=[^\xef])" % (RECORD_WIDTH - 1))
 _FIRST_LOOK_BYTES = 1 << 14
 
 
-def read_parts(files: DataFrame, location: str) -> DataFrame:
+def read_parts(files: DataFrame, location: str, cut: re.Pattern[bytes] = BEFORE_WHOLE_LINE) -> DataFrame:
     """One row per part of each ``file_key`` below a folder, with its ``part_no`` and ``body`` in place of ``size``.
 
     ``files`` is a stored table. Every file has a part, and a part may be empty.
@@ -37,7 +39,7 @@ def read_parts(files: DataFrame, location: str) -> DataFrame:
         for part in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             number = part["part_no"][0].as_py()
             with root.open_input_file(part["file_key"][0].as_py()) as file:
-                start, end = (_next_cut(file, edge * part_bytes) for edge in (number, number + 1))
+                start, end = (_next_cut(file, edge * part_bytes, cut) for edge in (number, number + 1))
                 yield part.append_column("body", pa.array([file.read_at(end - start, start)], pa.binary()))
 
     n_bytes = files.select(F.zeroifnull(F.sum("size"))).first()[0]
@@ -48,11 +50,11 @@ def read_parts(files: DataFrame, location: str) -> DataFrame:
     return parts.mapInArrow(read, schema).withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
 
 
-def _next_cut(file: pa.NativeFile, offset: int) -> int:
-    """Where the first whole line at or after ``offset`` starts, or else the file ends. The file's start is a cut."""
+def _next_cut(file: pa.NativeFile, offset: int, cut: re.Pattern[bytes]) -> int:
+    """The first cut that the lines from ``offset`` on allow, or else the file's end. The file's start is a cut."""
     if not 0 < offset < file.size():
         return min(offset, file.size())
     look = _FIRST_LOOK_BYTES
-    while not (found := _WHOLE_LINE.search(file.read_at(look, offset - 1))) and offset + look <= file.size():
+    while not (found := cut.search(file.read_at(look, offset - 1))) and offset + look <= file.size():
         look *= 4
-    return offset + found.start() if found else file.size()
+    return offset - 1 + found.end() if found else file.size()

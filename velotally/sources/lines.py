@@ -34,8 +34,8 @@ def cut_blocks(blocks: DataFrame, starts: Column) -> DataFrame:
 
 
 def numbered_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per ``line`` of each file's ``body``, with its ``line_no`` from 1."""
-    blocks = cut_blocks(file_lines(files), indexes(F.col("lines"), block_lines)).hint("rebalance")
+    """One row per ``line`` of ``file_lines``, with its ``line_no`` from 1."""
+    blocks = cut_blocks(files, indexes(F.col("lines"), block_lines)).hint("rebalance")
     return blocks.select("*", F.posexplode_outer("lines").alias("offset", "line")).select(
         *carried_columns(blocks), (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line"
     )
