@@ -87,5 +87,11 @@ def test_documents_keep_their_columns_and_go_only_when_emptied(spark):
     assert [row[:3] for row in by_id(kept)] == [rows[0], (1, "\nshort", 6), *rows[3:6]]
 
 
+def test_exact_repeats_go_however_short_and_blank_lines_stay(spark):
+    texts = ["Menu\nx\n\n \nMenu", "x\n\n \nMenu\nMenus"]
+    rows = by_id(dedupe_lines(documents(spark, texts)).drop("row"))
+    assert list(map(tuple, rows)) == [(0, "Menu\nx\n\n ", 5, 1, 0), (1, "\n \nMenus", 5, 2, 0)]
+
+
 def test_an_empty_table(spark):
     assert dedupe_lines(documents(spark, [])).count() == 0

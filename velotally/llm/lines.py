@@ -43,13 +43,15 @@ _HISTOGRAM_BINS = 32
 class LineMatching(NamedTuple):
     """When two lines are twins. Lengths and edits count characters.
 
-    A line of fewer than ``min_chars``, not counting white space around it, always stays. Lines may differ by
-    ``max_edits`` only if both have ``min_fuzzy_chars``. The last two settings only shape the work: a bucket of more
-    than ``crowd`` lines is split up, and one of more than ``tile_chars`` is spread over several tasks.
+    A line of fewer than ``min_chars``, not counting white space around it, always stays: by default only a blank one.
+    Lines may differ by ``max_edits`` only if both have ``min_fuzzy_chars``.
+
+    The last two settings only shape the work: a bucket of more than ``crowd`` lines is split up, and one of more than
+    ``tile_chars`` is spread over several tasks.
     """
 
     max_edits: int = 2
-    min_chars: int = 10
+    min_chars: int = 1
     min_fuzzy_chars: int = 30
     crowd: int = 64
     tile_chars: int = 250_000
