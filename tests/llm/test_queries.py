@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import test_near_duplicates, test_quality, test_repeats
@@ -104,7 +105,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
     assert set(kept) < passed and len(kept) > len(passed) / 2
     assert all(row.n_chars == len(row.text) for row in rows)
     assert len({row.position for row in rows}) == len(rows) > len(kept)
-    lines = [line for text in kept.values() for line in text.split("\n") if len(line.strip()) >= 10]
+    lines = [line for text in kept.values() for line in text.split("\n") if line.strip()]
     assert len(set(lines)) == len(lines)
     assert not any(n_links for *_, n_links in test_near_duplicates.brute_force(kept.values(), 0.8))
     corpus = " | ".join(" ".join(plain_words(text)) for text in kept.values())
@@ -112,6 +113,19 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
         assert not any(" ".join(item[start : start + 10]) in corpus for start in range(len(item) - 9))
 
 
+def test_an_exact_copy_with_a_short_line_leaves_no_row_in_the_mix(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    originals = read_table(spark, folder, "documents").withColumn("text", F.concat("text", F.lit("\nThe end.")))
+    first_copy = originals.select(F.max("doc_id")).first()[0] + 1
+    copies = originals.withColumn("doc_id", F.col("doc_id") + first_copy)
+    originals.union(copies).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        read_table(spark, folder, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert sum(doc_id >= first_copy for doc_id in kept) == 0
+    assert len(kept) > originals.count() / 3
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_passes_an_empty_table_with_extra_columns_on(spark, folder, stage):
     empty = with_clashes(read_table(spark, folder, "documents")).limit(0)
