@@ -29,8 +29,8 @@ def edited(generator, line, n_edits, alphabet):
 
 def brute_force(texts, matching):
     def are_twins(line, other):
-        comparable = min(len(line), len(other)) >= matching.min_fuzzy_chars
-        return comparable and abs(len(line) - len(other)) <= matching.max_edits >= levenshtein(line, other)
+        allowed = matching.max_edits * min(len(line), len(other), matching.min_fuzzy_chars) // matching.min_fuzzy_chars
+        return abs(len(line) - len(other)) <= allowed >= levenshtein(line, other)
 
     seen, results = set(), []
     for number, text in enumerate(texts):
@@ -93,5 +93,21 @@ def test_exact_repeats_go_however_short_and_blank_lines_stay(spark):
     assert list(map(tuple, rows)) == [(0, "Menu\nx\n\n ", 5, 1, 0), (1, "\n \nMenus", 5, 2, 0)]
 
 
+def test_the_allowed_edits_grow_with_the_shorter_line(spark):
+    # Made-up boilerplate: a line, its variant, and whether the variant goes.
+    cases = [
+        ("All rights reserved.", "All rights reserved", True),
+        ("Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC 4.0!", True),
+        ("Subscribe to our weekly letter", "Subscribe to our weekly leter", True),
+        ("Share this page with a frend.", "Share this page with a friend.", True),
+        ("Thirty characters stand here..", "thirty characters stand here.!", True),
+        ("Back to the top", "Back to the Top", True),
+        ("Read the next chapter", "Read the text chapters", False),
+        ("Chapter number", "Chapter numbed", False),
+    ]
+    rows = by_id(dedupe_lines(documents(spark, [f"{line}\n{variant}" for line, variant, _ in cases])))
+    assert [row.n_near for row in rows] == [goes for *_, goes in cases]
+
+
 def test_an_empty_table(spark):
     assert dedupe_lines(documents(spark, [])).count() == 0

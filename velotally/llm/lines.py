@@ -44,7 +44,8 @@ class LineMatching(NamedTuple):
     """When two lines are twins. Lengths and edits count characters.
 
     A line of fewer than ``min_chars``, not counting white space around it, always stays: by default only a blank one.
-    Lines may differ by ``max_edits`` only if both have ``min_fuzzy_chars``.
+    Lines may differ by ``max_edits`` if both have ``min_fuzzy_chars``. Below that, the edits shrink in proportion to
+    the shorter line, rounded down, so that short lines are not twins by chance: by default one edit from 15 characters.
 
     The last two settings only shape the work: a bucket of more than ``crowd`` lines is split up, and one of more than
     ``tile_chars`` is spread over several tasks.
@@ -56,6 +57,10 @@ class LineMatching(NamedTuple):
     crowd: int = 64
     tile_chars: int = 250_000
 
+    def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
+        """By how many edits a line of each length may differ from one that is at least as long."""
+        return np.minimum(lengths * self.max_edits // self.min_fuzzy_chars, self.max_edits)
+
 
 def dedupe_lines(documents: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Per ``doc_id``: the ``text`` that is left, its former ``n_lines``, and the ``n_exact`` and ``n_near`` removed.
@@ -73,7 +78,8 @@ def dedupe_lines(documents: DataFrame, matching: LineMatching = LineMatching())
     lines = rows.select("doc_id", F.posexplode(F.split("row.text", "\n")).alias("line_no", "line"))
     firsts = lines.where(~is_short(F.col("line"))).groupBy("line").agg(F.min(F.struct(*_PLACE)).alias("first"))
     firsts = store(firsts.select("first.*", "line"), "distinct_lines")
-    twins = later_twins(firsts.where(F.length("line") >= matching.min_fuzzy_chars), matching)
+    allows_an_edit = F.length("line").cast("bigint") * matching.max_edits >= matching.min_fuzzy_chars
+    twins = later_twins(firsts.where(allows_an_edit), matching)
     verdicts = (
         firsts.join(twins.withColumn("is_twin", F.lit(True)), _PLACE, "left")
         .groupBy("doc_id")
@@ -116,15 +122,15 @@ def without_repeated_lines(documents: DataFrame, matching: LineMatching = LineMa
 
 
 def later_twins(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` of each distinct ``line`` within ``max_edits`` of an earlier one, stored."""
+    """The ``doc_id`` and ``line_no`` of each distinct ``line`` within the allowed edits of an earlier one, stored."""
     n_postings = lines.count() * len(_probes(matching.max_edits))
-    postings = shared_postings(lines, partial(_post, max_edits=matching.max_edits), _POSTINGS, n_postings, "line")
+    postings = shared_postings(lines, partial(_post, matching=matching), _POSTINGS, n_postings, "line")
     meetings = store(postings.groupBy("key", *_PLACE).agg(F.max("indexed").alias("indexed")), "segment_meetings")
     sizes = store(_useful_buckets(meetings, F.lit(1)), "bucket_sizes")
     members = store(join_lookup(meetings, sizes, ["key"], "inner").join(lines, _PLACE), "segment_buckets")
     is_crowded = F.col("size") > matching.crowd
     buckets = members.where(~is_crowded).drop("size").unionByName(_split_crowds(members.where(is_crowded), matching))
-    verify = partial(_verify, max_edits=matching.max_edits)
+    verify = partial(_verify, matching=matching)
     ordered = buckets.repartition("key").sortWithinPartitions("key", *_PLACE)
     return store(ordered.mapInArrow(verify, "doc_id bigint, line_no int").distinct(), "twin_lines")
 
@@ -188,39 +194,48 @@ def _probes(max_edits: int) -> np.ndarray:
     )
 
 
-def _post(chunk: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
-    """Each line's own segments, which are ``indexed``, and its probes, keyed by line length, segment and content."""
+def _post(chunk: pa.RecordBatch, matching: LineMatching) -> pa.RecordBatch:
+    """Each line's own segments, which are ``indexed``, and its probes, keyed by line length, segment and content.
+
+    A line's length decides its edits and so its segments. It is probed for with just that number of edits.
+    """
     characters = _characters(chunk["line"])
-    shorter, segment, shift = _probes(max_edits).T
-    length = characters.sizes[:, None] - shorter
-    first = characters.offsets[:-1, None] + shift
-    starts, ends = (first + edge * length // (max_edits + 1) for edge in (segment, segment + 1))
+    probes = np.concatenate([np.insert(_probes(edits), 0, edits, axis=1) for edits in range(matching.max_edits + 1)])
+    rows, fitting = np.nonzero(matching.allowed_edits(characters.sizes[:, None] - probes[:, 1]) == probes[:, 0])
+    edits, shorter, segment, shift = probes[fitting].T
+    length = characters.sizes[rows] - shorter
+    first = characters.offsets[rows] + shift
+    starts, ends = (first + edge * length // (edits + 1) for edge in (segment, segment + 1))
     # A polynomial hash, so that any substring's follows from two prefix sums.
     powers, inverses = (
         np.cumprod(np.full(len(characters.values), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64))
     )
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(characters.values * powers)])
     keys = combine(mix((sums[ends] - sums[starts]) * inverses[starts]), length, segment)
-    places = chunk.select(_PLACE).take(np.repeat(np.arange(len(chunk)), len(segment)))
-    indexed = np.tile((shorter == 0) & (shift == 0), len(chunk))
-    return pa.record_batch([keys.ravel().view(np.int64), *places.columns, indexed], ["key", *_PLACE, "indexed"])
+    places = chunk.select(_PLACE).take(rows)
+    indexed = (shorter == 0) & (shift == 0)
+    return pa.record_batch([keys.view(np.int64), *places.columns, indexed], ["key", *_PLACE, "indexed"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], matching: LineMatching) -> Iterator[pa.RecordBatch]:
     """From whole buckets in the order of the corpus, the lines that have an earlier twin in their bucket."""
     for buckets in group_chunks(batches, "key", "line"):
         characters, indexed = _characters(buckets["line"]), buckets["indexed"].to_numpy(zero_copy_only=False)
         bins = characters.owners * _HISTOGRAM_BINS + characters.values % _HISTOGRAM_BINS
         histograms = np.bincount(bins, minlength=len(buckets) * _HISTOGRAM_BINS).reshape(len(buckets), -1)
+        own_edits = matching.allowed_edits(characters.sizes)
         n_before = ranges(0, np.diff(run_offsets(buckets["key"].to_numpy())))
         is_twin, n_tried = np.zeros(len(buckets), bool), 0
         while len(waiting := np.flatnonzero(~is_twin & (n_before > n_tried))):
             n_next = max(min(n_tried, _PAIRS_PER_STEP // len(waiting)), 1)
             counts = np.minimum(n_before[waiting] - n_tried, n_next)
             later, earlier = np.repeat(waiting, counts), ranges(waiting - n_before[waiting] + n_tried, counts)
+            allowed = np.minimum(own_edits[later], own_edits[earlier])
             # An edit changes at most two counts of a histogram by one.
-            alike = np.abs(histograms[later] - histograms[earlier]).sum(axis=1) <= 2 * max_edits
+            alike = np.abs(histograms[later] - histograms[earlier]).sum(axis=1) <= 2 * allowed
             alike &= indexed[later] | indexed[earlier]
-            is_twin[later[alike][within_edits(characters, earlier[alike], later[alike], max_edits)]] = True
+            for edits in np.unique(allowed[alike]).tolist():
+                pairs = alike & (allowed == edits)
+                is_twin[later[pairs][within_edits(characters, earlier[pairs], later[pairs], edits)]] = True
             n_tried += n_next
         yield buckets.select(_PLACE).filter(is_twin)
