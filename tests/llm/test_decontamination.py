@@ -4,10 +4,12 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_words, prose, table, with_clashes
 from velotally.llm import bloom, decontamination
 from velotally.llm.decontamination import Matching, decontaminate, find_contamination
+from velotally.session import defaults_for_now
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -78,17 +80,51 @@ def test_many_blocks_search_only_what_the_screen_leaves(spark, monkeypatch, filt
     generator = random.Random(20)
     items = [(number, prose(generator, 40)) for number in range(3)]
     texts = [f"so {item}" for _, item in items] + [prose(generator, 50) for _ in range(100)] + [None]
-    searched, search = [], decontamination._search
+    searched, search = [], decontamination._join
 
     def counted(texts, *arguments):
         searched.append(texts.count())
         return search(texts, *arguments)
 
-    monkeypatch.setattr(decontamination, "_search", counted)
+    monkeypatch.setattr(decontamination, "_join", counted)
     monkeypatch.setattr(bloom, "MAX_BYTES", filter_bytes)
     rows = by_id(find_contamination(documents(spark, texts), table(spark, items, BENCHMARK), block_bytes=100))
     assert [row[1:] for row in rows] == [brute_force(text, items, Matching()) for text in texts]
-    assert searched == [n_searched] * 3
+    assert searched == [n_searched]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(12, 2, 0.7, verbatim=False)])
+def test_a_large_benchmark_is_only_ever_read_in_tasks(spark, monkeypatch, matching):
+    generator = random.Random(23)
+    items = [(number, prose(generator, 40)) for number in range(6)]
+    texts = [f"so {items[0][1]} and {items[5][1]}", prose(generator, 50), None, items[3][1][:150]]
+    words = decontamination._words
+
+    def words_in_a_task(texts):
+        if TaskContext.get() is None:
+            raise RuntimeError("Texts were split into words outside a task.")
+        return words(texts)
+
+    monkeypatch.setattr(decontamination, "_words", words_in_a_task)
+    # Small batches, so that the windows of one text fill several.
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    with defaults_for_now(spark, {setting: "7"}):
+        assert spark.conf.get(setting) == "7"
+        rows = by_id(find_contamination(documents(spark, texts), table(spark, items, BENCHMARK), matching, 500))
+    assert [row[1:] for row in rows] == [brute_force(text, items, matching) for text in texts]
+
+
+def test_texts_beyond_the_first_chunk_of_a_batch_pass_the_screen_whole(spark):
+    generator = random.Random(24)
+    rows = [(number, prose(generator, 20_000)) for number in range(6)]
+    corpus = table(spark, rows, "doc_id bigint, text string").coalesce(1)
+    known = decontamination._gram_filter(corpus, 10, 120_000)
+    assert [(row.doc_id, row.text) for row in by_id(decontamination._screen(corpus, known, {10}))] == rows
+
+
+def test_a_large_benchmark_without_words_hits_nothing(spark):
+    benchmark = table(spark, [(1, "?!"), (2, None)], BENCHMARK)
+    assert find_contamination(documents(spark, ["a b"]), benchmark, block_bytes=4).first()[1:] == (2, [], [])
 
 
 def test_empty_tables(spark):

@@ -1,8 +1,12 @@
 """A set of 64-bit hashes in bounded memory, which may accept a stranger but never turns a member away."""
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from velotally.llm.text import combine
+from velotally.llm.text import chunks, combine
 from velotally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -14,6 +18,9 @@ MAX_BYTES = 128 << 20
 _BYTES_PER_MEMBER = 6
 _PROBES = 8
 
+_PIECES = "start bigint, bits binary"
+_PIECE_BYTES = 1 << 16
+
 
 class BloomFilter:
     """An empty Bloom filter for about ``n_members`` hashes."""
@@ -37,3 +44,26 @@ class BloomFilter:
     def _bytes_and_masks(self, hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
         places, bits = np.divmod(combine(hashes, probe) % np.uint64(8 * len(self.bits)), np.uint64(8))
         return places.astype(np.int64), np.uint8(1) << bits.astype(np.uint8)
+
+
+def gather_filter(
+    texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], n_members: int
+) -> BloomFilter:
+    """A filter of the hashes of every chunk of ``texts``. Tasks set and merge its bits, and only those are fetched."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = BloomFilter(n_members)
+        for chunk in chunks(batches):
+            for hashes in hashes_of(chunk):
+                own.add(hashes)
+        for start in range(0, len(own.bits), _PIECE_BYTES):
+            yield pa.record_batch({"start": [start], "bits": [own.bits[start : start + _PIECE_BYTES].tobytes()]})
+
+    def merge(pieces: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce([np.frombuffer(piece.as_buffer(), np.uint8) for piece in pieces["bits"]])
+        return pa.table({"start": pieces["start"][:1], "bits": [bits.tobytes()]})
+
+    known = BloomFilter(n_members)
+    for start, bits in texts.mapInArrow(fill, _PIECES).groupBy("start").applyInArrow(merge, _PIECES).collect():
+        known.bits[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
+    return known

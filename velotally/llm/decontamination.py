@@ -9,9 +9,10 @@ Each benchmark item gives *windows* of consecutive words, and each window is a s
    benchmark shingles at their positions (the positional bound).
 4. The overlap of each remaining stretch is counted exactly.
 
-The corpus is never shuffled. The benchmark is cut into blocks of bounded size, and each block's index is broadcast.
-So that many blocks do not each read the corpus, one pass first settles the documents in which no window can stand
-verbatim, and the join, with its order of rarity, is left with the others. That cannot change the result.
+A benchmark that measures small is indexed in one piece and broadcast, and the corpus is not shuffled. A larger one
+stays in tasks: its windows and prefixes are tables, and the documents' shingles are joined to them. Before that, one
+pass settles the documents in which no window can stand verbatim, and the join, with its order of rarity, is left with
+the others. That cannot change the result.
 
 Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to Z in lower case. A
 null text has no words. An item without an id hits words but is not named, and rows of one id count as one item.
@@ -19,9 +20,8 @@ Documents are taken as ``tables.identified`` leaves them; their other columns ar
 Texts of any length are taken whole, and an empty table gives an empty result. An empty benchmark hits nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,17 +30,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.llm.bloom import BloomFilter
+from velotally.llm.bloom import BloomFilter, gather_filter
 from velotally.llm.ragged import Ragged, bounded_slices, covered, offsets_of, owners_of, ranges, run_heads
-from velotally.llm.tables import identified, running_totals, store, texts_of, without_documents
+from velotally.llm.tables import broadcast_if_small, identified, store, texts_of, without_documents
 from velotally.llm.text import ALPHANUMERIC, Texts, chunks, combine, word_grams
+from velotally.operators.joins import join_lookup
 from velotally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# One index holds the items that start within this much benchmark text.
+# A benchmark of up to this much text is broadcast. A larger one is dealt to tasks in blocks of about this size.
 BLOCK_BYTES = 4 << 20
 
+_FOUND = "doc_id bigint, n_words bigint, hit_words array<bigint>"
 _BYTES_PER_WORD = 5
 _SIEVE_BITS = 24
 _SHINGLES_PER_STEP = 1 << 20
@@ -58,6 +60,11 @@ class Matching(NamedTuple):
     containment: float = 1.0
     verbatim: bool = True
 
+    @property
+    def share(self) -> Fraction:
+        """The containment as a fraction, so that the shingles needed are counted without rounding errors."""
+        return Fraction(self.containment).limit_denominator(1_000_000)
+
 
 class _Windows(NamedTuple):
     """Distinct windows whose shingles have ``width`` words. Shingles are numbered by their place in ``vocabulary``."""
@@ -78,12 +85,20 @@ def find_contamination(
     if not 0 < matching.containment <= 1 or min(matching.window_words, matching.shingle_words) < 1:
         raise ValueError("containment must be above 0 and at most 1, and windows and shingles need a word.")
     texts = identified(texts_of(documents))
-    blocks = _blocks(benchmark, block_bytes)
-    if len(blocks) == 1 or not matching.verbatim:
-        return _search_blocks(texts, blocks, matching)
-    screened = _screen(texts, blocks, block_bytes, matching.window_words)
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    n_bytes = items.select(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1))).first()[0]
+    if n_bytes <= block_bytes:
+        return _search(texts, items.toArrow(), matching)
+    items, n_words = items.repartition(n_bytes // block_bytes + 1, "item_id", "text"), n_bytes // _BYTES_PER_WORD
+    uses = _window_uses(items, matching)
+    shapes = uses.select("width", F.size("shingles")).distinct().collect()
+    widths, lengths = {width for width, _ in shapes}, {width + size - 1 for width, size in shapes}
+    vocabulary = _gram_filter(items, min(matching.shingle_words, matching.window_words), n_words)
+    if not matching.verbatim:
+        return _join(texts, uses, vocabulary, widths, matching)
+    screened = _screen(texts, _gram_filter(items, matching.window_words, n_words), lengths)
     is_clean = F.col("text").isNull()
-    found = _search_blocks(screened.where(~is_clean).drop("n_words"), blocks, matching)
+    found = _join(screened.where(~is_clean).drop("n_words"), uses, vocabulary, widths, matching)
     return found.union(screened.where(is_clean).select("doc_id", "n_words", F.array(), F.array()))
 
 
@@ -98,82 +113,169 @@ def _words(texts: pa.Array) -> Ragged:
     return Texts.of(texts).lowered().words(ALPHANUMERIC)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The items in blocks of bounded size; one empty block if there is none."""
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).withColumn("size", size)
-    if items.select(F.zeroifnull(F.sum("size"))).first()[0] <= block_bytes:
-        return [items]
-    placed = running_totals(items.distinct(), [], [F.col("item_id"), F.col("text")], "size", "end")
-    placed = store(placed.withColumn("block", F.floor((F.col("end") - F.col("size")) / block_bytes)), "item_blocks")
-    return [placed.where(F.col("block") == block) for (block,) in placed.select("block").distinct().collect()]
+def _by_length(words: Ragged, most: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The numbers of the texts that have each number of words from 1; longer ones count as having ``most``."""
+    sizes = np.minimum(words.sizes, most)
+    return ((np.flatnonzero(sizes == size), size) for size in np.unique(sizes[sizes > 0]).tolist())
+
+
+def _gram_filter(items: DataFrame, length: int, n_expected: int) -> BloomFilter:
+    """A filter of the items' runs of ``length`` words. A shorter item is one run."""
+
+    def grams(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
+        words = _words(chunk["text"])
+        return (word_grams(words.take(own), range(size)).values for own, size in _by_length(words, length))
+
+    return gather_filter(items, grams, n_expected)
 
 
-def _screen(texts: DataFrame, blocks: list[DataFrame], block_bytes: int, window_words: int) -> DataFrame:
+def _screen(texts: DataFrame, known: BloomFilter, lengths: set[int]) -> DataFrame:
     """Each ``doc_id`` and ``n_words``, with its ``text`` only if a window may stand in it verbatim, stored."""
-    known, lengths = BloomFilter(len(blocks) * block_bytes // _BYTES_PER_WORD), set()
-    for block in blocks:
-        items = _words(block.toArrow()["text"].combine_chunks())
-        sizes = np.minimum(items.sizes, window_words)
-        for length in np.unique(sizes[sizes > 0]).tolist():
-            known.add(word_grams(items.take(np.flatnonzero(sizes == length)), range(length)).values)
-            lengths.add(length)
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words, is_suspect = _words(chunk["text"]), np.zeros(len(chunk), bool)
             for stretches in (word_grams(words, range(length)) for length in lengths):
                 is_suspect |= stretches.where(known.accepts(stretches.values)).sizes > 0
-            text = pc.if_else(pa.array(is_suspect), chunk["text"], None)
+            # Arrow's ``if_else`` gives invalid offsets for a slice of strings.
+            text = chunk["text"].take(pa.array(np.arange(len(chunk)), mask=~is_suspect))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": words.sizes, "text": text})
 
     return store(texts.mapInArrow(screen, "doc_id bigint, n_words bigint, text string"), "screened_texts")
 
 
-def _search_blocks(texts: DataFrame, blocks: list[DataFrame], matching: Matching) -> DataFrame:
-    """The result for all blocks, of which one at a time is fetched and indexed."""
-    found = [_search(texts, block.toArrow(), matching) for block in blocks]
-    if len(found) == 1:
-        return found[0]
-    lists = (
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-        for name in ("hit_words", "item_ids")
+def _window_uses(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``window`` with its ``width``, ``shingles`` and ``item_ids``, once per chunk that has it, stored."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            for width, vocabulary, shingles, users in _window_groups(chunk["text"], matching):
+                hashes = Ragged(vocabulary[shingles.values].view(np.int64), shingles.offsets).to_arrow()
+                item_ids = Ragged(chunk["item_id"].take(users.values), users.offsets).to_arrow()
+                yield pa.record_batch({"width": np.full(len(hashes), width), "shingles": hashes, "item_ids": item_ids})
+
+    uses = items.mapInArrow(cut, "width bigint, shingles array<bigint>, item_ids array<string>")
+    return store(uses.withColumn("window", F.xxhash64("shingles")), "window_uses")
+
+
+def _join(
+    texts: DataFrame, uses: DataFrame, vocabulary: BloomFilter, widths: set[int], matching: Matching
+) -> DataFrame:
+    """The result for a benchmark of any size, stored. Each text meets the windows of whose prefix it has a shingle."""
+    windows = store(uses.drop("item_ids").distinct(), "windows")
+    present = _text_shingles(texts, vocabulary, widths)
+    prefixes = broadcast_if_small(_prefixes(windows, present, matching))
+    proposed = present.join(prefixes, "shingle").select("doc_id", *windows.columns).distinct()
+    rows = texts.unionByName(proposed, allowMissingColumns=True)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = None
+        for batch in filter(len, batches):
+            # A text comes before its windows, which may run on into later batches.
+            is_window = batch["window"].is_valid()
+            carried = [own[-1:]] if is_window[0].as_py() else []
+            own = pa.concat_batches([*carried, batch.filter(pc.invert(is_window))])
+            asked = batch.filter(is_window)
+            asked = asked.take(np.unique(asked["window"].to_numpy(), return_index=True)[1])
+            yield from _find([own], list(_indexes_of(asked, own, matching)), asked["window"], "windows")
+
+    ordered = rows.repartition("doc_id").sortWithinPartitions("doc_id", F.asc_nulls_first("window"))
+    found = store(ordered.mapInArrow(verify, f"{_FOUND}, windows array<bigint>"), "found_windows")
+    matches = found.select("doc_id", F.explode("windows").alias("window"))
+    named = (
+        join_lookup(matches, uses.select("window", "item_ids"), ["window"], "inner")
+        .select("doc_id", F.explode("item_ids").alias("item_id"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "n_words").agg(*lists)
+    hit_words = F.sort_array(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words")
+    leaks = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), hit_words).join(named, "doc_id", "left")
+    return store(leaks.withColumn("item_ids", F.coalesce("item_ids", F.array())), "leaks")
 
 
-def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
-    """The result for one block of items, stored."""
-    words = _words(items["text"].combine_chunks())
-    widths = np.minimum(words.sizes, min(matching.shingle_words, matching.window_words))
-    groups = [
-        _windows(words, np.flatnonzero(widths == width), int(width), matching.window_words)
-        for width in np.unique(widths[widths > 0])
-    ]
-    indexes = [_Index(group, counts, matching) for group, counts in zip(groups, _frequencies(texts, groups))]
-    item_ids = items["item_id"].combine_chunks().cast(pa.string())
+def _text_shingles(texts: DataFrame, vocabulary: BloomFilter, widths: set[int]) -> DataFrame:
+    """Each ``doc_id`` with each distinct ``shingle`` of its text that the benchmark may have, stored."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finders = [_ShingleFinder(index.windows) for index in indexes]
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = _words(chunk["text"])
-            is_hit, pairs = np.zeros(len(words.values), bool), np.zeros(0, np.int64)
-            for index, finder in zip(indexes, finders):
-                for starts, ends, windows in index.matches(words, finder.numbers(words)):
-                    is_hit |= covered(starts, ends, len(is_hit))
-                    pairs = np.union1d(pairs, _text_item_pairs(words, starts, windows, index.windows, len(item_ids)))
-            rows, items = np.divmod(pairs, max(len(item_ids), 1))
-            hit_words = Ragged(ranges(0, words.sizes), words.offsets).where(is_hit)
-            named = Ragged.from_owners(item_ids.take(items), rows, len(chunk))
-            yield pa.record_batch(
-                [chunk["doc_id"], words.sizes, hit_words.to_arrow(), named.to_arrow()],
-                ["doc_id", "n_words", "hit_words", "item_ids"],
-            )
-
-    found = texts.mapInArrow(search, "doc_id bigint, n_words bigint, hit_words array<bigint>, item_ids array<string>")
+            for grams in (word_grams(words, range(width)) for width in widths):
+                known = grams.where(vocabulary.accepts(grams.values)).distinct()
+                doc_ids = chunk["doc_id"].take(known.owners)
+                yield pa.record_batch({"doc_id": doc_ids, "shingle": known.values.view(np.int64)})
+
+    return store(texts.mapInArrow(post, "doc_id bigint, shingle bigint"), "text_shingles")
+
+
+def _prefixes(windows: DataFrame, present: DataFrame, matching: Matching) -> DataFrame:
+    """The windows, once for each ``shingle`` of their prefix that some text has, stored.
+
+    Rarity is the number of texts that have a shingle. Those that none has come first, so what is left of a prefix
+    is the shingles that are present without the commonest, of which one fewer than needed are left out.
+    """
+    counts = store(present.groupBy("shingle").agg(F.count("*").alias("n")), "shingle_counts")
+    members = windows.select("window", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("by_rarity")
+    ranked = join_lookup(members, counts, ["shingle"], "inner").groupBy("window").agg(by_rarity)
+    needed = F.ceil(
+        F.size(F.array_distinct("shingles")).cast("bigint") * matching.share.numerator / matching.share.denominator
+    )
+    prefix = F.slice("by_rarity", 1, F.greatest(F.size("by_rarity") - needed + 1, F.lit(0)).cast("int"))
+    prefixes = windows.join(ranked, "window").select(*windows.columns, F.explode(prefix).alias("shingle"))
+    return store(prefixes, "prefixes")
+
+
+def _indexes_of(windows: pa.RecordBatch, texts: pa.RecordBatch, matching: Matching) -> Iterator["_Index"]:
+    """An index for each width among rows of distinct windows, by rarity in ``texts``. A window's item is its row."""
+    widths, all_hashes = windows["width"].to_numpy(), Ragged.from_arrow(windows["shingles"])
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width)
+        hashes = all_hashes.take(rows)
+        vocabulary, numbers = np.unique(hashes.values.view(np.uint64), return_inverse=True)
+        items = Ragged(rows, np.arange(len(rows) + 1))
+        group = _Windows(width, vocabulary, Ragged(numbers, hashes.offsets), items)
+        yield _Index(group, _count_shingles([texts], [group]), matching)
+
+
+def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+    """The result for a benchmark that is small enough to be broadcast, stored."""
+    groups = _window_groups(items["text"].combine_chunks(), matching)
+    indexes = [_Index(group, counts, matching) for group, counts in zip(groups, _frequencies(texts, groups))]
+    item_ids = items["item_id"].combine_chunks().cast(pa.string())
+    found = texts.mapInArrow(
+        lambda batches: _find(batches, indexes, item_ids, "item_ids"), f"{_FOUND}, item_ids array<string>"
+    )
     return store(found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids")))), "leaks")
 
 
+def _find(
+    batches: Iterable[pa.RecordBatch], indexes: list["_Index"], names: pa.Array, column: str
+) -> Iterator[pa.RecordBatch]:
+    """Each text's ``n_words`` and ``hit_words``, and in ``column`` the ``names`` of the indexes' items found in it."""
+    finders = [_ShingleFinder(index.windows) for index in indexes]
+    for chunk in chunks(batches):
+        words = _words(chunk["text"])
+        is_hit, pairs = np.zeros(len(words.values), bool), np.zeros(0, np.int64)
+        for index, finder in zip(indexes, finders):
+            for starts, ends, windows in index.matches(words, finder.numbers(words)):
+                is_hit |= covered(starts, ends, len(is_hit))
+                pairs = np.union1d(pairs, _text_item_pairs(words, starts, windows, index.windows, len(names)))
+        rows, items = np.divmod(pairs, max(len(names), 1))
+        hit_words = Ragged(ranges(0, words.sizes), words.offsets).where(is_hit)
+        named = Ragged.from_owners(names.take(items), rows, len(chunk))
+        yield pa.record_batch(
+            [chunk["doc_id"], words.sizes, hit_words.to_arrow(), named.to_arrow()],
+            ["doc_id", "n_words", "hit_words", column],
+        )
+
+
+def _window_groups(items: pa.Array, matching: Matching) -> list[_Windows]:
+    """The windows of the items' texts, in one group per width of shingle."""
+    words = _words(items)
+    widths = _by_length(words, min(matching.shingle_words, matching.window_words))
+    return [_windows(words, own, width, matching.window_words) for own, width in widths]
+
+
 def _windows(words: Ragged, items: np.ndarray, width: int, window_words: int) -> _Windows:
     """The distinct windows of the given items."""
     grams = word_grams(words.take(items), range(width))
@@ -195,12 +297,7 @@ def _frequencies(texts: DataFrame, groups: list[_Windows]) -> list[np.ndarray]:
     bounds = offsets_of(np.array([len(group.vocabulary) for group in groups], np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finders, counts = [_ShingleFinder(group) for group in groups], np.zeros(bounds[-1], np.int64)
-        for chunk in chunks(batches):
-            words = _words(chunk["text"])
-            for finder, first in zip(finders, bounds):
-                numbers = finder.numbers(words)
-                np.add.at(counts, first + numbers[numbers >= 0], 1)
+        counts = _count_shingles(batches, groups)
         yield pa.record_batch({"shingle": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = texts.select("text").mapInArrow(count, "shingle bigint, n bigint")
@@ -210,6 +307,18 @@ def _frequencies(texts: DataFrame, groups: list[_Windows]) -> list[np.ndarray]:
     return np.split(counts, bounds[1:-1])
 
 
+def _count_shingles(batches: Iterable[pa.RecordBatch], groups: list[_Windows]) -> np.ndarray:
+    """How often the texts have each shingle of the groups' vocabularies, laid end to end."""
+    bounds = offsets_of(np.array([len(group.vocabulary) for group in groups], np.int64))
+    finders, counts = [_ShingleFinder(group) for group in groups], np.zeros(bounds[-1], np.int64)
+    for chunk in chunks(batches):
+        words = _words(chunk["text"])
+        for finder, first in zip(finders, bounds):
+            numbers = finder.numbers(words)
+            np.add.at(counts, first + numbers[numbers >= 0], 1)
+    return counts
+
+
 def _text_item_pairs(
     words: Ragged, starts: np.ndarray, found: np.ndarray, windows: _Windows, n_items: int
 ) -> np.ndarray:
@@ -253,8 +362,7 @@ class _Index:
         self.members = np.unique(windows.shingles.owners * self.n_shingles + windows.shingles.values)
         owners, shingles = np.divmod(self.members, self.n_shingles)
         set_sizes = np.bincount(owners)
-        share = Fraction(matching.containment).limit_denominator(1_000_000)
-        self.needed = -(-set_sizes * share.numerator // share.denominator)
+        self.needed = -(-set_sizes * matching.share.numerator // matching.share.denominator)
         by_rarity = np.lexsort((frequencies[shingles], owners))
         prefix = by_rarity[ranges(0, set_sizes) <= (set_sizes - self.needed)[owners]]
         prefix = prefix[np.argsort(shingles[prefix])]
