@@ -1,5 +1,5 @@
 """DataFrame transformations over counts, sites and network lengths.
 
-Most only build a plan. Those that call ``materialize`` or ``join_lookup`` run Spark jobs at once,
+Most only build a plan. Those that call ``materialize``, ``join_lookup`` or a screen run Spark jobs at once,
 to store an intermediate result or to measure it before a broadcast.
 """

@@ -8,6 +8,7 @@ from velotally.functions.periods import SLOTS_PER_DAY, calendar_day_type, hour_o
 from velotally.operators.day_slots import COUNTING_DAY, count_slots, slot_volumes
 from velotally.operators.flows import FLOW, FLOW_KEY, daily_flows
 from velotally.operators.joins import join_lookup, join_null_safe
+from velotally.operators.screens import split_repeats
 from velotally.operators.staging import daytime_only, weekday_only
 from velotally.programmes import PROGRAMMES
 from velotally.sources.schemas import COUNT_COLUMNS
@@ -53,20 +54,24 @@ def dedupe_counts(counts: DataFrame) -> DataFrame:
     """One count per observation, with its number of copies and whether they disagree.
 
     The best copy has a value; then it is the latest loaded, the greatest, and from the last file
-    by name. Copies are merged in the task that reads them, however many there are.
+    by name. Only the counts that may have a copy are sorted and shuffled, and those are first
+    merged in the task that reads them, however many there are.
     """
+    repeats, singles = split_repeats(counts, [name for name in OBSERVATION if name != "start_time"])
+    settled = ("count_value", "source_file", "loaded_at")
     best = F.max(F.struct(F.col("count_value").isNotNull(), "loaded_at", "count_value", "source_file"))
     # This aggregate sorts its input. A leading number spares it from comparing nine columns per
     # step, and its high half keeps each day's rows together so that the shuffle compresses well.
     sort_key = F.shiftleft(F.xxhash64(*COUNTING_DAY), 16) + F.hash(*OBSERVATION).bitwiseAND(0xFFFF)
     return (
-        counts.groupBy(sort_key.alias("sort_key"), *OBSERVATION)
+        repeats.groupBy(sort_key.alias("sort_key"), *OBSERVATION)
         .agg(
-            *(best[name].alias(name) for name in ("count_value", "source_file", "loaded_at")),
+            *(best[name].alias(name) for name in settled),
             F.count("*").alias("n_copies"),
             (~F.min("count_value").eqNullSafe(F.max("count_value"))).alias("has_conflict"),
         )
         .drop("sort_key")
+        .union(singles.select(*OBSERVATION, *settled, F.lit(1).cast("bigint"), F.lit(False)))
     )
 
 
