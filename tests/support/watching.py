@@ -2,9 +2,11 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def shuffled_rows(result: DataFrame) -> float:
@@ -14,3 +16,23 @@ def shuffled_rows(result: DataFrame) -> float:
         result.explain("formatted")
     sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan.getvalue())
     return sum(map(float, sizes))
+
+
+def sorts_by_folder(rows: DataFrame) -> bool:
+    """Whether Spark would now sort all these rows in order to write them to partition folders."""
+    return rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@contextmanager
+def before_writes(path_part: str, look: Callable[[DataFrame], object]) -> Iterator[list]:
+    """Collect what ``look`` says of the rows of each Parquet write whose path contains ``path_part``."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def look_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        if path_part in path:
+            seen.append(look(writer._df))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", look_and_write)
+        yield seen

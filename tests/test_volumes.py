@@ -1,13 +1,18 @@
 """Jobs over all counts shuffle and sort only the rows that need it."""
 
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 
+from tests.support.awkward import awkward_tables
 from tests.support.building import SLOT_TIMES, count, rows_of, write_tables
-from tests.support.watching import shuffled_rows
+from tests.support.watching import before_writes, shuffled_rows, sorts_by_folder
+from velotally.jobs import incremental
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
+from velotally.session import WRITE_SETTINGS, defaults_for_now
+from velotally.storage.warehouse import Warehouse
 
 WHOLE_DAYS = [count(f"S{number}", 2024, 2, start_time=time) for number in range(20) for time in SLOT_TIMES]
 
@@ -39,3 +44,26 @@ def test_no_copy_is_missed_whatever_its_time_and_however_full_the_screen(spark,
     settled = rows_of(count_quality.dedupe_counts(data.counts(STRATEGIC)), "site_id", "start_time", "n_copies")
 
     assert Counter(settled) == Counter((*key, n_copies) for key, n_copies in copies.items())
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("job", [incremental.refresh_flows])
+def test_a_lake_is_loaded_without_sorting_in_a_session_with_default_settings(spark, tmp_path, job):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    data = write_tables(session, tmp_path, **awkward_tables(seed=2))
+
+    with before_writes(STRATEGIC.lake_folder, sorts_by_folder) as sorted_loads:
+        job(data, Warehouse.scratch(session, "unsorted"))
+
+    assert set(sorted_loads) == {False}
+    assert session.conf.getAll == settings
+
+
+def test_a_write_that_ends_leaves_the_settings_to_one_that_goes_on(spark):
+    rows = spark.newSession().range(1)
+    with ExitStack() as second:
+        with defaults_for_now(rows.sparkSession, WRITE_SETTINGS):
+            second.enter_context(defaults_for_now(rows.sparkSession, WRITE_SETTINGS))
+        assert not sorts_by_folder(rows)
+    assert sorts_by_folder(rows)

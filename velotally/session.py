@@ -1,6 +1,8 @@
 """Spark session settings, and helpers for running work in a session."""
 
 import sys
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,14 +12,15 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Tables have few partition folders, so a task can write them all without sorting its rows.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # Results never depend on these; they only make the jobs faster or lighter.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Counts compress to a few bytes a row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Tables have few partition folders, so a task can write them all without sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    **WRITE_SETTINGS,
 }
 # No streaming key ever expires, so state belongs on disk and not on the heap.
 STREAM_SETTINGS = {
@@ -27,6 +30,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the given and the recommended settings."""
@@ -43,13 +49,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def defaults_for_now(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has left unset, and unset them again on leaving."""
-    applied = _apply_defaults(spark, settings)
+    """Apply the settings that the session has left unset, and unset them again on leaving.
+
+    Steps that overlap share a setting, which stays until the last of them has left.
+    """
+    with _holders_lock:
+        held = {key for key in settings if _holders[spark, key]}.union(_apply_defaults(spark, settings))
+        _holders.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from velotally.session import WRITE_SETTINGS, defaults_for_now
 from velotally.sources.schemas import WHOLE, struct_of
 from velotally.storage import folders
 from velotally.storage.warehouse import Warehouse
@@ -39,7 +40,8 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store ``rows`` as one batch and read them back. Columns that they lack are null."""
         writer = rows.to(self.schema.toNullable()).write.options(**folders.WHOLE_FOLDER_OPTIONS)
-        writer.parquet(self.batch_path(batch_no), mode="overwrite", partitionBy=list(self.partition_by))
+        with defaults_for_now(rows.sparkSession, WRITE_SETTINGS):
+            writer.parquet(self.batch_path(batch_no), mode="overwrite", partitionBy=list(self.partition_by))
         return self.read([batch_no]).drop(BATCH)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
