@@ -8,7 +8,7 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.building import SLOT_TIMES, count, rows_of, write_tables
 from tests.support.watching import before_writes, shuffled_rows, sorts_by_folder
-from velotally.jobs import incremental
+from velotally.jobs import incremental, live
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
 from velotally.session import WRITE_SETTINGS, defaults_for_now
@@ -67,3 +67,15 @@ def test_a_write_that_ends_leaves_the_settings_to_one_that_goes_on(spark):
             second.enter_context(defaults_for_now(rows.sparkSession, WRITE_SETTINGS))
         assert not sorts_by_folder(rows)
     assert sorts_by_folder(rows)
+
+
+@pytest.mark.slow
+def test_a_stream_shuffles_only_the_counts_that_may_be_copies(spark, tmp_path, warehouse):
+    copy, recount, wetter = count("S1", 2024, 2), count("S2", 2024, 5), count("S3", 2024, 2, weather="Wet")
+    data = write_tables(spark, tmp_path, strategic_counts=[*WHOLE_DAYS, copy, recount, wetter])
+
+    with before_writes("tables/distinct_counts", shuffled_rows) as shuffled:
+        stored = live.watch_copies(data, warehouse)
+
+    assert 0 < sum(shuffled) < 10
+    assert stored.count() == len(WHOLE_DAYS) + 2

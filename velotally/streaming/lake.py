@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from velotally.functions.periods import year_folder
 from velotally.jobs.ingest import lake_of, load_deliveries
 from velotally.operators.joins import join_lookup, join_null_safe
+from velotally.operators.screens import split_repeats
 from velotally.programmes import PROGRAMMES, by_programme
 from velotally.session import run_together
 from velotally.sources.count_files import Deliveries
@@ -19,6 +20,7 @@ from velotally.storage.warehouse import Warehouse
 from velotally.streaming.runner import run_stream
 
 _DISTINCT_COUNTS = "distinct_counts"
+_SERIES = ("site_id", "wave", "survey_date", "survey_round", "direction", "path_type", "travel_mode")
 
 
 def ingest_arriving_files(
@@ -59,13 +61,15 @@ def store_distinct_counts(counts: DataFrame, warehouse: Warehouse, interval: str
     """Append each count that was not seen before to ``distinct_counts``, and return that table.
 
     Copies may be years apart, so nothing can be forgotten. Rather than hold every row a second
-    time as streaming state, a batch is checked against the table itself.
+    time as streaming state, a batch is checked against the table itself. Within a batch, only the
+    counts that may have a copy are compared with each other.
     """
     folder = warehouse.path(f"tables/{_DISTINCT_COUNTS}")
     table = BatchTable(warehouse.spark, folder, struct_of(COUNT, year=WHOLE), partition_by=["year"])
 
     def append_unseen(arrived: DataFrame, batch_no: int) -> None:
-        unseen = arrived.distinct()
+        repeats, singles = split_repeats(arrived, _SERIES)
+        unseen = singles.union(repeats.distinct())
         if earlier := table.batches(before=batch_no):
             unseen = join_null_safe(unseen, _possible_originals(table.read(earlier), arrived), COUNT_COLUMNS, "anti")
         table.write(unseen.withColumn("year", year_folder(F.col("wave"))), batch_no)
