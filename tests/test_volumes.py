@@ -8,7 +8,7 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.building import SLOT_TIMES, count, rows_of, write_tables
 from tests.support.watching import before_writes, shuffled_rows, sorts_by_folder
-from velotally.jobs import incremental, live
+from velotally.jobs import incremental, live, objects
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
 from velotally.session import WRITE_SETTINGS, defaults_for_now
@@ -79,3 +79,19 @@ def test_a_stream_shuffles_only_the_counts_that_may_be_copies(spark, tmp_path, w
 
     assert 0 < sum(shuffled) < 10
     assert stored.count() == len(WHOLE_DAYS) + 2
+
+
+def test_an_export_shuffles_pieces_of_objects_and_loses_no_loose_row(spark, tmp_path, warehouse):
+    loose = [count("A", 2024, 7, start_time="23:00:00"), count(None, 2023, None, start_time=None)]
+    write_tables(spark, tmp_path, strategic_counts=WHOLE_DAYS)
+    data = write_tables(spark, tmp_path, strategic_counts=loose, cycleway_counts=WHOLE_DAYS[:128])
+
+    with before_writes("written_objects", shuffled_rows) as shuffled:
+        totals = objects.export_object_lake(data, warehouse)
+
+    assert 0 < sum(shuffled) < 10
+    assert rows_of(totals, "object_name", "n_rows", "total_count", "first_time", "last_time") == [
+        ("raw/active_counts/2023 spring.parquet", 1, None, None, None),
+        ("raw/active_counts/2024 spring.parquet", 1281, 2567, "06:00:00", "23:00:00"),
+        ("raw/cycleways/2024 spring.parquet", 128, 256, "06:00:00", "21:45:00"),
+    ]

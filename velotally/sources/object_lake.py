@@ -7,12 +7,14 @@ itself, with Arrow inside a task, where Spark's reader would need one layout for
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from velotally.functions.file_keys import file_name, object_name
 from velotally.operators.ranking import first_per_key
@@ -29,6 +31,9 @@ CHOSEN, SUPERSEDED, UNREADABLE, IGNORED = "chosen", "superseded", "unreadable",
 UPLOAD = ["upload_id", "object_key"]
 
 _ENDING = ".parquet"
+_GATHERED_BYTES = 32 << 20
+# Fewer rows than this are smaller as they are than with the footer of a Parquet piece.
+_MIN_PIECE_ROWS = 100
 _COUNT = to_arrow_schema(COUNT)
 _OBJECT = pa.schema(
     (header, pa.time64("us") if column == "start_time" else _COUNT.field(column).type)
@@ -76,7 +81,8 @@ def write_objects(counts: DataFrame, location: str) -> DataFrame:
     """Write one object per programme and source file below a folder; returns each ``object_name`` and ``programme``.
 
     An object is one file, so one task streams its rows. It is written under a name of its own and then moved
-    into place, so that neither a reader nor a repeated task ever sees a part of it.
+    into place, so that neither a reader nor a repeated task ever sees a part of it. Rows travel to that task
+    as compressed pieces, which the tasks that read them make.
     """
 
     def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +93,15 @@ def write_objects(counts: DataFrame, location: str) -> DataFrame:
         unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
         root.create_dir(folder)
         with root.open_output_stream(unfinished) as stream, pq.ParquetWriter(stream, _OBJECT) as writer:
-            for batch in batches:
-                writer.write(_as_object_rows(batch))
+            for batch in _gathered(_unpack(batches)):
+                writer.write(batch)
         root.move(unfinished, name)
         yield pa.record_batch({"object_name": [name], "programme": [key[1].as_py()]})
 
     name = object_name(F.col("programme"), F.col("source_file")).alias("object_name")
     per_object = counts.select(name, "programme", *COUNT_COLUMNS).withColumn("start_time", _microseconds("start_time"))
-    written = per_object.groupBy("object_name", "programme").applyInArrow(write, "object_name string, programme string")
+    packed = per_object.mapInArrow(_pack, struct_of(per_object.schema, piece=BinaryType()))
+    written = packed.groupBy("object_name", "programme").applyInArrow(write, "object_name string, programme string")
     return materialize(written, "written_objects")
 
 
@@ -111,6 +118,42 @@ def read_objects(names: DataFrame, location: str) -> DataFrame:
     return spread.mapInArrow(read, struct_of(names.schema, COUNT))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many rows of an object become one row whose ``piece`` holds them all; a few stay, with a null ``piece``."""
+    for rows in _gathered(batches):
+        numbered = pa.table({"name": rows["object_name"], "row": np.arange(len(rows))})
+        members = numbered.group_by("name", use_threads=False).aggregate([("row", "list")])["row_list"].combine_chunks()
+        are_many = pc.greater_equal(pc.list_value_length(members), _MIN_PIECE_ROWS)
+        loose = rows.take(members.filter(pc.invert(are_many)).flatten())
+        yield loose.append_column("piece", pa.nulls(len(loose), pa.binary()))
+        for numbers in members.filter(are_many):
+            counts, piece = rows.take(numbers.values), pa.BufferOutputStream()
+            with pq.ParquetWriter(piece, _OBJECT, write_statistics=False, store_schema=False) as writer:
+                writer.write(_as_object_rows(counts))
+            yield counts[:1].append_column("piece", pa.array([piece.getvalue().to_pybytes()], pa.binary()))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that ``_pack`` was given, under an object's headers and types."""
+    for batch in batches:
+        yield _as_object_rows(batch.filter(batch["piece"].is_null()))
+        for piece in batch["piece"].drop_null():
+            yield from pq.ParquetFile(pa.BufferReader(piece.as_buffer())).iter_batches(use_threads=False)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_GATHERED_BYTES``."""
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _GATHERED_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n_bytes = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
