@@ -95,3 +95,12 @@ def test_an_export_shuffles_pieces_of_objects_and_loses_no_loose_row(spark, tmp_
         ("raw/active_counts/2024 spring.parquet", 1281, 2567, "06:00:00", "23:00:00"),
         ("raw/cycleways/2024 spring.parquet", 128, 256, "06:00:00", "21:45:00"),
     ]
+
+
+def test_cleaned_flows_shuffle_days_and_not_counts(spark, tmp_path):
+    data = write_tables(spark, tmp_path, strategic_counts=[*WHOLE_DAYS, count("S1", 2024, 5)])
+
+    flows = count_quality.cleaned_flows(data.staged(STRATEGIC))
+
+    assert 0 < shuffled_rows(flows) < len(WHOLE_DAYS) / 10
+    assert Counter(rows_of(flows, "published_flow", "cleaned_flow")) == {(128, 128): 19, (133, 131): 1}
