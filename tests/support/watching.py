@@ -18,6 +18,13 @@ def shuffled_rows(result: DataFrame) -> float:
     return sum(map(float, sizes))
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks Spark would now deal these rows by a key, before it merges small ones."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.repartition(rows.columns[0]).explain()
+    return int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_COL", plan.getvalue())[1])
+
+
 def sorts_by_folder(rows: DataFrame) -> bool:
     """Whether Spark would now sort all these rows in order to write them to partition folders."""
     return rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -6,9 +6,9 @@ from contextlib import ExitStack
 import pytest
 
 from tests.support.awkward import awkward_tables
-from tests.support.building import SLOT_TIMES, count, rows_of, write_tables
-from tests.support.watching import before_writes, shuffled_rows, sorts_by_folder
-from velotally.jobs import incremental, live, objects
+from tests.support.building import SLOT_TIMES, count, rows_of, site, write_tables
+from tests.support.watching import before_writes, shuffle_tasks, shuffled_rows, sorts_by_folder
+from velotally.jobs import build, daily, incremental, live, objects
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
 from velotally.session import WRITE_SETTINGS, defaults_for_now
@@ -47,7 +47,7 @@ def test_no_copy_is_missed_whatever_its_time_and_however_full_the_screen(spark,
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("job", [incremental.refresh_flows])
+@pytest.mark.parametrize("job", [incremental.refresh_flows, daily.daily_refresh])
 def test_a_lake_is_loaded_without_sorting_in_a_session_with_default_settings(spark, tmp_path, job):
     session = spark.newSession()
     settings = session.conf.getAll
@@ -104,3 +104,20 @@ def test_cleaned_flows_shuffle_days_and_not_counts(spark, tmp_path):
 
     assert 0 < shuffled_rows(flows) < len(WHOLE_DAYS) / 10
     assert Counter(rows_of(flows, "published_flow", "cleaned_flow")) == {(128, 128): 19, (133, 131): 1}
+
+
+def test_facts_meet_a_large_dimension_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("velotally.session.ROWS_PER_TASK", len(WHOLE_DAYS) // 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data = write_tables(session, tmp_path, strategic_counts=WHOLE_DAYS, site_register=[site("S1", borough="North")])
+    warehouse = Warehouse.scratch(session, "facts")
+    build.register_counts(data, warehouse, STRATEGIC)
+    build.publish_staged_counts(warehouse, STRATEGIC)
+    build.build_site_dimension(warehouse, data.sites())
+
+    with before_writes("tables/strategic_count_facts", shuffle_tasks) as n_tasks:
+        facts = build.build_count_facts(warehouse, STRATEGIC)
+
+    assert n_tasks == [10]
+    assert Counter(rows_of(facts, "borough")) == {("North",): 64, (None,): len(WHOLE_DAYS) - 64}

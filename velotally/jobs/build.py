@@ -1,5 +1,6 @@
 """Builds the warehouse's models, from staging through dimensions and facts to the metrics."""
 
+from contextlib import nullcontext
 from datetime import date
 from functools import partial, reduce
 
@@ -10,9 +11,10 @@ from velotally.dataset import Dataset
 from velotally.jobs.lengths import ingest_lengths
 from velotally.operators import cycle_km, flows, places, sites, trends
 from velotally.operators.data_tests import require_not_null
+from velotally.operators.joins import fits_broadcast
 from velotally.operators.staging import enrich_counts, preview, staging_rule
 from velotally.programmes import PROGRAMMES, STRATEGIC, Programme, by_programme
-from velotally.session import run_together
+from velotally.session import run_together, tasks_sized_for
 from velotally.sources.schemas import COUNT_COLUMNS, TABLES
 from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
@@ -105,8 +107,10 @@ def publish_staged_counts(warehouse: Warehouse, programme: Programme, limit: int
 
 def build_count_facts(warehouse: Warehouse, programme: Programme) -> DataFrame:
     """Rebuild a programme's fact table with site attributes, from its plain fact and ``site_dimension``."""
-    enriched = enrich_counts(warehouse.read(programme.table("fact")), warehouse.read("site_dimension"))
-    return warehouse.store(programme.table("count_facts"), enriched)
+    counts, dimension = warehouse.read(programme.table("fact")), warehouse.read("site_dimension")
+    # A large dimension is joined by sorting the counts, which spills unless each task has few enough.
+    with nullcontext() if fits_broadcast(dimension) else tasks_sized_for(counts):
+        return warehouse.store(programme.table("count_facts"), enrich_counts(counts, dimension))
 
 
 def build_count_models(warehouse: Warehouse, as_of: date, limit: int | None = None) -> None:

@@ -1,16 +1,17 @@
 """Spark session settings, and helpers for running work in a session."""
 
+import math
 import sys
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Tables have few partition folders, so a task can write them all without sorting its rows.
 WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
@@ -29,6 +30,8 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A count takes a few bytes in a file but some hundred in a sort or a hash table.
+ROWS_PER_TASK = 1_000_000
 
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = threading.Lock()
@@ -67,6 +70,19 @@ def defaults_for_now(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                     spark.conf.unset(key)
 
 
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Defaults under which scans and shuffles of these stored rows get tasks by their number, not by their bytes."""
+    spark = rows.sparkSession
+    n_tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(n_tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(n_tasks, n_partitions)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return defaults_for_now(spark, settings)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that a small one does not idle the cluster.
 
