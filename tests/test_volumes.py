@@ -8,7 +8,7 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.building import SLOT_TIMES, count, rows_of, site, write_tables
 from tests.support.watching import before_writes, shuffle_tasks, shuffled_rows, sorts_by_folder
-from velotally.jobs import build, daily, incremental, live, objects
+from velotally.jobs import build, daily, incremental, ingest, live, objects
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
 from velotally.session import WRITE_SETTINGS, defaults_for_now
@@ -47,7 +47,7 @@ def test_no_copy_is_missed_whatever_its_time_and_however_full_the_screen(spark,
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("job", [incremental.refresh_flows, daily.daily_refresh])
+@pytest.mark.parametrize("job", [incremental.refresh_flows, daily.daily_refresh, ingest.replace_revised_files])
 def test_a_lake_is_loaded_without_sorting_in_a_session_with_default_settings(spark, tmp_path, job):
     session = spark.newSession()
     settings = session.conf.getAll
