@@ -8,7 +8,7 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.building import SLOT_TIMES, count, rows_of, site, write_tables
 from tests.support.watching import before_writes, shuffle_tasks, shuffled_rows, sorts_by_folder
-from velotally.jobs import build, daily, incremental, ingest, live, objects
+from velotally.jobs import build, daily, incremental, ingest, live, objects, upkeep
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
 from velotally.session import WRITE_SETTINGS, defaults_for_now
@@ -121,3 +121,21 @@ def test_facts_meet_a_large_dimension_in_tasks_of_bounded_size(spark, tmp_path,
 
     assert n_tasks == [10]
     assert Counter(rows_of(facts, "borough")) == {("North",): 64, (None,): len(WHOLE_DAYS) - 64}
+
+
+def test_counts_are_validated_against_a_large_register_without_a_shuffle_or_a_sort(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    data = write_tables(
+        session,
+        tmp_path,
+        strategic_counts=WHOLE_DAYS,
+        cycleway_counts=[count("s1", 2024, 1), count(None, 2024, 1)],
+        site_register=[site(None), *(site(f"S{number}") for number in range(500))],
+    )
+
+    with before_writes("tables/validated_counts", lambda rows: (shuffled_rows(rows), sorts_by_folder(rows))) as costs:
+        outcomes = upkeep.validate_counts(data, Warehouse.scratch(session, "validated"))
+
+    assert costs == [(0, False)]
+    assert rows_of(outcomes, "outcome", "n_rows") == [("bad_site", 2), ("valid", len(WHOLE_DAYS))]

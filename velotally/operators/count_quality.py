@@ -32,10 +32,14 @@ _PEERS = ("site_id", "direction", "path_type", "travel_mode", "day_type", "hour"
 
 
 def with_outcome(counts: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every count with its ``outcome``: the first rule that it breaks, or ``valid``."""
-    site_ids = materialize(sites.select("site_id", F.lit(True).alias("is_registered")), "site_ids")
+    """Every count with its ``outcome``: the first rule that it breaks, or ``valid``.
+
+    The counts are joined to just their unregistered site ids, so a large register is no reason to shuffle them.
+    """
+    unregistered = join_null_safe(counts.select("site_id").distinct(), sites.select("site_id"), ["site_id"], "anti")
+    site_ids = materialize(unregistered.withColumn("is_unregistered", F.lit(True)), "unregistered_sites")
     rules = {
-        "bad_site": F.col("is_registered"),
+        "bad_site": F.col("is_unregistered").isNull(),
         "bad_wave": F.col("year").isNotNull(),
         "bad_date": F.year("survey_date") == F.col("year"),
         "bad_time": is_quarter_hour(F.col("start_time")),
