@@ -47,7 +47,9 @@ def test_no_copy_is_missed_whatever_its_time_and_however_full_the_screen(spark,
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("job", [incremental.refresh_flows, daily.daily_refresh, ingest.replace_revised_files])
+@pytest.mark.parametrize(
+    "job", [incremental.refresh_flows, daily.daily_refresh, ingest.replace_revised_files, objects.import_object_lake]
+)
 def test_a_lake_is_loaded_without_sorting_in_a_session_with_default_settings(spark, tmp_path, job):
     session = spark.newSession()
     settings = session.conf.getAll
