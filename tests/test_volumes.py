@@ -141,3 +141,18 @@ def test_counts_are_validated_against_a_large_register_without_a_shuffle_or_a_so
 
     assert costs == [(0, False)]
     assert rows_of(outcomes, "outcome", "n_rows") == [("bad_site", 2), ("valid", len(WHOLE_DAYS))]
+
+
+def test_outliers_are_found_in_tasks_of_bounded_size_and_fetched_without_the_other_counts(spark, tmp_path, monkeypatch):
+    counts = [count(f"S{number}", 2024, value, direction=None) for number in range(50) for value in range(20)]
+    monkeypatch.setattr("velotally.session.ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data = write_tables(session, tmp_path, strategic_counts=counts + 2 * [count("S1", 2024, 900, direction=None)])
+
+    with before_writes("velotally/outliers", shuffle_tasks) as n_tasks:
+        outliers = count_quality.count_outliers(data.counts(STRATEGIC))
+
+    assert n_tasks == [11]
+    assert 0 < shuffled_rows(outliers) < 10
+    assert rows_of(outliers, "site_id", "count_value", "median_count") == 2 * [("S1", 900, 10.5)]

@@ -7,10 +7,11 @@ from velotally.functions.arrays import array_sum
 from velotally.functions.periods import SLOTS_PER_DAY, calendar_day_type, hour_of_day, is_quarter_hour, wave_year
 from velotally.operators.day_slots import COUNTING_DAY, count_slots, slot_volumes
 from velotally.operators.flows import FLOW, FLOW_KEY, daily_flows
-from velotally.operators.joins import join_lookup, join_null_safe
-from velotally.operators.screens import split_repeats
+from velotally.operators.joins import fits_broadcast, join_lookup, join_null_safe
+from velotally.operators.screens import split_by_screen, split_repeats
 from velotally.operators.staging import daytime_only, weekday_only
 from velotally.programmes import PROGRAMMES
+from velotally.session import tasks_sized_for
 from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.storage.scratch import materialize
 
@@ -140,6 +141,7 @@ def count_outliers(counts: DataFrame, min_peers: int = 12, max_deviations: float
 
     Peers share site, direction, path, mode, day type and hour. The medians are exact. They are
     read off a histogram, so a group costs as much as its distinct values and not as its rows.
+    The histogram gets more tasks as the counts grow, so that no task's share of it does.
     """
     is_usable = F.col("site_id").isNotNull() & F.col("start_time").isNotNull() & F.col("count_value").isNotNull()
     rows = counts.where(is_usable).select(*COUNT_COLUMNS, hour_of_day(F.col("start_time")).alias("hour"))
@@ -156,4 +158,10 @@ def count_outliers(counts: DataFrame, min_peers: int = 12, max_deviations: float
         .where(F.col("deviation") > max_deviations * F.greatest("median_deviation", F.lit(1.0)))
         .drop("n_rows", "may_have_outliers", "deviation")
     )
-    return join_lookup(rows, materialize(outlying_values, "outliers"), [*_PEERS, "count_value"], "inner").drop("hour")
+    with tasks_sized_for(counts):
+        outliers = materialize(outlying_values, "outliers")
+    keys = [*_PEERS, "count_value"]
+    if not fits_broadcast(outliers):
+        candidates, _ = split_by_screen(rows, F.xxhash64(*keys), outliers.select(F.xxhash64(*keys)))
+        rows = materialize(candidates, "possible_outliers")
+    return join_lookup(rows, outliers, keys, "inner").drop("hour")
