@@ -12,6 +12,7 @@ from velotally.jobs import build, daily, incremental, ingest, live, objects, upk
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
 from velotally.session import WRITE_SETTINGS, defaults_for_now
+from velotally.sources import length_files
 from velotally.storage.warehouse import Warehouse
 
 WHOLE_DAYS = [count(f"S{number}", 2024, 2, start_time=time) for number in range(20) for time in SLOT_TIMES]
@@ -156,3 +157,14 @@ def test_outliers_are_found_in_tasks_of_bounded_size_and_fetched_without_the_oth
     assert n_tasks == [11]
     assert 0 < shuffled_rows(outliers) < 10
     assert rows_of(outliers, "site_id", "count_value", "median_count") == 2 * [("S1", 900, 10.5)]
+
+
+@pytest.mark.parametrize(("n_lines", "n_shuffled"), [(2, 0), (50, 50)])
+def test_only_large_length_exports_are_spread_over_tasks(spark, tmp_path, monkeypatch, n_lines, n_shuffled):
+    monkeypatch.setattr(length_files, "MAX_UNSPREAD_BYTES", 100)
+    export = {"file_key": "lengths.csv", "body": "area;class;length\n" + "Inner;A Road;5\n" * n_lines}
+
+    records = length_files.length_records(write_tables(spark, tmp_path, length_files=[export]).table("length_files"))
+
+    assert shuffled_rows(records) == n_shuffled
+    assert rows_of(records) == n_lines * [("Inner", "A Road", 5)]

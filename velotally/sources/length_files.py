@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from velotally.functions.coercion import coerce_decimal
 
 SEPARATOR = ";"
+# Exports of up to this size in all are parsed where they are read, which is quicker than a shuffle.
+MAX_UNSPREAD_BYTES = 1 << 20
 
 
 def length_records(length_files: DataFrame) -> DataFrame:
     """One row per line after each file's header. Absent, empty and unreadable fields are null."""
     lines = F.regexp_extract_all("body", F.lit(r"[^\r\n]+"), 0)
     area, road_class, metres = (F.nullif(F.get("fields", position), F.lit("")) for position in range(3))
-    return (
-        length_files.select(F.posexplode(lines).alias("position", "line"))
-        .where(F.col("position") > 0)
-        .hint("rebalance")
-        .select(F.split("line", SEPARATOR).alias("fields"))
-        .select(area.alias("functional_area"), road_class.alias("road_class"), coerce_decimal(metres).alias("length"))
+    records = length_files.select(F.posexplode(lines).alias("position", "line")).where(F.col("position") > 0)
+    if (length_files.select(F.sum(F.octet_length("body"))).first()[0] or 0) > MAX_UNSPREAD_BYTES:
+        records = records.hint("rebalance")
+    return records.select(F.split("line", SEPARATOR).alias("fields")).select(
+        area.alias("functional_area"), road_class.alias("road_class"), coerce_decimal(metres).alias("length")
     )
