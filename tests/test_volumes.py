@@ -109,6 +109,30 @@ def test_cleaned_flows_shuffle_days_and_not_counts(spark, tmp_path):
     assert Counter(rows_of(flows, "published_flow", "cleaned_flow")) == {(128, 128): 19, (133, 131): 1}
 
 
+def test_flows_are_cleaned_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("velotally.session.ROWS_PER_TASK", len(WHOLE_DAYS) // 10)
+    data = write_tables(spark.newSession(), tmp_path, strategic_counts=[*WHOLE_DAYS, count("S1", 2024, 5)])
+
+    with before_writes("velotally/cleaned_flows", lambda rows: (shuffle_tasks(rows), shuffled_rows(rows))) as costs:
+        flows = count_quality.cleaned_flows(data.staged(STRATEGIC))
+
+    [(n_tasks, n_shuffled)] = costs
+    assert n_tasks == 11
+    assert 0 < n_shuffled + shuffled_rows(flows) < len(WHOLE_DAYS) / 10
+    assert Counter(rows_of(flows, "published_flow", "cleaned_flow")) == {(128, 128): 19, (133, 131): 1}
+
+
+def test_a_day_sent_twice_does_not_let_other_days_through_the_screen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(screens, "MAX_WORDS", 1)
+    data = write_tables(spark, tmp_path, strategic_counts=WHOLE_DAYS + WHOLE_DAYS[:64])
+
+    repeats, _ = screens.split_repeats(data.counts(STRATEGIC), ["site_id"])
+
+    passed = Counter(rows_of(repeats, "site_id"))
+    assert passed.pop(("S0",)) == 128
+    assert passed.total() < len(WHOLE_DAYS) / 10
+
+
 def test_facts_meet_a_large_dimension_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("velotally.session.ROWS_PER_TASK", len(WHOLE_DAYS) // 10)
     session = spark.newSession()

@@ -85,15 +85,18 @@ def cleaned_flows(staged: DataFrame) -> DataFrame:
 
     The published flow takes every row as it is. The cleaned one counts each observation once,
     leaves out negative counts, and averages only the days that then have all their slots.
+    Cleaning gets more tasks as the counts grow, so that no task's share of the copies and days does.
     """
-    sound = dedupe_counts(daytime_only(weekday_only(staged)).where(F.col("count_value") >= 0))
     volumes = F.col("volumes")
-    cleaned = (
-        slot_volumes(sound, [*FLOW_KEY, "survey_round"])
-        .where(count_slots(volumes) == SLOTS_PER_DAY)
-        .groupBy(*FLOW_KEY)
-        .agg(F.count("*").alias("n_complete_rounds"), F.avg(array_sum(volumes)).alias("cleaned_flow"))
-    )
+    with tasks_sized_for(staged):
+        sound = dedupe_counts(daytime_only(weekday_only(staged)).where(F.col("count_value") >= 0))
+        cleaned = materialize(
+            slot_volumes(sound, [*FLOW_KEY, "survey_round"])
+            .where(count_slots(volumes) == SLOTS_PER_DAY)
+            .groupBy(*FLOW_KEY)
+            .agg(F.count("*").alias("n_complete_rounds"), F.avg(array_sum(volumes)).alias("cleaned_flow")),
+            "cleaned_flows",
+        )
     published = daily_flows(staged.where(F.col("site_id").isNotNull()))
     return join_null_safe(published, cleaned, FLOW_KEY, "left").select(
         *FLOW_KEY,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from velotally.functions.periods import FIRST_HOUR, SLOT_MINUTES, SLOTS_PER_HOUR, is_quarter_hour
 from velotally.storage.scratch import materialize
 
-# A screen has at most this many 64-bit words, which lets through about 2% of other rows at ten million fingerprints.
+# A screen has at most this many 64-bit words, which lets through under 2% of other rows at ten million fingerprints.
 MAX_WORDS = 1 << 21
 
 _PROBES = 3
@@ -25,11 +25,13 @@ def split_by_screen(rows: DataFrame, fingerprint: Column, wanted: DataFrame) ->
     """The rows whose 64-bit ``fingerprint`` may be in the one column of ``wanted``, and those where it surely is not.
 
     The rows stay where they are. They meet a Bloom filter, which is broadcast as a table of bounded size.
+    Half of a word marks runs and half marks places in them, so that a run which is wanted whole does not fill it.
     """
     value = F.col("_fingerprint")
-    word = F.shiftright(value, _RUN_BITS).bitwiseAND(MAX_WORDS - 1)
-    probes = (_bit(F.shiftright(F.hash(value), 6 * probe).bitwiseAND(63)) for probe in range(_PROBES))
-    bits = reduce(lambda some, other: some.bitwiseOR(other), probes)
+    run = F.shiftright(value, _RUN_BITS)
+    word = run.bitwiseAND(MAX_WORDS - 1)
+    probes = (_bit(32 + F.shiftright(F.hash(run), 5 * probe).bitwiseAND(31)) for probe in range(_PROBES))
+    bits = reduce(lambda some, other: some.bitwiseOR(other), probes, _bit(value.bitwiseAND(_LAST_IN_RUN)))
     words = wanted.toDF("_fingerprint").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     screen = F.broadcast(materialize(words, "screen"))
     met = rows.withColumn("_fingerprint", fingerprint).join(screen, word == F.col("_word"), "left")
