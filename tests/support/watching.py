@@ -25,6 +25,14 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_COL", plan.getvalue())[1])
 
 
+def steps_before_shuffle(rows: DataFrame) -> list[str]:
+    """The operators that the rows of a single table pass between their scan and their first shuffle."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan.getvalue(), re.MULTILINE)
+    return [step for step in steps[: steps.index("Exchange")] if step not in ("Scan", "Filter", "Project")]
+
+
 def sorts_by_folder(rows: DataFrame) -> bool:
     """Whether Spark would now sort all these rows in order to write them to partition folders."""
     return rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

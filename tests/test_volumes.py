@@ -4,10 +4,11 @@ from collections import Counter
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.building import SLOT_TIMES, count, rows_of, site, write_tables
-from tests.support.watching import before_writes, shuffle_tasks, shuffled_rows, sorts_by_folder
+from tests.support.watching import before_writes, shuffle_tasks, shuffled_rows, sorts_by_folder, steps_before_shuffle
 from velotally.jobs import build, daily, incremental, ingest, live, objects, upkeep
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
@@ -63,6 +64,20 @@ def test_a_lake_is_loaded_without_sorting_in_a_session_with_default_settings(spa
     assert session.conf.getAll == settings
 
 
+def test_the_figures_of_many_files_are_summed_without_sorting_their_counts(spark, tmp_path, warehouse):
+    names = [f"{number:03d}.csv" for number in range(200)]
+    in_each = [count("A", 2023, None), count("A", 2024, None, path_type=None), count("B", 2024, 1, wave=None)]
+    counts = [row | {"source_file": name} for name in names for row in in_each]
+    lake = ingest.lake_of(warehouse, STRATEGIC)
+
+    with before_writes("ledger/strategic", steps_before_shuffle) as steps:
+        ingest.seed_lake(write_tables(spark, tmp_path, strategic_counts=counts), lake)
+
+    assert steps == [["HashAggregate"]]
+    figures = rows_of(lake.files(), "source_file", F.sort_array("years"), "n_rows", "missing_path", "missing_count")
+    assert figures == [(name, [-1, 2023, 2024], 3, 1, 2) for name in names]
+
+
 def test_a_write_that_ends_leaves_the_settings_to_one_that_goes_on(spark):
     rows = spark.newSession().range(1)
     with ExitStack() as second:

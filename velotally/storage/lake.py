@@ -161,14 +161,20 @@ class CountLake:
         return warehouse.view(self.programme.counts_table, current(_ROW.names, COUNT_ROW))
 
     def _write(self, records: DataFrame, batch_no: int) -> DataFrame:
-        """Store a load, and return the years and quality figures of its files."""
+        """Store a load, and return the years and quality figures of its files.
+
+        Spark sorts the input of an aggregate that collects sets for many keys. The counts are therefore
+        summed per file and year first, and the years are collected from those few rows.
+        """
         role = F.col("role") if "role" in records.columns else F.lit(COUNT_ROW)
         stored = self._loads.write(records.withColumns({"role": role, "year": year_folder(F.col("wave"))}), batch_no)
         is_count = F.col("role") == COUNT_ROW
-        return stored.groupBy("source_file").agg(
-            F.collect_set(F.when(is_count, F.col("year"))).alias("years"),
-            *quality_figures(is_count),
-            F.count_if(~is_count).alias("n_rejected"),
+        per_year = stored.groupBy("source_file", "year").agg(
+            *quality_figures(is_count), F.count_if(~is_count).alias("n_rejected")
+        )
+        return per_year.groupBy("source_file").agg(
+            F.collect_set(F.when(F.col("n_rows") > 0, F.col("year"))).alias("years"),
+            *(F.sum(name).alias(name) for name in _FIGURES),
         )
 
     def _live_loads(self) -> list[int]:
