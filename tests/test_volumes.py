@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
-from tests.support.building import SLOT_TIMES, count, rows_of, site, write_tables
+from tests.support.building import SLOT_TIMES, count, frame, rows_of, site, write_tables
 from tests.support.watching import before_writes, shuffle_tasks, shuffled_rows, sorts_by_folder, steps_before_shuffle
 from velotally.jobs import build, daily, incremental, ingest, live, objects, upkeep
 from velotally.operators import count_quality, screens
@@ -17,6 +17,7 @@ from velotally.sources import length_files
 from velotally.storage.warehouse import Warehouse
 
 WHOLE_DAYS = [count(f"S{number}", 2024, 2, start_time=time) for number in range(20) for time in SLOT_TIMES]
+REVISED_COUNTS = {("S0", 7): 1, ("S1", 7): 1} | {(f"S{number}", 2): 64 for number in range(3, 20)}
 
 
 def test_only_counts_with_copies_are_shuffled_to_settle_them(spark, tmp_path):
@@ -78,6 +79,42 @@ def test_the_figures_of_many_files_are_summed_without_sorting_their_counts(spark
     assert figures == [(name, [-1, 2023, 2024], 3, 1, 2) for name in names]
 
 
+def revised_lake(spark, folder):
+    """A lake of a file per site, with two files revised and one emptied, in a session that broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    counts = [row | {"source_file": f"{row['site_id']}.csv"} for row in WHOLE_DAYS]
+    revisions = [count(site_id, 2024, 7, source_file=f"{site_id}.csv") for site_id in ("S0", "S1")]
+    data = write_tables(session, folder, strategic_counts=counts)
+    revised = write_tables(session, folder / "revised", strategic_counts=revisions).table("strategic_counts")
+    warehouse = Warehouse.scratch(session, "revised")
+    lake = ingest.lake_of(warehouse, STRATEGIC)
+    ingest.seed_lake(data, lake)
+    lake.replace_files(frame(session, source_file=["S0.csv", "S1.csv", "S2.csv"]), revised)
+    return lake, warehouse
+
+
+def test_many_replaced_files_are_left_out_without_shuffling_the_counts(spark, tmp_path):
+    lake, warehouse = revised_lake(spark, tmp_path)
+
+    for counts in (lake.publish(warehouse), lake.rows()):
+        assert shuffled_rows(counts) < 64
+        assert Counter(rows_of(counts, "site_id", "count_value")) == REVISED_COUNTS
+
+
+def test_files_that_share_their_place_in_the_screen_are_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(screens, "MAX_WORDS", 1)
+    lake, warehouse = revised_lake(spark, tmp_path)
+    extra = [count("X", 2024, number, source_file=f"{number}.csv") for number in range(400)]
+    added = write_tables(warehouse.spark, tmp_path / "added", strategic_counts=extra).table("strategic_counts")
+    lake.replace_files(added.select("source_file"), added)
+    lake.replace_files(added.where("count_value >= 100").select("source_file"), added.limit(0))
+
+    expected = REVISED_COUNTS | {("X", number): 1 for number in range(100)}
+    for counts in (lake.publish(warehouse), lake.rows()):
+        assert Counter(rows_of(counts, "site_id", "count_value")) == expected
+
+
 def test_a_write_that_ends_leaves_the_settings_to_one_that_goes_on(spark):
     rows = spark.newSession().range(1)
     with ExitStack() as second:

@@ -64,6 +64,42 @@ def split_repeats(counts: DataFrame, series: Sequence[str]) -> tuple[DataFrame,
     return split_by_screen(counts, fingerprint, wanted)
 
 
+def anti_join_sql(rows: str, unwanted: str, known: str, keys: Sequence[str]) -> str:
+    """SQL for a view of the ``rows`` whose keys are not in ``unwanted``. ``known`` must hold the keys of all rows.
+
+    All three are queries. Each key stands for one bit in a screen of bounded size. A row is kept or dropped where it
+    is read, and goes on to the exact join only if a wanted and an unwanted key share its bit.
+    """
+    key = ", ".join(keys)
+    word = f"shiftright(xxhash64({key}), 6) & {MAX_WORDS - 1}"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    # The exact join is an outer one, because Spark would move an anti join ahead of the screen.
+    return f"""
+        WITH unwanted AS (SELECT {key}, true AS _is_unwanted FROM ({unwanted})),
+        screen AS (
+            SELECT
+                {word} AS _word,
+                bit_or(if(_is_unwanted, {bit}, 0)) AS _unwanted,
+                bit_or(if(_is_unwanted, 0, {bit})) AS _wanted
+            FROM ({known}) LEFT JOIN unwanted USING ({key})
+            GROUP BY {word}
+            HAVING _unwanted != 0
+        ),
+        doubtful AS (
+            SELECT /*+ BROADCAST(screen) */ given.*
+            FROM ({rows}) AS given JOIN screen ON {word} = _word
+            WHERE _unwanted & _wanted != 0 AND _unwanted & _wanted & {bit} != 0
+        )
+        SELECT /*+ BROADCAST(screen) */ given.*
+        FROM ({rows}) AS given LEFT JOIN screen ON {word} = _word
+        WHERE zeroifnull(_unwanted) & {bit} = 0
+        UNION ALL
+        SELECT /*+ MERGE(unwanted) */ doubtful.*
+        FROM doubtful LEFT JOIN unwanted ON {" AND ".join(f"doubtful.{name} = unwanted.{name}" for name in keys)}
+        WHERE _is_unwanted IS NULL
+    """
+
+
 def _time_fingerprint(series: Sequence[str]) -> Column:
     """Equal for equal series and times, readable or not. Successive quarter hours get successive numbers."""
     start_time = F.col("start_time")

@@ -22,9 +22,10 @@ from pyspark.sql.types import ArrayType, BooleanType
 
 from velotally.functions.periods import year_folder
 from velotally.operators.file_quality import QUALITY_FIGURES, quality_figures
-from velotally.operators.joins import fits_broadcast, join_lookup
+from velotally.operators.joins import fits_broadcast, join_lookup, join_null_safe
 from velotally.operators.ranking import first_per_key
 from velotally.operators.repair import REJECTED
+from velotally.operators.screens import anti_join_sql, split_by_screen
 from velotally.programmes import Programme
 from velotally.sources.count_files import COUNT_ROW
 from velotally.sources.schemas import INSTANT, LOADED_COUNT, TEXT, WHOLE, struct_of
@@ -137,23 +138,27 @@ class CountLake:
         """Bring the catalog up to the last complete load, and return its view of the current rows.
 
         The views are pinned to the present loads, so the size that decides their join stays true.
+        Replaced files that are too many to broadcast are left out by a screen, which spares the counts a shuffle.
         """
         loads = self._loads.register(warehouse, self.programme.table("loads"))
         ledger = self._ledger.register(warehouse, self.programme.table("ledger"))
         live = self._live_loads()
         numbers = ", ".join(map(str, live or [-1]))
-        strategy = "BROADCAST" if len(live) < 2 or fits_broadcast(self._replaced_in(live)) else "MERGE"
+        versions = f"SELECT source_file, {BATCH} FROM {ledger} WHERE {BATCH} IN ({numbers})"
+        replaced = f"""
+            SELECT source_file, replaces_batch_no AS {BATCH}
+            FROM {ledger} AS newer
+            WHERE newer.replaces_batch_no IN ({numbers}) AND newer.{BATCH} <= {max(live, default=-1)}
+        """
+        are_few = len(live) < 2 or fits_broadcast(self._replaced_in(live))
 
         def current(columns: list[str], role: str) -> str:
+            loaded = f"SELECT * FROM {loads} WHERE role = '{role}' AND {BATCH} IN ({numbers})"
+            if not are_few:
+                return f"SELECT {', '.join(columns)} FROM ({anti_join_sql(loaded, replaced, versions, _VERSION)})"
             return f"""
-                SELECT /*+ {strategy}(newer) */ {", ".join(columns)}
-                FROM {loads} AS loaded
-                LEFT ANTI JOIN {ledger} AS newer
-                    ON newer.source_file = loaded.source_file
-                    AND newer.replaces_batch_no = loaded.{BATCH}
-                    AND newer.replaces_batch_no IN ({numbers})
-                    AND newer.{BATCH} <= {max(live, default=-1)}
-                WHERE loaded.role = '{role}' AND loaded.{BATCH} IN ({numbers})
+                SELECT /*+ BROADCAST(replaced) */ {", ".join(columns)}
+                FROM ({loaded}) LEFT ANTI JOIN ({replaced}) AS replaced USING (source_file, {BATCH})
             """
 
         rejected = ["source_file", "delivery_id", "line_no", "n_lines", "record"]
@@ -185,7 +190,18 @@ class CountLake:
     def _current_records(self) -> DataFrame:
         live = self._live_loads()
         records = self._loads.read(live)
-        return _join_versions(records, self._replaced_in(live), "anti") if len(live) > 1 else records
+        return self._without(records, self._replaced_in(live)) if len(live) > 1 else records
+
+    def _without(self, records: DataFrame, replaced: DataFrame) -> DataFrame:
+        """The records of all other versions. Only those that screens take for both kinds can be shuffled."""
+        if fits_broadcast(replaced):
+            return join_null_safe(records, F.broadcast(replaced), _VERSION, "anti")
+        version, others = F.xxhash64(*_VERSION), join_null_safe(self.ledger(), replaced, _VERSION, "anti")
+        suspects, current = split_by_screen(records, version, replaced.select(version))
+        doubtful, _ = split_by_screen(suspects, version, others.select(version))
+        # Spark would move an anti join ahead of the screens.
+        judged = _join_versions(doubtful, replaced.withColumn("is_replaced", F.lit(True)), "left")
+        return current.union(judged.where(F.col("is_replaced").isNull()).select(records.columns))
 
     def _replaced_in(self, loads: list[int]) -> DataFrame:
         replaced = self.ledger().select("source_file", F.col("replaces_batch_no").alias(BATCH))
