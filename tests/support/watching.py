@@ -25,11 +25,16 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_COL", plan.getvalue())[1])
 
 
-def steps_before_shuffle(rows: DataFrame) -> list[str]:
-    """The operators that the rows of a single table pass between their scan and their first shuffle."""
+def planned_steps(rows: DataFrame) -> list[str]:
+    """The operators that Spark plans for these rows, from their scans on."""
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
-    steps = re.findall(r"^\(\d+\) (\w+)", plan.getvalue(), re.MULTILINE)
+    return re.findall(r"^\(\d+\) (\w+)", plan.getvalue(), re.MULTILINE)
+
+
+def steps_before_shuffle(rows: DataFrame) -> list[str]:
+    """The operators that the rows of a single table pass between their scan and their first shuffle."""
+    steps = planned_steps(rows)
     return [step for step in steps[: steps.index("Exchange")] if step not in ("Scan", "Filter", "Project")]
 
 

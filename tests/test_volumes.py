@@ -2,13 +2,21 @@
 
 from collections import Counter
 from contextlib import ExitStack
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.building import SLOT_TIMES, count, frame, rows_of, site, write_tables
-from tests.support.watching import before_writes, shuffle_tasks, shuffled_rows, sorts_by_folder, steps_before_shuffle
+from tests.support.watching import (
+    before_writes,
+    planned_steps,
+    shuffle_tasks,
+    shuffled_rows,
+    sorts_by_folder,
+    steps_before_shuffle,
+)
 from velotally.jobs import build, daily, incremental, ingest, live, objects, upkeep
 from velotally.operators import count_quality, screens
 from velotally.programmes import STRATEGIC
@@ -152,6 +160,30 @@ def test_an_export_shuffles_pieces_of_objects_and_loses_no_loose_row(spark, tmp_
     ]
 
 
+def test_exported_objects_are_totalled_without_sorting_their_counts(spark, tmp_path, warehouse):
+    data = write_tables(spark, tmp_path, strategic_counts=WHOLE_DAYS, cycleway_counts=[])
+
+    steps = planned_steps(objects.export_object_lake(data, warehouse))
+
+    assert "HashAggregate" in steps
+    assert not {"Sort", "SortAggregate", "ObjectHashAggregate"} & set(steps)
+
+
+def test_the_totals_of_an_export_count_repeats_and_skip_nulls(spark, tmp_path, warehouse):
+    times = {"ends.csv": ["23:59:59", None, "00:00:00"], "odd.csv": ["09:07:03", "09:07:03", "10:00:01"]}
+    counts = [count("A", 2024, -2, start_time=time, source_file=name) for name in times for time in times[name]]
+    data = write_tables(spark, tmp_path, strategic_counts=counts, cycleway_counts=[{"source_file": "blank.csv"}])
+    nothing = write_tables(spark, tmp_path / "nothing", strategic_counts=[], cycleway_counts=[])
+
+    day = date(2024, 5, 14)
+    assert rows_of(objects.export_object_lake(data, warehouse)) == [
+        ("raw/active_counts/ends.parquet", "strategic", 3, -6, day, day, "00:00:00", "23:59:59"),
+        ("raw/active_counts/odd.parquet", "strategic", 3, -6, day, day, "09:07:03", "10:00:01"),
+        ("raw/cycleways/blank.parquet", "cycleways", 1, None, None, None, None, None),
+    ]
+    assert rows_of(objects.export_object_lake(nothing, warehouse)) == []
+
+
 def test_cleaned_flows_shuffle_days_and_not_counts(spark, tmp_path):
     data = write_tables(spark, tmp_path, strategic_counts=[*WHOLE_DAYS, count("S1", 2024, 5)])
 

export_object_lake: total the written objects without sorting them

Symptom: The export spilled to disk while it read its objects back for the control totals, and each task held more as the lake grew.
Evidence: The first and last time were taken over text, so Spark sorted every row for a SortAggregate. On 20.7 million counts that stage made all 172 MB of the spill and held 470 MB in one task.
Fix: Read back only Date, Time and Count, in as many tasks as wrote the objects, and compare times as numbers. A hash aggregate now keeps one row per object, and the two times are formatted at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2257 -> 1753 s, shuffle 0.67 -> 0.67 GB, spill 2.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 906 -> 68 MB; at 6 GB of input CPU 13032 -> 8567 s, shuffle 4.00 -> 4.00 GB, spill 12.42 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 369 -> 45 s, peak JVM execution memory of a task 906 -> 101 MB; with hot keys, at 1 GB of input CPU 2191 -> 1741 s, shuffle 0.74 -> 0.74 GB, spill 1.99 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 61 -> 51 s, peak JVM execution memory of a task 906 -> 101 MB.

@@ -13,12 +13,16 @@ from velotally.programmes import PROGRAMMES, Programme, by_programme
 from velotally.session import run_together
 from velotally.sources import object_lake
 from velotally.sources.inputs import plain_files
+from velotally.sources.schemas import DATE, WHOLE, struct_of
 from velotally.storage import folders
 from velotally.storage.scratch import materialize
 from velotally.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Times are compared as numbers, because Spark sorts all the rows of an aggregate that takes the least of a text.
+_TOTALLED = struct_of(survey_date=DATE, start_time=WHOLE, count_value=WHOLE)
+
 
 def import_object_lake(
     data: Dataset, warehouse: Warehouse, old_lake: str | None = None, programmes: Sequence[Programme] = PROGRAMMES
@@ -65,14 +69,14 @@ def export_object_lake(data: Dataset, warehouse: Warehouse, old_lake: str | None
     location = folders.qualified(data.spark, old_lake or warehouse.path("exports/objects"))
     written = object_lake.write_objects(data.counts(), location)
     return (
-        object_lake.read_objects(written, location)
+        object_lake.read_objects(written, location, _TOTALLED)
         .groupBy(*written.columns)
         .agg(
             F.count("*").alias("n_rows"),
             F.try_sum("count_value").alias("total_count"),
             F.min("survey_date").alias("first_date"),
             F.max("survey_date").alias("last_date"),
-            F.min("start_time").alias("first_time"),
-            F.max("start_time").alias("last_time"),
+            object_lake.time_text(F.min("start_time")).alias("first_time"),
+            object_lake.time_text(F.max("start_time")).alias("last_time"),
         )
     )

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from velotally.functions.file_keys import file_name, object_name
 from velotally.operators.ranking import first_per_key
@@ -105,17 +105,29 @@ def write_objects(counts: DataFrame, location: str) -> DataFrame:
     return materialize(written, "written_objects")
 
 
-def read_objects(names: DataFrame, location: str) -> DataFrame:
-    """One row per count in the file of each ``object_name`` below a folder, with the columns of ``names``."""
+def read_objects(names: DataFrame, location: str, columns: StructType = COUNT) -> DataFrame:
+    """One row per count in the file of each ``object_name`` below a folder, with the columns of ``names``.
+
+    Only the given ``columns`` of the counts are decoded. If ``start_time`` is a whole number there, it comes as
+    it is stored, which is in microseconds where ``write_objects`` made the file. Stored names are read by at
+    least as many tasks as wrote them.
+    """
+    wanted = to_arrow_schema(columns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = open_folder(location)
         for row in _single_rows(batches):
             with root.open_input_file(row["object_name"][0].as_py()) as file:
-                yield from _counts_in(file, row)
+                yield from _counts_in(file, row, wanted)
+
+    n_tasks = max(names.sparkSession.sparkContext.defaultParallelism, len(names.inputFiles()))
+    return names.repartition(n_tasks, "object_name").mapInArrow(read, struct_of(names.schema, columns))
+
 
-    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "object_name")
-    return spread.mapInArrow(read, struct_of(names.schema, COUNT))
+def time_text(microseconds: Column) -> Column:
+    """So many microseconds after midnight as ``HH:mm:ss``."""
+    hours, minutes, seconds = (F.floor(microseconds / (unit * 1_000_000)) for unit in (3600, 60, 1))
+    return F.when(microseconds.isNotNull(), F.format_string("%02d:%02d:%02d", hours, minutes % 60, seconds % 60))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +182,8 @@ def _are_readable(contents: pa.Array) -> pa.Array:
     return pa.array([content.is_valid and is_readable(content.as_buffer()) for content in contents], pa.bool_())
 
 
-def _counts_in(file: pa.NativeFile, labels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """An object's rows under the lake's names and types, each after the one row of ``labels``."""
+def _counts_in(file: pa.NativeFile, labels: pa.RecordBatch, wanted: pa.Schema = _COUNT) -> Iterator[pa.RecordBatch]:
+    """An object's rows under the ``wanted`` names and types, each after the one row of ``labels``."""
     headers = {column: header for header, column in COUNT_HEADERS.items()}
 
     def column(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
@@ -179,12 +191,14 @@ def _counts_in(file: pa.NativeFile, labels: pa.RecordBatch) -> Iterator[pa.Recor
         if header not in batch.schema.names or batch[header].null_count == len(batch):
             return pa.nulls(len(batch), field.type)
         values = batch[header].cast(field.type)
-        return pc.utf8_slice_codeunits(values, 0, len("HH:mm:ss")) if field.name == "start_time" else values
+        is_time_text = field.name == "start_time" and field.type == pa.string()
+        return pc.utf8_slice_codeunits(values, 0, len("HH:mm:ss")) if is_time_text else values
 
-    for batch in pq.ParquetFile(file).iter_batches(use_threads=False):
+    only = None if wanted == _COUNT else [headers[name] for name in wanted.names]
+    for batch in pq.ParquetFile(file).iter_batches(columns=only, use_threads=False):
         repeated = [pa.repeat(label[0], len(batch)) for label in labels.columns]
-        values = [column(batch, field) for field in _COUNT]
-        yield pa.record_batch(repeated + values, labels.schema.names + _COUNT.names)
+        values = [column(batch, field) for field in wanted]
+        yield pa.record_batch(repeated + values, labels.schema.names + wanted.names)
 
 
 def _microseconds(time_of_day: str) -> Column:
