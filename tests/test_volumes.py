@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
-from tests.support.building import SLOT_TIMES, count, frame, rows_of, site, write_tables
+from tests.support.building import SLOT_TIMES, count, frame, rows_of, site, table, write_tables
 from tests.support.watching import (
     before_writes,
     planned_steps,
@@ -252,6 +252,33 @@ def test_counts_are_validated_against_a_large_register_without_a_shuffle_or_a_so
     assert rows_of(outcomes, "outcome", "n_rows") == [("bad_site", 2), ("valid", len(WHOLE_DAYS))]
 
 
+def test_counts_are_judged_before_the_programmes_are_put_together(spark, tmp_path, warehouse):
+    counts = [count("A", 2024, 1), count("B", 2024, 1)]
+    data = write_tables(spark, tmp_path, strategic_counts=counts, cycleway_counts=counts, site_register=[site("A")])
+
+    with before_writes("tables/validated_counts", planned_steps) as plans:
+        upkeep.validate_counts(data, warehouse)
+
+    [steps] = plans
+    assert steps[steps.index("Union") :] == ["Union", "AdaptiveSparkPlan"]
+
+
+@pytest.mark.parametrize("threshold", ["10mb", "-1"])
+def test_every_count_is_judged_once_whatever_its_programme_and_its_nulls(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = [count("A", 2024, 1), count("A", 2024, 1), count("A", 2024, 1, wave=None), count("B", 2024, 1), {}]
+    programmes = ["strategic", "cycleways", "other", None]
+    counts = frame(session, programme=programmes).crossJoin(table(session, "strategic_counts", rows))
+    sites = frame(session, site_id=["A", "A"])
+
+    judged = Counter(rows_of(count_quality.with_outcome(counts, sites), "programme", "outcome"))
+
+    outcomes = {"valid": 2, "bad_wave": 1, "bad_site": 2}
+    assert judged == {(name, outcome): n_rows for name in programmes for outcome, n_rows in outcomes.items()}
+    assert count_quality.with_outcome(counts.limit(0), sites).isEmpty()
+
+
 def test_outliers_are_found_in_tasks_of_bounded_size_and_fetched_without_the_other_counts(spark, tmp_path, monkeypatch):
     counts = [count(f"S{number}", 2024, value, direction=None) for number in range(50) for value in range(20)]
     monkeypatch.setattr("velotally.session.ROWS_PER_TASK", 100)

@@ -10,7 +10,7 @@ from velotally.operators.flows import FLOW, FLOW_KEY, daily_flows
 from velotally.operators.joins import fits_broadcast, join_lookup, join_null_safe
 from velotally.operators.screens import split_by_screen, split_repeats
 from velotally.operators.staging import daytime_only, weekday_only
-from velotally.programmes import PROGRAMMES
+from velotally.programmes import PROGRAMMES, STRATEGIC
 from velotally.session import tasks_sized_for
 from velotally.sources.schemas import COUNT_COLUMNS
 from velotally.storage.scratch import materialize
@@ -36,6 +36,7 @@ def with_outcome(counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Every count with its ``outcome``: the first rule that it breaks, or ``valid``.
 
     The counts are joined to just their unregistered site ids, so a large register is no reason to shuffle them.
+    Each programme is judged as it is scanned, where a join after their union would first copy every row.
     """
     unregistered = join_null_safe(counts.select("site_id").distinct(), sites.select("site_id"), ["site_id"], "anti")
     site_ids = materialize(unregistered.withColumn("is_unregistered", F.lit(True)), "unregistered_sites")
@@ -48,11 +49,16 @@ def with_outcome(counts: DataFrame, sites: DataFrame) -> DataFrame:
         "bad_count": F.col("count_value") >= 0,
     }
     broken = [F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
-    return (
-        join_lookup(counts, site_ids, ["site_id"])
-        .withColumn("year", wave_year(F.col("wave")))
-        .select(*counts.columns, F.coalesce(*broken, F.lit(VALID)).alias("outcome"))
-    )
+
+    def judged(part: DataFrame) -> DataFrame:
+        return (
+            join_lookup(part, site_ids, ["site_id"])
+            .withColumn("year", wave_year(F.col("wave")))
+            .select(*counts.columns, F.coalesce(*broken, F.lit(VALID)).alias("outcome"))
+        )
+
+    is_strategic = F.col("programme").eqNullSafe(STRATEGIC.name)
+    return judged(counts.where(is_strategic)).union(judged(counts.where(~is_strategic)))
 
 
 def dedupe_counts(counts: DataFrame) -> DataFrame:
