@@ -4,11 +4,12 @@ from collections import Counter
 from contextlib import ExitStack
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
-from tests.support.building import SLOT_TIMES, count, frame, rows_of, site, table, write_tables
+from tests.support.building import SLOT_TIMES, count, frame, instant, rows_of, site, table, write_tables
 from tests.support.watching import (
     before_writes,
     planned_steps,
@@ -279,6 +280,35 @@ def test_every_count_is_judged_once_whatever_its_programme_and_its_nulls(spark,
     assert count_quality.with_outcome(counts.limit(0), sites).isEmpty()
 
 
+def test_validated_counts_are_stored_with_statistics_for_keys_and_not_for_labels(spark, tmp_path, warehouse):
+    settings = spark.conf.getAll
+    data = write_tables(spark, tmp_path, strategic_counts=WHOLE_DAYS, cycleway_counts=[], site_register=[site("S1")])
+
+    upkeep.validate_counts(data, warehouse)
+
+    [file] = tmp_path.rglob("verdict=valid/*.parquet")
+    columns = {column["path_in_schema"]: column for column in pq.read_metadata(file).row_group(0).to_dict()["columns"]}
+    with_range = {name for name, column in columns.items() if column["is_stats_set"]}
+    assert with_range == {"programme", "site_id", "wave", "survey_date", "count_value", "source_file", "loaded_at"}
+    assert columns["loaded_at"]["physical_type"] == "INT64"
+    assert spark.conf.getAll == settings
+
+
+def test_validated_counts_are_unchanged_and_can_be_found_by_their_labels(spark, tmp_path, warehouse):
+    counts = [
+        count(site_id, 2024, 1, weather=weather, loaded_at=instant(days))
+        for site_id in ("A", "A", None)
+        for weather, days in [("Wet", 0.123456789), ("", -200_000), (None, 200_000)]
+    ]
+    data = write_tables(spark, tmp_path, strategic_counts=counts, cycleway_counts=[{}], site_register=[site("A")])
+
+    upkeep.validate_counts(data, warehouse)
+
+    stored = warehouse.read("valid_counts").union(warehouse.read("quarantined_counts")).drop("outcome")
+    for wanted in ("true", "weather = 'Wet'", "weather < 'Dry'", "weather IS NULL"):
+        assert rows_of(stored.where(wanted)) == rows_of(data.counts().where(wanted)) != []
+
+
 def test_outliers_are_found_in_tasks_of_bounded_size_and_fetched_without_the_other_counts(spark, tmp_path, monkeypatch):
     counts = [count(f"S{number}", 2024, value, direction=None) for number in range(50) for value in range(20)]
     monkeypatch.setattr("velotally.session.ROWS_PER_TASK", 100)

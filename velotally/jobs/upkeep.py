@@ -9,12 +9,22 @@ from velotally.jobs.ingest import lake_of
 from velotally.operators.count_quality import VALID, with_outcome
 from velotally.operators.coverage import coverage_sketches, coverage_totals
 from velotally.programmes import PROGRAMMES
+from velotally.session import defaults_for_now
 from velotally.sources.schemas import LOADED_COUNT, TEXT, WHOLE, struct_of
 from velotally.storage.warehouse import Warehouse
 
 _COMPACTED = struct_of(LOADED_COUNT, programme=TEXT, year=WHOLE)
 _COMPACTED_FOLDERS = ("programme", "year")
 
+# These few values recur all through a table, so their least and greatest hardly ever let a reader skip a page.
+_LABELS = ("weather", "start_time", "day_type", "survey_round", "direction", "path_type", "travel_mode", "outcome")
+_LEAN_PARQUET = {
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in _LABELS},
+    "parquet.size.statistics.enabled": "false",
+    # Spark's default converts each instant to a Julian day and encodes it as twelve bytes.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def compact_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     """Rewrite all counts as the table ``compacted_counts``, in folders by programme and wave year.
@@ -39,7 +49,8 @@ def validate_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     checked = with_outcome(data.counts(), data.sites())
     verdict = F.when(F.col("outcome") == VALID, "valid").otherwise("quarantined")
     folder = "tables/validated_counts"
-    stored = warehouse.store("validated_counts", checked.withColumn("verdict", verdict), folder, ["verdict"])
+    with defaults_for_now(data.spark, _LEAN_PARQUET):
+        stored = warehouse.store("validated_counts", checked.withColumn("verdict", verdict), folder, ["verdict"])
     for name in ("valid", "quarantined"):
         warehouse.register(f"{name}_counts", f"{warehouse.current_copy(folder)}/verdict={name}", checked.schema)
     return stored.groupBy("programme", "source_file", "outcome").agg(F.count("*").alias("n_rows"))
