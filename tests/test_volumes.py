@@ -309,6 +309,66 @@ def test_validated_counts_are_unchanged_and_can_be_found_by_their_labels(spark,
         assert rows_of(stored.where(wanted)) == rows_of(data.counts().where(wanted)) != []
 
 
+def files_per_year(warehouse):
+    return Counter(file.split("/")[-2] for file in warehouse.read("compacted_counts").inputFiles())
+
+
+def test_compaction_shuffles_only_a_scattered_year_and_gives_it_one_file(spark, tmp_path, warehouse):
+    write_tables(spark, tmp_path, strategic_counts=[*WHOLE_DAYS, count("A", 2023, 1)])
+    data = write_tables(spark, tmp_path, strategic_counts=[count("A", 2023, 1)], cycleway_counts=[])
+
+    with before_writes("tables/compacted_counts", shuffled_rows) as shuffled:
+        totals = upkeep.compact_counts(data, warehouse)
+
+    assert shuffled == [2]
+    assert files_per_year(warehouse) == {"year=2023": 1, "year=2024": 1}
+    assert rows_of(totals, "year", "n_rows") == [(2023, 2), (2024, len(WHOLE_DAYS))]
+
+
+def test_compaction_leaves_a_large_year_to_the_tasks_that_read_it(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(upkeep, "MIN_ROWS_PER_FILE", len(WHOLE_DAYS))
+    for _ in range(2):
+        data = write_tables(spark, tmp_path, strategic_counts=WHOLE_DAYS, cycleway_counts=[])
+
+    with before_writes("tables/compacted_counts", shuffled_rows) as shuffled:
+        upkeep.compact_counts(data, warehouse)
+
+    assert shuffled == [0]
+    assert files_per_year(warehouse) == {"year=2024": 2}
+
+
+@pytest.mark.parametrize(("max_writers", "n_shuffled"), [(0, 10), (3, 3), (5, 0)])
+def test_compaction_shuffles_the_smallest_years_if_a_task_has_too_many(spark, tmp_path, max_writers, n_shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", max_writers)
+    counts = [count("A", 2020 + n_rows, 1) for n_rows in range(1, 5) for _ in range(n_rows)]
+    data = write_tables(session, tmp_path, strategic_counts=counts, cycleway_counts=[])
+
+    with before_writes("tables/compacted_counts", shuffled_rows) as shuffled:
+        totals = upkeep.compact_counts(data, Warehouse.scratch(session, "compacted"))
+
+    assert shuffled == [n_shuffled]
+    assert rows_of(totals, "year", "n_rows") == [(2021, 1), (2022, 2), (2023, 3), (2024, 4)]
+
+
+def test_compaction_keeps_repeats_nulls_and_waves_without_a_year(spark, tmp_path, warehouse):
+    # The unreadable waves are made up for the test.
+    counts = [count("A", 2024, 1, wave=wave) for wave in (None, "", "202", "20x4", "0007", "2024", "2024", "20245")]
+    write_tables(spark, tmp_path, strategic_counts=counts)
+    data = write_tables(spark, tmp_path, strategic_counts=counts[:2], cycleway_counts=[{}])
+    nothing = write_tables(spark, tmp_path / "nothing", strategic_counts=[], cycleway_counts=[])
+
+    day = date(2024, 5, 14)
+    assert rows_of(upkeep.compact_counts(data, warehouse)) == [
+        ("cycleways", None, 1, 0, 0, None, None, None),
+        ("strategic", 7, 1, 1, 1, 1, day, day),
+        ("strategic", 2024, 3, 1, 1, 3, day, day),
+        ("strategic", None, 6, 1, 1, 6, day, day),
+    ]
+    assert rows_of(warehouse.read("compacted_counts"), *data.counts().columns) == rows_of(data.counts())
+    assert rows_of(upkeep.compact_counts(nothing, warehouse)) == []
+
+
 def test_outliers_are_found_in_tasks_of_bounded_size_and_fetched_without_the_other_counts(spark, tmp_path, monkeypatch):
     counts = [count(f"S{number}", 2024, value, direction=None) for number in range(50) for value in range(20)]
     monkeypatch.setattr("velotally.session.ROWS_PER_TASK", 100)

@@ -1,6 +1,9 @@
 """Jobs that rewrite or summarize both programmes' counts as a whole."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.dataset import Dataset
@@ -8,11 +11,16 @@ from velotally.functions.periods import wave_year
 from velotally.jobs.ingest import lake_of
 from velotally.operators.count_quality import VALID, with_outcome
 from velotally.operators.coverage import coverage_sketches, coverage_totals
+from velotally.operators.ranking import top_per_key
 from velotally.programmes import PROGRAMMES
-from velotally.session import defaults_for_now
+from velotally.session import WRITE_SETTINGS, defaults_for_now
 from velotally.sources.schemas import LOADED_COUNT, TEXT, WHOLE, struct_of
 from velotally.storage.warehouse import Warehouse
 
+# Compaction shuffles the rows of a folder if its files would otherwise hold fewer than about this many each.
+MIN_ROWS_PER_FILE = 100_000
+
+_MAX_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _COMPACTED = struct_of(LOADED_COUNT, programme=TEXT, year=WHOLE)
 _COMPACTED_FOLDERS = ("programme", "year")
 
@@ -29,14 +37,14 @@ _LEAN_PARQUET = {
 def compact_counts(data: Dataset, warehouse: Warehouse) -> DataFrame:
     """Rewrite all counts as the table ``compacted_counts``, in folders by programme and wave year.
 
-    Returns control totals per folder, read back from the table. Rebalancing gives a small year one
-    file and splits a large one over many tasks. Lakes in the warehouse folder are compacted as well,
+    Returns control totals per folder, read back from the table. A small year gets one file, and a
+    large one is written by many tasks. Lakes in the warehouse folder are compacted as well,
     so that the reports on them no longer scan replaced versions.
     """
     for programme in PROGRAMMES:
         lake_of(warehouse, programme).compact()
     rows = data.counts().withColumn("year", wave_year(F.col("wave"))).to(_COMPACTED)
-    balanced = rows.hint("rebalance", *_COMPACTED_FOLDERS)
+    balanced = _gather_scattered_folders(rows)
     return _control_totals(warehouse.store("compacted_counts", balanced, partition_by=_COMPACTED_FOLDERS))
 
 
@@ -61,6 +69,32 @@ def summarize_coverage(data: Dataset, warehouse: Warehouse) -> DataFrame:
     return coverage_totals(warehouse.store("coverage_sketches", coverage_sketches(data.counts())))
 
 
+def _gather_scattered_folders(rows: DataFrame) -> DataFrame:
+    """The same rows, with only those folders rebalanced that are spread too thinly over the tasks that read them.
+
+    The other folders stay where they are. Per programme they are fewer than a task may have open files,
+    because a task that reaches that number sorts the rest of its rows.
+    """
+    max_writers = int(rows.sparkSession.conf.get(_MAX_WRITERS, WRITE_SETTINGS[_MAX_WRITERS]))
+    dense = (
+        rows.groupBy("programme", "wave", F.spark_partition_id().alias("task"))
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy("programme", wave_year(F.col("wave")).alias("year"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("task").alias("n_files"))
+        .where(F.col("n_files") <= F.ceil(F.col("n_rows") / MIN_ROWS_PER_FILE))
+    )
+    largest = top_per_key(dense, ["programme"], [F.desc("n_rows"), "year"], max_writers - 1, "rank")
+    in_each = (_is_in_folder(folder["programme"], folder["year"]) for folder in largest.collect())
+    stays = reduce(or_, in_each, F.lit(False)).eqNullSafe(True)
+    return rows.where(stays).union(rows.where(~stays).hint("rebalance", *_COMPACTED_FOLDERS))
+
+
+def _is_in_folder(programme: str, year: int | None) -> Column:
+    """A year is told by the start of the wave, which is cheaper than parsing it."""
+    is_of_year = F.col("year").isNull() if year is None else F.col("wave").startswith(f"{year:04d}")
+    return (F.col("programme") == programme) & is_of_year
+
+
 def _control_totals(compacted: DataFrame) -> DataFrame:
     """Summed per file and site first, since each distinct count copies the rows that reach it."""
     return (
